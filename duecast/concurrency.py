@@ -21,7 +21,9 @@ def side_by_side(
     """
     pool = ThreadPoolExecutor(limit)
     try:
-        running = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
+        running = {
+            item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items
+        }
         return {item: future.result() for item, future in running.items()}
     finally:
         pool.shutdown(cancel_futures=True)

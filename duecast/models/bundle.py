@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.ml.classification import GBTClassificationModel
@@ -94,7 +95,7 @@ class ModelBundle:
         if missing:
             raise IncompleteBundleError(f"the bundle at {path} lacks {', '.join(missing)}")
         encoder = Encoder(**folder.read_json(ENCODER_FILE))
-        models = side_by_side(spark, lambda name: _load(encoder, folder, name), manifest["segments"])
+        models = side_by_side(spark, partial(_load, encoder, folder), manifest["segments"])
         return cls(encoder, models)
 
 

@@ -18,6 +18,7 @@ from duecast.operators.encoding import Encoder
 from duecast.operators.labels import LABEL
 from duecast.operators.metrics import class_scores
 from duecast.operators.sampling import deal, with_balance, with_holdout
+from duecast.operators.segments import check_segment
 from duecast.settings import Settings, TreeSettings
 from duecast.sources.scratch import materialize
 

@@ -33,12 +33,11 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     all_tasks = Window.partitionBy(*pair)
     offsets = {
         f"offset_{side}": F.col(f"mean_{side}")
-        - F.expr(f"sum(n * mean_{side})").over(all_tasks) / F.sum("n").over(all_tasks)
+        - F.try_divide(F.expr(f"sum(n * mean_{side})").over(all_tasks), F.sum("n").over(all_tasks))
         for side in "ab"
     }
     merged = (
-        moments.where("n > 0")
-        .withColumns(offsets)
+        moments.withColumns(offsets)
         .groupBy(*pair)
         .agg(
             *named(
@@ -87,7 +86,7 @@ def _task_moments(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
         def __init__(self, values: np.ndarray):
             self.origin = np.nan_to_num(np.fmin.reduce(values))
             self.n, self.sums, self.squares, self.products = np.zeros((4, width, width))
-            self.low, self.high = np.full((2, width, width), np.nan)
+            self.low, self.high = np.full_like(self.n, np.inf), np.full_like(self.n, -np.inf)
 
         def add(self, values: np.ndarray) -> None:
             present = ~np.isnan(values)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecast.functions.expressions import named
+from duecast.functions.expressions import named, stack_by_name
 from duecast.operators.ranking import running_totals
 
 # Values that agree to this many decimals are the same value, so that rounding noise is no drift.
@@ -17,9 +17,14 @@ def distribution_drift(
 ) -> DataFrame:
     """Per feature, both means and the exact Kolmogorov-Smirnov distance. Nulls are skipped."""
     values = f"posexplode(CAST(array({', '.join(features)}) AS array<double>)) AS (position, value)"
+    cells = [
+        training.selectExpr("true AS is_training", values),
+        scoring.selectExpr("false AS is_training", values),
+        # One blank cell per feature, so that each is reported even if there are no rows.
+        training.sparkSession.range(len(features), numPartitions=1).selectExpr("int(id) position"),
+    ]
     per_value = (
-        training.selectExpr("true AS is_training", values)
-        .unionByName(scoring.selectExpr("false AS is_training", values))
+        stack_by_name(cells)
         .groupBy("position", "value")
         .agg(*named(n_train="count_if(is_training)", n_score="count_if(NOT is_training)"))
     )

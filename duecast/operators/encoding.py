@@ -41,8 +41,8 @@ class ModelInput:
     category: str | None = None
 
     @property
-    def is_indicator(self) -> bool:
-        return self.column != self.source_column
+    def kind(self) -> str:
+        return "numeric" if self.column == self.source_column else "indicator"
 
     @property
     def is_tier(self) -> bool:

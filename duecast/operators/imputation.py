@@ -1,9 +1,8 @@
 """Filling the gaps in payment timing and cadence from statistics of the same label month."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from duecast.functions.expressions import derive
+from duecast.functions.expressions import derive, named
 
 # The flag that records each timing statistic as missing before it is filled.
 TIMING_FLAGS = {
@@ -25,16 +24,13 @@ def fill_timing(rows: DataFrame) -> DataFrame:
     month and maturity. One that paid nothing last month is a month later than its recent average.
     `rows` is read twice, so it should be stored.
     """
-    worst = _per_group(rows, ["label_month", "is_mature"], F.min("avg_early_days_3m_month"))
-    flags = {flag: f"int({statistic} IS NULL)" for flag, statistic in TIMING_FLAGS.items()}
-    flagged = derive(rows, **flags).withColumn(
-        "avg_early_days_3m_month", F.coalesce("avg_early_days_3m_month", worst * WORST_PAYER_FACTOR)
-    )
+    worst = _per_group(rows, ["label_month", "is_mature"], "min(avg_early_days_3m_month)")
+    recent = f"coalesce(avg_early_days_3m_month, {WORST_PAYER_FACTOR} * {worst})"
     return derive(
-        flagged,
-        last_early_days_month=(
-            f"coalesce(last_early_days_month, avg_early_days_3m_month - {MISSED_MONTH_DAYS})"
-        ),
+        rows,
+        **{flag: f"int({statistic} IS NULL)" for flag, statistic in TIMING_FLAGS.items()},
+        avg_early_days_3m_month=recent,
+        last_early_days_month=f"coalesce(last_early_days_month, {recent} - {MISSED_MONTH_DAYS})",
         std_early_days_month=f"coalesce(std_early_days_month, {NO_DEVIATION})",
         std_early_days_3m_month=f"coalesce(std_early_days_3m_month, {NO_DEVIATION})",
     ).where("avg_early_days_month IS NOT NULL AND avg_early_days_3m_month IS NOT NULL")
@@ -42,18 +38,20 @@ def fill_timing(rows: DataFrame) -> DataFrame:
 
 def fill_payment_gaps(rows: DataFrame) -> DataFrame:
     """Fill both payment gaps with the label month's mean overall gap. `rows` is read twice."""
-    usual = _per_group(rows, ["label_month"], F.avg("avg_time_betw_payments"))
+    usual = _per_group(rows, ["label_month"], "avg(avg_time_betw_payments)")
     gaps = ("avg_time_betw_payments", "avg_time_betw_payments_3m")
-    return rows.withColumns({gap: F.coalesce(gap, usual) for gap in gaps})
+    return derive(rows, **{gap: f"coalesce({gap}, {usual})" for gap in gaps})
 
 
-def _per_group(rows: DataFrame, by: list[str], statistic: Column) -> Column:
-    """Each row's group statistic as a constant in the plan.
+def _per_group(rows: DataFrame, by: list[str], statistic: str) -> str:
+    """SQL for the statistic of each row's group, with the values written in as constants.
 
     There are at most two groups per label month. A window would push each through a single task,
     and a join would compute the statistic again for every job that reads the features.
     """
-    group = F.concat_ws("/", *by)
-    values = rows.groupBy(group).agg(statistic).collect()
-    cases = [F.when(group == key, value) for key, value in values]
-    return F.coalesce(*cases, F.lit(None).cast("double"))
+    groups = rows.groupBy(*by).agg(*named(value=statistic)).dropna().collect()
+    cases = ""
+    for group in sorted(groups):
+        is_member = " AND ".join(f"{name} = '{group[name]}'" for name in by)
+        cases += f" WHEN {is_member} THEN double('{group.value!r}')"
+    return f"CASE{cases} END" if cases else "double(NULL)"

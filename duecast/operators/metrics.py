@@ -104,10 +104,11 @@ def decile_lift(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     group = f"PARTITION BY {', '.join(by)}"
     all_defaults = f"sum(n_defaults) OVER ({group})"
+    defaults_so_far = f"sum(n_defaults) OVER ({group} ORDER BY decile)"
     return derive(
         deciles,
         lift=f"try_divide(n_defaults / n_loans * sum(n_loans) OVER ({group}), {all_defaults})",
-        captured_share=f"try_divide(sum(n_defaults) OVER ({group} ORDER BY decile), {all_defaults})",
+        captured_share=f"try_divide({defaults_so_far}, {all_defaults})",
     )
 
 

@@ -62,7 +62,7 @@ def with_holdout(dealt: DataFrame, test_percent: int) -> DataFrame:
 
 def with_balance(split: DataFrame) -> DataFrame:
     """Add `is_kept`: the training rows left after thinning each segment's majority class."""
-    # The last training row of a segment carries the running totals of all of them.
+    # A segment's last training row carries the totals of all of them: three rows to broadcast.
     rarer_class = split.where("place = n_train").select(
         "segment", *named(n_minority="least(defaults, place - defaults)")
     )

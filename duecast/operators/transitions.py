@@ -49,9 +49,10 @@ def transition_chances(moves: DataFrame) -> DataFrame:
 
 
 def project_tiers(start: DataFrame, chances: DataFrame, by: str, months: int) -> DataFrame:
-    """`expected_loans` per `by`, `months_ahead` and `tier`, from `n_loans` per `by` and `from_tier`.
+    """`expected_loans` per `by`, `months_ahead` and `tier`.
 
-    The chances are compounded first, so the starting counts are joined just once.
+    `start` has `n_loans` per `by` and `from_tier`. The chances are compounded first, so that it is
+    joined just once.
     """
     horizons = start.withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(months))))
     return (

@@ -78,8 +78,10 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     by = ["table_name", "column_name"]
     spark = next(iter(tables.values())).sparkSession
-    columns = [(table, column) for table, rows in tables.items() for column in rows.columns]
-    cells = [_cells(rows, columns.index((table, rows.columns[0]))) for table, rows in tables.items()]
+    columns, cells = [], []
+    for table, rows in tables.items():
+        cells.append(_cells(rows, first_position=len(columns)))
+        columns += [(table, column) for column in rows.columns]
     counts = (
         stack_by_name(cells)
         .groupBy("position", "whole", "real", "text")
@@ -140,7 +142,7 @@ def _with_copies(rows: DataFrame) -> DataFrame:
 
 
 def _cells(rows: DataFrame, first_position: int) -> DataFrame:
-    """A row per cell: its column's `position`, and its value in the one slot that suits its type."""
+    """A row per cell: its column's `position`, and its value in the slot that suits its type."""
     slots = []
     for position, (name, kind) in enumerate(rows.dtypes, start=first_position):
         whole, real, text = "NULL", "NULL", "NULL"

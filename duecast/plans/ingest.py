@@ -87,8 +87,10 @@ def ledger_window_extract(
     def extract(name: str) -> DataFrame:
         instant, amount = EXTRACTS[name]
         in_window = clock.between(instant, start, end)
-        table = outputs.table(name, by_month="local_month")
-        rows = book.table(name).where(in_window).distinct()
+        table = outputs.table(f"extracts/{name}", by_month="local_month")
+        rows = book.table(name).where(in_window)
+        if name == "loan_transactions":
+            rows = rows.distinct()
         rows = rows.withColumn("local_month", clock.month_of(instant))
         # A month that the window cuts through keeps its other days.
         cut_months = [day.replace(day=1) for day in (start, end) if day.day != 1]

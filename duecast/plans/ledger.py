@@ -1,6 +1,7 @@
 """Extracts and features drawn from the ledger, for the training months and the scoring month."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duecast.functions.expressions import named
 from duecast.functions.label_calendar import KEY
@@ -35,7 +36,8 @@ def eligible_loans(spark: SparkSession, source: Source) -> DataFrame:
 def loan_maturity(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each active loan's schedule had already run out when the label month began."""
     book, calendar = open_book(spark, source), settings.calendar
-    loans = with_schedule(cohort(book.snapshots, calendar), book.installments, calendar)
+    ahead = book.installments.where(F.col("due_date") >= calendar.clock.ms(calendar.first))
+    loans = with_schedule(cohort(book.snapshots, calendar), ahead, calendar, only="NOT is_past")
     return loans.select(*KEY, "is_mature")
 
 
@@ -116,7 +118,7 @@ def payment_cadence(
 
 
 def last_activity(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each active loan's latest transaction before the label month, and how many days ago it was."""
+    """Each active loan's latest transaction before the label month, and how long ago it was."""
     book, calendar = open_book(spark, source), settings.calendar
     known = cohort(book.snapshots, calendar).join(book.loans, "loanid", "left_semi")
     return with_last_activity(known, book.transactions, calendar).select(*KEY, *ACTIVITY_COLUMNS)

@@ -39,10 +39,7 @@ def model_input_columns(
 ) -> DataFrame:
     """The model inputs in their fixed order, which decides the one that pruning keeps of a pair."""
     encoder = Encoder.fit(training_set(spark, source, settings), settings.drop_columns)
-    inputs = [
-        (item.number, item.name, "indicator" if item.is_indicator else "numeric", item.source_column)
-        for item in encoder.inputs
-    ]
+    inputs = [(item.number, item.name, item.kind, item.source_column) for item in encoder.inputs]
     return literal_rows(
         spark, inputs, "feature_no int, feature string, kind string, source_column string"
     )

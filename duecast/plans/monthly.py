@@ -1,7 +1,9 @@
 """The monthly cycle, from raw tables to published models and next month's scores."""
 
+import json
 import logging
 from collections.abc import Callable
+from dataclasses import asdict
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from duecast.plans.scoring import SCORE_TABLE_COLUMNS
 from duecast.settings import DEFAULTS, Settings
 from duecast.sources.book import LoanBook, Source, open_book
 from duecast.sources.outputs import Outputs
+from duecast.sources.published import Publication
 
 log = logging.getLogger(__name__)
 
@@ -56,6 +59,7 @@ class MonthlyCycle:
         }
 
     def run(self) -> None:
+        self._check_settings()
         for name, stage in self.stages.items():
             if self.outputs.has(name):
                 log.info("%s: finished earlier, skipped", name)
@@ -78,6 +82,21 @@ class MonthlyCycle:
         ]
         return stack_by_name(counts)
 
+    def _check_settings(self) -> None:
+        """Record the settings of a new cycle, and refuse to resume one under others."""
+        record = Publication(self.spark, self.outputs.path("settings"))
+        current = {
+            name: json.dumps(value, default=str)
+            for name, value in asdict(self.settings).items()
+            if name not in ("as_of", "concurrent_fits")
+        }
+        if not record.exists():
+            record.publish(lambda _: {"folders": [], "settings": current})
+        recorded = record.manifest()["settings"]
+        changed = [name for name, value in current.items() if recorded.get(name) != value]
+        if changed:
+            raise ValueError(f"{self.outputs.root} was begun with another {', '.join(changed)}")
+
     def _store_training_set(self) -> None:
         self.outputs.replace("training_set", self._features.training, by_month="label_month")
 

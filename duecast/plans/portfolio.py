@@ -48,12 +48,13 @@ def tier_default_crosstab(
 def default_rate_breakdown(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each month's default rate and defaulted balance by region, sector, gender and borrower type."""
+    """Monthly default rates and defaulted balances by region, sector, gender and borrower type."""
     as_last_seen = Summary(reads=("wallet", *BORROWER_COLUMNS))
     labelled = labelled_cohort(open_book(spark, source), settings.calendar, as_last_seen)
+    dimensions = ["all", *BORROWER_COLUMNS]
     return (
         derive(labelled, all="string(NULL)")
-        .unpivot(["label_month", LABEL, "wallet"], ["all", *BORROWER_COLUMNS], "dimension", "category")
+        .unpivot(["label_month", LABEL, "wallet"], dimensions, "dimension", "category")
         .groupBy("label_month", "dimension", "category")
         .agg(
             *named(
@@ -88,7 +89,7 @@ def tier_projection(spark: SparkSession, source: Source, months: int = 12) -> Da
 def label_window_totals(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each label month's look-back windows, with the installments and payments that fall in each."""
+    """Each label month's look-back windows, with the installments and payments in each."""
     book, calendar, clock = open_book(spark, source), settings.calendar, settings.clock
     span = shift_month(calendar.first, -4), calendar.end
 

@@ -34,7 +34,7 @@ def score_next_month(
 def officer_worklists(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Store and return each officer's loans for next month, riskiest first, with the sum to collect.
+    """Store and return each officer's loans for next month, riskiest first, with what they owe.
 
     Loans without an officer form one list.
     """

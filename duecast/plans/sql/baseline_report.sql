@@ -23,6 +23,6 @@ FROM (
     SELECT segment, 'macro avg', avg(p), avg(r), avg(f), sum(support)
     FROM classes GROUP BY segment
     UNION ALL
-    SELECT segment, 'weighted avg', sum(p * support) / sum(support), sum(r * support) / sum(support),
-           sum(f * support) / sum(support), sum(support)
+    SELECT segment, 'weighted avg', sum(p * support) / sum(support),
+           sum(r * support) / sum(support), sum(f * support) / sum(support), sum(support)
     FROM classes GROUP BY segment)

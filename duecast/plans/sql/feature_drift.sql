@@ -2,8 +2,8 @@
 WITH cells AS (
     UNPIVOT (
         SELECT is_training, CAST(COLUMNS(* EXCLUDE (
-            is_training, label_month, loanid, governorate, beneficiarytype_s, businesssector, gender,
-            overdue_tiers)) AS DOUBLE)
+            is_training, label_month, loanid, governorate, beneficiarytype_s, businesssector,
+            gender, overdue_tiers)) AS DOUBLE)
         FROM (SELECT true AS is_training, * FROM training_set
               UNION ALL BY NAME
               SELECT false AS is_training, * FROM scoring_features))
@@ -11,7 +11,8 @@ WITH cells AS (
 shares AS (
     SELECT *,
            count(*) FILTER (is_training) OVER at_or_below
-               / nullif(count(*) FILTER (is_training) OVER (PARTITION BY feature), 0) AS train_share,
+               / nullif(count(*) FILTER (is_training) OVER (PARTITION BY feature), 0)
+               AS train_share,
            count(*) FILTER (NOT is_training) OVER at_or_below
                / nullif(count(*) FILTER (NOT is_training) OVER (PARTITION BY feature), 0)
                AS score_share

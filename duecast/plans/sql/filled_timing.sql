@@ -1,8 +1,8 @@
 -- uses: training_population, scoring_population, payment_timing_stats
 -- The payment timing of both populations, each filled from its own rows.
 SELECT purpose, label_month, loanid, is_mature,
-       ppinsts_month, previous_defaults, previous_paid_intime, earlyinst_month, avg_early_days_month,
-       filled_3m AS avg_early_days_3m_month,
+       ppinsts_month, previous_defaults, previous_paid_intime, earlyinst_month,
+       avg_early_days_month, filled_3m AS avg_early_days_3m_month,
        coalesce(t.last_early_days_month, filled_3m - 30) AS last_early_days_month,
        coalesce(t.std_early_days_month, -1) AS std_early_days_month,
        coalesce(t.std_early_days_3m_month, -1) AS std_early_days_3m_month,

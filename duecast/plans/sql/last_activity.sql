@@ -6,4 +6,5 @@ SELECT label_month, c.loanid,
 FROM cohort c
 JOIN loans l ON l.loanid = c.loanid
 LEFT JOIN transactions t ON t.loanid = c.loanid AND txn_date < start_ms
-QUALIFY row_number() OVER (PARTITION BY label_month, c.loanid ORDER BY txn_date DESC, txn_no DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY label_month, c.loanid ORDER BY txn_date DESC, txn_no DESC) = 1

@@ -10,7 +10,8 @@ SELECT label_month, loanid,
        coalesce(max(change) FILTER (measure = 'provision'), 0) AS provision_change
 FROM (
     SELECT label_month, later.loanid, later.measure,
-           CASE WHEN earlier.value != 0 THEN coalesce(later.value, earlier.value) / earlier.value - 1
+           CASE WHEN earlier.value != 0
+                    THEN coalesce(later.value, earlier.value) / earlier.value - 1
                 WHEN earlier.value = 0 AND later.value != 0 THEN 1 END AS change
     FROM label_months
     JOIN snapshot_measures later ON later.snapshot_month = month_before

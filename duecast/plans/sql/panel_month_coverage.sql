@@ -1,7 +1,8 @@
 -- uses: snapshots
 SELECT snapshot_month, n_rows, n_loans,
        n_loans - n_stayed AS n_entered,
-       (SELECT count(*) FROM snapshots s WHERE s.snapshot_month = month_before) - n_stayed AS n_left,
+       (SELECT count(*) FROM snapshots s WHERE s.snapshot_month = month_before) - n_stayed
+           AS n_left,
        snapshot_month = (SELECT max(snapshot_month) FROM snapshots) AS is_latest
 FROM (
     SELECT s.snapshot_month, s.snapshot_month - INTERVAL 1 MONTH AS month_before,

@@ -6,7 +6,8 @@ SELECT label_month, loanid,
        count(*) FILTER (early > 0) AS earlyinst_month,
        avg(early) AS avg_early_days_month,
        avg(early) FILTER (due_date >= back4_ms) AS avg_early_days_3m_month,
-       last(early ORDER BY due_date, inst_no) FILTER (due_date >= back1_ms) AS last_early_days_month,
+       last(early ORDER BY due_date, inst_no) FILTER (due_date >= back1_ms)
+           AS last_early_days_month,
        stddev_samp(early) AS std_early_days_month,
        stddev_samp(early) FILTER (due_date >= back4_ms) AS std_early_days_3m_month
 FROM (

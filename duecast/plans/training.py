@@ -76,14 +76,13 @@ def model_bundle_publish(
         result = f"struct(segment, probability, array({indicators}) AS indicators) AS {name}"
         return bundle.score(training).selectExpr(*KEY, result)
 
+    same_score = f"abs(fitted.probability - loaded.probability) <= {RELOAD_TOLERANCE}"
     checks = (
         applied(fitted, "fitted")
         .join(applied(loaded, "loaded"), KEY)
         .selectExpr(
-            f"""stack(2,
-                    'encoder', fitted.indicators = loaded.indicators,
-                    fitted.segment, abs(fitted.probability - loaded.probability) <= {RELOAD_TOLERANCE}
-                ) AS (artifact, is_same)"""
+            f"""stack(2, 'encoder', fitted.indicators = loaded.indicators,
+                         fitted.segment, {same_score}) AS (artifact, is_same)"""
         )
         .groupBy("artifact")
         .agg(*named(n_checked="count(*)", n_changed="count(*) - count_if(is_same)"))

@@ -31,11 +31,11 @@ class TreeSettings:
     """The shape of one boosted-tree model, in the usual vocabulary of gradient boosting."""
 
     n_estimators: int = 15
-    min_child_weight: int = 4
+    min_child_weight: int = 5
     gamma: float = 2.0
     subsample: float = 1.0
     colsample_bytree: float = 0.6
-    max_depth: int = 3
+    max_depth: int = 2
 
 
 @dataclass(frozen=True)
@@ -60,8 +60,12 @@ class Search:
 
 # 600 fits of up to 750 trees: work for a cluster.
 FULL_SEARCH = Search()
-# The cheapest corner of the full grid.
-SHORT_SEARCH = Search({**FULL_GRID, "n_estimators": (100,), "max_depth": (3,)}, budget=2)
+# Two points in the corner of the full grid that has the fewest and the smallest trees.
+SHORT_SEARCH = Search(
+    FULL_GRID
+    | {"n_estimators": (100,), "min_child_weight": (10,), "gamma": (5.0,), "max_depth": (3,)},
+    budget=2,
+)
 # Two small models, for a first result within seconds.
 QUICK_SEARCH = Search({"max_depth": (2, 3)}, folds=2)
 
@@ -99,7 +103,7 @@ class Settings:
     test_percent: int = 30
     split_seed: int = 42
     model_seed: int = 40
-    learning_rate: float = 0.2
+    learning_rate: float = 0.3
     trees: TreeSettings = TreeSettings()
     search: Search | None = None
     concurrent_fits: int = 10

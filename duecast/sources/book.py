@@ -4,6 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duecast.concurrency import side_by_side
+from duecast.sources.published import PublishedTable
 from duecast.sources.schemas import conform
 
 CORE_TABLES = ("loan_snapshots", "loans", "loan_products", "loan_installments", "loan_transactions")
@@ -20,7 +22,8 @@ class LoanBook:
     `load` maps a table name to its rows, so tables can come from files, a catalog or a database.
     """
 
-    def __init__(self, load: Callable[[str], DataFrame]):
+    def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame]):
+        self.spark = spark
         self._load = load
         self._opened: dict[str, DataFrame] = {}
 
@@ -31,8 +34,7 @@ class LoanBook:
 
     def check_schemas(self) -> None:
         """Open the panel and the ledger now, so that a faulty schema stops a job at its start."""
-        for name in CORE_TABLES:
-            self.table(name)
+        side_by_side(self.spark, self.table, CORE_TABLES)
 
     @property
     def products(self) -> DataFrame:
@@ -63,7 +65,16 @@ Source = str | LoanBook
 
 
 def open_book(spark: SparkSession, source: Source) -> LoanBook:
-    """The book whose Parquet tables lie in the folder `source`, or `source` if it is a book."""
+    """The book whose tables lie in the folder `source`, or `source` if it is a book.
+
+    A table that a job has published in that folder, such as the merged snapshot panel, is taken
+    in place of the plain Parquet table of the same name.
+    """
     if isinstance(source, LoanBook):
         return source
-    return LoanBook(lambda table: spark.read.parquet(table_path(source, table)))
+
+    def load(table: str) -> DataFrame:
+        stored = PublishedTable(spark, f"{source}/{table}")
+        return stored.read() if stored.exists() else spark.read.parquet(table_path(source, table))
+
+    return LoanBook(spark, load)

@@ -13,7 +13,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path_of = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._path_of(self.path)
         self._fs = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 

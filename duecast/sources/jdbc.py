@@ -54,10 +54,11 @@ def book_from_database(
     properties: Mapping[str, str] | None = None,
 ) -> LoanBook:
     """A loan book made of a snapshot panel and the ledger tables behind a JDBC URL."""
+    spark = snapshots.sparkSession
 
     def load(table: str) -> DataFrame:
         if table == "loan_snapshots":
             return snapshots
-        return read_ledger_table(snapshots.sparkSession, url, table, connections, properties)
+        return read_ledger_table(spark, url, table, connections, properties)
 
-    return LoanBook(load)
+    return LoanBook(spark, load)

@@ -2,7 +2,8 @@
 
 Each write goes to a new `version=...` folder and becomes visible only when a small manifest names
 it. A job that stops half-way therefore leaves the previous result in place, and a job may read a
-table while it writes the next version. Nothing is ever deleted.
+table while it writes the next version. Nothing is ever deleted; `Publication.superseded` lists what
+a retention policy may remove.
 """
 
 import uuid
@@ -43,6 +44,13 @@ class Publication:
         manifest = write(f"version=v{number}-{uuid.uuid4().hex[:12]}")
         self._manifests.write_json(f"{number:010}.json", manifest)
 
+    def superseded(self) -> list[str]:
+        """The version folders that the current result does not use, a running write's included."""
+        folders = self.manifest()["folders"] if self.exists() else []
+        in_use = {name.partition("/")[0] for name in folders}
+        versions = [name for name in self.folder.names() if name.startswith("version=")]
+        return [f"{self.folder.path}/{name}" for name in versions if name not in in_use]
+
 
 class PublishedTable(Publication):
     """A Parquet table, optionally stored in one folder per value of the date column `by_month`.

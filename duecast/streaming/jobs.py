@@ -81,11 +81,8 @@ def stream_collection_status(
     due = outputs.table("due").read()
 
     table = LiveTable(spark, outputs.path("status"), ["loanid"])
-    table.start_from(
-        derive(
-            due, n_payments="0L", amount_paid="0D", first_payment_ms="bigint(NULL)", status="'unpaid'"
-        )
-    )
+    nothing_paid = {"n_payments": "0L", "amount_paid": "0D", "first_payment_ms": "bigint(NULL)"}
+    table.start_from(derive(due, **nothing_paid, status="'unpaid'"))
     postings = read_stream(spark, data_dir, "loan_transactions").where(calendar.covers("txn_date"))
     paid = (
         _first_arrivals(postings.where("transactionamount IS NOT NULL"))

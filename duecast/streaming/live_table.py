@@ -1,20 +1,23 @@
 """Reading a table as a stream, and keeping a stored table of current rows up to date from it."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from duecast.sources.book import table_path
 from duecast.sources.files import Folder
 from duecast.sources.published import PublishedTable
 from duecast.sources.schemas import conform, ddl
+from duecast.sources.scratch import materialize
 
 # A backlog is worked off in batches of about this size, each of which is a restart point.
 BYTES_PER_BATCH = 256 * 2**30
 # After this many batches of changes, they are folded into one folder of current rows.
 BATCHES_BEFORE_FOLDING = 16
+BEFORE_FIRST_BATCH = -1
 
 # No row is ever too late, so state never expires. It has to live on disk, not on the heap.
 STATE_ON_DISK = {
@@ -24,6 +27,7 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 def read_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -53,7 +57,7 @@ class LiveTable:
     def start_from(self, rows: DataFrame) -> None:
         """Store the rows that the table holds before anything arrives, unless it exists."""
         if not self.exists():
-            self.upsert(rows, batch_no=-1)
+            self.upsert(rows, BEFORE_FIRST_BATCH)
 
     def read(self) -> DataFrame:
         rows = self._log.read()
@@ -73,27 +77,31 @@ class LiveTable:
             self._log.append(rows, batch_no=batch_no)
 
     def catch_up(
-        self, updates: DataFrame, complete: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self, updates: DataFrame, complete: Callable[[DataFrame], DataFrame] | None = None
     ) -> DataFrame:
         """Run a streaming aggregate over all that has arrived, and return the current rows.
 
         The next call resumes from the checkpoint. `complete` turns a batch of changed aggregates
         into rows of the table.
         """
+
+        def store(changed: DataFrame, batch_no: int) -> None:
+            # A join may stop reading a side early, so the batch is first consumed in full.
+            self.upsert(complete(materialize(changed)) if complete else changed, batch_no)
+
         writer = (
             updates.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.path}/checkpoint")
-            .foreachBatch(lambda changed, batch_no: self.upsert(complete(changed), batch_no))
+            .foreachBatch(store)
             .trigger(availableNow=True)
         )
-        with _state_on_disk(self.spark):
-            query = writer.start()
+        query = _start(self.spark, writer)
         try:
             query.awaitTermination()
         finally:
             query.stop()
         if not self.exists():
-            return complete(self.spark.createDataFrame([], updates.schema))
+            store(self.spark.createDataFrame([], updates.schema), BEFORE_FIRST_BATCH)
         return self.read()
 
     def _newest(self, rows: DataFrame) -> DataFrame:
@@ -101,14 +109,17 @@ class LiveTable:
         return rows.groupBy(*self.key).agg(*[F.max_by(c, "batch_no").alias(c) for c in values])
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply `STATE_ON_DISK` where the session has made no choice. A query copies it at its start."""
-    unset = [key for key in STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query with `STATE_ON_DISK`, except where the session has made its own choice.
+
+    A query copies the session's settings as it starts, so they can be put back at once.
+    """
+    with _STARTING:
+        unset = [key for key in STATE_ON_DISK if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, STATE_ON_DISK[key])
+        try:
+            return writer.start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

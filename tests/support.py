@@ -1,13 +1,17 @@
 """Comparing Spark results with SQL run by DuckDB."""
 
-from collections.abc import Iterable
+import io
+from collections.abc import Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from duecast.catalog import JOBS
 from duecast.definitions import definition_sql
 from duecast.sources.schemas import TABLES
 
@@ -20,7 +24,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def defined(data_dir: str, name: str) -> pa.Table:
@@ -28,9 +32,9 @@ def defined(data_dir: str, name: str) -> pa.Table:
     return run_sql(data_dir, definition_sql(name))
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows, in any order. Doubles may differ by rounding."""
-    actual = result.toArrow()
+    actual, expected = _as_table(actual), _as_table(expected)
     assert sorted(actual.column_names) == sorted(expected.column_names)
     types = {field.name: field.type for field in actual.schema}
     for field in expected.schema:
@@ -52,6 +56,46 @@ def by_key(rows: DataFrame, *key: str) -> dict:
     return keyed
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+@contextmanager
+def session_conf(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a `with` block."""
+    before = {key: spark.conf.get(key) for key in conf}
+    try:
+        for key, value in conf.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def started_jobs(request: pytest.FixtureRequest, data_dir: str) -> Iterator[dict[str, Future]]:
+    """For a fixture: start every selected test's `job`, a few at a time, as each mostly waits."""
+    spark = request.getfixturevalue("spark")
+    names = [
+        item.callspec.params["job"]
+        for item in request.session.items
+        if request.fixturename in item.fixturenames
+    ]
+
+    def run(name: str) -> pa.Table:
+        return JOBS[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+def _as_table(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows if isinstance(rows, pa.Table) else rows.toArrow()
+
+
 def _roughly(value):
     return pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value
 
