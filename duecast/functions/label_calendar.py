@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duecast.functions.local_time import DAY_MS, LocalTime, shift_month
+from duecast.functions.local_time import DAY_MS, LocalTime, month_number, shift_month
 
 KEY = ["label_month", "loanid"]
 
@@ -85,9 +85,11 @@ class LabelCalendar:
         return rows.selectExpr("*", f"inline(array({entries}))")
 
     def with_anchors(self, rows: DataFrame) -> DataFrame:
-        """Add `start_ms` and `never_ms`, between which "time since" features are measured."""
+        """Add the label month's `calendar_index` from 0, its `start_ms`, and `never_ms`."""
+        first = month_number(f"DATE '{self.first}'")
         return rows.withColumns(
             {
+                "calendar_index": month_number("label_month") - first,
                 "start_ms": self.clock.midnight_ms("label_month"),
                 "never_ms": F.lit(self.clock.ms(NEVER)),
             }

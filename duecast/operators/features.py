@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from duecast.functions.expressions import derive
 from duecast.functions.label_calendar import KEY, LabelCalendar
-from duecast.operators.history import PROFILE, RECENCY, TIER
+from duecast.operators.history import ARREARS, PROFILE, RECENCY, TENURE, TIER, summarise_history
 from duecast.operators.imputation import TIMING_FLAGS, fill_payment_gaps, fill_timing
-from duecast.operators.labels import IS_SCORABLE, IS_TRAINABLE, LABEL, candidates, label_rule
+from duecast.operators.labels import IS_SCORABLE, IS_TRAINABLE, LABEL, label_rule, with_product
 from duecast.operators.payments import CADENCE_COLUMNS, HISTORY_COLUMNS, with_payments
 from duecast.operators.schedule import (
     NEXT_INSTALLMENT_COLUMNS,
     RESCHEDULE_COLUMNS,
     TIMING_COLUMNS,
     with_rescheduling,
+    with_schedule,
 )
 from duecast.sources.book import LoanBook
 from duecast.sources.scratch import materialize
@@ -43,7 +44,6 @@ PROFILE_COLUMNS = [
     "governorate",
 ]
 HAS_PROFILE = " AND ".join(f"{name} IS NOT NULL" for name in PROFILE_COLUMNS)
-HAS_TIMING = "n_past > 0"
 
 # The order matters: of two correlated features, pruning keeps the earlier.
 TRAINING_COLUMNS = [
@@ -112,12 +112,15 @@ def cycle_features(book: LoanBook, calendar: LabelCalendar) -> CycleFeatures:
 
 def _feature_rows(book: LoanBook, calendar: LabelCalendar, population: str) -> DataFrame:
     book.check_schemas()
-    loans = candidates(book, calendar, PROFILE, RECENCY, TIER)
-    loans = with_rescheduling(loans, book.installments, calendar)
+    # The steps keyed by loan come first and share one partitioning, as do those keyed by month too.
+    loans = summarise_history(book.snapshots, calendar, ARREARS, PROFILE, TENURE, RECENCY, TIER)
+    loans = with_product(loans, book)
     loans = with_payments(loans, book.transactions, calendar)
+    loans = with_schedule(loans, book.installments, calendar)
+    loans = with_rescheduling(loans, book.installments, calendar)
     unfilled = materialize(
         derive(loans, pay_status=label_rule(), has_profile=HAS_PROFILE)
-        .where(f"({population}) AND {HAS_TIMING}")
+        .where(f"({population}) AND has_timing")
         .selectExpr(*[name for name in TRAINING_COLUMNS if name not in TIMING_FLAGS], "has_profile")
     )
     # Loans without a full profile count towards the timing fill but not towards the gap fill.

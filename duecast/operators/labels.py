@@ -6,7 +6,7 @@ from duecast.functions.expressions import derive, named
 from duecast.functions.label_calendar import KEY, LabelCalendar
 from duecast.operators.history import ARREARS, NEW_LOAN_MONTHS, TENURE, Summary, summarise_history
 from duecast.operators.payments import IS_PAYMENT
-from duecast.operators.schedule import with_schedule
+from duecast.operators.schedule import with_dues, with_schedule
 from duecast.sources.book import LoanBook
 
 LABEL = "pay_status"
@@ -34,15 +34,16 @@ def eligible(loans: DataFrame, products: DataFrame) -> DataFrame:
     return loans.join(products.where("NOT is_seasonal"), "product_id", "left_semi")
 
 
-def candidates(book: LoanBook, calendar: LabelCalendar, *summaries: Summary) -> DataFrame:
-    """The cohort with what decides who is trained on or scored, and any further `summaries`.
+def with_product(cohort: DataFrame, book: LoanBook) -> DataFrame:
+    """Add `product_id`, which is null unless the loan is `eligible`."""
+    products = eligible(book.loans, book.products).select("loanid", "product_id")
+    return cohort.join(products, "loanid", "left")
 
-    That is its arrears, tenure, schedule and `product_id`, which is null unless it is `eligible`.
-    """
+
+def candidates(book: LoanBook, calendar: LabelCalendar, *summaries: Summary) -> DataFrame:
+    """The cohort with what decides who is trained on or scored, and any further `summaries`."""
     history = summarise_history(book.snapshots, calendar, ARREARS, TENURE, *summaries)
-    # Joined while the rows are still partitioned by loan alone, which saves them a shuffle.
-    products = eligible(book.loans, book.products).select("loanid", "product_id")
-    return with_schedule(history.join(products, "loanid", "left"), book.installments, calendar)
+    return with_schedule(with_product(history, book), book.installments, calendar)
 
 
 def label_payments(transactions: DataFrame, calendar: LabelCalendar) -> DataFrame:
@@ -83,6 +84,5 @@ def with_labels(rows: DataFrame, transactions: DataFrame, calendar: LabelCalenda
 def labelled_cohort(book: LoanBook, calendar: LabelCalendar, *summaries: Summary) -> DataFrame:
     """The cohort loans that had something to pay, with their label and any further `summaries`."""
     history = summarise_history(book.snapshots, calendar, ARREARS, *summaries)
-    due = book.installments.where(calendar.covers("due_date"))
-    loans = with_schedule(history, due, calendar, only="is_due")
+    loans = with_dues(history, book.installments, calendar)
     return with_labels(loans, book.transactions, calendar).where(f"{LABEL} IS NOT NULL")

@@ -4,14 +4,17 @@ A pooled account can hold a large share of all transactions, so nothing here sor
 loan's rows. Every feature is built from aggregates that combine before the shuffle.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from duecast.functions.expressions import derive, named
-from duecast.functions.label_calendar import KEY, LabelCalendar, days_since
+from duecast.functions.label_calendar import LabelCalendar, days_since
+from duecast.functions.local_time import shift_month
 
 IS_PAYMENT = "txn_type = 'pay_installment'"
-LATEST_TRANSACTION = "max(struct(txn_date, txn_no, txn_type, transactionamount))"
+# A whole transaction as one value, of which the latest is the largest.
+IN_TIME_ORDER = "struct(txn_date, txn_no, txn_type, transactionamount)"
 
 MONTHS_BACK = (3, 2, 1)
 HISTORY_COLUMNS = [
@@ -31,10 +34,15 @@ CADENCE_COLUMNS = [
 ACTIVITY_COLUMNS = ["last_activity_date", "last_txn_no", "last_txn_type", "last_txn_amount"]
 
 
+def payment_rows(transactions: DataFrame) -> DataFrame:
+    """Installment payments as posted, repeats included."""
+    columns = ["txn_no", "loanid", "txn_date", "transactionamount"]
+    return transactions.where(IS_PAYMENT).select(*columns)
+
+
 def distinct_payments(transactions: DataFrame) -> DataFrame:
     """Installment payments, each posting once."""
-    columns = ["txn_no", "loanid", "txn_date", "transactionamount"]
-    return transactions.where(IS_PAYMENT).select(*columns).distinct()
+    return payment_rows(transactions).distinct()
 
 
 def mean_gap(first_day: str, last_day: str, n_payments: str) -> str:
@@ -46,52 +54,58 @@ def mean_gap(first_day: str, last_day: str, n_payments: str) -> str:
     return f"IF({n_payments} > 1, ({last_day} - {first_day}) / ({n_payments} - 1), NULL)"
 
 
-def payment_summary(transactions: DataFrame, calendar: LabelCalendar) -> DataFrame:
-    """Every payment aggregate per label month and loan. Only `has_payment` sees the label month."""
+def payments_by_month(transactions: DataFrame, calendar: LabelCalendar) -> DataFrame:
+    """One row per loan that serves all label months, with the `first_day` on which it paid.
+
+    Its `months` run from three months before the first label month to the last. Each holds the
+    amount `paid` in that month, and the number and the last day of all payments before it.
+    """
     clock = calendar.clock
-    payments = distinct_payments(transactions.where(f"txn_date < {clock.ms(calendar.end)}L"))
-    rows = derive(
-        calendar.spread(payments.withColumn("day", clock.day_number("txn_date"))),
-        months_back="""
-            CASE WHEN txn_date >= start_ms THEN 0
-                 WHEN txn_date >= back1_ms THEN 1
-                 WHEN txn_date >= back2_ms THEN 2
-                 WHEN txn_date >= back3_ms THEN 3
-                 ELSE 4 END""",
-    ).where("txn_date < end_ms")
-
-    last_day = "max(IF(months_back > 0, day, NULL))"
-    # The first gap that ends in the last three months starts at the payment just before them.
-    lead_in_day = "max(IF(months_back > 3, day, NULL))"
-    n_recent = f"(count_if(months_back IN (1, 2, 3)) + int({lead_in_day} IS NOT NULL))"
-    monthly = {}
-    for n in MONTHS_BACK:
-        monthly[f"paid_month_{n}"] = f"sum(IF(months_back = {n}, transactionamount, NULL))"
-        monthly[f"paid_insts_{n}"] = f"count_if(months_back = {n})"
-    return rows.groupBy(*KEY).agg(
-        *named(
-            has_payment="bool_or(months_back = 0 AND transactionamount IS NOT NULL)",
-            avg_time_betw_payments=mean_gap("min(day)", last_day, "count_if(months_back > 0)"),
-            avg_time_betw_payments_3m=mean_gap(
-                f"coalesce({lead_in_day}, min(day))", last_day, n_recent
-            ),
-            **monthly,
-        )
+    starts = [shift_month(calendar.first, -n) for n in MONTHS_BACK] + calendar.months
+    months = ", ".join(
+        f"""struct(
+            sum(IF(txn_date >= {start}L AND txn_date < {end}L, transactionamount, NULL)) AS paid,
+            count_if(txn_date < {start}L) AS n_before,
+            max(IF(txn_date < {start}L, day, NULL)) AS last_day_before)"""
+        for start, end in pairwise(map(clock.ms, [*starts, calendar.end]))
+    )
+    return (
+        distinct_payments(transactions.where(f"txn_date < {clock.ms(calendar.end)}L"))
+        .withColumn("day", clock.day_number("txn_date"))
+        .groupBy("loanid")
+        .agg(*named(first_day="min(day)", months=f"array({months})"))
     )
 
 
 def with_payments(cohort: DataFrame, transactions: DataFrame, calendar: LabelCalendar) -> DataFrame:
-    """Add the `HISTORY_COLUMNS`, the payment gaps with their missing flags, and `has_payment`."""
-    amounts = {f"paid_month_{n}": f"coalesce(paid_month_{n}, 0)" for n in MONTHS_BACK}
-    counts = {f"paid_insts_{n}": f"coalesce(paid_insts_{n}, 0)" for n in MONTHS_BACK}
-    flags = {f"is_paid_month_{n}": f"IF(paid_month_{n} > 0, 1, 0)" for n in MONTHS_BACK}
-    return derive(
-        cohort.join(payment_summary(transactions, calendar), KEY, "left"),
+    """Add the `HISTORY_COLUMNS` and the payment gaps with their missing flags.
+
+    Also adds `has_payment`, which feeds the label and is alone in looking into the label month.
+    """
+    back = {n: f"months[calendar_index + {len(MONTHS_BACK) - n}]" for n in (*MONTHS_BACK, 0)}
+    amounts = {f"paid_month_{n}": f"coalesce({back[n]}.paid, 0)" for n in MONTHS_BACK}
+    flags = {f"is_paid_month_{n}": f"IF({back[n]}.paid > 0, 1, 0)" for n in MONTHS_BACK}
+    counts = {
+        f"paid_insts_{n}": f"coalesce({back[n - 1]}.n_before - {back[n]}.n_before, 0)"
+        for n in MONTHS_BACK
+    }
+    last_day, n_payments = f"{back[0]}.last_day_before", f"{back[0]}.n_before"
+    # The first gap that ends in the last three months starts at the payment just before them.
+    lead_in_day = f"coalesce({back[3]}.last_day_before, first_day)"
+    n_from_lead_in = f"({n_payments} - greatest({back[3]}.n_before - 1, 0))"
+    rows = derive(
+        cohort.join(payments_by_month(transactions, calendar), "loanid", "left"),
         **amounts,
         **counts,
         **flags,
         paid_month_last3=" + ".join(amounts.values()),
         is_paid_month_last3=" + ".join(flags.values()),
+        avg_time_betw_payments=mean_gap("first_day", last_day, n_payments),
+        avg_time_betw_payments_3m=mean_gap(lead_in_day, last_day, n_from_lead_in),
+        has_payment=f"{back[0]}.paid IS NOT NULL",
+    )
+    return derive(
+        rows,
         avg_time_betw_payments_isna="int(avg_time_betw_payments IS NULL)",
         avg_time_betw_payments_3m_isna="int(avg_time_betw_payments_3m IS NULL)",
     )
@@ -102,24 +116,25 @@ def with_last_activity(
 ) -> DataFrame:
     """Add the `ACTIVITY_COLUMNS`: the latest transaction of any type before the label month.
 
-    The ledger is first reduced to one candidate per loan and label month that it leads up to;
-    only those candidates are repeated for the later label months.
+    The ledger is reduced to one row per loan, with a candidate for each label month: the latest
+    transaction since the label month before.
     """
-    clock = calendar.clock
-    leads_up_to = F.greatest(F.add_months(clock.month_of("txn_date"), 1), F.lit(calendar.first))
-    candidates = (
-        transactions.where(calendar.is_history("txn_date"))
-        .groupBy("loanid", leads_up_to.alias("leads_up_to"))
-        .agg(*named(latest=LATEST_TRANSACTION))
+    starts = [calendar.clock.ms(month) for month in calendar.months]
+    leads_up_to = " + ".join(f"int(txn_date >= {start}L)" for start in starts)
+    candidates = ", ".join(
+        f"max(IF(leads_up_to = {index}, {IN_TIME_ORDER}, NULL))" for index in range(len(starts))
     )
-    latest = (
-        calendar.spread(candidates)
-        .where("leads_up_to <= label_month")
-        .groupBy(*KEY)
-        .agg(*named(latest="max(latest)"))
+    per_loan = (
+        derive(transactions.where(calendar.is_history("txn_date")), leads_up_to=leads_up_to)
+        .groupBy("loanid")
+        .agg(*named(candidates=f"array({candidates})"))
+    )
+    rows = derive(
+        cohort.join(per_loan, "loanid", "left"),
+        latest="array_max(slice(candidates, 1, calendar_index + 1))",
     )
     return derive(
-        cohort.join(latest, KEY, "left"),
+        rows,
         last_activity_date=days_since("latest.txn_date"),
         last_txn_no="latest.txn_no",
         last_txn_type="latest.txn_type",

@@ -5,6 +5,7 @@ dated in or after the label month; only `n_met`, which feeds the label, looks in
 """
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from duecast.functions.expressions import derive, named
 from duecast.functions.label_calendar import KEY, LabelCalendar, days_since
@@ -12,6 +13,8 @@ from duecast.functions.local_time import DAY_MS, MONTH_MS, LocalTime
 
 NOTHING_DUE = -1
 NEVER_PAID = 999
+# A loan's installments have distinct numbers, so no block of them is larger than this.
+INSTALLMENTS_PER_BLOCK = 4096
 
 AMOUNT_DUE = "coalesce(principal_due, 0) + coalesce(interest_due, 0)"
 
@@ -40,6 +43,21 @@ NEXT_INSTALLMENT_COLUMNS = [
     "days_till_next_inst_na",
 ]
 
+_DUE_AGGREGATES = {
+    "n_due": "count_if(is_due)",
+    "n_met": "count_if(is_due AND (is_rescheduled = 1 OR paid_date < end_ms))",
+    "next_due_ms": "min(IF(is_due, due_date, NULL))",
+    "next_is_rescheduled": "bool_or(is_due AND is_rescheduled = 1 AND changed_date < start_ms)",
+    "next_is_postponed": "bool_or(is_due AND is_postponed = 1 AND changed_date < start_ms)",
+}
+_DUE_FEATURES = {
+    "n_due": "coalesce(n_due, 0)",
+    "is_rescheduled_inst": "IF(next_is_rescheduled, 1, 0)",
+    "is_postponed_inst": "IF(next_is_postponed, 1, 0)",
+    "days_till_next_inst": f"coalesce((next_due_ms - start_ms) DIV {DAY_MS}, {NOTHING_DUE})",
+    "days_till_next_inst_na": "int(next_due_ms IS NULL)",
+}
+
 # Orders last month's installments by due date, then number. A decimal holds any such pair exactly
 # and, unlike a struct, lets Spark aggregate in a hash table instead of sorting.
 _PLACE_IN_LAST_MONTH = """
@@ -53,37 +71,38 @@ def days_early(clock: LocalTime) -> Column:
     return clock.day_number("due_date") - clock.day_number("paid_date")
 
 
-def schedule_summary(
-    installments: DataFrame, calendar: LabelCalendar, only: str = "true"
-) -> DataFrame:
-    """Every schedule aggregate per label month and loan, in one shuffle.
+def due_summary(installments: DataFrame, calendar: LabelCalendar) -> DataFrame:
+    """The installments due in each label month, per loan that has any."""
+    rows = _seen_from_label_months(installments.where(calendar.covers("due_date")), calendar)
+    return rows.where("is_due").groupBy(*KEY).agg(*named(**_DUE_AGGREGATES))
+
+
+def with_dues(cohort: DataFrame, installments: DataFrame, calendar: LabelCalendar) -> DataFrame:
+    """Add the `due_summary` and the `NEXT_INSTALLMENT_COLUMNS`."""
+    return derive(cohort.join(due_summary(installments, calendar), KEY, "left"), **_DUE_FEATURES)
+
 
-    Spark computes just those that the caller goes on to use. `only` narrows the installments to,
-    say, `is_due` (in the label month) or `is_past` (due before it).
+def schedule_summary(installments: DataFrame, calendar: LabelCalendar) -> DataFrame:
+    """Dues, payment timing and what remains to be paid, per label month and loan.
+
+    Every installment counts in every label month. To keep that from multiplying the shuffle, each
+    loan's installments are brought together first, so that the repeats collapse where they are
+    made. Spark computes only the aggregates that the caller goes on to use.
     """
+    together = installments.repartition("loanid", F.expr(f"inst_no DIV {INSTALLMENTS_PER_BLOCK}"))
+    timed = together.withColumn("days_early", days_early(calendar.clock).cast("double"))
     rows = derive(
-        calendar.spread(installments.withColumn("days_early", days_early(calendar.clock))),
-        is_past="due_date < start_ms",
-        is_due="due_date >= start_ms AND due_date < end_ms",
-        was_paid="coalesce(paid_date < start_ms, false)",
-    )
-    rows = derive(
-        rows.where(only),
-        was_moved="is_due AND changed_date < start_ms",
-        early="IF(is_past AND was_paid, double(days_early), NULL)",
-        recent_early="IF(is_past AND was_paid AND due_date >= back4_ms, double(days_early), NULL)",
+        _seen_from_label_months(timed, calendar),
+        early="IF(is_past AND was_paid, days_early, NULL)",
+        recent_early="IF(is_past AND was_paid AND due_date >= back4_ms, days_early, NULL)",
     )
     return rows.groupBy(*KEY).agg(
         *named(
+            **_DUE_AGGREGATES,
             runs_on="bool_or(NOT is_past)",
             is_open="bool_or(NOT was_paid)",
             lastpaymentdate="max(IF(was_paid, paid_date, NULL))",
-            n_due="count_if(is_due)",
-            n_met="count_if(is_due AND (is_rescheduled = 1 OR paid_date < end_ms))",
-            next_due_ms="min(IF(is_due, due_date, NULL))",
-            next_is_rescheduled="bool_or(was_moved AND is_rescheduled = 1)",
-            next_is_postponed="bool_or(was_moved AND is_postponed = 1)",
-            n_past="count_if(is_past)",
+            has_timing="bool_or(is_past)",
             ppinsts_month="count(early)",
             previous_defaults="count_if(is_past) - count_if(early >= 0)",
             previous_paid_intime="count_if(early >= 0)",
@@ -97,18 +116,12 @@ def schedule_summary(
     )
 
 
-def with_schedule(
-    cohort: DataFrame, installments: DataFrame, calendar: LabelCalendar, only: str = "true"
-) -> DataFrame:
-    """Add the `schedule_summary` and the maturity, next-installment and last-payment features."""
+def with_schedule(cohort: DataFrame, installments: DataFrame, calendar: LabelCalendar) -> DataFrame:
+    """Add all of `with_dues`, the `schedule_summary`, maturity and the months since a payment."""
     return derive(
-        cohort.join(schedule_summary(installments, calendar, only), KEY, "left"),
+        cohort.join(schedule_summary(installments, calendar), KEY, "left"),
+        **_DUE_FEATURES,
         is_mature="IF(runs_on, 0, 1)",
-        n_due="coalesce(n_due, 0)",
-        is_rescheduled_inst="IF(next_is_rescheduled, 1, 0)",
-        is_postponed_inst="IF(next_is_postponed, 1, 0)",
-        days_till_next_inst=f"coalesce((next_due_ms - start_ms) DIV {DAY_MS}, {NOTHING_DUE})",
-        days_till_next_inst_na="int(next_due_ms IS NULL)",
         months_since_last_payment=(
             f"coalesce(ceil((start_ms - double(lastpaymentdate)) / {MONTH_MS}), {NEVER_PAID})"
         ),
@@ -169,6 +182,15 @@ def amounts_to_collect(installments: DataFrame, calendar: LabelCalendar) -> Data
     )
 
 
+def _seen_from_label_months(installments: DataFrame, calendar: LabelCalendar) -> DataFrame:
+    return derive(
+        calendar.spread(installments),
+        is_past="due_date < start_ms",
+        is_due="due_date >= start_ms AND due_date < end_ms",
+        was_paid="coalesce(paid_date < start_ms, false)",
+    )
+
+
 # Day counts are whole numbers, so these sums are exact and the statistics come out the same to the
 # last bit however the rows are partitioned. Spark's running `stddev` gives no such promise.
 def _mean(days: str) -> str:

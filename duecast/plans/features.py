@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duecast.functions.expressions import named
 from duecast.functions.label_calendar import KEY
-from duecast.operators.features import HAS_TIMING, TRAINING_COLUMNS, scoring_rows, training_rows
+from duecast.operators.features import TRAINING_COLUMNS, scoring_rows, training_rows
 from duecast.operators.imputation import TIMING_FLAGS, fill_timing
 from duecast.operators.labels import IS_TRAINABLE, LABEL, candidates, with_labels
 from duecast.operators.payments import with_last_activity
@@ -45,7 +45,7 @@ def payment_timing_features(
     book, calendar = open_book(spark, source), settings.calendar
     timed = (
         with_labels(candidates(book, calendar), book.transactions, calendar)
-        .where(f"{IS_TRAINABLE} AND {HAS_TIMING}")
+        .where(f"{IS_TRAINABLE} AND has_timing")
         .select(*KEY, "is_mature", *TIMING_COLUMNS)
     )
     return fill_timing(materialize(timed)).select(*timed.columns, *TIMING_FLAGS)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from duecast.functions.expressions import derive, named
 from duecast.functions.label_calendar import KEY
-from duecast.operators.features import HAS_PROFILE, HAS_TIMING
+from duecast.operators.features import HAS_PROFILE
 from duecast.operators.history import PROFILE, RECENCY
 from duecast.operators.labels import (
     IS_SCORABLE,
@@ -20,7 +20,7 @@ from duecast.operators.labels import (
     labelled_cohort,
     with_labels,
 )
-from duecast.operators.schedule import schedule_summary
+from duecast.operators.schedule import due_summary
 from duecast.settings import DEFAULTS, Settings
 from duecast.sources.book import Source, open_book
 
@@ -36,16 +36,14 @@ def label_source_crosstab(
 ) -> DataFrame:
     """How often the schedule and the transactions agree about who paid in each label month."""
     book, calendar = open_book(spark, source), settings.calendar
-    due = schedule_summary(
-        book.installments.where(calendar.covers("due_date")), calendar, only="is_due"
-    )
     verdicts = named(
         schedule_label=SCHEDULE_LABEL,
         transaction_label="IF(has_payment, 0, 1)",
         pay_status=f"IF(has_payment, 0, {SCHEDULE_LABEL})",
     )
     return (
-        due.join(label_payments(book.transactions, calendar), KEY, "full")
+        due_summary(book.installments, calendar)
+        .join(label_payments(book.transactions, calendar), KEY, "full")
         .groupBy("label_month", *verdicts)
         .agg(*named(n_loans="count(*)"))
     )
@@ -97,7 +95,7 @@ def population_funnel(
     gates = {
         "cohort": "true",
         **TRAINING_GATES,
-        "timed": HAS_TIMING,
+        "timed": "has_timing",
         "complete": f"{HAS_PROFILE} AND avg_early_days_month IS NOT NULL",
     }
     tests = list(gates.values())

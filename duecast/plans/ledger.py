@@ -19,7 +19,9 @@ from duecast.operators.schedule import (
     NEXT_INSTALLMENT_COLUMNS,
     RESCHEDULE_COLUMNS,
     TIMING_COLUMNS,
+    due_summary,
     schedule_summary,
+    with_dues,
     with_rescheduling,
     with_schedule,
 )
@@ -37,7 +39,7 @@ def loan_maturity(spark: SparkSession, source: Source, settings: Settings = DEFA
     """Whether each active loan's schedule had already run out when the label month began."""
     book, calendar = open_book(spark, source), settings.calendar
     ahead = book.installments.where(F.col("due_date") >= calendar.clock.ms(calendar.first))
-    loans = with_schedule(cohort(book.snapshots, calendar), ahead, calendar, only="NOT is_past")
+    loans = with_schedule(cohort(book.snapshots, calendar), ahead, calendar)
     return loans.select(*KEY, "is_mature")
 
 
@@ -49,11 +51,8 @@ def open_loans(spark: SparkSession, source: Source, settings: Settings = DEFAULT
 
 def due_status(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether the installments due in each label month were paid by its end or rescheduled."""
-    calendar = settings.calendar
-    due = open_book(spark, source).installments.where(calendar.covers("due_date"))
-    return schedule_summary(due, calendar, only="is_due").selectExpr(
-        *KEY, "n_due", "n_met", "int(n_met = n_due) AS is_paid"
-    )
+    summary = due_summary(open_book(spark, source).installments, settings.calendar)
+    return summary.selectExpr(*KEY, "n_due", "n_met", "int(n_met = n_due) AS is_paid")
 
 
 def label_month_payments(
@@ -83,7 +82,7 @@ def payment_timing_stats(
     """How early or late each loan had paid the installments due before each label month."""
     calendar = settings.calendar
     past = open_book(spark, source).installments.where(calendar.is_history("due_date"))
-    return schedule_summary(past, calendar, only="is_past").select(*KEY, *TIMING_COLUMNS)
+    return schedule_summary(past, calendar).where("has_timing").select(*KEY, *TIMING_COLUMNS)
 
 
 def next_installment_features(
@@ -91,8 +90,7 @@ def next_installment_features(
 ) -> DataFrame:
     """When each active loan's next installment falls due, and whether it had been moved."""
     book, calendar = open_book(spark, source), settings.calendar
-    due = book.installments.where(calendar.covers("due_date"))
-    loans = with_schedule(cohort(book.snapshots, calendar), due, calendar, only="is_due")
+    loans = with_dues(cohort(book.snapshots, calendar), book.installments, calendar)
     return loans.select(*KEY, *NEXT_INSTALLMENT_COLUMNS)
 
 
@@ -114,7 +112,7 @@ def payment_cadence(
     earlier = book.transactions.where(calendar.is_history("txn_date"))
     paid = book.installments.where(calendar.is_history("paid_date"))
     loans = with_payments(cohort(book.snapshots, calendar), earlier, calendar)
-    return with_schedule(loans, paid, calendar, only="was_paid").select(*KEY, *CADENCE_COLUMNS)
+    return with_schedule(loans, paid, calendar).select(*KEY, *CADENCE_COLUMNS)
 
 
 def last_activity(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -12,7 +12,7 @@ from duecast.operators.history import cohort
 from duecast.operators.labels import LABEL
 from duecast.operators.panel_updates import PANEL_KEY
 from duecast.operators.ranking import numbered
-from duecast.operators.schedule import with_schedule
+from duecast.operators.schedule import with_dues
 from duecast.operators.transitions import latest_month
 from duecast.operators.validation import RULE_NAMES, ledger_arrears, profile_columns, violations
 from duecast.plans.features import training_set
@@ -100,9 +100,9 @@ def next_installment_audit(
     """
     book, calendar = open_book(spark, source), settings.calendar
     wanted = F.lit(True) if loanid is None else F.col("loanid") == loanid
-    due = book.installments.where(wanted & calendar.covers("due_date"))
+    active = cohort(book.snapshots.where(wanted), calendar)
     loans = derive(
-        with_schedule(cohort(book.snapshots.where(wanted), calendar), due, calendar, only="is_due"),
+        with_dues(active, book.installments.where(wanted), calendar),
         reason="""
             CASE WHEN n_due = 0 THEN 'no_next_installment'
                  WHEN is_rescheduled_inst + is_postponed_inst = 2 THEN 'rescheduled_and_postponed'

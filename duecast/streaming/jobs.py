@@ -6,11 +6,15 @@ neither arrival order nor batch boundaries affect a result. All state is built f
 aggregates, which combine before the shuffle, so a pooled account does not swamp one task.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecast.functions.expressions import derive, named
-from duecast.operators.payments import IS_PAYMENT, LATEST_TRANSACTION, mean_gap
+from duecast.operators.payments import IN_TIME_ORDER, mean_gap, payment_rows
 from duecast.operators.schedule import AMOUNT_DUE
 from duecast.settings import DEFAULTS, Settings
 from duecast.sources.book import open_book
@@ -47,7 +51,7 @@ def stream_last_activity(
     latest = (
         read_stream(spark, data_dir, "loan_transactions")
         .groupBy("loanid")
-        .agg(*named(latest=LATEST_TRANSACTION))
+        .agg(*named(latest=f"max({IN_TIME_ORDER})"))
         .selectExpr(
             "loanid",
             "latest.txn_no AS last_txn_no",
@@ -161,6 +165,16 @@ def stream_loan_profile(
 
 
 def _first_arrivals(transactions: DataFrame) -> DataFrame:
-    """Installment payments, each posting once however far apart its copies arrive."""
-    columns = ["txn_no", "loanid", "txn_date", "transactionamount"]
-    return transactions.where(IS_PAYMENT).select(*columns).dropDuplicates(["txn_no"])
+    """Installment payments, each posting once however far apart its copies arrive.
+
+    Streaming deduplication has no step before its shuffle, so a flood of copies would all go to
+    one task. They are thinned out within each Arrow batch first.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_copies = np.unique(batch["txn_no"], return_index=True)
+            yield batch.take(first_copies)
+
+    payments = payment_rows(transactions)
+    return payments.mapInArrow(thin, payments.schema).dropDuplicates(["txn_no"])
