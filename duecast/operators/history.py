@@ -100,8 +100,10 @@ def loan_histories(snapshots: DataFrame, columns: Iterable[str]) -> DataFrame:
     The array cannot outgrow the number of months in the panel. Repeats are merged before the
     shuffle, and later steps by loan need no other shuffle.
     """
-    month = F.struct("snapshot_month", *columns)
-    return snapshots.groupBy("loanid").agg(F.collect_set(month).alias("history"))
+    # Exploding a single struct makes Spark pack it in generated code, ahead of the aggregate.
+    month = F.explode(F.array(F.struct("snapshot_month", *columns))).alias("month")
+    months = snapshots.select("loanid", month)
+    return months.groupBy("loanid").agg(F.collect_set("month").alias("history"))
 
 
 def loan_months(snapshots: DataFrame, columns: Iterable[str]) -> DataFrame:
