@@ -19,6 +19,8 @@ SETTINGS_OPTIONS = {
     "utc_offset_hours": {"type": int, "help": "the lender's fixed offset from UTC"},
     "sample_size": {"type": int, "help": "learn from a random sample of this many rows"},
     "drop_columns": {"nargs": "+", "help": "features to keep away from the models"},
+    "split_seed": {"type": int, "help": "the seed of samples, holdouts and folds"},
+    "poll_seconds": {"type": int, "help": "keep a stream running, looking for files this often"},
     "search": {"choices": SEARCHES, "help": "how thoroughly to search for tree settings"},
 }
 
@@ -30,6 +32,7 @@ JOB_OPTIONS = {
     "month": {"type": date.fromisoformat, "help": "the label month, as its first day"},
     "months": {"type": int, "help": "how many months to look ahead"},
     "folds": {"type": int, "help": "the number of folds"},
+    "segments": {"nargs": "+", "help": "train these segments only"},
     "loanid": {"help": "look at this loan only"},
     "strict": {"action": "store_true", "help": "fail on a category that training never saw"},
 }

@@ -40,6 +40,7 @@ class SegmentData:
 
     @classmethod
     def prepare(cls, training: DataFrame, settings: Settings) -> "SegmentData":
+        """Encode and prune. Only the verdicts are collected, one per segment and input."""
         encoder, rows = encode_training(training, settings)
         kept = (
             redundancy(rows, encoder.inputs, settings.correlation_limit)

@@ -1,8 +1,8 @@
 """Training the segment models: hold out, balance, choose settings, fit."""
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +45,7 @@ class Experiment:
 
     @classmethod
     def from_segments(cls, data: SegmentData, settings: Settings) -> "Experiment":
+        """Draw the holdout and the balance once and store them, so every fit sees the same rows."""
         dealt = with_holdout(deal(data.rows, settings.split_seed), settings.test_percent)
         rows = materialize(with_balance(dealt), partition_by="segment")
         lessons = {
@@ -58,6 +59,12 @@ class Experiment:
         }
         return cls(data.encoder, rows, lessons, settings)
 
+    def only(self, segments: Iterable[str]) -> "Experiment":
+        """The same experiment, narrowed to some segments."""
+        names = [check_segment(segment) for segment in segments]
+        lessons = {name: lesson for name, lesson in self.lessons.items() if name in names}
+        return replace(self, rows=self.rows.where(F.col("segment").isin(names)), lessons=lessons)
+
     def train(self, tuned: Mapping[str, TreeSettings] | None = None) -> ModelBundle:
         """Fit every segment's model.
 
@@ -65,7 +72,7 @@ class Experiment:
         `tuned`, else the settings' own.
         """
         spark, settings = self.rows.sparkSession, self.settings
-        chosen = {check_segment(segment): trees for segment, trees in (tuned or {}).items()}
+        chosen = dict(tuned or {})
         if settings.search is not None:
             results = cross_validate(spark, self.lessons, settings.search, settings)
             chosen |= {segment: best_trial(trials).trees for segment, trials in results.items()}

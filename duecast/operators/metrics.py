@@ -57,6 +57,26 @@ def classification_report(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     return shares.groupBy(*by, "report_row").agg(*named(**averages, support="sum(support)"))
 
 
+def scores_by_threshold(scores: DataFrame, by: Sequence[str], steps: int) -> DataFrame:
+    """How well "probability above `threshold`" finds defaults, at thresholds `1 / steps` apart."""
+    per_band = scores.groupBy(*by, F.ceil(F.col("probability") * steps).alias("band")).agg(
+        *named(n_rows="count(*)", defaults=f"count_if({LABEL} = 1)")
+    )
+    flagged, caught = "sum(IF(band > step, n_rows, 0))", "sum(IF(band > step, defaults, 0))"
+    return (
+        per_band.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(steps - 1))))
+        .groupBy(*by, (F.col("step") / steps).alias("threshold"))
+        .agg(
+            *named(
+                n_flagged=flagged,
+                precision_score=_ratio(caught, flagged),
+                recall_score=_ratio(caught, "sum(defaults)"),
+                f1_score=_ratio(f"2 * {caught}", f"{flagged} + sum(defaults)"),
+            )
+        )
+    )
+
+
 def score_quality(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, `n_rows`, `n_defaults`, the `f1_score` of defaults and the exact `auc`.
 

@@ -20,6 +20,7 @@ from duecast.operators.metrics import (
     confusion_matrix,
     decile_lift,
     score_quality,
+    scores_by_threshold,
 )
 from duecast.operators.segments import with_segments
 from duecast.plans.features import training_set
@@ -65,6 +66,19 @@ def holdout_report(
     return scores.selectExpr("segment", "class_label", *counts, *SCORE_COLUMNS, "accuracy")
 
 
+def threshold_curve(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, steps: int = 20
+) -> DataFrame:
+    """Held-out precision, recall and F1 of each segment's model over a range of thresholds.
+
+    Where defaults are rare, hardly any loan scores above 0.5. The curve shows how many loans a
+    lower threshold would send to the officers, and how many defaults they would then catch.
+    """
+    experiment = Experiment.from_training_set(training_set(spark, source, settings), settings)
+    held_out = experiment.predictions(experiment.train()).where("split = 'test'")
+    return scores_by_threshold(held_out, ["segment"], steps)
+
+
 def single_model_comparison(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -56,6 +56,7 @@ def snapshot_panel_upsert(
         invalid = invalid.join(quarantine.read(), "delivery_no", "left_anti")
     quarantine.append(invalid)
 
+    # One value per calendar month. As literals they prune the panel to the folders concerned.
     months = [month for (month,) in valid.select("snapshot_month").distinct().collect()]
     touched = panel.read().where(F.col("snapshot_month").isin(months))
     panel.replace_months(merge_updates(touched, valid))
@@ -117,4 +118,6 @@ def ledger_window_extract(
 
 
 def _as_panel(snapshots: DataFrame) -> DataFrame:
-    return derive(snapshots.distinct(), delivery_no="bigint(NULL)")
+    """Snapshots without repeats, laid out so that each month is written as a few large files."""
+    rows = derive(snapshots.distinct(), delivery_no="bigint(NULL)")
+    return rows.hint("rebalance", "snapshot_month")

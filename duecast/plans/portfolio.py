@@ -20,6 +20,7 @@ from duecast.plans.features import training_set
 from duecast.settings import DEFAULTS, Settings
 from duecast.sources.book import Source, open_book
 
+AT_RISK_DAYS = 30
 # 2**14 registers give a standard error of 0.8% in 16 kB per month.
 SKETCH_BITS = 14
 QUANTILES = {"p01": 0.01, "p10": 0.1, "p50": 0.5, "p90": 0.9}
@@ -86,6 +87,33 @@ def tier_projection(spark: SparkSession, source: Source, months: int = 12) -> Da
     return project_tiers(start, transition_chances(tier_moves(snapshots)), "governorate", months)
 
 
+def vintage_arrears(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The share of loans and of balance over 30 days late, by month of issue and age in months.
+
+    It shows whether newer loans go bad sooner than older ones did at the same age, which is when
+    models learned from the older ones stop being a good guide.
+    """
+    late = f"days_overdue > {AT_RISK_DAYS}"
+    age = month_number("snapshot_month") - month_number("issue_month")
+    return (
+        open_book(spark, source)
+        .snapshots.where("issuedate IS NOT NULL AND days_overdue IS NOT NULL")
+        .withColumn("issue_month", settings.clock.month_of("issuedate"))
+        .select("loanid", "snapshot_month", "issue_month", "days_overdue", "wallet")
+        .distinct()
+        .groupBy("issue_month", age.alias("months_on_book"))
+        .agg(
+            *named(
+                n_loans="count(*)",
+                share_late=f"avg(int({late}))",
+                wallet_at_risk=f"try_divide(sum(IF({late}, wallet, 0)), sum(wallet))",
+            )
+        )
+    )
+
+
 def label_window_totals(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -180,7 +208,11 @@ def approx_distinct_loans(
 def approx_early_days_quantiles(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """About how many days early each product's installments get paid, from the latest payers up."""
+    """About how many days early each product's installments get paid, from the latest payers up.
+
+    Each task keeps one small sketch per product. Should a single loan hold much of the schedule,
+    adaptive execution splits its side of the join.
+    """
     book = open_book(spark, source)
     estimates = F.percentile_approx("days_early", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (

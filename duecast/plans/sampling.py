@@ -32,6 +32,7 @@ def training_sample(
     """Store two exact random samples of the training set, and mark the rows that are in each.
 
     The default sample has `settings.sample_size` rows, or 200,000; the small one is for trials.
+    Both are drawn with `settings.split_seed`.
     """
     size = settings.sample_size or DEFAULT_SAMPLE_SIZE
     training = training_set(spark, source, settings)

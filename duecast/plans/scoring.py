@@ -1,7 +1,8 @@
 """Next month's scores, and what the collection teams make of them.
 
 These jobs use the model bundle stored in `out_dir`. Where there is none yet, they first train and
-publish one.
+publish one. Loans with a category that the bundle has never seen get no score; they are listed in
+the `rejected` table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,6 +89,7 @@ def _bundle_and_features(
         Experiment.from_training_set(cycle.training, settings).train().publish(spark, path)
         features = cycle.scoring
     bundle = ModelBundle.load(spark, path)
+    outputs.replace_month("rejected", bundle.encoder.unseen(features), settings.scoring_month)
     return bundle, bundle.encoder.accept(features)
 
 

@@ -1,5 +1,6 @@
 """Tuning, training and publishing the segment models."""
 
+from collections.abc import Sequence
 from dataclasses import astuple, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from duecast.models.bundle import ModelBundle
 from duecast.models.search import best_trial, cross_validate
 from duecast.models.training import Experiment, class_balance, holdout_scores
 from duecast.operators.metrics import classification_report
+from duecast.operators.segments import SEGMENTS
 from duecast.plans.features import training_set
 from duecast.settings import DEFAULTS, QUICK_SEARCH, SHORT_SEARCH, Settings, TreeSettings
 from duecast.sources.book import Source
@@ -42,9 +44,13 @@ def tune_segment_models(
 
 
 def train_segment_models(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, out_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    out_dir: str | None = None,
+    segments: Sequence[str] = SEGMENTS,
 ) -> DataFrame:
-    """Train one default model per segment, and return its score for every training-set row.
+    """Train a default model for each of `segments`, and return its score for every row of theirs.
 
     Tree settings come from `settings.search`, else from the trials stored in `out_dir`, else from
     the quick search. The class counts and the holdout report are stored beside the predictions.
@@ -53,7 +59,8 @@ def train_segment_models(
     tuned = _tuned_settings(outputs)
     if settings.search is None and not tuned:
         settings = replace(settings, search=QUICK_SEARCH)
-    experiment = Experiment.from_training_set(training_set(spark, source, settings), settings)
+    training = training_set(spark, source, settings)
+    experiment = Experiment.from_training_set(training, settings).only(segments)
     predictions = outputs.replace("predictions", experiment.predictions(experiment.train(tuned)))
     outputs.replace("class_balance", class_balance(experiment.rows))
     report = classification_report(holdout_scores(predictions), ["segment"])

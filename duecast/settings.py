@@ -90,6 +90,7 @@ class Settings:
         trees: The tree settings used where no search chooses them.
         search: How to choose each segment's tree settings; `trees` is used if None.
         concurrent_fits: How many models are fitted on the cluster at the same time.
+        poll_seconds: How often a stream looks for new files; if None it catches up and ends.
     """
 
     as_of: date = date(2021, 4, 5)
@@ -107,6 +108,7 @@ class Settings:
     trees: TreeSettings = TreeSettings()
     search: Search | None = None
     concurrent_fits: int = 10
+    poll_seconds: int | None = None
 
     def __post_init__(self) -> None:
         for name in ("training_months", "lookback_months", "sample_size", "concurrent_fits"):

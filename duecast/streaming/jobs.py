@@ -1,9 +1,11 @@
 """Per-loan tables that follow the ledger and the panel as new files arrive.
 
 Each job takes in everything that has arrived since its last run in `out_dir`, upserts the rows that
-changed and returns the whole table. There are no watermarks: no posting is ever too late, and
-neither arrival order nor batch boundaries affect a result. All state is built from Spark's own
-aggregates, which combine before the shuffle, so a pooled account does not swamp one task.
+changed and returns the whole table. With `settings.poll_seconds` it keeps running instead.
+
+There are no watermarks: no posting is ever too late, and neither arrival order nor batch boundaries
+affect a result. All state is built from Spark's own aggregates, which combine before the shuffle,
+so a pooled account does not swamp one task.
 """
 
 from collections.abc import Iterator
@@ -41,11 +43,11 @@ def stream_monthly_payments(
         )
     )
     path = Outputs(spark, out_dir).path("monthly_payments")
-    return LiveTable(spark, path, ["loanid", "local_month"]).catch_up(totals)
+    return LiveTable(spark, path, ["loanid", "local_month"]).follow(totals, settings.poll_seconds)
 
 
 def stream_last_activity(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
     """Keep each loan's latest transaction current; an older one that arrives later never wins."""
     latest = (
@@ -61,7 +63,7 @@ def stream_last_activity(
         )
     )
     path = Outputs(spark, out_dir).path("last_activity")
-    return LiveTable(spark, path, ["loanid"]).catch_up(latest)
+    return LiveTable(spark, path, ["loanid"]).follow(latest, settings.poll_seconds)
 
 
 def stream_collection_status(
@@ -100,7 +102,11 @@ def stream_collection_status(
         )
     )
     status = f"IF(amount_paid >= amount_due - {COVER_TOLERANCE}D, 'covered', 'short')"
-    return table.catch_up(paid, lambda changed: derive(due.join(changed, "loanid"), status=status))
+
+    def with_status(changed: DataFrame) -> DataFrame:
+        return derive(due.join(changed, "loanid"), status=status)
+
+    return table.follow(paid, settings.poll_seconds, with_status)
 
 
 def stream_payment_cadence(
@@ -137,7 +143,7 @@ def stream_payment_cadence(
         ),
     )
     path = Outputs(spark, out_dir).path("payment_cadence")
-    return LiveTable(spark, path, ["loanid"]).catch_up(cadence)
+    return LiveTable(spark, path, ["loanid"]).follow(cadence, settings.poll_seconds)
 
 
 def stream_loan_profile(
@@ -161,7 +167,7 @@ def stream_loan_profile(
         )
     )
     path = Outputs(spark, out_dir).path("loan_profile")
-    return LiveTable(spark, path, ["loanid"]).catch_up(profiles)
+    return LiveTable(spark, path, ["loanid"]).follow(profiles, settings.poll_seconds)
 
 
 def _first_arrivals(transactions: DataFrame) -> DataFrame:

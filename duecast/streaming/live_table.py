@@ -32,11 +32,15 @@ _STARTING = threading.Lock()
 
 def read_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table's files as they arrive, read against its declared schema."""
-    reader = spark.readStream.schema(ddl(table)).option("maxBytesPerTrigger", BYTES_PER_BATCH)
     path = table_path(data_dir, table)
-    if not Folder(spark, path).exists():
+    folder = Folder(spark, path)
+    if not folder.exists() or folder.names():
+        # A stream would read a missing column as null, so the files at hand are checked first.
+        conform(spark.read.parquet(path), table)
+    if not folder.exists():
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         path = table_path(data_dir, f"{{{table}}}")
+    reader = spark.readStream.schema(ddl(table)).option("maxBytesPerTrigger", BYTES_PER_BATCH)
     return conform(reader.parquet(path), table)
 
 
@@ -76,13 +80,19 @@ class LiveTable:
         else:
             self._log.append(rows, batch_no=batch_no)
 
-    def catch_up(
-        self, updates: DataFrame, complete: Callable[[DataFrame], DataFrame] | None = None
+    def follow(
+        self,
+        updates: DataFrame,
+        poll_seconds: int | None,
+        complete: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
-        """Run a streaming aggregate over all that has arrived, and return the current rows.
+        """Upsert a streaming aggregate, resuming from its checkpoint, and return the current rows.
 
-        The next call resumes from the checkpoint. `complete` turns a batch of changed aggregates
-        into rows of the table.
+        Args:
+            updates: The aggregate, grouped by this table's key.
+            poll_seconds: Look for new files this often until the query is stopped. If None, take
+                in what has arrived and end.
+            complete: Turns a batch of changed aggregates into rows of the table.
         """
 
         def store(changed: DataFrame, batch_no: int) -> None:
@@ -93,8 +103,11 @@ class LiveTable:
             updates.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .foreachBatch(store)
-            .trigger(availableNow=True)
         )
+        if poll_seconds is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
         query = _start(self.spark, writer)
         try:
             query.awaitTermination()

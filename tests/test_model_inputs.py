@@ -18,6 +18,7 @@ from duecast.operators.metrics import (
     classification_report,
     decile_lift,
     score_quality,
+    scores_by_threshold,
 )
 from duecast.plans import model_inputs
 from duecast.settings import Settings
@@ -191,6 +192,19 @@ def test_auc_equals_the_share_of_rightly_ordered_pairs(spark, scored):
     assert tuple(rows["calm"][1:]) == (3, 0, 0.0, None)
 
 
+def test_threshold_scores_match_a_count_at_each_threshold(spark, scored):
+    curve = scores_by_threshold(literal_rows(spark, scored, SCORED_SCHEMA), ["segment"], steps=4)
+    rows = by_key(curve, "segment", "threshold")
+    assert set(rows) == set(product(["mixed", "calm"], [0.25, 0.5, 0.75]))
+    for threshold in (0.25, 0.5, 0.75):
+        flagged = [y for s, _, y, p in scored if s == "mixed" and p > threshold]
+        precision, recall = np.mean(flagged), sum(flagged) / sum(row[2] for row in scored)
+        assert tuple(rows["mixed", threshold][2:]) == pytest.approx(
+            (len(flagged), precision, recall, 2 * precision * recall / (precision + recall))
+        )
+        assert tuple(rows["calm", threshold][2:]) == (0, 0, 0, 0)
+
+
 def test_deciles_match_a_sorted_list(spark, scored):
     lift = decile_lift(literal_rows(spark, scored, SCORED_SCHEMA), ["segment"])
     rows = by_key(lift, "segment", "decile")

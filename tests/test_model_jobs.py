@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -14,7 +15,7 @@ from duecast.plans import scoring, training
 from duecast.settings import Search, Settings, TreeSettings
 from duecast.sources.outputs import Outputs
 from tests.books import APRIL, FEBRUARY, MARCH, awkward_tables, write_mixed_book
-from tests.support import by_key, defined
+from tests.support import assert_same_rows, by_key, defined
 
 SMALL = Settings(trees=TreeSettings(n_estimators=8))
 TINY_SEARCH = Search({"n_estimators": (2,), "max_depth": (1, 2)}, folds=2)
@@ -43,6 +44,7 @@ def results(spark, book, out_dirs):
         "single_model_comparison": {},
         "boosting_round_curve": {"trees": TreeSettings(CURVE_LENGTH, min_child_weight=1)},
         "holdout_report": {},
+        "threshold_curve": {},
         "feature_importance": {},
         "risk_decile_lift": {},
         "score_next_month": {},
@@ -112,6 +114,13 @@ def test_holdout_report_adds_up(spark, results, segments, out_dirs):
     assert report.where("report_row LIKE '% avg'").count() == 2 * len(SEGMENTS)
 
 
+def test_threshold_curve_passes_through_the_holdout_report(results):
+    at_half = results["threshold_curve"].query("threshold == 0.5").set_index("segment")
+    for row in results["holdout_report"].query("class_label == 1").itertuples():
+        assert at_half.n_flagged[row.segment] == row.n_predicted
+        assert at_half.f1_score[row.segment] == pytest.approx(row.f1_score)
+
+
 def test_importances_cover_the_kept_inputs(book, results):
     pruning = defined(book, "correlated_feature_pruning").to_pandas()
     kept, importances = pruning[~pruning.is_dropped], results["feature_importance"]
@@ -144,12 +153,14 @@ def test_backtest_trains_on_earlier_months_only(book, results, segments):
         assert (own.n_test.sum(), own.n_defaults.sum()) == (len(tested), tested.pay_status.sum())
 
 
-def test_every_accepted_loan_is_scored_once(book, results):
+def test_every_loan_is_scored_once_or_listed_as_rejected(spark, book, results, out_dirs):
     scores = results["score_next_month"]
     accepted = defined(book, "scoring_matrix")["loanid"].to_pylist()
     assert sorted(scores.loanid) == sorted(accepted)
     assert set(scores.label_month) == {APRIL}
     assert scores.probability.between(0, 1).all()
+    rejected = Outputs(spark, out_dirs["score_next_month"]).table("rejected").read()
+    assert_same_rows(rejected.drop("label_month"), defined(book, "unseen_categories"))
 
 
 def test_both_approaches_are_judged_on_the_scored_loans(results, april_outcomes):
@@ -189,6 +200,10 @@ def test_worklists_rank_each_officers_loans_by_the_stored_models(spark, book, re
     assert list(both.visit_rank) == list(both.place)
     assert list(both.amount_to_collect) == list(both.owed)
 
+    files = sorted(Path(folder).glob("worklists/*/*/part-*.parquet"))
+    stored = pd.concat(map(pd.read_parquet, files)).fillna({"officer_id": -1})
+    assert stored.set_index(["officer_id", "visit_rank"]).index.is_monotonic_increasing
+
 
 def test_forecast_is_near_the_real_defaults(spark, book, results, april_outcomes, out_dirs):
     folder = out_dirs["score_next_month"]

@@ -1,21 +1,25 @@
 """Fitting, searching, storing and applying the segment models."""
 
 import math
+import random
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from duecast.functions.expressions import literal_rows
 from duecast.models.boosting import ClassCounts, DefaultModel, fit
 from duecast.models.bundle import IncompleteBundleError, ModelBundle
 from duecast.models.datasets import SegmentData
 from duecast.models.search import Trial, best_trial
 from duecast.models.training import Experiment
+from duecast.operators.encoding import Encoder
 from duecast.operators.metrics import score_quality
 from duecast.operators.segments import PROVISIONS, SEGMENTS, STATIC, VARIABLE
 from duecast.settings import DEFAULTS, FULL_GRID, FULL_SEARCH, Search, TreeSettings
 from duecast.sources.published import Publication
 from duecast.sources.scratch import materialize
+from tests.books import JANUARY
 from tests.support import assert_same_rows, by_key, defined
 
 STUMPS = TreeSettings(n_estimators=3, max_depth=1)
@@ -97,9 +101,38 @@ def test_natural_probability_undoes_the_undersampling(training, bundle):
     assert (row.probability, row.natural_probability) == pytest.approx((0.5, 0.1))
 
 
+def test_one_segment_can_be_trained_alone(experiment):
+    alone = experiment.only([VARIABLE])
+    scores = alone.predictions(alone.train({VARIABLE: STUMPS})).collect()
+    assert {row.segment for row in scores} == {VARIABLE}
+    assert all(0 < row.probability < 1 for row in scores)
+
+
+def test_a_planted_rule_is_learned_and_credited(spark):
+    rng = random.Random(8)
+    rows = []
+    for number in range(3000):
+        signal, noise = rng.random(), rng.choice([None, math.inf, rng.random()])
+        label = int(rng.random() < (0.9 if signal > 0.8 else 0.02))
+        rows.append((JANUARY, str(number), SEGMENTS[number % 3], label, noise, signal))
+    schema = """label_month date, loanid string, segment string, pay_status int,
+                noise double, signal double"""
+    encoder = Encoder(["noise", "signal"], {})
+    kept = dict.fromkeys(SEGMENTS, encoder.inputs)
+    planted = Experiment.from_segments(
+        SegmentData(encoder, literal_rows(spark, rows, schema), kept), DEFAULTS
+    )
+
+    fitted = planted.train(dict.fromkeys(SEGMENTS, STUMPS))
+    held_out = planted.predictions(fitted).where("split = 'test'")
+    for row in score_quality(held_out, ["segment"]).collect():
+        assert row.auc > 0.9 and row.f1_score > 0.8
+        assert fitted.models[row.segment].importances()[1] > 0.9
+
+
 def test_an_unknown_segment_is_refused(segment_data, experiment):
     with pytest.raises(ValueError, match="unknown segment 'seasonal'"):
-        experiment.train({"seasonal": STUMPS})
+        experiment.only([STATIC, "seasonal"])
     with pytest.raises(ValueError, match="unknown segment"):
         segment_data.dataset("seasonal")
 

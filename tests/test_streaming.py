@@ -1,12 +1,17 @@
 """The streams reach the batch answer whatever the arrival order, the batches and the restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from duecast.catalog import JOBS
 from duecast.concurrency import side_by_side
 from duecast.functions.expressions import literal_rows
+from duecast.settings import Settings
 from duecast.sources.published import PublishedTable
+from duecast.sources.schemas import SchemaError
 from duecast.streaming import jobs, live_table
 from duecast.streaming.live_table import LiveTable
 from tests.books import awkward_tables, installment, loan, payment, write_book, write_rows
@@ -16,7 +21,10 @@ STREAMS = [name for name in JOBS if name.startswith("stream_")]
 
 
 def deliver(book, table, name, rows):
-    write_rows(book / f"{table}.parquet" / f"{name}.parquet", table, rows)
+    """Add a file to a table. It is written under a hidden name, so that it appears whole."""
+    draft = book / f"{table}.parquet" / f".{name}"
+    write_rows(draft, table, rows)
+    draft.rename(draft.with_name(f"{name}.parquet"))
 
 
 def test_every_delivery_leaves_the_tables_current(spark, tmp_path):
@@ -75,6 +83,33 @@ def test_a_due_loan_goes_from_unpaid_to_short_to_covered(spark, tmp_path):
     assert status() == {"loan": "covered"}
 
 
+def test_a_polling_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
+    book = tmp_path / "book"
+    deliver(book, "loan_transactions", "first", [payment("loan", "2021-01-05", txn_no=1)])
+    with ThreadPoolExecutor(1) as pool:
+        settings = Settings(poll_seconds=1)
+        job = pool.submit(jobs.stream_last_activity, spark, str(book), settings, tmp_path)
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(book, "loan_transactions", "second", [payment("loan", "2021-01-06", txn_no=2)])
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert [row.last_txn_no for row in job.result().collect()] == [2]
+
+
+def test_a_missing_table_or_column_is_an_error_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        jobs.stream_last_activity(spark, str(tmp_path))
+    write_rows(tmp_path / "loan_transactions.parquet", "loans", [loan("loan")])
+    with pytest.raises(SchemaError, match="txn_no is missing"):
+        jobs.stream_last_activity(spark, str(tmp_path))
+
+
 def test_changes_are_folded_and_a_replayed_batch_is_skipped(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(live_table, "BATCHES_BEFORE_FOLDING", 2)
     table = LiveTable(spark, str(tmp_path), ["loanid"])
