@@ -19,6 +19,7 @@ def statements() -> dict[str, str]:
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for package in PACKAGES
         for file in (files(package) / "sql").iterdir()
+        if file.name.endswith(".sql")
     }
 
 

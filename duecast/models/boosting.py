@@ -17,6 +17,9 @@ from duecast.sources.scratch import shared_folder
 # Spark's trees take no null or infinite input. The features already use -1 for "not known".
 UNKNOWN = -1.0
 
+# A relative fall in the training loss below which a tree has changed nothing.
+CONVERGED = 1e-9
+
 # Every tree level is a job, so a task should be worth starting, yet small enough to cache.
 FEWEST_ROWS_PER_TASK = 10_000
 MOST_ROWS_PER_TASK = 500_000
@@ -122,7 +125,13 @@ def fit(lesson: Lesson, trees: TreeSettings, settings: Settings) -> DefaultModel
             .repartition(tasks, "place")
             .sortWithinPartitions("place", "segment")
         )
-        classifier = estimator(trees, lesson.kept, settings).fit(laid_out)
+        learner = estimator(trees, lesson.kept, settings)
+        if trees.subsample == trees.colsample_bytree == 1:
+            # With no sampling, a tree that changes nothing is followed only by its like. Watching
+            # the loss on a copy of the rows ends the fit there, with the same model.
+            laid_out = laid_out.withColumn("is_copy", F.explode(F.lit([False, True])))
+            learner.setParams(validationIndicatorCol="is_copy", validationTol=CONVERGED)
+        classifier = learner.fit(laid_out)
     return DefaultModel(lesson.inputs, lesson.offered, lesson.kept, trees, classifier)
 
 

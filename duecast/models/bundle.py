@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecast.concurrency import side_by_side
-from duecast.functions.expressions import stack_by_name
 from duecast.models.boosting import ClassCounts, DefaultModel
 from duecast.operators.encoding import Encoder
 from duecast.operators.metrics import with_prediction
-from duecast.operators.segments import SEGMENTS, check_segment, with_segments
+from duecast.operators.segments import check_segment, with_segments
 from duecast.settings import TreeSettings
 from duecast.sources.files import Folder
 from duecast.sources.published import Publication
@@ -46,20 +45,21 @@ class ModelBundle:
         return self.score(features).where(F.col("segment").isin(*self.models))
 
     def score_encoded(self, rows: DataFrame) -> DataFrame:
-        """`score` for rows that are routed and encoded already. No model gives a null score."""
+        """`score` for rows that are routed and encoded already. No model gives a null score.
 
-        def score_segment(segment: str) -> DataFrame:
-            own = rows.where(F.col("segment") == segment)
-            if segment not in self.models:
-                return own.withColumn("probability", F.lit(None).cast("double"))
-            return self.models[segment].score(own)
-
-        return with_prediction(stack_by_name(map(score_segment, SEGMENTS)))
+        The rows are read once. Spark moves each model into its own branch of the final choice, so
+        a row is put to its segment's model only.
+        """
+        columns = {segment: f"probability_{segment}" for segment in self.models}
+        for segment, model in self.models.items():
+            rows = model.score(rows).withColumnRenamed("probability", columns[segment])
+        own = _by_segment({segment: F.col(name) for segment, name in columns.items()})
+        scores = rows.withColumn("probability", own.cast("double"))
+        return with_prediction(scores.drop(*columns.values()))
 
     def per_segment(self, value: Callable[[DefaultModel], float]) -> Column:
         """A property of the model that serves each row's `segment`."""
-        cases = [F.when(F.col("segment") == name, value(m)) for name, m in self.models.items()]
-        return F.coalesce(*cases, F.lit(None))
+        return _by_segment({segment: F.lit(value(model)) for segment, model in self.models.items()})
 
     def with_natural_probability(self, scores: DataFrame) -> DataFrame:
         """Add `natural_probability`: the score at the segment's real default rate.
@@ -99,6 +99,11 @@ class ModelBundle:
         return cls(encoder, models)
 
 
+def _by_segment(values: Mapping[str, Column]) -> Column:
+    cases = [F.when(F.col("segment") == segment, value) for segment, value in values.items()]
+    return F.coalesce(*cases, F.lit(None))
+
+
 def _save(model: DefaultModel, folder: Folder, segment: str) -> None:
     if model.classifier is not None:
         model.classifier.write().session(folder.spark).save(f"{folder.path}/{segment}")

@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Experiment:
-    """Segment data that has been split and balanced, ready to be fitted and judged.
+    """Segment data that has been split and balanced, ready to be fitted and evaluated.
 
     Attributes:
         rows: All encoded rows, with `split` and `is_kept`.

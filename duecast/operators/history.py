@@ -15,12 +15,13 @@ from duecast.functions.expressions import derive, named
 from duecast.functions.label_calendar import KEY, LabelCalendar
 from duecast.functions.local_time import DAY_MS, MONTH_MS, YEAR_MS, month_number, shift_month
 
+# A loan counts as new up to this tenure.
 NEW_LOAN_MONTHS = 2
 # Stand-ins for "it never happened" in the two recency features.
 NEVER_PEAKED = 50
 NEVER_OVERDUE = 999
 # Arrears of exactly this age in months are coded like no arrears at all.
-AGE_CODED_AS_NEVER = NEVER_PEAKED + 1
+AGE_CODED_AS_NEVER = 51
 
 BORROWER_COLUMNS = ("beneficiarytype_s", "businesssector", "gender", "governorate")
 

@@ -12,6 +12,7 @@ TIMING_FLAGS = {
     "std_early_days_3m_isna_month": "std_early_days_3m_month",
     "std_early_days_isna_month": "std_early_days_month",
 }
+# The penalties and the stand-in with which `fill_timing` fills them.
 WORST_PAYER_FACTOR = 2
 MISSED_MONTH_DAYS = 30
 NO_DEVIATION = -1

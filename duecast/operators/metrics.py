@@ -9,6 +9,7 @@ from duecast.functions.expressions import derive, named
 from duecast.operators.labels import LABEL
 from duecast.operators.ranking import numbered, running_totals
 
+# A default is predicted above this probability.
 THRESHOLD = 0.5
 SCORE_COLUMNS = ["precision_score", "recall_score", "f1_score"]
 

@@ -4,13 +4,16 @@ The schedule is stored as it stands today. Every feature therefore ignores payme
 dated in or after the label month; only `n_met`, which feeds the label, looks into it.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecast.functions.expressions import derive, named
 from duecast.functions.label_calendar import KEY, LabelCalendar, days_since
-from duecast.functions.local_time import DAY_MS, MONTH_MS, LocalTime
+from duecast.functions.local_time import DAY_MS, MONTH_MS, LocalTime, shift_month
 
+# Stand-ins for the days to the next due date and the months since a payment, where there is none.
 NOTHING_DUE = -1
 NEVER_PAID = 999
 # A loan's installments have distinct numbers, so no block of them is larger than this.
@@ -167,17 +170,12 @@ def with_rescheduling(
     )
 
 
-def amounts_to_collect(installments: DataFrame, calendar: LabelCalendar) -> DataFrame:
-    """What each loan owes in a label month: its arrears plus what falls due and is not prepaid."""
-    clock = calendar.clock
-    candidates = installments.where(
-        f"due_date < {clock.ms(calendar.end)}L"
-        f" AND (paid_date IS NULL OR paid_date >= {clock.ms(calendar.first)}L)"
-    )
+def amounts_to_collect(installments: DataFrame, month: date, clock: LocalTime) -> DataFrame:
+    """What each loan owes in a month: its arrears plus what falls due and is not prepaid."""
     return (
-        calendar.spread(candidates)
-        .where("due_date < end_ms AND (paid_date IS NULL OR paid_date >= start_ms)")
-        .groupBy(*KEY)
+        installments.where(f"due_date < {clock.ms(shift_month(month, 1))}L")
+        .where(f"paid_date IS NULL OR paid_date >= {clock.ms(month)}L")
+        .groupBy("loanid")
         .agg(*named(amount_to_collect=f"sum({AMOUNT_DUE})"))
     )
 

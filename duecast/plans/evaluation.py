@@ -1,4 +1,4 @@
-"""Judging the models: against a simple rule, on held-out rows and on later months."""
+"""Evaluating the models: against a simple rule, on held-out rows and on later months."""
 
 from dataclasses import replace
 from datetime import date
@@ -32,7 +32,7 @@ from duecast.sources.outputs import Outputs
 CURVE_TREES = TreeSettings(n_estimators=100, min_child_weight=1, gamma=0.5, max_depth=2)
 CURVE_ROWS_PER_CLASS = 25
 
-JUDGED_COLUMNS = ["loanid", "segment", LABEL, "probability"]
+OUTCOME_COLUMNS = ["loanid", "segment", LABEL, "probability"]
 
 
 def baseline_confusion_matrix(
@@ -85,11 +85,11 @@ def single_model_comparison(
     """Three segment models against one model for all loans, on the scoring month's outcomes."""
     cycle = cycle_features(open_book(spark, source), settings.calendar)
     experiment = Experiment.from_training_set(cycle.training, replace(settings, search=None))
-    judged = experiment.encoder.accept(cycle.outcomes)
+    outcomes = experiment.encoder.accept(cycle.outcomes)
     approaches = {"segmented": experiment.train, "single": experiment.train_pooled}
     bundles = side_by_side(spark, lambda name: approaches[name](), approaches)
     scores = [
-        bundle.score_modelled(judged).select(F.lit(name).alias("approach"), *JUDGED_COLUMNS)
+        bundle.score_modelled(outcomes).select(F.lit(name).alias("approach"), *OUTCOME_COLUMNS)
         for name, bundle in bundles.items()
     ]
     quality = score_quality(stack_by_name(scores), ["approach", "segment"])
@@ -113,7 +113,7 @@ def walk_forward_backtest(
         return bundle.score_modelled(rows.where(F.col("label_month") == month)).select(
             F.col("label_month").alias("test_month"),
             bundle.per_segment(lambda model: model.offered.total).cast("long").alias("n_train"),
-            *JUDGED_COLUMNS,
+            *OUTCOME_COLUMNS,
         )
 
     scores = side_by_side(spark, replay, settings.calendar.months[1:]).values()
@@ -182,7 +182,7 @@ def risk_decile_lift(
     cycle = cycle_features(open_book(spark, source), settings.calendar)
     bundle = Experiment.from_training_set(cycle.training, settings).train()
     scores = bundle.score_modelled(bundle.encoder.accept(cycle.outcomes))
-    return decile_lift(scores.select(*JUDGED_COLUMNS), ["segment"])
+    return decile_lift(scores.select(*OUTCOME_COLUMNS), ["segment"])
 
 
 def _baseline(training: DataFrame) -> DataFrame:

@@ -94,5 +94,5 @@ def _bundle_and_features(
 
 
 def _with_amounts(scores: DataFrame, book: LoanBook, settings: Settings) -> DataFrame:
-    amounts = amounts_to_collect(book.installments, settings.scoring_calendar)
-    return scores.join(amounts, KEY, "left").fillna(0.0, subset=["amount_to_collect"])
+    amounts = amounts_to_collect(book.installments, settings.scoring_month, settings.clock)
+    return scores.join(amounts, "loanid", "left").fillna(0.0, subset=["amount_to_collect"])

@@ -40,7 +40,7 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class Search:
-    """A seeded random search: `budget` distinct points of `grid`, each judged on `folds` folds."""
+    """A seeded random search: `budget` distinct points of `grid`, each scored on `folds` folds."""
 
     grid: Mapping[str, Sequence[float]] = field(default_factory=FULL_GRID.copy)
     budget: int = 40
@@ -62,8 +62,14 @@ class Search:
 FULL_SEARCH = Search()
 # Two points in the corner of the full grid that has the fewest and the smallest trees.
 SHORT_SEARCH = Search(
-    FULL_GRID
-    | {"n_estimators": (100,), "min_child_weight": (10,), "gamma": (5.0,), "max_depth": (3,)},
+    {
+        "n_estimators": (100,),
+        "min_child_weight": (5, 10),
+        "gamma": (5.0,),
+        "subsample": (1.0,),
+        "colsample_bytree": (1.0,),
+        "max_depth": (3,),
+    },
     budget=2,
 )
 # Two small models, for a first result within seconds.

@@ -23,6 +23,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.isDirectory(self._location)
 
+    def __contains__(self, name: str) -> bool:
+        return self._fs.exists(self._entry(name))
+
     def names(self) -> list[str]:
         """The entries in sorted order, without those that Spark treats as hidden."""
         if not self.exists():
@@ -52,7 +55,7 @@ class Folder:
             stream.write(json.dumps(document, indent=1).encode())
         finally:
             stream.close()
-        if self._fs.exists(self._entry(name)) or not self._fs.rename(draft, self._entry(name)):
+        if name in self or not self._fs.rename(draft, self._entry(name)):
             raise FileExistsError(f"{self.path}/{name} already exists")
 
     def _entry(self, name: str):

@@ -7,6 +7,7 @@ a retention policy may remove.
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 from datetime import date
 from typing import Any
@@ -26,23 +27,22 @@ class Publication:
         self._manifests = self.folder / "_manifests"
 
     def exists(self) -> bool:
-        return bool(self._manifests.names())
+        return _manifest_name(1) in self._manifests
 
     def manifest(self) -> dict[str, Any]:
         """The latest manifest."""
-        names = self._manifests.names()
-        if not names:
+        if not self.exists():
             raise FileNotFoundError(f"nothing has been published at {self.folder.path}")
-        return self._manifests.read_json(names[-1])
+        return self._manifests.read_json(_manifest_name(self._next_number() - 1))
 
     def publish(self, write: Callable[[str], dict[str, Any]]) -> None:
         """Have `write` fill the subfolder it is given, then commit the manifest that it returns.
 
         The manifest's number is fixed first, so that of two overlapping writers the later fails.
         """
-        number = len(self._manifests.names()) + 1
+        number = self._next_number()
         manifest = write(f"version=v{number}-{uuid.uuid4().hex[:12]}")
-        self._manifests.write_json(f"{number:010}.json", manifest)
+        self._manifests.write_json(_manifest_name(number), manifest)
 
     def superseded(self) -> list[str]:
         """The version folders that the current result does not use, a running write's included."""
@@ -51,6 +51,17 @@ class Publication:
         versions = [name for name in self.folder.names() if name.startswith("version=")]
         return [f"{self.folder.path}/{name}" for name in versions if name not in in_use]
 
+    def _next_number(self) -> int:
+        """Found by bisection, since a stream leaves too many manifests to list at every batch."""
+
+        def is_free(number: int) -> bool:
+            return _manifest_name(number) not in self._manifests
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free)
+
 
 class PublishedTable(Publication):
     """A Parquet table, optionally stored in one folder per value of the date column `by_month`.
@@ -125,6 +136,10 @@ class PublishedTable(Publication):
         self.publish(write)
 
 
+def _manifest_name(number: int) -> str:
+    return f"{number:010}.json"
+
+
 def _month_of(folder_name: str) -> date:
     return date.fromisoformat(folder_name.rpartition("=")[2])
 

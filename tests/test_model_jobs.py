@@ -1,4 +1,4 @@
-"""The jobs that train, judge and apply models, from raw tables to their results."""
+"""The jobs that train, evaluate and apply models, from raw tables to their results."""
 
 from collections import Counter
 from dataclasses import replace
@@ -163,7 +163,7 @@ def test_every_loan_is_scored_once_or_listed_as_rejected(spark, book, results, o
     assert_same_rows(rejected.drop("label_month"), defined(book, "unseen_categories"))
 
 
-def test_both_approaches_are_judged_on_the_scored_loans(results, april_outcomes):
+def test_both_approaches_are_evaluated_on_the_scored_loans(results, april_outcomes):
     comparison = results["single_model_comparison"]
     assert Counter(comparison.approach) == {"segmented": 3, "single": 3}
     for row in comparison.itertuples():

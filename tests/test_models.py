@@ -2,13 +2,14 @@
 
 import math
 import random
+import re
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from duecast.functions.expressions import literal_rows
-from duecast.models.boosting import ClassCounts, DefaultModel, fit
+from duecast.models.boosting import ClassCounts, DefaultModel, estimator, feature_vector, fit
 from duecast.models.bundle import IncompleteBundleError, ModelBundle
 from duecast.models.datasets import SegmentData
 from duecast.models.search import Trial, best_trial
@@ -20,7 +21,7 @@ from duecast.settings import DEFAULTS, FULL_GRID, FULL_SEARCH, Search, TreeSetti
 from duecast.sources.published import Publication
 from duecast.sources.scratch import materialize
 from tests.books import JANUARY
-from tests.support import assert_same_rows, by_key, defined
+from tests.support import assert_same_rows, by_key, defined, physical_plan
 
 STUMPS = TreeSettings(n_estimators=3, max_depth=1)
 
@@ -81,12 +82,32 @@ def test_null_and_infinite_inputs_do_not_stop_a_fit(experiment):
     assert scores.where("probability BETWEEN 0 AND 1").count() == lesson.kept.total
 
 
+def test_a_fit_that_ends_on_convergence_equals_the_full_fit(experiment):
+    lesson = experiment.lessons[PROVISIONS]
+    trees = TreeSettings(n_estimators=40, gamma=5.0, colsample_bytree=1.0)
+    ended = fit(lesson, trees, DEFAULTS)
+    rows = lesson.rows.withColumn("features", feature_vector(lesson.inputs)).coalesce(1)
+    full = replace(ended, classifier=estimator(trees, lesson.kept, DEFAULTS).fit(rows))
+
+    assert ended.classifier.getNumTrees < full.classifier.getNumTrees == 40
+    scores = [dict(m.score(lesson.rows)["place", "probability"].collect()) for m in (ended, full)]
+    assert scores[0] == pytest.approx(scores[1], abs=1e-4)
+
+
 def test_last_point_of_the_loss_curve_is_the_log_loss_of_the_model(experiment, bundle):
     model, rows = bundle.models[PROVISIONS], experiment.lessons[PROVISIONS].rows
     loss = F.expr("avg(-ln(IF(pay_status = 1, probability, 1 - probability)))")
     assert model.loss_by_tree(rows)[-1] == pytest.approx(model.score(rows).agg(loss).first()[0])
 
 
+def test_scoring_reads_the_features_once_and_asks_one_model_per_row(training, bundle):
+    plan = physical_plan(bundle.score(training).select("loanid", "probability", "prediction"))
+    assert len(re.findall(r"^\(\d+\) Scan", plan, flags=re.MULTILINE)) == 1
+    assert "Exchange" not in plan
+    assert len(re.findall(r"CASE WHEN \(segment#\d+ = \w+\) THEN", plan)) >= len(SEGMENTS)
+    assert "rawPrediction" not in plan and "AS features" not in plan
+
+
 def test_a_segment_without_a_model_is_scored_as_null(training, bundle):
     partial = ModelBundle(bundle.encoder, {STATIC: bundle.models[STATIC]})
     scores = partial.score(training).select("segment", "probability", "prediction").collect()

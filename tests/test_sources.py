@@ -14,7 +14,7 @@ from duecast.settings import Settings
 from duecast.sources.book import open_book
 from duecast.sources.jdbc import book_from_database
 from duecast.sources.outputs import Outputs
-from duecast.sources.published import PublishedTable
+from duecast.sources.published import Publication, PublishedTable
 from duecast.sources.schemas import SchemaError, conform
 from duecast.sources.scratch import materialize, shared_folder
 from tests.books import (
@@ -79,6 +79,14 @@ def test_only_versions_without_a_current_month_are_superseded(spark, tmp_path):
     assert table.superseded() == [str(path) for path in tmp_path.glob("version=v2-*")]
 
 
+def test_the_latest_manifest_is_found_after_any_number_of_writes(spark, tmp_path):
+    publication = Publication(spark, tmp_path)
+    assert not publication.exists()
+    for number in range(20):
+        publication.publish(lambda _version, number=number: {"number": number})
+        assert publication.manifest() == {"number": number}
+
+
 def test_of_two_overlapping_writers_the_later_fails(spark, tmp_path):
     table = PublishedTable(spark, tmp_path)
 
