@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -104,35 +104,31 @@ class DefaultModel:
 
 def feature_vector(inputs: Sequence[ModelInput]) -> Column:
     """The given inputs of an encoded row as one vector."""
-    values = ", ".join(
-        f"IF(abs(double({item.column})) < double('inf'), {item.column}, {UNKNOWN}D)"
-        for item in inputs
-    )
-    return array_to_vector(F.expr(f"array({values})"))
+    positions = ", ".join(str(item.number - 1) for item in inputs)
+    value = f"IF(abs(inputs[at]) < double('inf'), inputs[at], {UNKNOWN}D)"
+    return array_to_vector(F.expr(f"transform(array({positions}), at -> {value})"))
 
 
 def fit(lesson: Lesson, trees: TreeSettings, settings: Settings) -> DefaultModel:
-    """Fit one model. The rows are laid out by their place in the deal, so a fit is repeatable."""
-    classifier = None
-    if lesson.kept.rarer > 0:
-        spark = lesson.rows.sparkSession
-        shared_folder(spark)
-        tasks = _task_count(lesson.kept.total, spark.sparkContext.defaultParallelism)
-        laid_out = (
-            lesson.rows.select(
-                "segment", "place", LABEL, feature_vector(lesson.inputs).alias("features")
-            )
-            .repartition(tasks, "place")
-            .sortWithinPartitions("place", "segment")
-        )
-        learner = estimator(trees, lesson.kept, settings)
-        if trees.subsample == trees.colsample_bytree == 1:
-            # With no sampling, a tree that changes nothing is followed only by its like. Watching
-            # the loss on a copy of the rows ends the fit there, with the same model.
-            laid_out = laid_out.withColumn("is_copy", F.explode(F.lit([False, True])))
-            learner.setParams(validationIndicatorCol="is_copy", validationTol=CONVERGED)
-        classifier = learner.fit(laid_out)
-    return DefaultModel(lesson.inputs, lesson.offered, lesson.kept, trees, classifier)
+    """Fit one model, or settle for a constant if the lesson lacks a class."""
+    constant = DefaultModel(lesson.inputs, lesson.offered, lesson.kept, trees, classifier=None)
+    if lesson.kept.rarer == 0:
+        return constant
+
+    # Boosting cuts its lineage every few trees, provided that the session has a checkpoint folder.
+    shared_folder(lesson.rows.sparkSession)
+    rows, learner = _laid_out(lesson), estimator(trees, lesson.kept, settings)
+    if trees.subsample == trees.colsample_bytree == 1:
+        # With no sampling, a tree that changes nothing is followed only by its like. Watching the
+        # loss on a copy of the rows ends the fit there, with the same model.
+        rows = rows.withColumn("is_copy", F.explode(F.lit([False, True])))
+        learner.setParams(validationIndicatorCol="is_copy", validationTol=CONVERGED)
+    # Spark ML evaluates its input more than once, and would repeat the shuffle each time.
+    rows.persist()
+    try:
+        return replace(constant, classifier=learner.fit(rows))
+    finally:
+        rows.unpersist()
 
 
 def estimator(trees: TreeSettings, classes: ClassCounts, settings: Settings) -> GBTClassifier:
@@ -159,6 +155,14 @@ def estimator(trees: TreeSettings, classes: ClassCounts, settings: Settings) ->
     )
 
 
-def _task_count(n_rows: int, cores: int) -> int:
-    worth_starting = math.ceil(n_rows / FEWEST_ROWS_PER_TASK)
-    return max(min(worth_starting, cores), math.ceil(n_rows / MOST_ROWS_PER_TASK))
+def _laid_out(lesson: Lesson) -> DataFrame:
+    """Label and vector, spread and ordered by place in the deal, which makes a fit repeatable."""
+    n_rows, cores = lesson.kept.total, lesson.rows.sparkSession.sparkContext.defaultParallelism
+    worth_starting = min(math.ceil(n_rows / FEWEST_ROWS_PER_TASK), cores)
+    tasks = max(worth_starting, math.ceil(n_rows / MOST_ROWS_PER_TASK))
+    return (
+        lesson.rows.withColumn("features", feature_vector(lesson.inputs))
+        .repartition(tasks, "place")
+        .sortWithinPartitions("place", "segment")
+        .select(LABEL, "features")
+    )

@@ -24,12 +24,12 @@ def encode_training(training: DataFrame, settings: Settings) -> tuple[Encoder, D
     if settings.sample_size is not None:
         training = exact_sample(training, settings.sample_size, settings.split_seed).drop("place")
     encoder = Encoder.fit(training, settings.drop_columns)
-    return encoder, encoder.encode(with_segments(training))
+    return encoder, encoder.encode(with_segments(training)).select(*KEY, "segment", LABEL, "inputs")
 
 
 @dataclass(frozen=True)
 class SegmentData:
-    """Encoded training rows with their `segment`, and the inputs that each segment keeps.
+    """Training rows as key, `segment`, label and `inputs`, and the inputs that each segment keeps.
 
     A segment without rows has no entry in `kept`.
     """
@@ -58,8 +58,9 @@ class SegmentData:
         return [item for item in self.encoder.inputs if item not in kept]
 
     def dataset(self, segment: str) -> DataFrame:
-        """A segment's keys, label and kept inputs."""
-        columns = [item.column for item in self.kept.get(check_segment(segment), [])]
+        """A segment's keys, label and kept inputs, a column each."""
+        kept = self.kept.get(check_segment(segment), [])
+        columns = [f"get(inputs, {item.number - 1}) AS {item.column}" for item in kept]
         return self.rows.where(F.col("segment") == segment).selectExpr(*KEY, LABEL, *columns)
 
     def publish(self, path: str) -> None:
@@ -89,11 +90,14 @@ class SegmentData:
         manifest = Publication(spark, path).manifest()
         (version,) = manifest["folders"]
         encoder = Encoder(**manifest["encoder"])
-        datasets = [
-            spark.read.parquet(f"{path}/{version}/{segment}").withColumn("segment", F.lit(segment))
-            for segment in SEGMENTS
-        ]
-        rows = stack_by_name(datasets)
         lists = manifest["segments"]
         kept = {segment: encoder.pick(lists[segment]["kept_numbers"]) for segment in lists}
-        return cls(encoder, rows, kept)
+
+        def read_segment(segment: str) -> DataFrame:
+            dataset = spark.read.parquet(f"{path}/{version}/{segment}")
+            stored = set(dataset.columns)
+            values = [item.column if item.column in stored else "NULL" for item in encoder.inputs]
+            inputs = f"CAST(array({', '.join(values)}) AS array<double>) AS inputs"
+            return dataset.selectExpr(*KEY, f"'{segment}' AS segment", LABEL, inputs)
+
+        return cls(encoder, stack_by_name(map(read_segment, SEGMENTS)), kept)

@@ -19,16 +19,14 @@ _MOMENTS_SCHEMA = """
     mean_b double, squares_b double, low_b double, high_b double"""
 
 
-def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The absolute Pearson correlation per `segment` and pair of columns, in one pass.
+def correlations(rows: DataFrame, width: int) -> DataFrame:
+    """The absolute Pearson correlation per `segment` and pair of the `width` `inputs`, in one pass.
 
-    Columns are numbered from 1, with `feature_no_a` <= `feature_no_b`. A pair uses the rows where
+    Inputs are numbered from 1, with `feature_no_a` <= `feature_no_b`. A pair uses the rows where
     both have a value, and its `abs_corr` is null if either is constant there. The rows are not
     shuffled: each task reduces its share to one set of moments per pair, and these are merged.
     """
-    moments = rows.selectExpr("segment", *[f"double({name})" for name in columns]).mapInArrow(
-        _task_moments(len(columns)), _MOMENTS_SCHEMA
-    )
+    moments = rows.select("segment", "inputs").mapInArrow(_task_moments(width), _MOMENTS_SCHEMA)
     pair = ["segment", "feature_no_a", "feature_no_b"]
     all_tasks = Window.partitionBy(*pair)
     offsets = {
@@ -68,7 +66,7 @@ def redundancy(rows: DataFrame, inputs: Sequence[ModelInput], limit: float) -> D
     is_near_copy = f"feature_no_a < feature_no_b AND abs_corr > {limit}D"
     is_tier = F.col("feature_no").isin([item.number for item in inputs if item.is_tier])
     return (
-        correlations(rows, [item.column for item in inputs])
+        correlations(rows, len(inputs))
         .groupBy("segment", F.col("feature_no_b").alias("feature_no"))
         .agg(*named(partner_no=f"min(IF({is_near_copy}, feature_no_a, NULL))"))
         .withColumn("is_dropped", F.col("partner_no").isNotNull() & ~is_tier)
@@ -130,8 +128,8 @@ def _task_moments(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     def reduce_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_segment: dict[str, Moments] = {}
         for batch in batches:
-            segments = batch.column(0).dictionary_encode()
-            table = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns[1:]])
+            segments = batch["segment"].dictionary_encode()
+            table = batch["inputs"].flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
             for code, segment in enumerate(segments.dictionary.to_pylist()):
                 values = table[segments.indices.to_numpy() == code]
                 if segment not in by_segment:

@@ -29,7 +29,7 @@ class ModelInput:
         number: Its place among all inputs, from 1.
         name: How it is reported, like `gender_M`.
         source_column: The feature that it comes from.
-        column: The DataFrame column that holds it, like `gender_2`. Categories may differ in case
+        column: Its column in a stored data set, like `gender_2`. Categories may differ in case
             alone or hold any character, so indicator columns go by the category's number.
         category: The value that an indicator stands for.
     """
@@ -117,21 +117,31 @@ class Encoder:
         return F.get(F.lit([item.name for item in self.inputs]), F.col(number) - 1)
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add a 0/1 column per indicator. An unseen value sets none; `accept` keeps those out."""
-        return rows.withColumns(
-            {
-                item.column: F.equal_null(item.source_column, F.lit(item.category)).cast("int")
-                for item in self.indicators
-            }
-        )
+        """Add `inputs`: the value of every model input, in order, as one array of doubles.
+
+        One array rather than a column each keeps the generated code of later steps small enough
+        for the JVM to compile. An unseen value sets no indicator; `accept` keeps those rows out.
+        """
+        numeric = F.expr(f"CAST(array({', '.join(self.numeric)}) AS array<double>)")
+        return rows.withColumn("inputs", F.concat(numeric, self.indicator_array("double")))
 
     def matrix(self, rows: DataFrame) -> DataFrame:
         """The keys, label and numeric features of `rows`, and all `indicators` as one array."""
         kept = [name for name in rows.columns if name in (*KEY, LABEL, *self.numeric)]
-        indicators = ", ".join(item.column for item in self.indicators)
-        return self.encode(rows).selectExpr(
-            *kept, f"CAST(array({indicators}) AS array<int>) AS indicators"
-        )
+        encoded = rows.withColumn("indicators", self.indicator_array())
+        return encoded.selectExpr(*kept, "indicators")
+
+    def indicator_array(self, kind: str = "int") -> Column:
+        """All indicators of a feature row, as one array of zeros and ones."""
+
+        def marks(source: str) -> Column:
+            categories = [item.category for item in self.indicators if item.source_column == source]
+            return F.transform(
+                F.lit(categories).cast("array<string>"),
+                lambda category: F.equal_null(source, category).cast(kind),
+            )
+
+        return F.concat(F.array().cast(f"array<{kind}>"), *map(marks, self.categories))
 
     def decode_tier(self, indicators: Column) -> Column:
         """The overdue tier that the `indicators` of a matrix row stand for; null if none is set."""

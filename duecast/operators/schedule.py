@@ -121,8 +121,10 @@ def schedule_summary(installments: DataFrame, calendar: LabelCalendar) -> DataFr
 
 def with_schedule(cohort: DataFrame, installments: DataFrame, calendar: LabelCalendar) -> DataFrame:
     """Add all of `with_dues`, the `schedule_summary`, maturity and the months since a payment."""
+    # Spark sizes the summary by the compressed input, far too low, and might broadcast it.
+    summary = schedule_summary(installments, calendar).hint("merge")
     return derive(
-        cohort.join(schedule_summary(installments, calendar), KEY, "left"),
+        cohort.join(summary, KEY, "left"),
         **_DUE_FEATURES,
         is_mature="IF(runs_on, 0, 1)",
         months_since_last_payment=(

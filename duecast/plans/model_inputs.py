@@ -119,7 +119,7 @@ def feature_correlations(
     """The absolute correlation of every pair of model inputs within each segment."""
     encoder, rows = encode_training(training_set(spark, source, settings), settings)
     return (
-        correlations(rows, [item.column for item in encoder.inputs])
+        correlations(rows, len(encoder.inputs))
         .where("feature_no_a < feature_no_b")
         .select(
             "segment",

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import astuple, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duecast.functions.expressions import literal_rows, named
 from duecast.functions.label_calendar import KEY
@@ -79,9 +80,9 @@ def model_bundle_publish(
     loaded = ModelBundle.load(spark, outputs.path("models"))
 
     def applied(bundle: ModelBundle, name: str) -> DataFrame:
-        indicators = ", ".join(item.column for item in bundle.encoder.indicators)
-        result = f"struct(segment, probability, array({indicators}) AS indicators) AS {name}"
-        return bundle.score(training).selectExpr(*KEY, result)
+        indicators = bundle.encoder.indicator_array().alias("indicators")
+        result = F.struct("segment", "probability", indicators).alias(name)
+        return bundle.score(training).select(*KEY, result)
 
     same_score = f"abs(fitted.probability - loaded.probability) <= {RELOAD_TOLERANCE}"
     checks = (

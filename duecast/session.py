@@ -7,8 +7,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # An encoded feature row is about as wide as Spark's default limit for whole-stage code.
-    "spark.sql.codegen.maxFields": "200",
+    # The JVM never compiles a longer method, so Spark had better split such a stage up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The jobs share most of their stages, so compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",

@@ -34,6 +34,12 @@ def text_rows(spark, *rows):
     return literal_rows(spark, [(JANUARY, *row) for row in rows], TEXT_SCHEMA)
 
 
+def encoded_rows(spark, table, segments):
+    rows = spark.createDataFrame(table.assign(segment=segments))
+    values = [F.nanvl(name, F.lit(None)) for name in table]
+    return rows.select("segment", F.array(*values).alias("inputs"))
+
+
 @pytest.fixture(scope="module")
 def training(spark):
     return text_rows(
@@ -123,9 +129,9 @@ def test_correlations_match_pandas_across_tasks_and_batches(spark):
         }
     )
     segments = rng.choice(["one", "two"], size=600)
-    rows = spark.createDataFrame(table.assign(segment=segments)).repartition(5)
+    rows = encoded_rows(spark, table, segments).repartition(5)
     with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
-        result = correlations(rows, list(table)).collect()
+        result = correlations(rows, width=6).collect()
 
     assert len(result) == 2 * 21
     table["far_from_zero"] -= 1e9
@@ -142,12 +148,12 @@ def test_pruning_drops_a_chain_but_keeps_constants_and_tiers(spark):
     a = rng.normal(size=2000)
     b = a + 0.28 * rng.normal(size=2000)
     c = b + 0.29 * rng.normal(size=2000)
-    table = pd.DataFrame({"a": a, "b": b, "c": c, "d": 1.0, "tier": -a, "segment": "only"})
+    table = pd.DataFrame({"a": a, "b": b, "c": c, "d": 1.0, "tier": -a})
     assert table.a.corr(table.c) < 0.95
     inputs = [ModelInput(number, name, name, name) for number, name in enumerate("abcd", start=1)]
     inputs.append(ModelInput(5, "overdue_tiers_(0, 7]", "overdue_tiers", "tier", "(0, 7]"))
 
-    result = sorted(redundancy(spark.createDataFrame(table), inputs, 0.95).collect())
+    result = sorted(redundancy(encoded_rows(spark, table, "only"), inputs, 0.95).collect())
     assert [(row.partner_no, row.is_dropped) for row in result] == [
         (None, False),
         (1, True),

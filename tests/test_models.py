@@ -75,9 +75,8 @@ def test_a_segment_with_one_class_gets_a_constant(experiment):
 
 def test_null_and_infinite_inputs_do_not_stop_a_fit(experiment):
     lesson = experiment.lessons[PROVISIONS]
-    spoiled = lesson.rows.withColumns(
-        {"principal": F.lit(math.inf), "avg_time_betw_payments": F.lit(None).cast("double")}
-    )
+    spoil = "concat(array(double('inf'), NULL), slice(inputs, 3, size(inputs)))"
+    spoiled = lesson.rows.withColumn("inputs", F.expr(spoil))
     scores = fit(replace(lesson, rows=spoiled), STUMPS, DEFAULTS).score(spoiled)
     assert scores.where("probability BETWEEN 0 AND 1").count() == lesson.kept.total
 
@@ -140,9 +139,8 @@ def test_a_planted_rule_is_learned_and_credited(spark):
                 noise double, signal double"""
     encoder = Encoder(["noise", "signal"], {})
     kept = dict.fromkeys(SEGMENTS, encoder.inputs)
-    planted = Experiment.from_segments(
-        SegmentData(encoder, literal_rows(spark, rows, schema), kept), DEFAULTS
-    )
+    encoded = encoder.encode(literal_rows(spark, rows, schema))
+    planted = Experiment.from_segments(SegmentData(encoder, encoded, kept), DEFAULTS)
 
     fitted = planted.train(dict.fromkeys(SEGMENTS, STUMPS))
     held_out = planted.predictions(fitted).where("split = 'test'")
