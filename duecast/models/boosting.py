@@ -1,6 +1,7 @@
 """A logistic boosted-tree model of default, fitted by Spark ML across the cluster."""
 
 import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -45,7 +46,7 @@ class ClassCounts:
 
 
 @dataclass(frozen=True)
-class Lesson:
+class FitSet:
     """What one model learns from.
 
     Attributes:
@@ -109,22 +110,23 @@ def feature_vector(inputs: Sequence[ModelInput]) -> Column:
     return array_to_vector(F.expr(f"transform(array({positions}), at -> {value})"))
 
 
-def fit(lesson: Lesson, trees: TreeSettings, settings: Settings) -> DefaultModel:
-    """Fit one model, or settle for a constant if the lesson lacks a class."""
-    constant = DefaultModel(lesson.inputs, lesson.offered, lesson.kept, trees, classifier=None)
-    if lesson.kept.rarer == 0:
+def fit(fit_set: FitSet, trees: TreeSettings, settings: Settings) -> DefaultModel:
+    """Fit one model, or settle for a constant if the rows lack a class."""
+    constant = DefaultModel(fit_set.inputs, fit_set.offered, fit_set.kept, trees, classifier=None)
+    if fit_set.kept.rarer == 0:
         return constant
 
     # Boosting cuts its lineage every few trees, provided that the session has a checkpoint folder.
-    shared_folder(lesson.rows.sparkSession)
-    rows, learner = _laid_out(lesson), estimator(trees, lesson.kept, settings)
+    shared_folder(fit_set.rows.sparkSession)
+    rows, learner = _laid_out(fit_set), estimator(trees, fit_set.kept, settings)
     if trees.subsample == trees.colsample_bytree == 1:
         # With no sampling, a tree that changes nothing is followed only by its like. Watching the
         # loss on a copy of the rows ends the fit there, with the same model.
         rows = rows.withColumn("is_copy", F.explode(F.lit([False, True])))
         learner.setParams(validationIndicatorCol="is_copy", validationTol=CONVERGED)
-    # Spark ML evaluates its input more than once, and would repeat the shuffle each time.
-    rows.persist()
+    # Spark ML evaluates its input more than once, and would repeat the shuffle each time. The tag
+    # keeps fits that run side by side on the same rows from releasing each other's cache.
+    rows = rows.withColumn("tag", F.lit(uuid.uuid4().hex)).persist()
     try:
         return replace(constant, classifier=learner.fit(rows))
     finally:
@@ -155,13 +157,13 @@ def estimator(trees: TreeSettings, classes: ClassCounts, settings: Settings) ->
     )
 
 
-def _laid_out(lesson: Lesson) -> DataFrame:
+def _laid_out(fit_set: FitSet) -> DataFrame:
     """Label and vector, spread and ordered by place in the deal, which makes a fit repeatable."""
-    n_rows, cores = lesson.kept.total, lesson.rows.sparkSession.sparkContext.defaultParallelism
+    n_rows, cores = fit_set.kept.total, fit_set.rows.sparkSession.sparkContext.defaultParallelism
     worth_starting = min(math.ceil(n_rows / FEWEST_ROWS_PER_TASK), cores)
     tasks = max(worth_starting, math.ceil(n_rows / MOST_ROWS_PER_TASK))
     return (
-        lesson.rows.withColumn("features", feature_vector(lesson.inputs))
+        fit_set.rows.withColumn("features", feature_vector(fit_set.inputs))
         .repartition(tasks, "place")
         .sortWithinPartitions("place", "segment")
         .select(LABEL, "features")

@@ -61,15 +61,16 @@ class ModelBundle:
         """A property of the model that serves each row's `segment`."""
         return _by_segment({segment: F.lit(value(model)) for segment, model in self.models.items()})
 
-    def with_natural_probability(self, scores: DataFrame) -> DataFrame:
-        """Add `natural_probability`: the score at the segment's real default rate.
+    def at_natural_rate(self, scores: DataFrame) -> DataFrame:
+        """Restate each `probability` at its segment's real default rate.
 
-        Undersampling inflates the odds of default by a known factor. That does no harm to a
-        ranking, but it has to be divided out before probabilities are added up.
+        Undersampling inflates the odds of default by a known factor. That does no harm within a
+        segment, but it has to be divided out before scores are added up or compared across them.
         """
         chance = F.col("probability")
         weighted = chance * self.per_segment(lambda model: model.odds_correction)
-        return scores.withColumn("natural_probability", weighted / (weighted + (1 - chance)))
+        natural = weighted / (weighted + (1 - chance))
+        return with_prediction(scores.withColumn("probability", natural))
 
     def publish(self, spark: SparkSession, path: str) -> None:
         """Store the bundle at `path`. It replaces an earlier one only once it is complete."""

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from duecast.concurrency import side_by_side
-from duecast.models.boosting import Lesson, fit
+from duecast.models.boosting import FitSet, fit
 from duecast.operators.metrics import class_scores, with_prediction
 from duecast.operators.sampling import with_folds
 from duecast.settings import Search, Settings, TreeSettings
@@ -28,7 +28,7 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
 
 
 def cross_validate(
-    spark: SparkSession, lessons: Mapping[str, Lesson], search: Search, settings: Settings
+    spark: SparkSession, fit_sets: Mapping[str, FitSet], search: Search, settings: Settings
 ) -> dict[str, list[Trial]]:
     """Try every candidate on the same stratified folds of each segment.
 
@@ -36,13 +36,13 @@ def cross_validate(
     they share one queue across segments, candidates and folds.
     """
     candidates = search.candidates()
-    segments = [name for name, lesson in lessons.items() if lesson.kept.rarer >= search.folds]
+    segments = [name for name, fit_set in fit_sets.items() if fit_set.kept.rarer >= search.folds]
 
     def fold_f1(task: tuple[str, TreeSettings, int]) -> float:
         segment, trees, fold = task
-        rows = with_folds(lessons[segment].rows, search.folds)
+        rows = with_folds(fit_sets[segment].rows, search.folds)
         held_back = F.col("fold") == fold
-        model = fit(replace(lessons[segment], rows=rows.where(~held_back)), trees, settings)
+        model = fit(replace(fit_sets[segment], rows=rows.where(~held_back)), trees, settings)
         predicted = with_prediction(model.score(rows.where(held_back)))
         return class_scores(predicted, []).where("class_label = 1").first().f1_score
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duecast.concurrency import side_by_side
 from duecast.functions.expressions import named
 from duecast.functions.label_calendar import KEY
-from duecast.models.boosting import ClassCounts, DefaultModel, Lesson, fit
+from duecast.models.boosting import ClassCounts, DefaultModel, FitSet, fit
 from duecast.models.bundle import ModelBundle
 from duecast.models.datasets import SegmentData
 from duecast.models.search import best_trial, cross_validate
@@ -31,12 +31,12 @@ class Experiment:
 
     Attributes:
         rows: All encoded rows, with `split` and `is_kept`.
-        lessons: What each non-empty segment's model learns from.
+        fit_sets: What each non-empty segment's model learns from.
     """
 
     encoder: Encoder
     rows: DataFrame
-    lessons: Mapping[str, Lesson]
+    fit_sets: Mapping[str, FitSet]
     settings: Settings
 
     @classmethod
@@ -48,8 +48,8 @@ class Experiment:
         """Draw the holdout and the balance once and store them, so every fit sees the same rows."""
         dealt = with_holdout(deal(data.rows, settings.split_seed), settings.test_percent)
         rows = materialize(with_balance(dealt), partition_by="segment")
-        lessons = {
-            counts.segment: Lesson(
+        fit_sets = {
+            counts.segment: FitSet(
                 rows=rows.where((F.col("segment") == counts.segment) & F.col("is_kept")),
                 inputs=data.kept[counts.segment],
                 offered=ClassCounts(counts.payers_before, counts.defaults_before),
@@ -57,13 +57,13 @@ class Experiment:
             )
             for counts in sorted(class_balance(rows).collect())
         }
-        return cls(data.encoder, rows, lessons, settings)
+        return cls(data.encoder, rows, fit_sets, settings)
 
     def only(self, segments: Iterable[str]) -> "Experiment":
         """The same experiment, narrowed to some segments."""
         names = [check_segment(segment) for segment in segments]
-        lessons = {name: lesson for name, lesson in self.lessons.items() if name in names}
-        return replace(self, rows=self.rows.where(F.col("segment").isin(names)), lessons=lessons)
+        fit_sets = {name: fit_set for name, fit_set in self.fit_sets.items() if name in names}
+        return replace(self, rows=self.rows.where(F.col("segment").isin(names)), fit_sets=fit_sets)
 
     def train(self, tuned: Mapping[str, TreeSettings] | None = None) -> ModelBundle:
         """Fit every segment's model.
@@ -74,24 +74,24 @@ class Experiment:
         spark, settings = self.rows.sparkSession, self.settings
         chosen = dict(tuned or {})
         if settings.search is not None:
-            results = cross_validate(spark, self.lessons, settings.search, settings)
+            results = cross_validate(spark, self.fit_sets, settings.search, settings)
             chosen |= {segment: best_trial(trials).trees for segment, trials in results.items()}
 
         def fit_segment(segment: str) -> DefaultModel:
-            lesson, trees = self.lessons[segment], chosen.get(segment, settings.trees)
-            log.info("%s: %s balanced to %s, %s", segment, lesson.offered, lesson.kept, trees)
-            return fit(lesson, trees, settings)
+            fit_set, trees = self.fit_sets[segment], chosen.get(segment, settings.trees)
+            log.info("%s: %s balanced to %s, %s", segment, fit_set.offered, fit_set.kept, trees)
+            return fit(fit_set, trees, settings)
 
-        models = side_by_side(spark, fit_segment, self.lessons, settings.concurrent_fits)
+        models = side_by_side(spark, fit_segment, self.fit_sets, settings.concurrent_fits)
         return ModelBundle(self.encoder, models)
 
     def train_pooled(self) -> ModelBundle:
         """Fit one model on all training rows and inputs, and let it serve every segment."""
-        offered = [lesson.offered for lesson in self.lessons.values()]
+        offered = [fit_set.offered for fit_set in self.fit_sets.values()]
         classes = ClassCounts(sum(c.payers for c in offered), sum(c.defaults for c in offered))
-        lesson = Lesson(self.rows.where("split = 'train'"), self.encoder.inputs, classes, classes)
-        model = fit(lesson, self.settings.trees, self.settings)
-        return ModelBundle(self.encoder, dict.fromkeys(self.lessons, model))
+        fit_set = FitSet(self.rows.where("split = 'train'"), self.encoder.inputs, classes, classes)
+        model = fit(fit_set, self.settings.trees, self.settings)
+        return ModelBundle(self.encoder, dict.fromkeys(self.fit_sets, model))
 
     def predictions(self, bundle: ModelBundle) -> DataFrame:
         """The score of every row, held out or not."""

@@ -29,6 +29,7 @@ def exact_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     The first places of a sample are a smaller sample. Only rows whose draw is low enough to
     matter are shuffled; the bound on the draw is widened until it is known to hold enough rows.
     """
+    # The constant makes all rows one group, and this draw independent of a later `deal`.
     drawn = rows.withColumn("purpose", F.lit("sample"))
     draw = uniform(seed, "purpose", *KEY)
     bound = (1.1 * size + 100) / max(rows.count(), 1)

@@ -27,6 +27,7 @@ from duecast.plans.features import training_set
 from duecast.settings import DEFAULTS, Settings, TreeSettings
 from duecast.sources.book import Source, open_book
 from duecast.sources.outputs import Outputs
+from duecast.sources.scratch import materialize
 
 # Long and lightly constrained, so that the curve runs past the point where overfitting sets in.
 CURVE_TREES = TreeSettings(n_estimators=100, min_child_weight=1, gamma=0.5, max_depth=2)
@@ -134,14 +135,14 @@ def boosting_round_curve(
     segments = [
         segment
         for segment, n_rarer in sizes
-        if n_rarer >= CURVE_ROWS_PER_CLASS and experiment.lessons[segment].kept.rarer > 0
+        if n_rarer >= CURVE_ROWS_PER_CLASS and experiment.fit_sets[segment].kept.rarer > 0
     ]
 
     def curve(segment: str) -> list[tuple]:
-        lesson = experiment.lessons[segment]
-        model = fit(lesson, trees, settings)
+        fit_set = experiment.fit_sets[segment]
+        model = fit(fit_set, trees, settings)
         held_out = experiment.rows.where(f"segment = '{segment}' AND split = 'test'")
-        train_loss, test_loss = model.loss_by_tree(lesson.rows), model.loss_by_tree(held_out)
+        train_loss, test_loss = model.loss_by_tree(fit_set.rows), model.loss_by_tree(held_out)
         best = test_loss.index(min(test_loss))
         return [
             (segment, index + 1, *losses, index == best)
@@ -182,7 +183,8 @@ def risk_decile_lift(
     cycle = cycle_features(open_book(spark, source), settings.calendar)
     bundle = Experiment.from_training_set(cycle.training, settings).train()
     scores = bundle.score_modelled(bundle.encoder.accept(cycle.outcomes))
-    return decile_lift(scores.select(*OUTCOME_COLUMNS), ["segment"])
+    # Ranking samples its input before it reads it, so the scores are stored rather than redone.
+    return decile_lift(materialize(scores.select(*OUTCOME_COLUMNS)), ["segment"])
 
 
 def _baseline(training: DataFrame) -> DataFrame:

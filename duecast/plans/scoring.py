@@ -37,13 +37,14 @@ def officer_worklists(
 ) -> DataFrame:
     """Store and return each officer's loans for next month, riskiest first, with what they owe.
 
-    Loans without an officer form one list.
+    A list mixes segments whose models were balanced differently, so its `probability` is the score
+    at the segment's real default rate. Loans without an officer form one list.
     """
     book, outputs = open_book(spark, source), Outputs(spark, out_dir)
     bundle, features = _bundle_and_features(book, settings, outputs)
     columns = ["officer_id", "segment", "amount_to_collect", "days_till_next_inst", "probability"]
     loans = (
-        _with_amounts(bundle.score(features), book, settings)
+        _with_amounts(bundle.at_natural_rate(bundle.score(features)), book, settings)
         .join(book.loans.select("loanid", "officer_id"), "loanid")
         .select(*KEY, *columns)
     )
@@ -62,7 +63,7 @@ def expected_missed_collections(
     """How many loans will default next month per region and segment, and the sum at stake."""
     book = open_book(spark, source)
     bundle, features = _bundle_and_features(book, settings, Outputs(spark, out_dir))
-    scores = bundle.with_natural_probability(bundle.score_modelled(features))
+    scores = bundle.at_natural_rate(bundle.score_modelled(features))
     return (
         _with_amounts(scores, book, settings)
         .groupBy("governorate", "segment")
@@ -70,8 +71,8 @@ def expected_missed_collections(
             *named(
                 n_loans="count(*)",
                 amount_to_collect="sum(amount_to_collect)",
-                expected_defaults="sum(natural_probability)",
-                expected_missed="sum(natural_probability * amount_to_collect)",
+                expected_defaults="sum(probability)",
+                expected_missed="sum(probability * amount_to_collect)",
             )
         )
     )

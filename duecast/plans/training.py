@@ -34,8 +34,8 @@ def tune_segment_models(
     Budget and seed are those of `settings.search`; without one, the short search is run.
     `train_segment_models` takes the best settings from the same `out_dir`.
     """
-    lessons = Experiment.from_training_set(training_set(spark, source, settings), settings).lessons
-    results = cross_validate(spark, lessons, settings.search or SHORT_SEARCH, settings)
+    experiment = Experiment.from_training_set(training_set(spark, source, settings), settings)
+    results = cross_validate(spark, experiment.fit_sets, settings.search or SHORT_SEARCH, settings)
     rows = [
         (segment, trial.number, *astuple(trial.trees), trial.mean_f1, trial is best_trial(trials))
         for segment, trials in results.items()

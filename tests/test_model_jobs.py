@@ -186,17 +186,22 @@ def test_riskiest_half_holds_most_defaults(results, april_outcomes):
 def test_worklists_rank_each_officers_loans_by_the_stored_models(spark, book, results, out_dirs):
     folder = out_dirs["score_next_month"]
     lists = scoring.officer_worklists(spark, book, out_dir=folder).toPandas()
+    scores, models = results["score_next_month"], ModelBundle.load(spark, f"{folder}/models").models
+    odds = scores.probability / (1 - scores.probability)
+    odds *= scores.segment.map(lambda segment: models[segment].odds_correction)
     expected = (
-        results["score_next_month"]
+        scores.assign(chance=odds / (1 + odds))
+        .drop(columns="probability")
         .merge(pd.read_parquet(f"{book}/loans.parquet"))
         .merge(defined(book, "amounts_to_collect").to_pandas(), how="left")
         .fillna({"owed": 0, "officer_id": -1})
-        .sort_values(["probability", "owed", "loanid"], ascending=[False, False, True])
+        .sort_values(["chance", "owed", "loanid"], ascending=[False, False, True])
     )
     expected["place"] = expected.groupby("officer_id").cumcount() + 1
     both = lists.fillna({"officer_id": -1}).merge(expected)
     assert len(both) == len(lists) == len(expected)
     assert (both.officer_id == -1).any()
+    assert list(both.probability) == pytest.approx(list(both.chance))
     assert list(both.visit_rank) == list(both.place)
     assert list(both.amount_to_collect) == list(both.owed)
 

@@ -67,34 +67,34 @@ def test_held_out_labels_and_row_order_do_not_influence_a_model(segment_data, ex
 
 
 def test_a_segment_with_one_class_gets_a_constant(experiment):
-    lesson = replace(experiment.lessons[STATIC], kept=ClassCounts(payers=98, defaults=0))
-    model = fit(lesson, STUMPS, DEFAULTS)
-    assert model.score(lesson.rows).select("probability").distinct().collect() == [(0.01,)]
+    fit_set = replace(experiment.fit_sets[STATIC], kept=ClassCounts(payers=98, defaults=0))
+    model = fit(fit_set, STUMPS, DEFAULTS)
+    assert model.score(fit_set.rows).select("probability").distinct().collect() == [(0.01,)]
     assert set(model.importances()) == {0.0}
 
 
 def test_null_and_infinite_inputs_do_not_stop_a_fit(experiment):
-    lesson = experiment.lessons[PROVISIONS]
+    fit_set = experiment.fit_sets[PROVISIONS]
     spoil = "concat(array(double('inf'), NULL), slice(inputs, 3, size(inputs)))"
-    spoiled = lesson.rows.withColumn("inputs", F.expr(spoil))
-    scores = fit(replace(lesson, rows=spoiled), STUMPS, DEFAULTS).score(spoiled)
-    assert scores.where("probability BETWEEN 0 AND 1").count() == lesson.kept.total
+    spoiled = fit_set.rows.withColumn("inputs", F.expr(spoil))
+    scores = fit(replace(fit_set, rows=spoiled), STUMPS, DEFAULTS).score(spoiled)
+    assert scores.where("probability BETWEEN 0 AND 1").count() == fit_set.kept.total
 
 
 def test_a_fit_that_ends_on_convergence_equals_the_full_fit(experiment):
-    lesson = experiment.lessons[PROVISIONS]
+    fit_set = experiment.fit_sets[PROVISIONS]
     trees = TreeSettings(n_estimators=40, gamma=5.0, colsample_bytree=1.0)
-    ended = fit(lesson, trees, DEFAULTS)
-    rows = lesson.rows.withColumn("features", feature_vector(lesson.inputs)).coalesce(1)
-    full = replace(ended, classifier=estimator(trees, lesson.kept, DEFAULTS).fit(rows))
+    ended = fit(fit_set, trees, DEFAULTS)
+    rows = fit_set.rows.withColumn("features", feature_vector(fit_set.inputs)).coalesce(1)
+    full = replace(ended, classifier=estimator(trees, fit_set.kept, DEFAULTS).fit(rows))
 
     assert ended.classifier.getNumTrees < full.classifier.getNumTrees == 40
-    scores = [dict(m.score(lesson.rows)["place", "probability"].collect()) for m in (ended, full)]
+    scores = [dict(m.score(fit_set.rows)["place", "probability"].collect()) for m in (ended, full)]
     assert scores[0] == pytest.approx(scores[1], abs=1e-4)
 
 
 def test_last_point_of_the_loss_curve_is_the_log_loss_of_the_model(experiment, bundle):
-    model, rows = bundle.models[PROVISIONS], experiment.lessons[PROVISIONS].rows
+    model, rows = bundle.models[PROVISIONS], experiment.fit_sets[PROVISIONS].rows
     loss = F.expr("avg(-ln(IF(pay_status = 1, probability, 1 - probability)))")
     assert model.loss_by_tree(rows)[-1] == pytest.approx(model.score(rows).agg(loss).first()[0])
 
@@ -117,8 +117,9 @@ def test_a_segment_without_a_model_is_scored_as_null(training, bundle):
 
 def test_natural_probability_undoes_the_undersampling(training, bundle):
     balanced = ModelBundle(bundle.encoder, {VARIABLE: constant_model((900, 100), (100, 100))})
-    row = balanced.with_natural_probability(balanced.score_modelled(training)).first()
-    assert (row.probability, row.natural_probability) == pytest.approx((0.5, 0.1))
+    scores = balanced.score_modelled(training)
+    assert scores.first().probability == 0.5
+    assert balanced.at_natural_rate(scores).first().probability == pytest.approx(0.1)
 
 
 def test_one_segment_can_be_trained_alone(experiment):
