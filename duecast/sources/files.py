@@ -33,13 +33,6 @@ class Folder:
         names = [entry.getPath().getName() for entry in self._fs.listStatus(self._location)]
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def make_temporary(self, prefix: str) -> str:
-        """Make a new subfolder that goes away when the Spark application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._entry(name))
-        self._fs.deleteOnExit(self._entry(name))
-        return f"{self.path}/{name}"
-
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._entry(name))
         try:
@@ -60,3 +53,16 @@ class Folder:
 
     def _entry(self, name: str):
         return self._path_of(self._location, name)
+
+
+class TemporaryFolder(Folder):
+    """A newly made subfolder of `parent`. It goes away when the Spark application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/duecast-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._location)
+        self._fs.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._fs.delete(self._location, True)
+        self._fs.cancelDeleteOnExit(self._location)

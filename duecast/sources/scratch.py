@@ -1,10 +1,13 @@
 """Intermediate tables in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duecast.sources.files import Folder
+from duecast.sources.files import TemporaryFolder
+
+_FOLDERS: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty, shared folder that lasts as long as the Spark application."""
-    return Folder(spark, shared_folder(spark)).make_temporary("duecast")
+    return TemporaryFolder(spark, shared_folder(spark)).path
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -32,6 +35,14 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     only the columns and partitions they need, and tells the optimizer its true size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    rows.write.parquet(f"{folder.path}/rows", partitionBy=partition_by)
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the space of tables that `materialize` returned and that nothing will read again."""
+    for rows in stored:
+        _FOLDERS.pop(rows).remove()
