@@ -4,16 +4,26 @@ The folder holds `documents.parquet` (doc_id, text, source), `labels.parquet` (d
 toxic) and `benchmark.parquet` (item_id, text). Every report has one row per row of `documents`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecast.llm import mixing
 from duecast.llm.decontamination import find_contamination
+from duecast.llm.documents import text
 from duecast.llm.exact_dedup import mark_exact_duplicates, single_spaced
+from duecast.llm.language_model import score_documents
 from duecast.llm.licences import scan_licences
+from duecast.llm.line_dedup import remove_repeated_lines
+from duecast.llm.quality import QualityModel, fit_quality
 from duecast.llm.simhash import mark_near_duplicates
 from duecast.llm.spans import words_covered
+from duecast.llm.substring_dedup import remove_repeated_passages
+from duecast.llm.toxicity import fit_toxicity
 
+LABEL_FOLDS = 5
+TEXT_FOLDS = 10
+QUALITY_THRESHOLD = 0.3
+TOXICITY_THRESHOLD = 0.5
 MIX_WEIGHTS = (5, 2, 1)
 MIX_VOLUME = 1.5
 MIX_MAX_REPEATS = 2
@@ -23,6 +33,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def held_out(folds: int) -> Column:
+    """True for about one document in `folds`, chosen by its id. Nothing is learned from those."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % folds
+    return F.coalesce(fold == 0, F.lit(True)).alias("held_out")
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "labels").where(~held_out(LABEL_FOLDS))
+
+
+def quality_model(docs: DataFrame, folder: str) -> QualityModel:
+    """The production quality classifier for these documents."""
+    return fit_quality(docs, training_labels(docs.sparkSession, folder))
+
+
 def standard_mix(sources: DataFrame) -> DataFrame:
     """The production mixing plan for the result of `source_sizes`."""
     weighted = mixing.with_cyclic_weights(sources, MIX_WEIGHTS)
@@ -42,6 +67,19 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being good, and whether that is enough to keep it."""
+    docs = read_table(spark, folder, "documents")
+    return quality_model(docs, folder).score(docs).select(*_verdict(QUALITY_THRESHOLD))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability and perplexity, beside a unigram model's score."""
+    scored = score_documents(read_table(spark, folder, "documents"), ~held_out(TEXT_FOLDS))
+    counts, scores = ("n_tokens", "n_known", "train_tokens"), ("base_score", "score", "perplexity")
+    return scored.select("doc_id", held_out(TEXT_FOLDS), *counts, *scores)
+
+
 def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licence that each document is, and all that it is or names, joined by commas."""
     return scan_licences(read_table(spark, folder, "documents")).select(
@@ -52,6 +90,13 @@ def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without later copies of repeated lines, and how much went."""
+    cleaned = remove_repeated_lines(read_table(spark, folder, "documents"))
+    n_runs = F.size("runs").cast("long").alias("n_runs")
+    return cleaned.select("doc_id", "n_lines", "n_removed", n_runs, text().alias("text"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the production mix takes from each document, repeats counted."""
     docs = read_table(spark, folder, "documents").withColumn("size", mixing.word_count())
@@ -67,8 +112,31 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return marked.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's words lie in repeated passages, and a digest of the others."""
+    return remove_repeated_passages(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        words_covered(F.col("spans")).alias("n_removed"),
+        F.sha2(F.trim(single_spaced()), 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, and its offending sentences, one per line."""
+    docs = read_table(spark, folder, "documents")
+    scored = fit_toxicity(docs, training_labels(spark, folder)).score(docs, TOXICITY_THRESHOLD)
+    offending = F.array_join("offending.sentence", "\n").alias("offending")
+    return scored.select(*_verdict(TOXICITY_THRESHOLD), "n_sentences", offending)
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of equal texts, and a digest of that text."""
     docs = read_table(spark, folder, "documents")
     marked = mark_exact_duplicates(docs.withColumn("text_sha256", F.sha2(single_spaced(), 256)))
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def _verdict(threshold: float) -> list[Column | str]:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return ["doc_id", held_out(LABEL_FOLDS), "score", predicted]

@@ -35,7 +35,8 @@ class Words:
     """The words of some texts, as byte ranges of one buffer.
 
     Attributes:
-        data: The translated UTF-8 bytes of all texts, with a space before each.
+        raw: The UTF-8 bytes of all texts, with a space before each.
+        data: The same after translation.
         origins: Where each text begins in `data`.
         starts, ends: The range of each word in `data`.
         offsets: Text `i` has the words from `offsets[i]` up to `offsets[i + 1]`.
@@ -43,9 +44,10 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array, translation: bytes):
-        raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        self.data = np.frombuffer(b" ".join([b"", *raw, b" " * 8]).translate(translation), np.uint8)
-        self.origins = offsets_of([len(one) + 1 for one in raw]) + 1
+        each = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        self.raw = b" ".join([b"", *each, b" " * 8])
+        self.data = np.frombuffer(self.raw.translate(translation), np.uint8)
+        self.origins = offsets_of([len(one) + 1 for one in each]) + 1
         inside = self.data != SPACE
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         self.starts, self.ends = edges[0::2] + 1, edges[1::2] + 1
@@ -88,6 +90,17 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def sorted_set(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. For integers this is much faster than `np.unique`."""
+    ordered = np.sort(values)
+    return ordered[run_starts(ordered)]
+
+
+def lists(owners: np.ndarray, n_lists: int, values: pa.Array | np.ndarray) -> pa.ListArray:
+    """Gather `values` into one list per owner. The owners must be in order."""
+    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(n_lists + 1)), values)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
