@@ -36,7 +36,7 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         row = row.withField("n_chars", F.when(changed, n_chars).otherwise(F.col("row.n_chars")))
     # A filter would be pushed below the operator's last step, which would then run twice.
     stays = ~changed | F.col("text").rlike(r"\S")
-    return cleaned.select(F.inline(F.when(stays, F.array(row))))
+    return cleaned.select(row.alias("row"), F.explode(F.when(stays, F.lit([1])))).select("row.*")
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from duecast.functions.expressions import named
-from duecast.llm.tables import lookup, store
+from duecast.llm.tables import store
+from duecast.operators.joins import lookup
 from duecast.sources.scratch import release
 
 LINKS_DDL = "high long, low long"

@@ -151,8 +151,9 @@ def _scan(
         items_of = _items_by_ngram(hash_set["ngrams"], first[hit], count[hit])
         for start in starts[hit].tolist():
             if verified := items_of.get(spaced[at[start] : at[start + length]]):
-                spans[owners[start]].add((start, length))
-                items[owners[start]] |= verified
+                row = owners[start]
+                spans[row].add((start - words.offsets[row], length))
+                items[row] |= verified
     return [
         (n_words, merged(hit), sorted(ids - {None}))
         for n_words, hit, ids in zip(words.counts, spans, items)

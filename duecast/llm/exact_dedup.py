@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from duecast.functions.expressions import named, stack_by_name
 from duecast.llm.documents import DOC, attach, identity, text, without
-from duecast.llm.tables import lookup, store
+from duecast.llm.tables import store
+from duecast.operators.joins import lookup
 
 BLOCK_BYTES = 1024
 _HOT_VALUES = 4096

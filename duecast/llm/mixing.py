@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from duecast.functions.expressions import derive, literal_rows
 from duecast.llm.documents import helper_name, text, with_fields
-from duecast.llm.tables import lookup, store
+from duecast.llm.tables import store
+from duecast.operators.joins import lookup
 from duecast.operators.ranking import numbered
 
 SEED = 42

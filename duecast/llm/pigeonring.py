@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from duecast.functions.expressions import derive
 from duecast.llm.components import LINKS_DDL, Forest
-from duecast.llm.tables import lookup, store
+from duecast.llm.tables import store
+from duecast.operators.joins import lookup
 
 SLICE_SIZE = 1024
 _PROBES_PER_SLICE = 16

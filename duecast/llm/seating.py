@@ -8,7 +8,7 @@ Interpolated Kneser-Ney", 2006).
 
 import numpy as np
 
-EXACT_CUSTOMERS = 64
+EXACT_CUSTOMERS = 256
 
 
 def log_stirling(most: int, discount: float) -> np.ndarray:
@@ -63,5 +63,7 @@ def _further_tables(
         low, high = np.where(short, middle, low), np.where(short, high, middle)
     mean = -rates / discount * np.expm1(-discount * np.log1p(odds))
     spread = at_first * (1 + odds) + at_others * (1 + at_first)
-    trials = np.ceil(np.clip((mean / at_others) ** 2 * spread, 1, later))
+    chance = at_others**2 / (spread * mean)
+    mean += at_first * at_others * (1 + odds) * (2 * odds + at_others - at_first) / (2 * spread**2)
+    trials = np.ceil(np.clip(mean / chance, 1, later))
     return random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))

@@ -18,8 +18,9 @@ from duecast.functions.expressions import named
 from duecast.llm.components import connected_components
 from duecast.llm.documents import DOC, attach, identity, without
 from duecast.llm.pigeonring import Ring, spanning_links
-from duecast.llm.tables import lookup, store
+from duecast.llm.tables import store
 from duecast.llm.words import LOWER_CASE, Words, offsets_of, per_text, ranges
+from duecast.operators.joins import lookup
 
 SHINGLE_WORDS = 4
 HASH_SEED = 42

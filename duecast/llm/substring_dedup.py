@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from duecast.llm.documents import DOC, DOC_DDL, attach, distinct_texts, identity
 from duecast.llm.fm_index import FMIndex
 from duecast.llm.spans import SPANS_DDL, as_pairs, cut, merged
-from duecast.llm.tables import lookup, store
+from duecast.llm.tables import store
 from duecast.llm.words import (
     AS_WRITTEN,
     Passages,
@@ -34,6 +34,7 @@ from duecast.llm.words import (
     ranges,
     slices,
 )
+from duecast.operators.joins import lookup
 from duecast.sources.scratch import release
 
 WINDOW = 35

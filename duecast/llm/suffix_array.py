@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 
 from duecast.functions.expressions import derive, stack_by_name
 from duecast.llm.documents import DOC, DOC_DDL
-from duecast.llm.tables import lookup, store
+from duecast.llm.tables import store
+from duecast.operators.joins import lookup
 
 PLACE = [*DOC, "line_no"]
 SOURCE = ["source_no", "source_hash", "source_line"]

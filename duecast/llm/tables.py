@@ -1,15 +1,10 @@
-"""Storing intermediate tables, and joining to them when a few keys hold most of the rows."""
-
-from collections.abc import Sequence
+"""Storing the intermediate tables of operators that take many steps."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from duecast.sources.scratch import materialize
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-BROADCAST_KEYS = 10_000
-FEWEST_HOT_ROWS = 100
 
 
 def store(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -24,24 +19,3 @@ def store(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         return materialize(rows, partition_by)
     finally:
         conf.set(SHUFFLE_CLEANUP, before)
-
-
-def lookup(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join `rows` to a stored `table` of narrow rows, one per key, without a hot key in a shuffle.
-
-    The table's column `n_rows` says about how many of `rows` have the key, and is not returned.
-    Keys with over 1/`BROADCAST_KEYS` of the rows, of which there cannot be more than
-    `BROADCAST_KEYS`, are joined by broadcast. Only the rows of the other keys are shuffled.
-    """
-    key = list(key)
-    n_keys, total, most = table.agg(F.count("*"), F.sum("n_rows"), F.max("n_rows")).first()
-    values = table.drop("n_rows")
-    if n_keys <= BROADCAST_KEYS:
-        return rows.join(F.broadcast(values), key, how)
-    limit = max(total // BROADCAST_KEYS, FEWEST_HOT_ROWS)
-    if most <= limit:
-        return rows.join(values, key, how)
-    hot = F.broadcast(table.where(F.col("n_rows") > limit).drop("n_rows"))
-    return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(values, key, how))
