@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_KEYS = 10_000
@@ -33,3 +33,8 @@ def lookup(
         return rows.join(values, key, how)
     hot = F.broadcast(table.where(F.col("n_rows") > limit).drop("n_rows"))
     return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(values, key, how))
+
+
+def text_key(column: str) -> Column:
+    """A join key of fixed width for a text of any length, under which null matches null."""
+    return F.coalesce(F.sha2(F.col(column).cast("string"), 256), F.lit("")).alias("text_key")
