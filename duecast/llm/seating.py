@@ -49,7 +49,18 @@ def draw_tables(
 def _further_tables(
     later: np.ndarray, rates: np.ndarray, discount: float, random: np.random.Generator
 ) -> np.ndarray:
-    """How many of the customers after the first open a table.
+    """How many of the `later` customers, those after the first, open a table.
+
+    The variance of that number is the slope of its mean over the logarithm of the rate.
+    """
+    below, mean, above = _expected_tables(later, np.outer(np.exp([-0.01, 0, 0.01]), rates), discount)
+    chance = np.maximum(1 - (above - below) / 0.02 / mean, 1e-9)
+    trials = np.ceil(np.clip(mean / chance, 1, later))
+    return random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+
+
+def _expected_tables(later: np.ndarray, rates: np.ndarray, discount: float) -> np.ndarray:
+    """The mean of `_further_tables`, by a second-order saddle-point approximation.
 
     Their generating function is (1 - z)^(d - 1) * exp(rate * (1 - (1 - z)^d) / d). Bisection finds
     the odds z / (1 - z) at which it expects exactly `later` customers.
@@ -61,9 +72,6 @@ def _further_tables(
         at_first, at_others = (1 - discount) * odds, rates * odds * (1 + odds) ** -discount
         short = at_first + at_others < later
         low, high = np.where(short, middle, low), np.where(short, high, middle)
-    mean = -rates / discount * np.expm1(-discount * np.log1p(odds))
     spread = at_first * (1 + odds) + at_others * (1 + at_first)
-    chance = at_others**2 / (spread * mean)
-    mean += at_first * at_others * (1 + odds) * (2 * odds + at_others - at_first) / (2 * spread**2)
-    trials = np.ceil(np.clip(mean / chance, 1, later))
-    return random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+    skew = at_first * at_others * (1 + odds) * (2 * odds + at_others - at_first) / (2 * spread**2)
+    return skew - rates / discount * np.expm1(-discount * np.log1p(odds))
