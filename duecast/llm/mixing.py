@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from duecast.functions.expressions import derive, literal_rows
 from duecast.llm.documents import helper_name, text, with_fields
 from duecast.llm.tables import store
-from duecast.operators.joins import lookup
+from duecast.operators.joins import lookup, text_key
 from duecast.operators.ranking import numbered
 
 SEED = 42
@@ -86,8 +86,7 @@ def with_copies(docs: DataFrame, plan: DataFrame, seed: int = SEED) -> DataFrame
     tasks and repeated rows agree. A source that the plan lacks gets no copies.
     """
     key, planned = helper_name(), helper_name()
-    # A digest has a known width, whatever the names are like, and lets null join with null.
-    digest = F.coalesce(F.sha2(F.col("source").cast("string"), 256), F.lit("")).alias(key)
+    digest = text_key("source").alias(key)
     rates = plan.select(digest, "n_rows", F.struct("source_size", "target", "rate").alias(planned))
     joined = lookup(docs.select("*", digest), rates, [key], "left")
 
