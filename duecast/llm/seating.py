@@ -51,12 +51,17 @@ def _further_tables(
 ) -> np.ndarray:
     """How many of the `later` customers, those after the first, open a table.
 
-    The variance of that number is the slope of its mean over the logarithm of the rate.
+    The variance of that number is the slope of its mean over the logarithm of the rate. The draw is
+    binomial where the variance is below the mean, and negative binomial where it is above.
     """
-    below, mean, above = _expected_tables(later, np.outer(np.exp([-0.01, 0, 0.01]), rates), discount)
-    chance = np.maximum(1 - (above - below) / 0.02 / mean, 1e-9)
-    trials = np.ceil(np.clip(mean / chance, 1, later))
-    return random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+    nearby = np.outer(np.exp([-0.01, 0, 0.01]), rates)
+    below, mean, above = _expected_tables(later, nearby, discount)
+    excess = (above - below) / 0.02 / mean - 1
+    trials = np.ceil(np.clip(mean / np.maximum(-excess, 1e-9), 1, later)).astype(np.int64)
+    narrow = random.binomial(trials, np.minimum(mean / trials, 1))
+    scale = np.maximum(excess, 1e-9)
+    wide = np.minimum(random.poisson(random.gamma(mean / scale, scale)), later)
+    return np.where(excess > 0, wide, narrow)
 
 
 def _expected_tables(later: np.ndarray, rates: np.ndarray, discount: float) -> np.ndarray:
