@@ -63,20 +63,16 @@ def attach(
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """One row of each document that `dropped` does not list by `DOC`."""
     keyed, key = _keyed(docs)
-    return _once(keyed, key).join(dropped.select(*DOC).toDF(*key), key, "left_anti").drop(*key)
+    return once_each(keyed, key).join(dropped.select(*DOC).toDF(*key), key, "left_anti").drop(*key)
 
 
-def distinct_texts(docs: DataFrame) -> DataFrame:
-    """`DOC` and `text`, once per document and partitioned for a join on `DOC`."""
-    return _once(docs.select(*identity(), "text"), DOC)
+def once_each(rows: DataFrame, key: list[str]) -> DataFrame:
+    """One row per `key`, partitioned for a join on it. Copies are thinned before the shuffle."""
+    copy_no = helper_name()
+    numbered = rows.withColumn(copy_no, F.row_number().over(Window.partitionBy(*key).orderBy(*key)))
+    return numbered.where(F.col(copy_no) == 1).drop(copy_no)
 
 
 def _keyed(docs: DataFrame) -> tuple[DataFrame, list[str]]:
     key = [helper_name() for _ in DOC]
     return docs.select("*", *identity(key)), key
-
-
-def _once(rows: DataFrame, key: list[str]) -> DataFrame:
-    copy_no = helper_name()
-    numbered = rows.withColumn(copy_no, F.row_number().over(Window.partitionBy(*key).orderBy(*key)))
-    return numbered.where(F.col(copy_no) == 1).drop(copy_no)

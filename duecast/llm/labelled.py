@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from duecast.functions.expressions import named
 from duecast.llm.documents import text
-from duecast.llm.tables import store
+from duecast.llm.tables import store, thinned
 from duecast.llm.words import slices, sorted_set
 
 FEATURE_BITS = 21
 N_FEATURES = 1 << FEATURE_BITS
 _COUNT_BLOCKS = 64
-_ID_WORDS = 1 << 20
 
 Indicators = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -47,7 +46,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     """Stored `doc_hash`, `text` and `label` of the documents whose id has a label of 0 or 1.
 
     Other labels and null ids are ignored, and so is an id with both labels. A document given in
-    several rows counts once. A bitmap of fixed size keeps unlabelled texts out of the shuffle.
+    several rows counts once.
     """
     agreed = (
         labels.select("doc_id", F.col(label).cast("int").alias("label"))
@@ -56,10 +55,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
         .agg(*named(label="min(label)", highest="max(label)"))
         .where("label = highest")
     )
-    word, bit = named(word=f"pmod(doc_id >> 6, {_ID_WORDS})", bit="1L << int(doc_id & 63)")
-    bitmap = agreed.select(word, bit).groupBy("word").agg(F.bit_or("bit").alias("bits"))
-    likely = docs.select("doc_id", "text", word, bit).join(F.broadcast(bitmap), "word")
-    texts = likely.where("bit & bits != 0").select("doc_id", "text").distinct()
+    texts = thinned(docs.select("doc_id", "text"), agreed, "doc_id").distinct()
     doc_hash = F.xxhash64("doc_id", "text").alias("doc_hash")
     return store(texts.join(agreed, "doc_id").select(doc_hash, text().alias("text"), "label"))
 

@@ -20,10 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duecast.llm.documents import DOC, DOC_DDL, attach, distinct_texts, identity
+from duecast.llm.documents import DOC, DOC_DDL, attach, identity, once_each
 from duecast.llm.fm_index import FMIndex
 from duecast.llm.spans import SPANS_DDL, as_pairs, cut, merged
-from duecast.llm.tables import store
+from duecast.llm.tables import store, thinned
 from duecast.llm.words import (
     AS_WRITTEN,
     Passages,
@@ -115,7 +115,8 @@ def _distinct(pieces: DataFrame) -> DataFrame:
 def _with_texts(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     """`DOC`, `text` and the list of its `pieces`, for the documents that have any."""
     listed = F.collect_list(F.struct(*pieces.drop(*DOC).columns)).alias("pieces")
-    return distinct_texts(docs).join(pieces.groupBy(*DOC).agg(listed), DOC)
+    texts = thinned(docs.select(*identity(), "text"), pieces, "doc_no")
+    return once_each(texts, DOC).join(pieces.groupBy(*DOC).agg(listed), DOC)
 
 
 def _tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:

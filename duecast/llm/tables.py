@@ -1,10 +1,13 @@
-"""Storing the intermediate tables of operators that take many steps."""
+"""Keeping down the disk that operators with many steps need."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from duecast.functions.expressions import named
 from duecast.sources.scratch import materialize
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BITMAP_WORDS = 1 << 20
 
 
 def store(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -19,3 +22,15 @@ def store(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         return materialize(rows, partition_by)
     finally:
         conf.set(SHUFFLE_CLEANUP, before)
+
+
+def thinned(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose integer `key` may be among those of `wanted`, ahead of an exact join.
+
+    The keys are broadcast as a bitmap of a fixed size, so most rows without a partner never reach
+    the join's shuffle. With more keys than bits it thins less, and it never loses a match.
+    """
+    word, bit = named(word=f"pmod({key} >> 6, {BITMAP_WORDS})", bit=f"1L << int({key} & 63)")
+    bitmap = wanted.select(word, bit).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    marked = rows.select("*", word, bit).join(F.broadcast(bitmap), "word")
+    return marked.where("bit & bits != 0").select(*rows.columns)
