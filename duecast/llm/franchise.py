@@ -118,7 +118,7 @@ class _Cells:
 
 
 class _Shard:
-    """A shard's cells and seating, with the totals of the whole franchise that they take part in."""
+    """A shard's cells and seating, with the franchise's totals that they are part of."""
 
     def __init__(self, sampler: Sampler, n_types: int, inbox: Inbox):
         self.sampler, self.cells = sampler, _Cells(*inbox.read("cells"))
@@ -147,7 +147,7 @@ class _Shard:
         return probabilities.astype(np.float32)
 
     def sweep(self, random: np.random.Generator) -> None:
-        """Draw the parents' dish probabilities from the top down, then reseat from the bottom up."""
+        """Draw the parents' dish probabilities top down, then reseat bottom up."""
         cells, drawn = self.cells, [self.uniform]
         for level in range(self.sampler.order - 1):
             weight, whole = self.posterior(level, drawn[-1])
@@ -203,7 +203,7 @@ def _open_shard(sampler: Sampler, n_tallies: int, inbox: Inbox) -> Iterator[pa.R
 
 
 def _open_tally(inbox: Inbox) -> Iterator[pa.RecordBatch]:
-    """Match up the shards' slots once. The first shard that has a dish seats it at the top level."""
+    """Match up the shards' slots once. The first shard with a dish seats it at the top level."""
     shards, keys, levels, seen = inbox.read_with_senders("keys")
     _, first, index = np.unique(keys, return_index=True, return_inverse=True)
     seen = _sums(index, seen)
@@ -227,7 +227,9 @@ def _add_counts(sampler: Sampler, sweep: int, inbox: Inbox) -> Iterator[pa.Recor
     rates = random.gamma(strength / discount + tables, discount).astype(np.float32)
     # A single customer always has one table, so no rate need be sent for it.
     needed = (counts[0] > 1) & (levels[index] != _DISH) | (levels[index] == 0)
-    yield send("totals", inbox.block, shards, customers[index], tables[index], rates[index] * needed)
+    yield send(
+        "totals", inbox.block, shards, customers[index], tables[index], rates[index] * needed
+    )
 
 
 def _reseat(sampler: Sampler, n_types: int, sweep: int, inbox: Inbox) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,6 @@
 """Deleting later copies of repeated runs of lines, found by a suffix array over line ids.
 
-Lines end at "\\n" and are compared as written, by 128 bits of their SHA-256. A line that occurs only
+Lines end at "\\n" and are compared as written, by 128 bits of their SHA-256. A line seen only
 once cannot be part of a repeat, so only the others get ids and enter the suffix array. The text
 itself is shuffled once at most, to meet the runs found in it.
 """
@@ -29,7 +29,7 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Delete from `text` every run of lines that also starts at an earlier place in the corpus.
 
-    A run counts if it has `min_lines` lines and `min_chars` characters, not counting the white space
+    A run counts if it has `min_lines` lines and `min_chars` characters, without the white space
     around each line. So a blank line or a lone brace goes only as part of a longer repeat. Earlier
     means in a document with a smaller `doc_id` (null last) or higher up in the same one. Runs are
     judged on the input, and the first occurrence of any line always stays.

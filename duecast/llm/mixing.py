@@ -33,7 +33,9 @@ def source_sizes(docs: DataFrame, size: Column | None = None) -> DataFrame:
     Null is a source like any other, and repeated rows count each time.
     """
     total = F.coalesce(F.sum(word_count() if size is None else size), F.lit(0))
-    return store(docs.groupBy("source").agg(F.count("*").alias("n_rows"), total.alias("source_size")))
+    return store(
+        docs.groupBy("source").agg(F.count("*").alias("n_rows"), total.alias("source_size"))
+    )
 
 
 def with_weights(

@@ -51,17 +51,20 @@ def _further_tables(
 ) -> np.ndarray:
     """How many of the `later` customers, those after the first, open a table.
 
-    The variance of that number is the slope of its mean over the logarithm of the rate. The draw is
-    binomial where the variance is below the mean, and negative binomial where it is above.
+    The variance of that number is the slope of its mean over the logarithm of the rate. The fewer
+    of those who open and those who join are drawn, by a binomial where the variance is below their
+    mean and by a negative binomial where it is above.
     """
     nearby = np.outer(np.exp([-0.01, 0, 0.01]), rates)
-    below, mean, above = _expected_tables(later, nearby, discount)
+    below, opening, above = _expected_tables(later, nearby, discount)
+    mean = np.maximum(np.minimum(opening, later - opening), 1e-12)
     excess = (above - below) / 0.02 / mean - 1
-    trials = np.ceil(np.clip(mean / np.maximum(-excess, 1e-9), 1, later)).astype(np.int64)
-    narrow = random.binomial(trials, np.minimum(mean / trials, 1))
-    scale = np.maximum(excess, 1e-9)
-    wide = np.minimum(random.poisson(random.gamma(mean / scale, scale)), later)
-    return np.where(excess > 0, wide, narrow)
+    trials = np.ceil(mean / np.clip(-excess, 1e-3, 1)).astype(np.int64)
+    scale = np.clip(excess, 1e-3, later)
+    narrow = random.binomial(trials, mean / trials)
+    wide = random.poisson(random.gamma(mean / scale, scale))
+    fewer = np.minimum(np.where(excess > 0, wide, narrow), later)
+    return np.where(2 * opening <= later, fewer, later - fewer)
 
 
 def _expected_tables(later: np.ndarray, rates: np.ndarray, discount: float) -> np.ndarray:

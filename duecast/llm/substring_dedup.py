@@ -199,7 +199,9 @@ def _piece_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs, words in _tokenised(batches):
         pieces, first, lengths = _listed(docs, words)
         spaced, at = words.spaced()
-        texts = [spaced[a:b] for a, b in zip(at[first].tolist(), (at[first + lengths] - 1).tolist())]
+        texts = [
+            spaced[a:b] for a, b in zip(at[first].tolist(), (at[first + lengths] - 1).tolist())
+        ]
         described = pieces.select([*_PIECE, "n_rows", "copied"])
         yield described.append_column("words", pa.array(texts, pa.binary()))
 

@@ -54,7 +54,7 @@ def with_rank(rows: DataFrame, key: Sequence[str], fewest_rows: int = 1) -> Data
 def suffix_array(lines: DataFrame) -> DataFrame:
     """All suffixes in order, equal ones by their place, by prefix doubling (Manber and Myers).
 
-    A step ranks each suffix's first 2n lines from the ranks of its first n and its next n. A stretch
+    A step ranks a suffix's first 2n lines from the ranks of its first n and its next n. A stretch
     leaves the loop once n covers it, so one long document does not keep the others in it.
 
     Besides its `PLACE`, a suffix has its `length`, the id of the line `before` it, and its `path`:
@@ -128,7 +128,7 @@ def _pair_up(ordered: DataFrame) -> DataFrame:
 def _nearest_earlier(ordered: Iterable[_Suffix]) -> Iterator[tuple[_Suffix, _Suffix | None]]:
     """Each suffix with the nearest earlier one on either side, and once with None if it lacks one.
 
-    A suffix that equals an earlier one needs no other partner, and is never a better partner itself.
+    A suffix that equals an earlier one needs no other partner, and is never a better one itself.
     """
     rising: list[_Suffix] = []
     for suffix in ordered:

@@ -128,7 +128,9 @@ def fit_toxicity(
     labelled = labelled_texts(docs, labels, label)
     sizes = np.array(labelled.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
     features = _telling(document_counts(labelled, _text_indicators), sizes, max_features)
-    drawn = fit_sample(labelled, per_text(partial(_bags, features), _BAGS_DDL, F.col("text")), sample)
+    drawn = fit_sample(
+        labelled, per_text(partial(_bags, features), _BAGS_DDL, F.col("text")), sample
+    )
     release(labelled)
 
     bags = drawn["features"].combine_chunks()

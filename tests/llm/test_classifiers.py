@@ -51,7 +51,9 @@ def test_toxicity_on_held_out_documents(spark, medium_corpus):
 
 def test_unusable_labels_are_ignored_and_only_the_fit_is_bounded(spark):
     docs = rows_of(spark, [*[(n, "a b") for n in (-70, 1, 1, 2, 3, 4, 5, 2**40, None)], (6, None)])
-    given = [(-70, 1), (1, 0), (1, 0), (2, 0), (2, 1), (3, None), (4, 7), (6, 1), (2**40, 1), (None, 1)]
+    given = [
+        (-70, 1), (1, 0), (1, 0), (2, 0), (2, 1), (3, None), (4, 7), (6, 1), (2**40, 1), (None, 1)
+    ]
     labelled = labelled_texts(docs, literal_rows(spark, given, "doc_id long, good int"), "good")
     assert sorted(row[1:] for row in labelled.collect()) == [("", 1), ("a b", 0), *[("a b", 1)] * 2]
     assert document_counts(labelled, ngram_indicators).max(axis=1).tolist() == [1, 2]
@@ -88,7 +90,9 @@ def test_a_kind_of_junk_is_recognised_in_unseen_words(spark):
     assert rows[0].score > 0.8 and rows[1].score < 0.2 and rows[2].score == rows[3].score
 
 
-@pytest.mark.parametrize("values, low, high", [([], 0.5, 0.5), ([1] * 9, 0.8, 1), ([0] * 9, 0, 0.2)])
+@pytest.mark.parametrize(
+    "values, low, high", [([], 0.5, 0.5), ([1] * 9, 0.8, 1), ([0] * 9, 0, 0.2)]
+)
 def test_quality_with_one_class_or_none(spark, values, low, high):
     docs = documents(spark, [prose(random.Random(n), 9) for n in range(12)])
     scored = fit_quality(docs, labels_of(spark, values, "quality")).score(docs)
@@ -126,6 +130,8 @@ def test_document_labels_are_enough_to_locate_the_offending_sentence(spark):
     rows = by_key(model.score(documents(spark, fresh)), "doc_id")
     assert [found[:2] for found in rows[0].offending] == [(13, "You GROBNIKS?"), (31, "w3 grobnik")]
     assert rows[0].n_sentences == 4
-    assert 1 - rows[0].score == pytest.approx(np.prod([1 - s.score for s in rows[0].offending]), 0.01)
+    assert 1 - rows[0].score == pytest.approx(
+        np.prod([1 - s.score for s in rows[0].offending]), 0.01
+    )
     assert rows[1].score < 0.2 and rows[1].offending == []
     assert rows[2][2:] == rows[3][2:] == (0.0, 0, [])

@@ -49,14 +49,19 @@ def test_hits_equal_brute_force_in_one_broadcast_or_several(spark, broadcast_byt
     items = [(n, prose(chance, chance.randint(2, 9), 5)) for n in range(5, 14)]
     items += [items[0], (20, None), (21, "?!"), (None, "w9 w9"), (5, "É, ß")]
     texts = [*ODD_TEXTS, "W9...w9", *[prose(chance, chance.randint(1, 60), 5) for _ in range(40)]]
-    scanned = find_contamination(documents(spark, texts), benchmark_of(spark, items), 4, broadcast_bytes)
+    scanned = find_contamination(
+        documents(spark, texts), benchmark_of(spark, items), 4, broadcast_bytes
+    )
     rows = by_key(scanned, "doc_id")
     assert [found(rows[n]) for n in range(len(texts))] == [brute_force(t, items, 4) for t in texts]
 
 
 def test_a_hash_collision_is_no_hit(spark, monkeypatch):
-    monkeypatch.setattr(Passages, "hashes", lambda self, starts, _: np.zeros(len(starts), np.uint64))
-    docs, benchmark = documents(spark, ["a b c", "b a"]), benchmark_of(spark, [(1, "b c"), (2, "c d")])
+    monkeypatch.setattr(
+        Passages, "hashes", lambda self, starts, _: np.zeros(len(starts), np.uint64)
+    )
+    docs = documents(spark, ["a b c", "b a"])
+    benchmark = benchmark_of(spark, [(1, "b c"), (2, "c d")])
     rows = by_key(find_contamination(docs, benchmark), "doc_id")
     assert [found(rows[0]), found(rows[1])] == [(3, [1, 2], ["1"]), (2, [], [])]
 

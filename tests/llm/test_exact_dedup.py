@@ -8,7 +8,9 @@ from tests.support import assert_same_rows, by_key
 
 
 def test_query_matches_its_sql(spark, small_corpus):
-    assert_same_rows(exact_duplicates(spark, small_corpus), defined(small_corpus, "exact_duplicates"))
+    assert_same_rows(
+        exact_duplicates(spark, small_corpus), defined(small_corpus, "exact_duplicates")
+    )
 
 
 def test_tiny_blocks_and_a_hot_group_give_the_groups_of_brute_force(spark, spread_out):

@@ -32,7 +32,8 @@ def test_every_byte_of_a_long_word_counts():
 
 
 def test_a_passage_hash_depends_on_word_order_but_not_on_place():
-    hashes = Passages(Words(pa.array(["a b c b a b c"]), AS_WRITTEN).hashes()).hashes(np.arange(5), 3)
+    words = Words(pa.array(["a b c b a b c"]), AS_WRITTEN)
+    hashes = Passages(words.hashes()).hashes(np.arange(5), 3)
     assert hashes[0] == hashes[4] and len(set(hashes)) == 4
 
 

@@ -30,7 +30,9 @@ def stirling(customers, tables, discount):
 def scores(spark, training, asked, sampler, **options):
     """The probability of each of `asked` under a model of `training`."""
     docs = documents(spark, [*asked, *training])
-    rows = by_key(score_documents(docs, F.col("doc_id") >= len(asked), sampler, **options), "doc_id")
+    rows = by_key(
+        score_documents(docs, F.col("doc_id") >= len(asked), sampler, **options), "doc_id"
+    )
     return {text: 10 ** rows[n].score for n, text in enumerate(asked)}
 
 
@@ -45,7 +47,9 @@ def test_query_matches_the_unigram_sql_and_beats_it_on_held_out_texts(spark, sma
     assert np.allclose(held.perplexity, 10 ** (-held.score / held.n_tokens))
 
 
-@pytest.mark.parametrize("customers, rate, discount", [(2, 0.3, 0.5), (7, 2.0, 0.8), (60, 9.0, 0.3)])
+@pytest.mark.parametrize(
+    "customers, rate, discount", [(2, 0.3, 0.5), (7, 2.0, 0.8), (60, 9.0, 0.3)]
+)
 def test_few_customers_are_reseated_exactly(customers, rate, discount):
     n = 100_000
     drawn = draw_tables(np.full(n, customers), np.full(n, rate), discount, np.random.default_rng(1))

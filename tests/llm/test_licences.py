@@ -50,9 +50,13 @@ def test_entire_texts_match_in_any_dress_but_not_with_another_word(spark):
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1000])
 def test_an_own_catalogue_with_ties_and_gaps(spark, spread_out, broadcast_bytes):
-    entries = [("B", "Use it."), ("A", "use it"), ("A", "USE IT"), (None, "x"), ("C", None), ("D", "!")]
+    entries = [
+        ("B", "Use it."), ("A", "use it"), ("A", "USE IT"), (None, "x"), ("C", None), ("D", "!")
+    ]
     catalogue = literal_rows(spark, entries, "licence string, text string")
-    scanned = scan_licences(documents(spark, ["use\nit", "x\n# Use it!", "?"]), catalogue, broadcast_bytes)
+    scanned = scan_licences(
+        documents(spark, ["use\nit", "x\n# Use it!", "?"]), catalogue, broadcast_bytes
+    )
     assert ("BroadcastHashJoin" in physical_plan(scanned)) == (broadcast_bytes > 0)
     assert [row[2:] for row in sorted(scanned.collect())] == [
         ("A", [], ["A", "B"]),

@@ -44,9 +44,13 @@ def test_fingerprints_of_odd_and_short_texts_and_of_tied_votes(spark):
     assert [rows[n] % 2**64 for n in range(len(texts))] == [plain_simhash(text) for text in texts]
 
 
-@pytest.mark.parametrize("ring", [Ring(), Ring(4, 5, 3), Ring(4, 10, 8), Ring(3, 6, 6), Ring(0, 1, 1)])
+@pytest.mark.parametrize(
+    "ring", [Ring(), Ring(4, 5, 3), Ring(4, 10, 8), Ring(3, 6, 6), Ring(0, 1, 1)]
+)
 def test_no_difference_within_the_distance_escapes_the_keys_or_the_chains(ring):
-    flips = [bits for n in range(ring.max_distance + 1) for bits in combinations(range(0, 64, 2), n)]
+    flips = [
+        bits for n in range(ring.max_distance + 1) for bits in combinations(range(0, 64, 2), n)
+    ]
     differences = np.array([sum(1 << bit for bit in bits) for bits in flips], np.uint64)
     assert ring.has_chain(differences).all()
     assert (differences[:, None] & np.array(ring.keys(), np.uint64) == 0).any(axis=1).all()
@@ -68,7 +72,9 @@ def test_sliced_buckets_lose_no_link_in_a_dense_cloud_or_along_a_chain(spark, sp
     for _ in range(80):
         values.append(near(values[-1], 5))
     values = set(values)
-    links = spanning_links(literal_rows(spark, zip(values), "fingerprint long"), Ring(), slice_size=8)
+    links = spanning_links(
+        literal_rows(spark, zip(values), "fingerprint long"), Ring(), slice_size=8
+    )
     found = dict(connected_components(links).collect())
     assert {v: found.get(v, v) for v in values} == plain_components({v: v for v in values})
 

@@ -78,7 +78,9 @@ def test_many_shards_and_crowded_anchors_equal_brute_force(
     common, short = prose(chance, window + 3, 10**6), prose(chance, window - 1, 10**6)
 
     def around(passage):
-        return "\n".join([prose(chance, chance.randint(0, 50), vocabulary), passage, prose(chance, 9)])
+        return "\n".join(
+            [prose(chance, chance.randint(0, 50), vocabulary), passage, prose(chance, 9)]
+        )
 
     texts = [*ODD_TEXTS, *[around(common) for _ in range(40)], around(short), around(short)]
     texts += ["ha " * window, "ho " * (window + 1), "a b c " * 70, texts[9], common.upper()]
