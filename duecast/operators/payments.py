@@ -4,15 +4,17 @@ A pooled account can hold a large share of all transactions, so nothing here sor
 loan's rows. Every feature is built from aggregates that combine before the shuffle.
 """
 
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 from pyspark.sql import DataFrame
 
 from duecast.functions.expressions import derive, named
 from duecast.functions.label_calendar import LabelCalendar, days_since
 from duecast.functions.local_time import shift_month
+from duecast.functions.money import money_sum
 
 IS_PAYMENT = "txn_type = 'pay_installment'"
+AMOUNT_PAID = money_sum("transactionamount")
 # A whole transaction as one value, of which the latest is the largest.
 IN_TIME_ORDER = "struct(txn_date, txn_no, txn_type, transactionamount)"
 
@@ -62,13 +64,15 @@ def payments_by_month(transactions: DataFrame, calendar: LabelCalendar) -> DataF
     """
     clock = calendar.clock
     starts = [shift_month(calendar.first, -n) for n in MONTHS_BACK] + calendar.months
-    months = ", ".join(
-        f"""struct(
-            sum(IF(txn_date >= {start}L AND txn_date < {end}L, transactionamount, NULL)) AS paid,
+
+    def totals(start: int, end: int) -> str:
+        amount = f"IF(txn_date >= {start}L AND txn_date < {end}L, transactionamount, NULL)"
+        return f"""struct(
+            {money_sum(amount)} AS paid,
             count_if(txn_date < {start}L) AS n_before,
             max(IF(txn_date < {start}L, day, NULL)) AS last_day_before)"""
-        for start, end in pairwise(map(clock.ms, [*starts, calendar.end]))
-    )
+
+    months = ", ".join(starmap(totals, pairwise(map(clock.ms, [*starts, calendar.end]))))
     return (
         distinct_payments(transactions.where(f"txn_date < {clock.ms(calendar.end)}L"))
         .withColumn("day", clock.day_number("txn_date"))

@@ -56,8 +56,10 @@ def snapshot_panel_upsert(
         invalid = invalid.join(quarantine.read(), "delivery_no", "left_anti")
     quarantine.append(invalid)
 
-    # One value per calendar month. As literals they prune the panel to the folders concerned.
-    months = [month for (month,) in valid.select("snapshot_month").distinct().collect()]
+    # One value per calendar month. As literals they prune the panel to the folders concerned, and
+    # as text they get there whatever the year, which a Python date before 1000 would not.
+    sent = valid.selectExpr("string(snapshot_month)").distinct().collect()
+    months = [F.lit(month).cast("date") for (month,) in sent]
     touched = panel.read().where(F.col("snapshot_month").isin(months))
     panel.replace_months(merge_updates(touched, valid))
     return panel.read()
@@ -118,6 +120,5 @@ def ledger_window_extract(
 
 
 def _as_panel(snapshots: DataFrame) -> DataFrame:
-    """Snapshots without repeats, laid out so that each month is written as a few large files."""
-    rows = derive(snapshots.distinct(), delivery_no="bigint(NULL)")
-    return rows.hint("rebalance", "snapshot_month")
+    """Snapshots without repeats, marked as not yet updated."""
+    return derive(snapshots.distinct(), delivery_no="bigint(NULL)")

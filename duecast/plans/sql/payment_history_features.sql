@@ -7,9 +7,9 @@ SELECT *,
        is_paid_month_3 + is_paid_month_2 + is_paid_month_1 AS is_paid_month_last3
 FROM (
     SELECT label_month, loanid,
-           coalesce(sum(transactionamount) FILTER (months_back = 3), 0) AS paid_month_3,
-           coalesce(sum(transactionamount) FILTER (months_back = 2), 0) AS paid_month_2,
-           coalesce(sum(transactionamount) FILTER (months_back = 1), 0) AS paid_month_1,
+           coalesce(round(sum(transactionamount) FILTER (months_back = 3), 8), 0) AS paid_month_3,
+           coalesce(round(sum(transactionamount) FILTER (months_back = 2), 8), 0) AS paid_month_2,
+           coalesce(round(sum(transactionamount) FILTER (months_back = 1), 8), 0) AS paid_month_1,
            count(*) FILTER (months_back = 3) AS paid_insts_3,
            count(*) FILTER (months_back = 2) AS paid_insts_2,
            count(*) FILTER (months_back = 1) AS paid_insts_1

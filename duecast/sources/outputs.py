@@ -32,7 +32,7 @@ class Outputs:
         return table.read()
 
     def replace_month(self, name: str, rows: DataFrame, label_month: date) -> DataFrame:
-        """Store `rows` as one label month of a table, and return that month as stored."""
-        table = self.table(name, by_month="label_month")
+        """Store `rows`, in their order, as one label month of a table, and return it as stored."""
+        table = PublishedTable(self.spark, self.path(name), "label_month", keep_layout=True)
         table.replace_months(rows, retire=lambda month: month == label_month)
         return table.read().where(f"label_month = DATE '{label_month}'")

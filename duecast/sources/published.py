@@ -67,11 +67,14 @@ class PublishedTable(Publication):
     """A Parquet table, optionally stored in one folder per value of the date column `by_month`.
 
     Keyword arguments to the writing methods are kept in the manifest, as notes on that write.
+    Unless `keep_layout` is set, rows are rebalanced so that a month gets a few large files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, by_month: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, by_month: str | None = None, keep_layout: bool = False
+    ):
         super().__init__(spark, path)
-        self.by_month = by_month
+        self.by_month, self.keep_layout = by_month, keep_layout
 
     def read(self) -> DataFrame:
         """The current rows. A column that older folders lack is null there."""
@@ -120,6 +123,9 @@ class PublishedTable(Publication):
         keep: Callable[[list[str], list[str]], list[str]],
         notes: dict[str, Any],
     ) -> None:
+        if self.by_month and not self.keep_layout:
+            rows = rows.hint("rebalance", self.by_month)
+
         def write(version: str) -> dict[str, Any]:
             previous = self.manifest() if self.exists() else {"folders": []}
             target = self.folder / version

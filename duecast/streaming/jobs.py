@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecast.functions.expressions import derive, named
-from duecast.operators.payments import IN_TIME_ORDER, mean_gap, payment_rows
+from duecast.operators.payments import AMOUNT_PAID, IN_TIME_ORDER, mean_gap, payment_rows
 from duecast.operators.schedule import AMOUNT_DUE
 from duecast.settings import DEFAULTS, Settings
 from duecast.sources.book import open_book
@@ -37,8 +37,8 @@ def stream_monthly_payments(
         .agg(
             *named(
                 paid_insts="count(*)",
-                paid_amount="coalesce(sum(transactionamount), 0)",
-                is_paid="IF(sum(transactionamount) > 0, 1, 0)",
+                paid_amount=f"coalesce({AMOUNT_PAID}, 0)",
+                is_paid=f"IF({AMOUNT_PAID} > 0, 1, 0)",
             )
         )
     )
@@ -96,7 +96,7 @@ def stream_collection_status(
         .agg(
             *named(
                 n_payments="count(*)",
-                amount_paid="sum(transactionamount)",
+                amount_paid=AMOUNT_PAID,
                 first_payment_ms="min(txn_date)",
             )
         )

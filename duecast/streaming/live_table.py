@@ -11,7 +11,7 @@ from duecast.sources.book import table_path
 from duecast.sources.files import Folder
 from duecast.sources.published import PublishedTable
 from duecast.sources.schemas import conform, ddl
-from duecast.sources.scratch import materialize
+from duecast.sources.scratch import materialize, release
 
 # A backlog is worked off in batches of about this size, each of which is a restart point.
 BYTES_PER_BATCH = 256 * 2**30
@@ -96,8 +96,15 @@ class LiveTable:
         """
 
         def store(changed: DataFrame, batch_no: int) -> None:
+            if complete is None:
+                self.upsert(changed, batch_no)
+                return
             # A join may stop reading a side early, so the batch is first consumed in full.
-            self.upsert(complete(materialize(changed)) if complete else changed, batch_no)
+            batch = materialize(changed)
+            try:
+                self.upsert(complete(batch), batch_no)
+            finally:
+                release(batch)
 
         writer = (
             updates.writeStream.outputMode("update")

@@ -22,13 +22,20 @@ def spark():
     return session
 
 
+def sample_folder(name: str) -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return os.path.join(root, name)
+
+
 @pytest.fixture(scope="session")
 def small_book() -> str:
     """About 200 loans."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_book() -> str:
     """About 2,000 loans, enough for the models to learn something."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")

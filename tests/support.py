@@ -13,17 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duecast.catalog import JOBS
 from duecast.definitions import definition_sql
-from duecast.sources.schemas import TABLES
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run `sql` with the tables of `data_dir` as views."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -45,7 +42,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     exact_first = sorted(types, key=lambda name: pa.types.is_floating(types[name]))
     for got, wanted in zip(_sorted(actual, exact_first), _sorted(expected, exact_first)):
         if got != wanted:
-            assert got == {name: _roughly(value) for name, value in wanted.items()}
+            assert got == {name: roughly(value) for name, value in wanted.items()}
+
+
+def roughly(value):
+    """The value, or if it is a double, anything that differs from it only by rounding."""
+    return pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value
 
 
 def by_key(rows: DataFrame, *key: str) -> dict:
@@ -96,9 +98,5 @@ def _as_table(rows: DataFrame | pa.Table) -> pa.Table:
     return rows if isinstance(rows, pa.Table) else rows.toArrow()
 
 
-def _roughly(value):
-    return pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value
-
-
 def _sorted(table: pa.Table, columns: Iterable[str]) -> list[dict]:
     return sorted(table.to_pylist(), key=lambda row: [(row[c] is None, row[c]) for c in columns])

@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from itertools import permutations
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
@@ -14,8 +15,8 @@ from duecast.sources.published import PublishedTable
 from duecast.sources.schemas import SchemaError
 from duecast.streaming import jobs, live_table
 from duecast.streaming.live_table import LiveTable
-from tests.books import awkward_tables, installment, loan, payment, write_book, write_rows
-from tests.support import assert_same_rows, by_key, defined
+from tests.books import awkward_tables, installment, loan, payment, snapshot, write_book, write_rows
+from tests.support import assert_same_rows, by_key, defined, session_conf
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 
@@ -124,3 +125,34 @@ def test_a_single_file_can_be_streamed(spark, small_book):
     assert_same_rows(
         jobs.stream_last_activity(spark, small_book), defined(small_book, "stream_last_activity")
     )
+
+
+def test_reversed_payments_cancel_in_any_order_and_batching(spark, tmp_path):
+    orders = list(permutations([100.1, 200.2, -100.1, -200.2]))
+    book = tmp_path / "book"
+    write_book(book, files=2, loan_snapshots=[snapshot(str(order), "2021-01") for order in orders])
+    for batch in (slice(0, 1), slice(1, 4)):
+        rows = [
+            payment(str(order), "2021-01-05", paid) for order in orders for paid in order[batch]
+        ]
+        deliver(book, "loan_transactions", f"from-{batch.start}", rows)
+        streamed = jobs.stream_monthly_payments(spark, str(book), out_dir=tmp_path / "out")
+    assert streamed["paid_insts", "paid_amount", "is_paid"].collect() == [(4, 0, 0)] * len(orders)
+    history = JOBS["payment_history_features"](spark, str(book))
+    assert history["paid_month_1", "is_paid_month_1"].collect() == [(0, 0)] * len(orders)
+
+
+def test_scratch_space_does_not_grow_with_the_batches(spark, tmp_path, monkeypatch):
+    book, scratch = tmp_path / "book", tmp_path / "scratch"
+    write_book(book, files=2, loan_installments=[installment("loan", 1, "2021-04-10")])
+    for day in range(1, 21):
+        deliver(
+            book, "loan_transactions", f"day-{day}", [payment("loan", f"2021-04-{day:02}", 1.0)]
+        )
+    monkeypatch.setattr(live_table, "BYTES_PER_BATCH", 1)
+    monkeypatch.setattr("duecast.sources.scratch.shared_folder", lambda _: str(scratch))
+    with session_conf(spark, {"spark.sql.shuffle.partitions": "1"}):
+        status = jobs.stream_collection_status(spark, str(book), out_dir=tmp_path / "out")
+    assert status.first().n_payments == 20
+    assert len(list(tmp_path.glob("out/**/checkpoint/commits/[0-9]*"))) >= 20
+    assert not list(scratch.iterdir())
