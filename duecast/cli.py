@@ -17,7 +17,7 @@ SETTINGS_OPTIONS = {
     "training_months": {"type": int, "help": "how many label months to learn from"},
     "lookback_months": {"type": int, "help": "how many months of snapshots count as history"},
     "utc_offset_hours": {"type": int, "help": "the lender's fixed offset from UTC"},
-    "sample_size": {"type": int, "help": "learn from a random sample of this many rows"},
+    "sample_size": {"type": int, "help": "fit each model on at most this many rows"},
     "drop_columns": {"nargs": "+", "help": "features to keep away from the models"},
     "split_seed": {"type": int, "help": "the seed of samples, holdouts and folds"},
     "poll_seconds": {"type": int, "help": "keep a stream running, looking for files this often"},

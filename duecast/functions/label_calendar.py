@@ -1,11 +1,13 @@
 """The label months of a run and the look-back windows that belong to each."""
 
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duecast.functions.expressions import derive, named
 from duecast.functions.local_time import DAY_MS, LocalTime, month_number, shift_month
 
 KEY = ["label_month", "loanid"]
@@ -77,7 +79,7 @@ class LabelCalendar:
         )
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row once per label month, adding `label_month` and the window `BOUNDS`.
+        """Repeat each row per label month, with `label_month`, `calendar_index` and `BOUNDS`.
 
         The calendar is a literal in the plan, so all months are served by one scan and no join.
         """
@@ -95,9 +97,35 @@ class LabelCalendar:
             }
         )
 
+    def per_loan(self, rows: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
+        """One row per loan, with each of `aggregates` taken once for every label month.
+
+        They are SQL in which `{start_ms}` and the other `BOUNDS` stand for that month's. Rows are
+        neither repeated per month nor shuffled before they have been combined, and Spark computes
+        only the aggregates that the caller goes on to use.
+        """
+        columns = {
+            f"{name}_at_{index}": sql.format(**self._bounds(month))
+            for index, month in enumerate(self.months)
+            for name, sql in aggregates.items()
+        }
+        return rows.groupBy("loanid").agg(*named(**columns))
+
+    def pick(self, rows: DataFrame, names: Iterable[str]) -> DataFrame:
+        """Of the columns that `per_loan` made, keep those of each row's `calendar_index`."""
+        choices = {name: [f"{name}_at_{n}" for n in range(len(self.months))] for name in names}
+
+        def own(columns: list[str]) -> str:
+            cases = " ".join(f"WHEN {index} THEN {name}" for index, name in enumerate(columns))
+            return f"CASE calendar_index {cases} END"
+
+        picked = derive(rows, **{name: own(columns) for name, columns in choices.items()})
+        return picked.drop(*[name for columns in choices.values() for name in columns])
+
+    def _bounds(self, month: date) -> dict[str, str]:
+        return {name: f"{self.clock.ms(shift_month(month, by))}L" for name, by in BOUNDS.items()}
+
     def _entry(self, month: date) -> str:
-        bounds = ", ".join(
-            f"{self.clock.ms(shift_month(month, offset))}L AS {name}"
-            for name, offset in BOUNDS.items()
-        )
-        return f"struct(DATE '{month}' AS label_month, {bounds})"
+        fields = {"label_month": f"DATE '{month}'", "calendar_index": self.months.index(month)}
+        fields |= self._bounds(month)
+        return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"

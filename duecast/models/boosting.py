@@ -3,27 +3,29 @@
 import math
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from duecast.operators.encoding import ModelInput
+from duecast.functions.expressions import named
+from duecast.operators.encoding import Selection
 from duecast.operators.labels import LABEL
+from duecast.operators.sampling import with_folds
 from duecast.settings import Settings, TreeSettings
 from duecast.sources.scratch import shared_folder
 
 # Spark's trees take no null or infinite input. The features already use -1 for "not known".
 UNKNOWN = -1.0
 
-# A relative fall in the training loss below which a tree has changed nothing.
-CONVERGED = 1e-9
-
 # Every tree level is a job, so a task should be worth starting, yet small enough to cache.
 FEWEST_ROWS_PER_TASK = 10_000
-MOST_ROWS_PER_TASK = 500_000
+MOST_CELLS_PER_TASK = 50_000_000
+SMALL_FIT_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -57,16 +59,33 @@ class FitSet:
     """
 
     rows: DataFrame
-    inputs: Sequence[ModelInput]
+    inputs: Selection
     offered: ClassCounts
     kept: ClassCounts
 
+    def at_most(self, size: int | None) -> "FitSet":
+        """A random `size` of the rows with the same class balance, or all if there are no more."""
+        if size is None or self.kept.total <= size:
+            return self
+        defaults = round(size * self.kept.defaults / self.kept.total)
+        if self.kept.rarer > 0:
+            defaults = min(max(defaults, 1), size - 1)
+        rows = self.rows.where(f"class_place <= IF({LABEL} = 1, {defaults}, {size - defaults})")
+        return replace(self, rows=rows, kept=ClassCounts(size - defaults, defaults))
+
+    def split_fold(self, fold: int, folds: int) -> tuple["FitSet", DataFrame]:
+        """What is left without one of `folds` stratified folds, and the rows of that fold."""
+        rows = with_folds(self.rows, folds)
+        left = ClassCounts(*[n - len(range(fold, n, folds)) for n in astuple(self.kept)])
+        held_back = F.col("fold") == fold
+        return replace(self, rows=rows.where(~held_back), kept=left), rows.where(held_back)
+
 
 @dataclass(frozen=True)
 class DefaultModel:
     """A fitted model. Without a `classifier` it saw only one class and gives a constant."""
 
-    inputs: Sequence[ModelInput]
+    inputs: Selection
     offered: ClassCounts
     kept: ClassCounts
     trees: TreeSettings
@@ -76,11 +95,15 @@ class DefaultModel:
         """Add the `probability` of default to encoded rows."""
         if self.classifier is None:
             return rows.withColumn("probability", F.lit(self.kept.default_rate))
-        scored = self.classifier.transform(rows.withColumn("features", feature_vector(self.inputs)))
+        scored = self.classifier.transform(with_features(rows, self.inputs))
         return scored.withColumn("probability", vector_to_array(F.col("probability"))[1]).drop(
             "features", "rawPrediction", "prediction"
         )
 
+    @property
+    def n_trees(self) -> int:
+        return 0 if self.classifier is None else self.classifier.getNumTrees
+
     @property
     def odds_correction(self) -> float:
         """The factor on the odds of default that undoes the undersampling of the training rows."""
@@ -90,28 +113,45 @@ class DefaultModel:
             self.kept.defaults / self.kept.payers
         )
 
-    def importances(self) -> list[float]:
-        """Each input's share of the improvement that all splits bring."""
+    def importances(self) -> dict[int, float]:
+        """By number, the used inputs' shares of the improvement that all splits bring."""
         if self.classifier is None:
-            return [0.0] * len(self.inputs)
-        return self.classifier.featureImportances.toArray().tolist()
+            return {}
+        shares = self.classifier.featureImportances
+        return dict(
+            zip(map(self.inputs.number_at, shares.indices.tolist()), shares.values.tolist())
+        )
 
     def loss_by_tree(self, rows: DataFrame) -> list[float]:
         """The mean log loss on labelled rows after the first tree, the first two, and so on."""
-        labelled = rows.select(LABEL, feature_vector(self.inputs).alias("features"))
+        labelled = with_features(rows, self.inputs).select(LABEL, "features")
         # Spark reports the deviance, which is twice the log loss.
         return [deviance / 2 for deviance in self.classifier.evaluateEachIteration(labelled)]
 
 
-def feature_vector(inputs: Sequence[ModelInput]) -> Column:
-    """The given inputs of an encoded row as one vector."""
-    positions = ", ".join(str(item.number - 1) for item in inputs)
-    value = f"IF(abs(inputs[at]) < double('inf'), inputs[at], {UNKNOWN}D)"
-    return array_to_vector(F.expr(f"transform(array({positions}), at -> {value})"))
+def with_features(rows: DataFrame, inputs: Selection) -> DataFrame:
+    """Add `features`: the selected inputs of encoded rows as one sparse vector."""
+
+    def listed(numbers: Sequence[int]) -> str:
+        return f"CAST(array({', '.join(map(str, numbers))}) AS array<int>)"
+
+    marks = f"array_except(marks, {listed(inputs.dropped)})"
+    place = f"mark - 1 - size(filter({listed(inputs.dropped)}, no -> no < mark))"
+    value = f"IF(abs(inputs[no - 1]) < double('inf'), inputs[no - 1], {UNKNOWN}D)"
+    fields = named(
+        type="0",
+        size=str(len(inputs)),
+        indices=f"{listed(range(len(inputs.numeric)))} || transform({marks}, mark -> {place})",
+        values=f"transform({listed(inputs.numeric)}, no -> {value}) || transform({marks}, m -> 1D)",
+    )
+    # A struct cannot be cast to a vector. VectorAssembler counts as nondeterministic, and would
+    # make a bundle put every row to all of its models.
+    vector = F.from_json(F.to_json(F.array(F.struct(*fields))), ArrayType(VectorUDT()))[0]
+    return rows.withColumn("features", vector)
 
 
 def fit(fit_set: FitSet, trees: TreeSettings, settings: Settings) -> DefaultModel:
-    """Fit one model, or settle for a constant if the rows lack a class."""
+    """Fit all `n_estimators` trees, or settle for a constant if the rows lack a class."""
     constant = DefaultModel(fit_set.inputs, fit_set.offered, fit_set.kept, trees, classifier=None)
     if fit_set.kept.rarer == 0:
         return constant
@@ -119,11 +159,6 @@ def fit(fit_set: FitSet, trees: TreeSettings, settings: Settings) -> DefaultMode
     # Boosting cuts its lineage every few trees, provided that the session has a checkpoint folder.
     shared_folder(fit_set.rows.sparkSession)
     rows, learner = _laid_out(fit_set), estimator(trees, fit_set.kept, settings)
-    if trees.subsample == trees.colsample_bytree == 1:
-        # With no sampling, a tree that changes nothing is followed only by its like. Watching the
-        # loss on a copy of the rows ends the fit there, with the same model.
-        rows = rows.withColumn("is_copy", F.explode(F.lit([False, True])))
-        learner.setParams(validationIndicatorCol="is_copy", validationTol=CONVERGED)
     # Spark ML evaluates its input more than once, and would repeat the shuffle each time. The tag
     # keeps fits that run side by side on the same rows from releasing each other's cache.
     rows = rows.withColumn("tag", F.lit(uuid.uuid4().hex)).persist()
@@ -158,13 +193,13 @@ def estimator(trees: TreeSettings, classes: ClassCounts, settings: Settings) ->
 
 
 def _laid_out(fit_set: FitSet) -> DataFrame:
-    """Label and vector, spread and ordered by place in the deal, which makes a fit repeatable."""
-    n_rows, cores = fit_set.kept.total, fit_set.rows.sparkSession.sparkContext.defaultParallelism
-    worth_starting = min(math.ceil(n_rows / FEWEST_ROWS_PER_TASK), cores)
-    tasks = max(worth_starting, math.ceil(n_rows / MOST_ROWS_PER_TASK))
-    return (
-        fit_set.rows.withColumn("features", feature_vector(fit_set.inputs))
-        .repartition(tasks, "place")
-        .sortWithinPartitions("place", "segment")
-        .select(LABEL, "features")
-    )
+    """Label and vector, spread and ordered by place in the deal.
+
+    Spark samples per partition. The layout depends on the data alone, so that the same rows and
+    seed give the same model on any cluster.
+    """
+    n_rows = fit_set.kept.total
+    worth_starting = min(math.ceil(n_rows / FEWEST_ROWS_PER_TASK), SMALL_FIT_TASKS)
+    tasks = max(worth_starting, math.ceil(n_rows * len(fit_set.inputs) / MOST_CELLS_PER_TASK))
+    rows = fit_set.rows.repartition(tasks, "place").sortWithinPartitions("place", "segment")
+    return with_features(rows, fit_set.inputs).select(LABEL, "features")

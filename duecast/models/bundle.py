@@ -1,7 +1,8 @@
 """The encoder and the segment models, stored, loaded and applied as one."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from datetime import date
 from functools import partial
 from typing import Any
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from duecast.concurrency import side_by_side
 from duecast.models.boosting import ClassCounts, DefaultModel
+from duecast.models.search import Trial
 from duecast.operators.encoding import Encoder
 from duecast.operators.metrics import with_prediction
 from duecast.operators.segments import check_segment, with_segments
@@ -25,19 +27,40 @@ class IncompleteBundleError(RuntimeError):
     """A bundle was never committed, or a part that it lists is missing."""
 
 
+class LookAheadError(ValueError):
+    """A model or a search has learned from the month that is to be scored, or from a later one."""
+
+
 @dataclass(frozen=True)
 class ModelBundle:
-    """All that scoring needs. A segment that had no training rows has no model."""
+    """All that scoring needs, and where it came from.
+
+    Attributes:
+        models: By segment. A segment that had no training rows has none.
+        months: The label months that were learned from.
+        trials: By segment, the search that chose its tree settings, if there was one.
+        folder: Where a loaded bundle lies.
+    """
 
     encoder: Encoder
     models: Mapping[str, DefaultModel]
+    months: Sequence[date]
+    trials: Mapping[str, Sequence[Trial]] = field(default_factory=dict)
+    folder: str | None = field(default=None, compare=False)
 
     def __post_init__(self) -> None:
         for segment in self.models:
             check_segment(segment)
 
+    def check_precedes(self, month: date) -> None:
+        """Refuse to score a month whose outcomes, or later ones, the models have seen."""
+        if max(self.months) >= month:
+            raise LookAheadError(
+                f"cannot score {month} with models trained up to {max(self.months)}"
+            )
+
     def score(self, features: DataFrame) -> DataFrame:
-        """Add `segment`, `probability` and `prediction` to feature rows, without a shuffle."""
+        """Add `segment`, `probability` and `prediction` to feature rows."""
         return self.score_encoded(self.encoder.encode(with_segments(features)))
 
     def score_modelled(self, features: DataFrame) -> DataFrame:
@@ -78,9 +101,15 @@ class ModelBundle:
 
         def write(version: str) -> dict[str, Any]:
             folder = publication.folder / version
-            folder.write_json(ENCODER_FILE, asdict(self.encoder))
+            folder.write_json(ENCODER_FILE, self.encoder.write(folder.path))
             side_by_side(spark, lambda name: _save(self.models[name], folder, name), self.models)
-            return {"folders": [version], "parts": folder.names(), "segments": list(self.models)}
+            return {
+                "folders": [version],
+                "parts": folder.names(),
+                "segments": list(self.models),
+                "months": [month.isoformat() for month in self.months],
+                "trials": {name: list(map(asdict, own)) for name, own in self.trials.items()},
+            }
 
         publication.publish(write)
 
@@ -95,9 +124,14 @@ class ModelBundle:
         missing = sorted(set(manifest["parts"]) - set(folder.names()))
         if missing:
             raise IncompleteBundleError(f"the bundle at {path} lacks {', '.join(missing)}")
-        encoder = Encoder(**folder.read_json(ENCODER_FILE))
+        encoder = Encoder.read(spark, folder.path, folder.read_json(ENCODER_FILE))
         models = side_by_side(spark, partial(_load, encoder, folder), manifest["segments"])
-        return cls(encoder, models)
+        trials = {
+            name: [Trial(**trial | {"trees": TreeSettings(**trial["trees"])}) for trial in own]
+            for name, own in manifest["trials"].items()
+        }
+        months = [date.fromisoformat(month) for month in manifest["months"]]
+        return cls(encoder, models, months, trials, folder.path)
 
 
 def _by_segment(values: Mapping[str, Column]) -> Column:
@@ -111,8 +145,7 @@ def _save(model: DefaultModel, folder: Folder, segment: str) -> None:
     folder.write_json(
         f"{segment}.json",
         {
-            "features": [item.name for item in model.inputs],
-            "feature_numbers": [item.number for item in model.inputs],
+            "dropped_inputs": model.inputs.dropped,
             "offered": asdict(model.offered),
             "kept": asdict(model.kept),
             "trees": asdict(model.trees),
@@ -125,7 +158,7 @@ def _load(encoder: Encoder, folder: Folder, segment: str) -> DefaultModel:
     stored = folder.read_json(f"{segment}.json")
     reader = GBTClassificationModel.read().session(folder.spark)
     return DefaultModel(
-        inputs=encoder.pick(stored["feature_numbers"]),
+        inputs=encoder.without(stored["dropped_inputs"]),
         offered=ClassCounts(**stored["offered"]),
         kept=ClassCounts(**stored["kept"]),
         trees=TreeSettings(**stored["trees"]),

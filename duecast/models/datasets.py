@@ -1,7 +1,7 @@
 """From the training set to one encoded, pruned data set per segment."""
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,93 +11,84 @@ from duecast.concurrency import side_by_side
 from duecast.functions.expressions import stack_by_name
 from duecast.functions.label_calendar import KEY
 from duecast.operators.correlation import redundancy
-from duecast.operators.encoding import Encoder, ModelInput
+from duecast.operators.encoding import Encoder, Selection
 from duecast.operators.labels import LABEL
-from duecast.operators.sampling import exact_sample
 from duecast.operators.segments import SEGMENTS, check_segment, with_segments
 from duecast.settings import Settings
 from duecast.sources.published import Publication
+from duecast.sources.scratch import materialize
 
 
 def encode_training(training: DataFrame, settings: Settings) -> tuple[Encoder, DataFrame]:
     """Fit the encoder, and return it with the routed, adjusted and encoded training rows."""
-    if settings.sample_size is not None:
-        training = exact_sample(training, settings.sample_size, settings.split_seed).drop("place")
     encoder = Encoder.fit(training, settings.drop_columns)
-    return encoder, encoder.encode(with_segments(training)).select(*KEY, "segment", LABEL, "inputs")
+    rows = encoder.encode(with_segments(training))
+    return encoder, materialize(rows.select(*KEY, "segment", LABEL, "inputs", "marks"))
 
 
 @dataclass(frozen=True)
 class SegmentData:
-    """Training rows as key, `segment`, label and `inputs`, and the inputs that each segment keeps.
+    """Encoded training rows with key, `segment` and label, and the inputs that each segment keeps.
 
     A segment without rows has no entry in `kept`.
     """
 
     encoder: Encoder
     rows: DataFrame
-    kept: Mapping[str, list[ModelInput]]
+    kept: Mapping[str, Selection]
 
     @classmethod
     def prepare(cls, training: DataFrame, settings: Settings) -> "SegmentData":
-        """Encode and prune. Only the verdicts are collected, one per segment and input."""
+        """Encode and prune. Only the numbers of the dropped inputs are collected."""
         encoder, rows = encode_training(training, settings)
-        kept = (
-            redundancy(rows, encoder.inputs, settings.correlation_limit)
-            .where("NOT is_dropped")
-            .select("segment", "feature_no")
-            .collect()
+        verdicts = redundancy(rows, encoder, settings.correlation_limit).groupBy("segment")
+        dropped = verdicts.agg(F.expr("collect_list(IF(is_dropped, feature_no, NULL))")).collect()
+        return cls(
+            encoder, rows, {name: encoder.without(numbers) for name, numbers in sorted(dropped)}
         )
-        numbers: dict[str, list[int]] = {}
-        for segment, feature_no in sorted(kept):
-            numbers.setdefault(segment, []).append(feature_no)
-        return cls(encoder, rows, {segment: encoder.pick(numbers[segment]) for segment in numbers})
 
-    def dropped(self, segment: str) -> list[ModelInput]:
-        kept = set(self.kept[segment])
-        return [item for item in self.encoder.inputs if item not in kept]
+    @property
+    def features(self) -> DataFrame:
+        """Every model input once per `segment`, with whether it `is_kept` there."""
+        flags = [F.struct(F.lit(s), kept.has(F.col("feature_no"))) for s, kept in self.kept.items()]
+        typed = F.array(*flags).cast("array<struct<segment: string, is_kept: boolean>>")
+        return self.encoder.inputs.select("feature_no", "feature", F.inline(typed))
 
     def dataset(self, segment: str) -> DataFrame:
-        """A segment's keys, label and kept inputs, a column each."""
-        kept = self.kept.get(check_segment(segment), [])
-        columns = [f"get(inputs, {item.number - 1}) AS {item.column}" for item in kept]
-        return self.rows.where(F.col("segment") == segment).selectExpr(*KEY, LABEL, *columns)
+        """A segment's keys, label, kept numeric inputs by name, and `marks` of kept indicators."""
+        kept = self.kept.get(check_segment(segment), self.encoder.without())
+        numeric = [
+            F.get("inputs", no - 1).alias(self.encoder.numeric[no - 1]) for no in kept.numeric
+        ]
+        marks = F.filter("marks", lambda mark: kept.has(mark)).alias("marks")
+        return self.rows.where(F.col("segment") == segment).select(*KEY, LABEL, *numeric, marks)
 
     def publish(self, path: str) -> None:
-        """Store the three data sets, the encoder and the feature lists as one whole."""
+        """Store the three data sets, the encoder and the table of `features` as one whole."""
         spark = self.rows.sparkSession
+        tables = {"features": self.features} | {name: self.dataset(name) for name in SEGMENTS}
 
         def write(version: str) -> dict[str, Any]:
-            def write_segment(segment: str) -> None:
-                self.dataset(segment).write.parquet(f"{path}/{version}/{segment}")
-
-            side_by_side(spark, write_segment, SEGMENTS)
-            lists = {
-                segment: {
-                    "kept_numbers": [item.number for item in kept],
-                    "kept_features": [item.name for item in kept],
-                    "dropped_features": [item.name for item in self.dropped(segment)],
-                }
-                for segment, kept in self.kept.items()
-            }
-            return {"folders": [version], "encoder": asdict(self.encoder), "segments": lists}
+            folder = f"{path}/{version}"
+            side_by_side(spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables)
+            dropped = {segment: kept.dropped for segment, kept in self.kept.items()}
+            return {"folders": [version], "encoder": self.encoder.write(folder), "dropped": dropped}
 
         Publication(spark, path).publish(write)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SegmentData":
-        """Read back what was published. An input is null in the segments that dropped it."""
+        """Read back what was published. A numeric input is null in the segments that dropped it."""
         manifest = Publication(spark, path).manifest()
-        (version,) = manifest["folders"]
-        encoder = Encoder(**manifest["encoder"])
-        lists = manifest["segments"]
-        kept = {segment: encoder.pick(lists[segment]["kept_numbers"]) for segment in lists}
+        folder = f"{path}/{manifest['folders'][0]}"
+        encoder = Encoder.read(spark, folder, manifest["encoder"])
+        kept = {name: encoder.without(numbers) for name, numbers in manifest["dropped"].items()}
 
         def read_segment(segment: str) -> DataFrame:
-            dataset = spark.read.parquet(f"{path}/{version}/{segment}")
+            dataset = spark.read.parquet(f"{folder}/{segment}")
             stored = set(dataset.columns)
-            values = [item.column if item.column in stored else "NULL" for item in encoder.inputs]
+            values = [name if name in stored else "NULL" for name in encoder.numeric]
             inputs = f"CAST(array({', '.join(values)}) AS array<double>) AS inputs"
-            return dataset.selectExpr(*KEY, f"'{segment}' AS segment", LABEL, inputs)
+            return dataset.selectExpr(*KEY, f"'{segment}' AS segment", LABEL, inputs, "marks")
 
         return cls(encoder, stack_by_name(map(read_segment, SEGMENTS)), kept)

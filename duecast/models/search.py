@@ -1,19 +1,22 @@
 """Choosing each segment's tree settings by cross-validated F1 on defaults."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass
 from itertools import product
 from statistics import fmean
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from duecast.concurrency import side_by_side
+from duecast.functions.expressions import literal_rows
 from duecast.models.boosting import FitSet, fit
 from duecast.operators.metrics import class_scores, with_prediction
-from duecast.operators.sampling import with_folds
 from duecast.settings import Search, Settings, TreeSettings
 
+TREES_DDL = """n_estimators int, min_child_weight int, gamma double, subsample double,
+    colsample_bytree double, max_depth int"""
+TRIALS_DDL = f"segment string, trial_no int, {TREES_DDL}, mean_f1 double, is_best boolean"
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -27,6 +30,24 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
     return max(trials, key=lambda trial: (trial.mean_f1, -trial.number))
 
 
+def trials_table(spark: SparkSession, results: Mapping[str, Sequence[Trial]]) -> DataFrame:
+    """A row per segment and trial, with the columns of `TRIALS_DDL`."""
+    rows = [
+        (segment, trial.number, *astuple(trial.trees), trial.mean_f1, trial is best_trial(trials))
+        for segment, trials in results.items()
+        for trial in trials
+    ]
+    return literal_rows(spark, rows, TRIALS_DDL)
+
+
+def read_trials(table: DataFrame) -> dict[str, list[Trial]]:
+    """The inverse of `trials_table`."""
+    results: dict[str, list[Trial]] = {}
+    for segment, number, *trees, mean_f1, _ in sorted(table.collect()):
+        results.setdefault(segment, []).append(Trial(number, TreeSettings(*trees), mean_f1))
+    return results
+
+
 def cross_validate(
     spark: SparkSession, fit_sets: Mapping[str, FitSet], search: Search, settings: Settings
 ) -> dict[str, list[Trial]]:
@@ -40,10 +61,8 @@ def cross_validate(
 
     def fold_f1(task: tuple[str, TreeSettings, int]) -> float:
         segment, trees, fold = task
-        rows = with_folds(fit_sets[segment].rows, search.folds)
-        held_back = F.col("fold") == fold
-        model = fit(replace(fit_sets[segment], rows=rows.where(~held_back)), trees, settings)
-        predicted = with_prediction(model.score(rows.where(held_back)))
+        others, held_back = fit_sets[segment].split_fold(fold, search.folds)
+        predicted = with_prediction(fit(others, trees, settings).score(held_back))
         return class_scores(predicted, []).where("class_label = 1").first().f1_score
 
     tasks = product(segments, candidates, range(search.folds))

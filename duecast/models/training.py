@@ -1,26 +1,25 @@
 """Training the segment models: hold out, balance, choose settings, fit."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecast.concurrency import side_by_side
-from duecast.functions.expressions import named
+from duecast.functions.expressions import derive, named
 from duecast.functions.label_calendar import KEY
 from duecast.models.boosting import ClassCounts, DefaultModel, FitSet, fit
 from duecast.models.bundle import ModelBundle
 from duecast.models.datasets import SegmentData
-from duecast.models.search import best_trial, cross_validate
+from duecast.models.search import Trial, best_trial, cross_validate
 from duecast.operators.encoding import Encoder
 from duecast.operators.labels import LABEL
-from duecast.operators.metrics import class_scores
+from duecast.operators.metrics import class_scores, confusion_matrix
 from duecast.operators.sampling import deal, with_balance, with_holdout
 from duecast.operators.segments import check_segment
-from duecast.settings import Settings, TreeSettings
-from duecast.sources.scratch import materialize
+from duecast.settings import Settings
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +30,7 @@ class Experiment:
 
     Attributes:
         rows: All encoded rows, with `split` and `is_kept`.
-        fit_sets: What each non-empty segment's model learns from.
+        fit_sets: What each non-empty segment's model learns from. `sample_size` bounds only these.
     """
 
     encoder: Encoder
@@ -47,14 +46,14 @@ class Experiment:
     def from_segments(cls, data: SegmentData, settings: Settings) -> "Experiment":
         """Draw the holdout and the balance once and store them, so every fit sees the same rows."""
         dealt = with_holdout(deal(data.rows, settings.split_seed), settings.test_percent)
-        rows = materialize(with_balance(dealt), partition_by="segment")
+        rows = with_balance(dealt)
         fit_sets = {
             counts.segment: FitSet(
                 rows=rows.where((F.col("segment") == counts.segment) & F.col("is_kept")),
                 inputs=data.kept[counts.segment],
                 offered=ClassCounts(counts.payers_before, counts.defaults_before),
                 kept=ClassCounts(counts.payers_after, counts.defaults_after),
-            )
+            ).at_most(settings.sample_size)
             for counts in sorted(class_balance(rows).collect())
         }
         return cls(data.encoder, rows, fit_sets, settings)
@@ -65,17 +64,16 @@ class Experiment:
         fit_sets = {name: fit_set for name, fit_set in self.fit_sets.items() if name in names}
         return replace(self, rows=self.rows.where(F.col("segment").isin(names)), fit_sets=fit_sets)
 
-    def train(self, tuned: Mapping[str, TreeSettings] | None = None) -> ModelBundle:
+    def train(self, trials: Mapping[str, Sequence[Trial]] | None = None) -> ModelBundle:
         """Fit every segment's model.
 
-        Its tree settings are the best of the search if the settings ask for one, else its entry in
-        `tuned`, else the settings' own.
+        Its tree settings are the best of a new search if the settings ask for one, else the best
+        of its `trials`, else the settings' own.
         """
-        spark, settings = self.rows.sparkSession, self.settings
-        chosen = dict(tuned or {})
+        spark, settings, trials = self.rows.sparkSession, self.settings, dict(trials or {})
         if settings.search is not None:
-            results = cross_validate(spark, self.fit_sets, settings.search, settings)
-            chosen |= {segment: best_trial(trials).trees for segment, trials in results.items()}
+            trials |= cross_validate(spark, self.fit_sets, settings.search, settings)
+        chosen = {segment: best_trial(own).trees for segment, own in trials.items()}
 
         def fit_segment(segment: str) -> DefaultModel:
             fit_set, trees = self.fit_sets[segment], chosen.get(segment, settings.trees)
@@ -83,15 +81,19 @@ class Experiment:
             return fit(fit_set, trees, settings)
 
         models = side_by_side(spark, fit_segment, self.fit_sets, settings.concurrent_fits)
-        return ModelBundle(self.encoder, models)
+        return ModelBundle(self.encoder, models, settings.training_calendar.months, trials)
 
     def train_pooled(self) -> ModelBundle:
         """Fit one model on all training rows and inputs, and let it serve every segment."""
         offered = [fit_set.offered for fit_set in self.fit_sets.values()]
         classes = ClassCounts(sum(c.payers for c in offered), sum(c.defaults for c in offered))
-        fit_set = FitSet(self.rows.where("split = 'train'"), self.encoder.inputs, classes, classes)
-        model = fit(fit_set, self.settings.trees, self.settings)
-        return ModelBundle(self.encoder, dict.fromkeys(self.fit_sets, model))
+        rows, size = self.rows.where("split = 'train'"), self.settings.sample_size
+        if size is not None:
+            as_one = rows.select(*KEY, F.lit("pooled").alias("segment"), LABEL, "inputs", "marks")
+            rows = deal(as_one, self.settings.split_seed)
+        fit_set = FitSet(rows, self.encoder.without(), classes, classes).at_most(size)
+        models = dict.fromkeys(self.fit_sets, fit(fit_set, self.settings.trees, self.settings))
+        return ModelBundle(self.encoder, models, self.settings.training_calendar.months)
 
     def predictions(self, bundle: ModelBundle) -> DataFrame:
         """The score of every row, held out or not."""
@@ -114,3 +116,9 @@ def class_balance(rows: DataFrame) -> DataFrame:
 def holdout_scores(predictions: DataFrame) -> DataFrame:
     """Each segment's `class_scores` on its test rows."""
     return class_scores(predictions.where("split = 'test'"), ["segment"])
+
+
+def holdout_counts(predictions: DataFrame) -> DataFrame:
+    """Each segment's `confusion_matrix` on its test rows, with their number `n_test`."""
+    counts = confusion_matrix(predictions.where("split = 'test'"), ["segment"])
+    return derive(counts, n_test="sum(n_rows) OVER (PARTITION BY segment)")

@@ -1,4 +1,8 @@
-"""Correlations between model inputs, and which inputs they make redundant."""
+"""Correlations between model inputs, and which inputs they make redundant.
+
+Only the numeric inputs are multiplied out pair by pair. An indicator is 1 on the rows of one
+category, so its correlations follow from counts and means per category.
+"""
 
 from collections.abc import Callable, Iterator, Sequence
 
@@ -7,11 +11,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duecast.functions.expressions import derive, named
-from duecast.operators.encoding import ModelInput
+from duecast.functions.expressions import derive, named, stack_by_name
+from duecast.operators.encoding import Encoder, is_tier
+from duecast.sources.scratch import materialize
 
 # Anything smaller is rounding noise.
 NEGLIGIBLE = 1e-8
+PAIR = ["segment", "feature_no_a", "feature_no_b"]
+# In the statistics per indicator, this number stands for all rows of the segment.
+_ALL = 0
 
 _MOMENTS_SCHEMA = """
     segment string, feature_no_a int, feature_no_b int, n double, products double,
@@ -19,58 +27,130 @@ _MOMENTS_SCHEMA = """
     mean_b double, squares_b double, low_b double, high_b double"""
 
 
-def correlations(rows: DataFrame, width: int) -> DataFrame:
-    """The absolute Pearson correlation per `segment` and pair of the `width` `inputs`, in one pass.
+def correlations(rows: DataFrame, encoder: Encoder) -> DataFrame:
+    """The absolute Pearson correlation per `segment` of encoded rows and pair of model inputs.
 
-    Inputs are numbered from 1, with `feature_no_a` <= `feature_no_b`. A pair uses the rows where
-    both have a value, and its `abs_corr` is null if either is constant there. The rows are not
-    shuffled: each task reduces its share to one set of moments per pair, and these are merged.
+    A pair has `feature_no_a` < `feature_no_b` and uses the rows where both have a value. Its
+    `abs_corr` is null if either is constant there.
     """
-    moments = rows.select("segment", "inputs").mapInArrow(_task_moments(width), _MOMENTS_SCHEMA)
-    pair = ["segment", "feature_no_a", "feature_no_b"]
-    all_tasks = Window.partitionBy(*pair)
-    offsets = {
-        f"offset_{side}": F.col(f"mean_{side}")
-        - F.try_divide(F.expr(f"sum(n * mean_{side})").over(all_tasks), F.sum("n").over(all_tasks))
-        for side in "ab"
-    }
-    merged = (
-        moments.withColumns(offsets)
-        .groupBy(*pair)
-        .agg(
-            *named(
-                both_vary="min(low_a) < max(high_a) AND min(low_b) < max(high_b)",
-                strength="""
-                    abs(try_divide(sum(products + n * offset_a * offset_b),
-                                   sqrt(sum(squares_a + n * offset_a * offset_a))
-                                   * sqrt(sum(squares_b + n * offset_b * offset_b))))""",
-            )
-        )
+    groups = _per_indicator(rows)
+    pairs = derive(_each_input(groups, encoder), feature_no_b="feature_no").selectExpr(
+        "segment", "explode(sequence(1, feature_no_b)) AS feature_no_a", "feature_no_b"
     )
-    return derive(
-        merged,
-        abs_corr=f"""
-            CASE WHEN NOT both_vary OR isnan(strength) THEN NULL
-                 WHEN strength < {NEGLIGIBLE} THEN 0
-                 WHEN strength > 1 THEN 1
-                 ELSE strength END""",
-    ).select(*pair, "abs_corr")
+    pairs = pairs.where("feature_no_a < feature_no_b")
+    return pairs.join(_strengths(rows, groups, pairs, encoder), PAIR, "left")
 
 
-def redundancy(rows: DataFrame, inputs: Sequence[ModelInput], limit: float) -> DataFrame:
+def redundancy(rows: DataFrame, encoder: Encoder, limit: float) -> DataFrame:
     """Per `segment` and input, the first earlier input that it follows more closely than `limit`.
 
     An input with such a `partner_no` `is_dropped`, even if the partner is dropped too. The tier
     indicators always stay.
+
+    Two indicators that are never set together correlate by the geometric mean of their odds. So
+    besides the pairs that occur, only those matter in which one has odds of at least `limit`, and a
+    text feature has at most 1 + 1 / `limit` such categories.
     """
-    is_near_copy = f"feature_no_a < feature_no_b AND abs_corr > {limit}D"
-    is_tier = F.col("feature_no").isin([item.number for item in inputs if item.is_tier])
-    return (
-        correlations(rows, len(inputs))
+    groups = _per_indicator(rows)
+    counts = _counts(groups)
+    common = counts.where(f"n >= {limit}D * (n_all - n)").selectExpr("segment", "mark AS common")
+    apart = counts.join(F.broadcast(common), "segment").where("mark != common")
+    pairs = apart.selectExpr("segment", "least(mark, common)", "greatest(mark, common)").toDF(*PAIR)
+    partners = (
+        _strengths(rows, groups, pairs, encoder)
+        .where(F.col("abs_corr") > limit)
         .groupBy("segment", F.col("feature_no_b").alias("feature_no"))
-        .agg(*named(partner_no=f"min(IF({is_near_copy}, feature_no_a, NULL))"))
-        .withColumn("is_dropped", F.col("partner_no").isNotNull() & ~is_tier)
+        .agg(*named(partner_no="min(feature_no_a)"))
+    )
+    is_dropped = (F.col("partner_no").isNotNull() & ~is_tier()).alias("is_dropped")
+    verdicts = _each_input(groups, encoder).join(partners, ["segment", "feature_no"], "left")
+    return verdicts.select("segment", "feature_no", "feature", "partner_no", is_dropped)
+
+
+def _per_indicator(rows: DataFrame) -> DataFrame:
+    """Per segment and `mark`, stored statistics of each numeric input; input 0 counts the rows.
+
+    They are taken around the values of one row, so that large means do not drown small variances.
+    """
+    one_row = [value for row in rows.select("inputs").take(1) for value in row.inputs]
+    origin = F.lit(np.nan_to_num(np.array([0, *one_row], float), posinf=0, neginf=0))
+    cells = (
+        rows.selectExpr("segment", f"explode(array_append(marks, {_ALL})) AS mark", "inputs")
+        .selectExpr("segment", "mark", "posexplode(array_prepend(inputs, 0D)) AS (no, x)")
+        .withColumn("x", F.col("x") - origin[F.col("no")])
+    )
+    spread = f"IF(min(x) < max(x), var_pop(x) FILTER (WHERE mark = {_ALL}), NULL)"
+    statistics = named(n="double(count(x))", mean="avg(x)", variance=spread)
+    return materialize(cells.groupBy("segment", "mark", "no").agg(*statistics))
+
+
+def _against_all(groups: DataFrame) -> DataFrame:
+    """Each indicator's statistics beside its segment's, which take a row per numeric input."""
+    overall = groups.where(F.col("mark") == _ALL).selectExpr(
+        "segment", "no", "n AS n_all", "mean AS mean_all", "variance AS variance_all"
     )
+    return groups.where(F.col("mark") != _ALL).join(F.broadcast(overall), ["segment", "no"])
+
+
+def _counts(groups: DataFrame) -> DataFrame:
+    return _against_all(groups.where("no = 0")).select("segment", "mark", "n", "n_all")
+
+
+def _each_input(groups: DataFrame, encoder: Encoder) -> DataFrame:
+    segments = groups.where(f"mark = {_ALL} AND no = 0").select("segment").collect()
+    names = F.lit([row.segment for row in segments]).cast("array<string>")
+    return encoder.inputs.withColumn("segment", F.explode(names))
+
+
+def _strengths(rows: DataFrame, groups: DataFrame, pairs: DataFrame, encoder: Encoder) -> DataFrame:
+    """`abs_corr` of all pairs with a numeric input, of indicators set together, and of `pairs`."""
+    mixed = _against_all(groups.where("no > 0")).selectExpr(
+        "segment",
+        "no AS feature_no_a",
+        "mark AS feature_no_b",
+        "abs(mean - mean_all) * sqrt(try_divide(n, (n_all - n) * variance_all)) AS strength",
+    )
+    numeric = _numeric_strengths(rows, len(encoder.numeric))
+    return derive(
+        stack_by_name([numeric, mixed, _indicator_strengths(rows, _counts(groups), pairs)]),
+        abs_corr=f"""
+            CASE WHEN isnan(strength) THEN NULL
+                 WHEN strength < {NEGLIGIBLE} THEN 0
+                 WHEN strength > 1 THEN 1
+                 ELSE strength END""",
+    ).select(*PAIR, "abs_corr")
+
+
+def _indicator_strengths(rows: DataFrame, counts: DataFrame, pairs: DataFrame) -> DataFrame:
+    together = derive(rows.select("segment", "marks"), feature_no_a="explode(marks)", both="1D")
+    together = derive(together, feature_no_b="explode(marks)").where("feature_no_a < feature_no_b")
+    joint = stack_by_name([together.drop("marks"), derive(pairs, both="0D")])
+    joint = joint.groupBy(*PAIR).agg(*named(both="sum(both)"))
+    for side in "ab":
+        own = counts.toDF("segment", f"feature_no_{side}", f"n_{side}", f"all_{side}")
+        joint = joint.join(own, ["segment", f"feature_no_{side}"])
+    spread = "sqrt(n_a * (all_a - n_a)) * sqrt(n_b * (all_b - n_b))"
+    return joint.select(
+        *PAIR, *named(strength=f"try_divide(abs(all_a * both - n_a * n_b), {spread})")
+    )
+
+
+def _numeric_strengths(rows: DataFrame, width: int) -> DataFrame:
+    """The rows are not shuffled: each task reduces its share to one set of moments per pair."""
+    moments = rows.select("segment", "inputs").mapInArrow(_task_moments(width), _MOMENTS_SCHEMA)
+    all_tasks = Window.partitionBy(*PAIR)
+    offsets = {
+        f"offset_{side}": F.col(f"mean_{side}")
+        - F.try_divide(F.expr(f"sum(n * mean_{side})").over(all_tasks), F.sum("n").over(all_tasks))
+        for side in "ab"
+    }
+    strength = """
+        IF(min(low_a) < max(high_a) AND min(low_b) < max(high_b),
+           abs(try_divide(sum(products + n * offset_a * offset_b),
+                          sqrt(sum(squares_a + n * offset_a * offset_a))
+                          * sqrt(sum(squares_b + n * offset_b * offset_b)))),
+           NULL)"""
+    return moments.withColumns(offsets).groupBy(*PAIR).agg(*named(strength=strength))
 
 
 def _task_moments(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -105,7 +185,7 @@ def _task_moments(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
             self.high[:, partners] = np.fmax(self.high[:, partners], highest[:, None])
 
         def by_pair(self, segment: str) -> pa.RecordBatch:
-            a, b = np.triu_indices(width)
+            a, b = np.triu_indices(width, 1)
             means = self.sums / np.maximum(self.n, 1)
             per_side = {
                 "mean": means + self.origin[:, None],
@@ -129,7 +209,8 @@ def _task_moments(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
         by_segment: dict[str, Moments] = {}
         for batch in batches:
             segments = batch["segment"].dictionary_encode()
-            table = batch["inputs"].flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+            table = batch["inputs"].flatten().to_numpy(zero_copy_only=False)
+            table = table.reshape(len(batch), width)
             for code, segment in enumerate(segments.dictionary.to_pylist()):
                 values = table[segments.indices.to_numpy() == code]
                 if segment not in by_segment:

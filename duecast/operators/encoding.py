@@ -1,20 +1,30 @@
-"""One-hot encoding of the text features."""
+"""One-hot encoding of the text features, for any number of categories.
 
+The vocabulary is a stored table. Rows are joined to it and keep only the numbers of the indicators
+that they set, so neither a row nor a plan grows with the vocabulary.
+"""
+
+from bisect import bisect_right
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duecast.functions.expressions import derive, literal_rows
 from duecast.functions.label_calendar import KEY
 from duecast.functions.tiers import TIERS
 from duecast.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from duecast.operators.joins import lookup, text_key
 from duecast.operators.labels import LABEL
+from duecast.operators.ranking import numbered
 from duecast.sources.published import Publication
+from duecast.sources.scratch import materialize
 
-# Every category becomes a model input. More than this means a column holds ids or free text.
-MAX_CATEGORIES = 5_000
+INPUTS_DDL = "feature_no int, feature string, kind string, source_column string, category string"
+_VOCABULARY_DDL = """
+    feature_no int, indicator string, source_column string, category string, n_rows long"""
 
 
 class UnseenCategoryError(ValueError):
@@ -22,45 +32,68 @@ class UnseenCategoryError(ValueError):
 
 
 @dataclass(frozen=True)
-class ModelInput:
-    """One numeric input of the models.
+class Selection:
+    """The inputs numbered 1 to `width` but for the `dropped`. The first `n_numeric` are numeric."""
 
-    Attributes:
-        number: Its place among all inputs, from 1.
-        name: How it is reported, like `gender_M`.
-        source_column: The feature that it comes from.
-        column: Its column in a stored data set, like `gender_2`. Categories may differ in case
-            alone or hold any character, so indicator columns go by the category's number.
-        category: The value that an indicator stands for.
-    """
+    n_numeric: int
+    width: int
+    dropped: Sequence[int] = ()
 
-    number: int
-    name: str
-    source_column: str
-    column: str
-    category: str | None = None
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "dropped", tuple(sorted(self.dropped)))
 
-    @property
-    def kind(self) -> str:
-        return "numeric" if self.column == self.source_column else "indicator"
+    def __len__(self) -> int:
+        return self.width - len(self.dropped)
 
     @property
-    def is_tier(self) -> bool:
-        return self.source_column == "overdue_tiers" and self.category in TIERS
+    def numeric(self) -> list[int]:
+        return sorted(set(range(1, self.n_numeric + 1)).difference(self.dropped))
+
+    def has(self, number: Column) -> Column:
+        return ~number.isin(*self.dropped)
+
+    def number_at(self, place: int) -> int:
+        """The number of the input that stands at `place`, from 0, among those selected."""
+        gaps = range(len(self.dropped))
+        return place + 1 + bisect_right(gaps, place, key=lambda n: self.dropped[n] - 1 - n)
+
+
+def vocabulary_of(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each column's categories, numbered in code point order with null last, and their indicators.
+
+    The first of just two categories has no indicator.
+    """
+    counts = rows.select(F.inline(_values(columns))).groupBy("source_column", "category").count()
+    return numbered(counts, ["source_column"], [F.asc_nulls_last("category")]).selectExpr(
+        "source_column",
+        "int(place) AS category_no",
+        "category",
+        """IF(place = 1 AND place_total = 2,
+              NULL,
+              concat(source_column, '_', coalesce(category, 'null'))) AS indicator""",
+        "count AS n_rows",
+    )
 
 
-def category_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows per `source_column` and `category`. Null is a category."""
-    values = rows.unpivot([], list(columns), "source_column", "category")
-    return values.groupBy("source_column", "category").agg(F.count("*").alias("n_rows"))
+def is_tier() -> Column:
+    """Whether a row of `Encoder.inputs` is the indicator of one of the regular overdue tiers."""
+    is_listed = F.coalesce(F.col("category").isin(*TIERS), F.lit(False))
+    return (F.col("source_column") == "overdue_tiers") & is_listed
 
 
 @dataclass(frozen=True)
 class Encoder:
-    """The numeric features, and each text feature's categories in code point order, null last."""
+    """The model inputs: the numeric features, then the indicators of each text feature in turn.
+
+    Attributes:
+        numeric: The names of the numeric features.
+        sizes: The number of categories of each text feature.
+        vocabulary: A stored row per category, with the `feature_no` of its indicator, or 0.
+    """
 
     numeric: Sequence[str]
-    categories: Mapping[str, Sequence[str | None]]
+    sizes: Mapping[str, int]
+    vocabulary: DataFrame = field(compare=False)
 
     @classmethod
     def fit(cls, rows: DataFrame, drop_columns: Collection[str] = ()) -> "Encoder":
@@ -68,90 +101,91 @@ class Encoder:
         unknown = set(drop_columns) - {*NUMERIC_FEATURES, *CATEGORICAL_FEATURES}
         if unknown:
             raise ValueError(f"cannot drop what is not a feature: {', '.join(sorted(unknown))}")
-        columns = [name for name in CATEGORICAL_FEATURES if name not in drop_columns]
-        found = category_counts(rows, columns).take(MAX_CATEGORIES + 1) if columns else []
-        if len(found) > MAX_CATEGORIES:
-            raise ValueError(
-                f"over {MAX_CATEGORIES} categories; find the free-text column with the"
-                " category_vocabulary job and name it in drop_columns"
+        numeric = [name for name in NUMERIC_FEATURES if name not in drop_columns]
+        return cls.of(rows, numeric, [c for c in CATEGORICAL_FEATURES if c not in drop_columns])
+
+    @classmethod
+    def of(cls, rows: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> "Encoder":
+        """An encoder for any `numeric` and `text` columns."""
+        found = materialize(vocabulary_of(rows, text))
+        sizes = dict.fromkeys(text, 0) | dict(found.groupBy("source_column").count().collect())
+        number, last = F.when(F.isnull("indicator"), 0), len(numeric)
+        for source, size in sizes.items():
+            last += _n_indicators(size)
+            number = number.when(
+                F.col("source_column") == source, F.col("category_no") + last - size
             )
-        found.sort(key=lambda row: (row.category is None, row.category or ""))
-        return cls(
-            numeric=[name for name in NUMERIC_FEATURES if name not in drop_columns],
-            categories={
-                name: [row.category for row in found if row.source_column == name]
-                for name in columns
-            },
-        )
+        columns = ["indicator", "source_column", "category", "n_rows"]
+        return cls(list(numeric), sizes, found.select(number.alias("feature_no"), *columns))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Encoder":
-        return cls(**Publication(spark, path).manifest()["encoder"])
+        manifest = Publication(spark, path).manifest()
+        return cls.read(spark, f"{path}/{manifest['folders'][0]}", manifest["encoder"])
 
     def publish(self, spark: SparkSession, path: str) -> None:
         """Store the encoder at `path`, in place of any earlier one."""
-        Publication(spark, path).publish(lambda _: {"folders": [], "encoder": asdict(self)})
-
-    @cached_property
-    def inputs(self) -> list[ModelInput]:
-        """The numeric features, then the indicators. The first of just two categories has none."""
-        described = [(name, name, name) for name in self.numeric]
-        for source, categories in self.categories.items():
-            described += [
-                (f"{source}_{'null' if value is None else value}", source, f"{source}_{no}", value)
-                for no, value in enumerate(categories, start=1)
-                if no > 1 or len(categories) != 2
-            ]
-        return [ModelInput(number, *fields) for number, fields in enumerate(described, start=1)]
+        Publication(spark, path).publish(
+            lambda version: {"folders": [version], "encoder": self.write(f"{path}/{version}")}
+        )
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str, description: Mapping[str, Any]) -> "Encoder":
+        vocabulary = spark.read.schema(_VOCABULARY_DDL).parquet(f"{folder}/vocabulary")
+        return cls(**description, vocabulary=vocabulary)
+
+    def write(self, folder: str) -> dict[str, Any]:
+        """Write the vocabulary into `folder`, and return the description that `read` also needs."""
+        self.vocabulary.write.parquet(f"{folder}/vocabulary")
+        return {"numeric": self.numeric, "sizes": self.sizes}
 
     @property
-    def indicators(self) -> list[ModelInput]:
-        return self.inputs[len(self.numeric) :]
+    def width(self) -> int:
+        return len(self.numeric) + sum(map(_n_indicators, self.sizes.values()))
 
-    def pick(self, numbers: Sequence[int]) -> list[ModelInput]:
-        """The inputs with the given numbers, in that order."""
-        return [self.inputs[number - 1] for number in numbers]
+    @property
+    def inputs(self) -> DataFrame:
+        """A row per model input, with the columns of `INPUTS_DDL`."""
+        numeric = [(no, name, "numeric", name, None) for no, name in enumerate(self.numeric, 1)]
+        indicators = self.vocabulary.where("feature_no > 0").selectExpr(
+            "feature_no", "indicator", "'indicator'", "source_column", "category"
+        )
+        return literal_rows(self.vocabulary.sparkSession, numeric, INPUTS_DDL).union(indicators)
 
-    def name_of(self, number: str) -> Column:
-        """The name of the input whose number is in the column `number`."""
-        return F.get(F.lit([item.name for item in self.inputs]), F.col(number) - 1)
+    def without(self, dropped: Sequence[int] = ()) -> Selection:
+        return Selection(len(self.numeric), self.width, dropped)
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add `inputs`: the value of every model input, in order, as one array of doubles.
+        """Add `inputs`, the numeric features as one array, and `marks`, the indicators set.
 
         One array rather than a column each keeps the generated code of later steps small enough
         for the JVM to compile. An unseen value sets no indicator; `accept` keeps those rows out.
         """
-        numeric = F.expr(f"CAST(array({', '.join(self.numeric)}) AS array<double>)")
-        return rows.withColumn("inputs", F.concat(numeric, self.indicator_array("double")))
+        return derive(
+            self._with_codes(rows),
+            inputs=f"CAST(array({', '.join(self.numeric)}) AS array<double>)",
+            marks="filter(codes, code -> code > 0)",
+        ).drop("codes")
 
     def matrix(self, rows: DataFrame) -> DataFrame:
-        """The keys, label and numeric features of `rows`, and all `indicators` as one array."""
+        """The keys, label and numeric features of `rows`, and all `indicators` as 0 or 1."""
         kept = [name for name in rows.columns if name in (*KEY, LABEL, *self.numeric)]
-        encoded = rows.withColumn("indicators", self.indicator_array())
-        return encoded.selectExpr(*kept, "indicators")
-
-    def indicator_array(self, kind: str = "int") -> Column:
-        """All indicators of a feature row, as one array of zeros and ones."""
-
-        def marks(source: str) -> Column:
-            categories = [item.category for item in self.indicators if item.source_column == source]
-            return F.transform(
-                F.lit(categories).cast("array<string>"),
-                lambda category: F.equal_null(source, category).cast(kind),
-            )
-
-        return F.concat(F.array().cast(f"array<{kind}>"), *map(marks, self.categories))
+        zeros = f"array_repeat(0, {self.width - len(self.numeric)})"
+        is_set = f"array_position(codes, at + {len(self.numeric) + 1}) > 0"
+        dense = f"transform({zeros}, (zero, at) -> IF({is_set}, 1, zero)) AS indicators"
+        return self._with_codes(rows).selectExpr(*kept, dense)
 
     def decode_tier(self, indicators: Column) -> Column:
         """The overdue tier that the `indicators` of a matrix row stand for; null if none is set."""
-        places = {item.category: at for at, item in enumerate(self.indicators) if item.is_tier}
-        cases = [F.when(indicators[places[tier]] == 1, tier) for tier in TIERS if tier in places]
+        numbers = dict(self.inputs.where(is_tier()).select("category", "feature_no").collect())
+        places = {tier: numbers[tier] - len(self.numeric) - 1 for tier in TIERS if tier in numbers}
+        cases = [F.when(indicators[place] == 1, tier) for tier, place in places.items()]
         return F.coalesce(*cases, F.lit(None).cast("string"))
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The key, `source_column` and `category` of every value that training did not have."""
-        return rows.select(*KEY, F.inline(self._unseen_values()))
+        unseen = F.filter(_values(self.sizes), lambda _, at: F.get("codes", at).isNull())
+        return self._with_codes(rows.select(*KEY, *self.sizes)).select(*KEY, F.inline(unseen))
 
     def accept(self, rows: DataFrame, strict: bool = False) -> DataFrame:
         """The rows that have no unseen value. If `strict`, any other row is an error."""
@@ -161,20 +195,29 @@ class Encoder:
                 f"loan {offender.loanid}: {offender.source_column} {offender.category!r}"
                 " did not occur in training"
             )
-        return rows.where(F.size(self._unseen_values()) == 0)
+        return self._with_codes(rows).where("forall(codes, code -> code IS NOT NULL)").drop("codes")
 
-    def _unseen_values(self) -> Column:
-        values = [
-            F.when(
-                ~self._is_known(source),
-                F.struct(F.lit(source).alias("source_column"), F.col(source).alias("category")),
+    def _with_codes(self, rows: DataFrame) -> DataFrame:
+        """Add `codes`: per text feature the `feature_no` of its value, null if that is unseen."""
+        for source, size in self.sizes.items():
+            known = self.vocabulary.where(F.col("source_column") == source).select(
+                text_key("category"), F.col("feature_no").alias(f"{source}_code"), "n_rows"
             )
-            for source in self.categories
-        ]
-        typed = F.array(*values).cast("array<struct<source_column: string, category: string>>")
-        return F.array_compact(typed)
-
-    def _is_known(self, source: str) -> Column:
-        categories = self.categories[source]
-        texts = [category for category in categories if category is not None]
-        return F.when(F.isnull(source), None in categories).otherwise(F.col(source).isin(texts))
+            keyed = rows.select("*", text_key(source))
+            rows = lookup(keyed, known, ["text_key"], "left", size).drop("text_key")
+        codes = [f"{source}_code" for source in self.sizes]
+        return derive(rows, codes=f"CAST(array({', '.join(codes)}) AS array<int>)").drop(*codes)
+
+
+def feature_names(where: Column) -> Column:
+    """An aggregate over `Encoder.inputs`: the names of some inputs, in their order."""
+    return F.sort_array(F.collect_list(F.when(where, F.struct("feature_no", "feature"))))["feature"]
+
+
+def _n_indicators(n_categories: int) -> int:
+    return 1 if n_categories == 2 else n_categories
+
+
+def _values(columns: Collection[str]) -> Column:
+    values = ", ".join(f"('{name}' AS source_column, {name} AS category)" for name in columns)
+    return F.expr(f"array({values})").cast("array<struct<source_column: string, category: string>>")

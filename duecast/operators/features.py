@@ -1,8 +1,10 @@
 """The feature table: one row per label month and loan, for all months in one pass.
 
-Each input table is reduced to that grain first, so every join is one-to-one and free of skew.
+Each input table is reduced to a row per loan first, so all joins share one partitioning by loan and
+none has a hot key.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,16 +12,27 @@ from pyspark.sql import functions as F
 
 from duecast.functions.expressions import derive
 from duecast.functions.label_calendar import KEY, LabelCalendar
-from duecast.operators.history import ARREARS, PROFILE, RECENCY, TENURE, TIER, summarise_history
-from duecast.operators.imputation import TIMING_FLAGS, fill_payment_gaps, fill_timing
-from duecast.operators.labels import IS_SCORABLE, IS_TRAINABLE, LABEL, label_rule, with_product
+from duecast.operators.history import PROFILE, RECENCY, TIER
+from duecast.operators.imputation import (
+    TIMING_FLAGS,
+    can_fill_timing,
+    fill_payment_gaps,
+    fill_timing,
+)
+from duecast.operators.labels import (
+    IS_SCORABLE,
+    IS_TRAINABLE,
+    LABEL,
+    candidates,
+    label_rule,
+    with_labels,
+)
 from duecast.operators.payments import CADENCE_COLUMNS, HISTORY_COLUMNS, with_payments
 from duecast.operators.schedule import (
     NEXT_INSTALLMENT_COLUMNS,
     RESCHEDULE_COLUMNS,
     TIMING_COLUMNS,
     with_rescheduling,
-    with_schedule,
 )
 from duecast.sources.book import LoanBook
 from duecast.sources.scratch import materialize
@@ -69,6 +82,8 @@ CATEGORICAL_FEATURES = ["beneficiarytype_s", "businesssector", "gender", "overdu
 NUMERIC_FEATURES = [
     name for name in SCORING_COLUMNS if name not in (*KEY, *CATEGORICAL_FEATURES, "governorate")
 ]
+# What `training_outline` offers: the features that need no payment history and no fill.
+OUTLINE_COLUMNS = [*TRAINING_COLUMNS[: TRAINING_COLUMNS.index(LABEL) + 1], "overdue_tiers"]
 
 
 @dataclass(frozen=True)
@@ -79,21 +94,51 @@ class CycleFeatures:
         training: The labelled rows of the training months.
         scoring: The rows of the scoring month, without a label.
         outcomes: Those scoring rows that the ledger can label by now, with that label.
+        population: All loans with something to pay in the scoring month, before any fill.
     """
 
     training: DataFrame
     scoring: DataFrame
     outcomes: DataFrame
+    population: DataFrame
+
+    def left_out(self) -> DataFrame:
+        """The key of each loan of the `population` that has no scoring row, and the `reason`."""
+        reason = f"""
+            CASE WHEN NOT has_timing THEN 'no_timing'
+                 WHEN ppinsts_month = 0 THEN 'never_cleared'
+                 WHEN NOT has_profile THEN 'incomplete_profile'
+                 WHEN NOT ({can_fill_timing(self.population)}) THEN 'no_timing_fill' END"""
+        return self.population.selectExpr(*KEY, f"{reason} AS reason").dropna()
 
 
 def training_rows(book: LoanBook, calendar: LabelCalendar) -> DataFrame:
     """Features and label of the loans that can be learned from in each month of `calendar`."""
-    return _feature_rows(book, calendar, IS_TRAINABLE)
+    return _filled(_unfilled(book, calendar, IS_TRAINABLE))
+
+
+def training_outline(
+    book: LoanBook, calendar: LabelCalendar, columns: Sequence[str] = ()
+) -> DataFrame:
+    """Key, label and `columns` of the `training_rows`.
+
+    If all are `OUTLINE_COLUMNS`, only the label months' transactions are read, and neither payment
+    history nor rescheduling is worked out.
+    """
+    wanted = list(dict.fromkeys([*KEY, LABEL, *columns]))
+    if not set(wanted) <= set(OUTLINE_COLUMNS):
+        return training_rows(book, calendar).select(*wanted)
+    book.check_schemas()
+    loans = candidates(book, calendar, PROFILE, RECENCY, TIER)
+    loans = derive(with_labels(loans, book.transactions, calendar), has_profile=HAS_PROFILE)
+    deciding = ["has_profile", "is_mature", "avg_early_days_month", "avg_early_days_3m_month"]
+    stored = materialize(loans.where(IS_TRAINABLE).select(*dict.fromkeys([*wanted, *deciding])))
+    return stored.where(f"has_profile AND {can_fill_timing(stored)}").select(*wanted)
 
 
 def scoring_rows(book: LoanBook, calendar: LabelCalendar) -> DataFrame:
     """Features of the loans that have something to pay in each month of `calendar`."""
-    return _feature_rows(book, calendar, IS_SCORABLE).selectExpr(*SCORING_COLUMNS)
+    return _filled(_unfilled(book, calendar, IS_SCORABLE)).selectExpr(*SCORING_COLUMNS)
 
 
 def cycle_features(book: LoanBook, calendar: LabelCalendar) -> CycleFeatures:
@@ -101,28 +146,31 @@ def cycle_features(book: LoanBook, calendar: LabelCalendar) -> CycleFeatures:
     population = f"""
         (label_month < DATE '{calendar.last}' AND {IS_TRAINABLE})
         OR (label_month = DATE '{calendar.last}' AND {IS_SCORABLE})"""
-    rows = _feature_rows(book, calendar, population)
+    unfilled = _unfilled(book, calendar, population)
+    rows = _filled(unfilled)
     coming = rows.where(F.col("label_month") == calendar.last)
     return CycleFeatures(
         training=rows.where(F.col("label_month") < calendar.last),
         scoring=coming.selectExpr(*SCORING_COLUMNS),
         outcomes=coming.where(F.col(LABEL).isNotNull()),
+        population=unfilled.where(F.col("label_month") == calendar.last),
     )
 
 
-def _feature_rows(book: LoanBook, calendar: LabelCalendar, population: str) -> DataFrame:
+def _unfilled(book: LoanBook, calendar: LabelCalendar, population: str) -> DataFrame:
     book.check_schemas()
-    # The steps keyed by loan come first and share one partitioning, as do those keyed by month too.
-    loans = summarise_history(book.snapshots, calendar, ARREARS, PROFILE, TENURE, RECENCY, TIER)
-    loans = with_product(loans, book)
+    loans = candidates(book, calendar, PROFILE, RECENCY, TIER)
     loans = with_payments(loans, book.transactions, calendar)
-    loans = with_schedule(loans, book.installments, calendar)
     loans = with_rescheduling(loans, book.installments, calendar)
-    unfilled = materialize(
+    columns = [name for name in TRAINING_COLUMNS if name not in TIMING_FLAGS]
+    return materialize(
         derive(loans, pay_status=label_rule(), has_profile=HAS_PROFILE)
-        .where(f"({population}) AND has_timing")
-        .selectExpr(*[name for name in TRAINING_COLUMNS if name not in TIMING_FLAGS], "has_profile")
+        .where(population)
+        .selectExpr(*columns, "has_timing", "has_profile")
     )
+
+
+def _filled(unfilled: DataFrame) -> DataFrame:
     # Loans without a full profile count towards the timing fill but not towards the gap fill.
     complete = fill_timing(unfilled).where("has_profile")
     return fill_payment_gaps(complete).selectExpr(*TRAINING_COLUMNS)

@@ -25,8 +25,7 @@ def fill_timing(rows: DataFrame) -> DataFrame:
     month and maturity. One that paid nothing last month is a month later than its recent average.
     `rows` is read twice, so it should be stored.
     """
-    worst = _per_group(rows, ["label_month", "is_mature"], "min(avg_early_days_3m_month)")
-    recent = f"coalesce(avg_early_days_3m_month, {WORST_PAYER_FACTOR} * {worst})"
+    recent = _filled_recent_timing(rows)
     return derive(
         rows,
         **{flag: f"int({statistic} IS NULL)" for flag, statistic in TIMING_FLAGS.items()},
@@ -37,6 +36,11 @@ def fill_timing(rows: DataFrame) -> DataFrame:
     ).where("avg_early_days_month IS NOT NULL AND avg_early_days_3m_month IS NOT NULL")
 
 
+def can_fill_timing(rows: DataFrame) -> str:
+    """SQL for whether `fill_timing` keeps a row of the stored `rows`."""
+    return f"avg_early_days_month IS NOT NULL AND {_filled_recent_timing(rows)} IS NOT NULL"
+
+
 def fill_payment_gaps(rows: DataFrame) -> DataFrame:
     """Fill both payment gaps with the label month's mean overall gap. `rows` is read twice."""
     usual = _per_group(rows, ["label_month"], "avg(avg_time_betw_payments)")
@@ -44,6 +48,11 @@ def fill_payment_gaps(rows: DataFrame) -> DataFrame:
     return derive(rows, **{gap: f"coalesce({gap}, {usual})" for gap in gaps})
 
 
+def _filled_recent_timing(rows: DataFrame) -> str:
+    worst = _per_group(rows, ["label_month", "is_mature"], "min(avg_early_days_3m_month)")
+    return f"coalesce(avg_early_days_3m_month, {WORST_PAYER_FACTOR} * {worst})"
+
+
 def _per_group(rows: DataFrame, by: list[str], statistic: str) -> str:
     """SQL for the statistic of each row's group, with the values written in as constants.
 

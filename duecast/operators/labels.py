@@ -1,15 +1,19 @@
 """Who defaulted in a label month, and which loans are learned from or scored."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from duecast.functions.expressions import derive, named
 from duecast.functions.label_calendar import KEY, LabelCalendar
 from duecast.operators.history import ARREARS, NEW_LOAN_MONTHS, TENURE, Summary, summarise_history
+from duecast.operators.joins import lookup
 from duecast.operators.payments import IS_PAYMENT
 from duecast.operators.schedule import with_dues, with_schedule
 from duecast.sources.book import LoanBook
+from duecast.sources.scratch import materialize
 
 LABEL = "pay_status"
+PRODUCTS_IN_PLAN = 1_000
 
 # Unknown arrears count as arrears.
 IN_ARREARS = "NOT (last_principal_overdue <=> 0)"
@@ -28,10 +32,29 @@ IS_SCORABLE = (
     f"loan_tenure > 1 AND product_id IS NOT NULL AND is_open AND {SCORING_REASON} IS NOT NULL"
 )
 
+_FIRST_POSTED = "min(IF(txn_date >= {start_ms} AND txn_date < {end_ms}, posted_date, NULL))"
+_PAID_AGGREGATES = {"first_posted_ms": _FIRST_POSTED, "has_payment": f"{_FIRST_POSTED} IS NOT NULL"}
+
+
+def with_listed(loans: DataFrame, products: DataFrame) -> DataFrame:
+    """Add `is_listed`: whether the loan's product is among `products`.
+
+    One product may have most of the loans. So a catalogue of any usual size is written into the
+    plan, and the loans meet a larger one through `lookup`.
+    """
+    ids = products.select("product_id")
+    few = [product_id for (product_id,) in ids.take(PRODUCTS_IN_PLAN + 1)]
+    if len(few) <= PRODUCTS_IN_PLAN:
+        return loans.withColumn("is_listed", F.col("product_id").isin(few).eqNullSafe(True))
+    sizes = loans.groupBy("product_id").agg(*named(n_rows="count(*)", is_listed="true"))
+    listed = materialize(sizes.join(ids, "product_id", "left_semi"))
+    return lookup(loans, listed, ["product_id"], "left").fillna(False, "is_listed")
+
 
 def eligible(loans: DataFrame, products: DataFrame) -> DataFrame:
     """The loans whose product is known not to be seasonal."""
-    return loans.join(products.where("NOT is_seasonal"), "product_id", "left_semi")
+    marked = with_listed(loans, products.where("NOT is_seasonal"))
+    return marked.where("is_listed").drop("is_listed")
 
 
 def with_product(cohort: DataFrame, book: LoanBook) -> DataFrame:
@@ -48,13 +71,8 @@ def candidates(book: LoanBook, calendar: LabelCalendar, *summaries: Summary) ->
 
 def label_payments(transactions: DataFrame, calendar: LabelCalendar) -> DataFrame:
     """The loans that paid a stated amount in a label month, and when the ledger first knew."""
-    clock = calendar.clock
-    return (
-        transactions.where(calendar.covers("txn_date"))
-        .where(f"{IS_PAYMENT} AND transactionamount IS NOT NULL")
-        .groupBy(clock.month_of("txn_date").alias("label_month"), "loanid")
-        .agg(*named(has_payment="true", first_posted_ms="min(posted_date)"))
-    )
+    paid = calendar.pick(calendar.spread(_paid_per_loan(transactions, calendar)), _PAID_AGGREGATES)
+    return paid.where("has_payment").select(*KEY, *_PAID_AGGREGATES)
 
 
 def label_rule(has_payment: str = "has_payment") -> str:
@@ -71,8 +89,9 @@ def label_rule(has_payment: str = "has_payment") -> str:
 
 def with_labels(rows: DataFrame, transactions: DataFrame, calendar: LabelCalendar) -> DataFrame:
     """Add the label and its `label_source` to cohort rows that have arrears and schedule."""
+    joined = rows.join(_paid_per_loan(transactions, calendar), "loanid", "left")
     return derive(
-        rows.join(label_payments(transactions, calendar), KEY, "left"),
+        calendar.pick(joined, _PAID_AGGREGATES),
         pay_status=label_rule(),
         label_source=f"""
             CASE WHEN has_payment THEN 'payment'
@@ -86,3 +105,8 @@ def labelled_cohort(book: LoanBook, calendar: LabelCalendar, *summaries: Summary
     history = summarise_history(book.snapshots, calendar, ARREARS, *summaries)
     loans = with_dues(history, book.installments, calendar)
     return with_labels(loans, book.transactions, calendar).where(f"{LABEL} IS NOT NULL")
+
+
+def _paid_per_loan(transactions: DataFrame, calendar: LabelCalendar) -> DataFrame:
+    stated = transactions.where(f"{IS_PAYMENT} AND transactionamount IS NOT NULL")
+    return calendar.per_loan(stated.where(calendar.covers("txn_date")), _PAID_AGGREGATES)

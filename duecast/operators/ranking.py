@@ -6,11 +6,12 @@ slices before it are added on.
 """
 
 from collections.abc import Mapping, Sequence
+from operator import add
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duecast.functions.expressions import named
 from duecast.sources.scratch import materialize
 
 
@@ -20,6 +21,7 @@ def running_totals(
     order: Sequence[Column | str],
     weights: Mapping[str, str],
     slice_no: Column | None = None,
+    combine: Literal["sum", "max"] = "sum",
 ) -> DataFrame:
     """Add `<name>`, the sum of a weight up to and including each row, and `<name>_total`.
 
@@ -30,6 +32,7 @@ def running_totals(
         weights: A SQL expression per new column. A weight of 1 numbers the rows.
         slice_no: Evenly filled slices that never fall along `order`, if the caller knows any.
             Without it the rows are range-partitioned and stored, which fixes their slices.
+        combine: "max" takes the largest weight in place of the sum, passing over nulls.
     """
     if slice_no is None:
         ranged = rows.repartitionByRange(*by, *order)
@@ -40,21 +43,22 @@ def running_totals(
     slice_key = ["slice_group", "slice_no"]
 
     whole_group = Window.partitionBy("slice_group")
-    through_slice = whole_group.orderBy("slice_no")
+    earlier = whole_group.orderBy("slice_no").rowsBetween(Window.unboundedPreceding, -1)
+    fold, merge, nothing = {"sum": (F.sum, add, 0), "max": (F.max, F.greatest, None)}[combine]
     offsets = (
         sliced.groupBy(*slice_key)
-        .agg(*named(**{name: f"sum({weight})" for name, weight in weights.items()}))
+        .agg(*[fold(F.expr(weight)).alias(name) for name, weight in weights.items()])
         .select(
             *slice_key,
-            *[(F.sum(n).over(through_slice) - F.col(n)).alias(f"{n}_before") for n in weights],
-            *[F.sum(n).over(whole_group).alias(f"{n}_total") for n in weights],
+            *[F.nvl(fold(n).over(earlier), F.lit(nothing)).alias(f"{n}_before") for n in weights],
+            *[fold(n).over(whole_group).alias(f"{n}_total") for n in weights],
         )
     )
     in_slice = (
         Window.partitionBy(*slice_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     )
     totals = {
-        name: F.col(f"{name}_before") + F.expr(f"sum({weight})").over(in_slice)
+        name: merge(F.col(f"{name}_before"), fold(F.expr(weight)).over(in_slice))
         for name, weight in weights.items()
     }
     helpers = [*slice_key, *[f"{name}_before" for name in weights]]

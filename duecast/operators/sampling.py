@@ -9,11 +9,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duecast.functions.expressions import derive, named
+from duecast.functions.expressions import derive
 from duecast.functions.label_calendar import KEY
 from duecast.operators.labels import LABEL
 from duecast.operators.ranking import running_totals
 from duecast.operators.segments import MAJORITY_PER_MINORITY
+from duecast.sources.scratch import materialize
 
 SLICES_PER_PARTITION = 8
 
@@ -62,21 +63,20 @@ def with_holdout(dealt: DataFrame, test_percent: int) -> DataFrame:
 
 
 def with_balance(split: DataFrame) -> DataFrame:
-    """Add `is_kept`: the training rows left after thinning each segment's majority class."""
-    # A segment's last training row carries the totals of all of them: three rows to broadcast.
-    rarer_class = split.where("place = n_train").select(
-        "segment", *named(n_minority="least(defaults, place - defaults)")
-    )
-    ratio = " ".join(
-        f"WHEN '{segment}' THEN {multiple}"
-        for segment, multiple in MAJORITY_PER_MINORITY.items()
-        if multiple is not None
-    )
-    quota = f"nullif(n_minority, 0) * CASE segment {ratio} END"
-    return derive(
-        split.join(F.broadcast(rarer_class), "segment", "left"),
-        is_kept=f"split = 'train' AND coalesce(class_place <= {quota}, true)",
+    """Add `is_kept`: the training rows left after thinning each segment's majority class.
+
+    The split is stored first, by segment, so that its rows are ranked only once.
+    """
+    stored = materialize(split, partition_by="segment")
+    # A segment's last training row carries the totals of all of them.
+    totals = stored.where("place = n_train").selectExpr(
+        "segment", "least(defaults, place - defaults)"
     )
+    is_kept = "split = 'train'"
+    for segment, n_minority in totals.collect():
+        if quota := n_minority * (MAJORITY_PER_MINORITY[segment] or 0):
+            is_kept += f" AND (segment != '{segment}' OR class_place <= {quota})"
+    return derive(stored, is_kept=is_kept)
 
 
 def with_folds(dealt: DataFrame, folds: int) -> DataFrame:

@@ -7,17 +7,14 @@ dated in or after the label month; only `n_met`, which feeds the label, looks in
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from duecast.functions.expressions import derive, named
-from duecast.functions.label_calendar import KEY, LabelCalendar, days_since
+from duecast.functions.label_calendar import LabelCalendar, days_since
 from duecast.functions.local_time import DAY_MS, MONTH_MS, LocalTime, shift_month
 
 # Stand-ins for the days to the next due date and the months since a payment, where there is none.
 NOTHING_DUE = -1
 NEVER_PAID = 999
-# A loan's installments have distinct numbers, so no block of them is larger than this.
-INSTALLMENTS_PER_BLOCK = 4096
 
 AMOUNT_DUE = "coalesce(principal_due, 0) + coalesce(interest_due, 0)"
 
@@ -46,12 +43,20 @@ NEXT_INSTALLMENT_COLUMNS = [
     "days_till_next_inst_na",
 ]
 
+# An installment as seen from a label month, for `LabelCalendar.per_loan`.
+_IS_PAST = "due_date < {start_ms}"
+_IS_DUE = "due_date >= {start_ms} AND due_date < {end_ms}"
+_WAS_PAID = "paid_date < {start_ms}"
+_WAS_CHANGED = "changed_date < {start_ms}"
+_EARLY = f"IF({_IS_PAST} AND {_WAS_PAID}, days_early, NULL)"
+_RECENT_EARLY = f"IF(due_date >= {{back4_ms}}, {_EARLY}, NULL)"
+
 _DUE_AGGREGATES = {
-    "n_due": "count_if(is_due)",
-    "n_met": "count_if(is_due AND (is_rescheduled = 1 OR paid_date < end_ms))",
-    "next_due_ms": "min(IF(is_due, due_date, NULL))",
-    "next_is_rescheduled": "bool_or(is_due AND is_rescheduled = 1 AND changed_date < start_ms)",
-    "next_is_postponed": "bool_or(is_due AND is_postponed = 1 AND changed_date < start_ms)",
+    "n_due": f"count_if({_IS_DUE})",
+    "n_met": f"count_if({_IS_DUE} AND (is_rescheduled = 1 OR paid_date < {{end_ms}}))",
+    "next_due_ms": f"min(IF({_IS_DUE}, due_date, NULL))",
+    "next_is_rescheduled": f"bool_or({_IS_DUE} AND is_rescheduled = 1 AND {_WAS_CHANGED})",
+    "next_is_postponed": f"bool_or({_IS_DUE} AND is_postponed = 1 AND {_WAS_CHANGED})",
 }
 _DUE_FEATURES = {
     "n_due": "coalesce(n_due, 0)",
@@ -64,8 +69,8 @@ _DUE_FEATURES = {
 # Orders last month's installments by due date, then number. A decimal holds any such pair exactly
 # and, unlike a struct, lets Spark aggregate in a hash table instead of sorting.
 _PLACE_IN_LAST_MONTH = """
-    IF(due_date >= back1_ms AND due_date < start_ms,
-       CAST(due_date - back1_ms AS DECIMAL(10)) * 100000000000000000000BD + inst_no,
+    IF(due_date >= {back1_ms} AND due_date < {start_ms},
+       CAST(due_date - {back1_ms} AS DECIMAL(10)) * 100000000000000000000BD + inst_no,
        NULL)"""
 
 
@@ -76,55 +81,28 @@ def days_early(clock: LocalTime) -> Column:
 
 def due_summary(installments: DataFrame, calendar: LabelCalendar) -> DataFrame:
     """The installments due in each label month, per loan that has any."""
-    rows = _seen_from_label_months(installments.where(calendar.covers("due_date")), calendar)
-    return rows.where("is_due").groupBy(*KEY).agg(*named(**_DUE_AGGREGATES))
+    dues = calendar.spread(_dues_per_loan(installments, calendar))
+    return calendar.pick(dues, _DUE_AGGREGATES).where("n_due > 0")
 
 
 def with_dues(cohort: DataFrame, installments: DataFrame, calendar: LabelCalendar) -> DataFrame:
     """Add the `due_summary` and the `NEXT_INSTALLMENT_COLUMNS`."""
-    return derive(cohort.join(due_summary(installments, calendar), KEY, "left"), **_DUE_FEATURES)
+    joined = cohort.join(_dues_per_loan(installments, calendar).hint("merge"), "loanid", "left")
+    return derive(calendar.pick(joined, _DUE_AGGREGATES), **_DUE_FEATURES)
 
 
 def schedule_summary(installments: DataFrame, calendar: LabelCalendar) -> DataFrame:
-    """Dues, payment timing and what remains to be paid, per label month and loan.
-
-    Every installment counts in every label month. To keep that from multiplying the shuffle, each
-    loan's installments are brought together first, so that the repeats collapse where they are
-    made. Spark computes only the aggregates that the caller goes on to use.
-    """
-    together = installments.repartition("loanid", F.expr(f"inst_no DIV {INSTALLMENTS_PER_BLOCK}"))
-    timed = together.withColumn("days_early", days_early(calendar.clock).cast("double"))
-    rows = derive(
-        _seen_from_label_months(timed, calendar),
-        early="IF(is_past AND was_paid, days_early, NULL)",
-        recent_early="IF(is_past AND was_paid AND due_date >= back4_ms, days_early, NULL)",
-    )
-    return rows.groupBy(*KEY).agg(
-        *named(
-            **_DUE_AGGREGATES,
-            runs_on="bool_or(NOT is_past)",
-            is_open="bool_or(NOT was_paid)",
-            lastpaymentdate="max(IF(was_paid, paid_date, NULL))",
-            has_timing="bool_or(is_past)",
-            ppinsts_month="count(early)",
-            previous_defaults="count_if(is_past) - count_if(early >= 0)",
-            previous_paid_intime="count_if(early >= 0)",
-            earlyinst_month="count_if(early > 0)",
-            avg_early_days_month=_mean("early"),
-            avg_early_days_3m_month=_mean("recent_early"),
-            last_early_days_month=f"max_by(early, {_PLACE_IN_LAST_MONTH})",
-            std_early_days_month=_deviation("early"),
-            std_early_days_3m_month=_deviation("recent_early"),
-        )
-    )
+    """Dues, payment timing and what remains to be paid, per label month and loan."""
+    summary = calendar.spread(_schedule_per_loan(installments, calendar))
+    return calendar.pick(summary, _schedule_aggregates())
 
 
 def with_schedule(cohort: DataFrame, installments: DataFrame, calendar: LabelCalendar) -> DataFrame:
     """Add all of `with_dues`, the `schedule_summary`, maturity and the months since a payment."""
     # Spark sizes the summary by the compressed input, far too low, and might broadcast it.
-    summary = schedule_summary(installments, calendar).hint("merge")
+    summary = _schedule_per_loan(installments, calendar).hint("merge")
     return derive(
-        cohort.join(summary, KEY, "left"),
+        calendar.pick(cohort.join(summary, "loanid", "left"), _schedule_aggregates()),
         **_DUE_FEATURES,
         is_mature="IF(runs_on, 0, 1)",
         months_since_last_payment=(
@@ -133,37 +111,30 @@ def with_schedule(cohort: DataFrame, installments: DataFrame, calendar: LabelCal
     )
 
 
-def reschedule_summary(installments: DataFrame, calendar: LabelCalendar) -> DataFrame:
-    """The schedule changes made before each label month, per loan that has any.
+def with_rescheduling(
+    cohort: DataFrame, installments: DataFrame, calendar: LabelCalendar
+) -> DataFrame:
+    """Add the `RESCHEDULE_COLUMNS`. The two `last_..._date` columns count days.
 
-    Kept apart from `schedule_summary`: its distinct count takes a second shuffle, which this way
+    Kept apart from `with_schedule`: counting the occasions takes a second shuffle, which this way
     moves only the few installments that were changed.
     """
-    changed = installments.where("is_rescheduled = 1 OR is_postponed = 1").where(
-        calendar.is_history("changed_date")
-    )
-    rows = derive(
-        calendar.spread(changed).where("changed_date < start_ms"),
-        rescheduled_ms="IF(is_rescheduled = 1, changed_date, NULL)",
-        postponed_ms="IF(is_postponed = 1, changed_date, NULL)",
+    occasions = (
+        installments.where("is_rescheduled = 1 OR is_postponed = 1")
+        .where(calendar.is_history("changed_date"))
+        .groupBy("loanid", "changed_date")
+        .agg(*named(moved="count_if(is_rescheduled = 1)", put_off="count_if(is_postponed = 1)"))
     )
-    return rows.groupBy(*KEY).agg(
-        *named(
-            rescheduledinsts="count(rescheduled_ms)",
-            postponedinsts="count(postponed_ms)",
-            rescheduledtimes="count(DISTINCT rescheduled_ms)",
-            rescheduled_ms="max(rescheduled_ms)",
-            postponed_ms="max(postponed_ms)",
-        )
-    )
-
-
-def with_rescheduling(
-    cohort: DataFrame, installments: DataFrame, calendar: LabelCalendar
-) -> DataFrame:
-    """Add the `RESCHEDULE_COLUMNS`. The two `last_..._date` columns count days."""
+    aggregates = {
+        "rescheduledinsts": f"sum(IF({_WAS_CHANGED}, moved, 0))",
+        "postponedinsts": f"sum(IF({_WAS_CHANGED}, put_off, 0))",
+        "rescheduledtimes": f"count_if({_WAS_CHANGED} AND moved > 0)",
+        "rescheduled_ms": f"max(IF({_WAS_CHANGED} AND moved > 0, changed_date, NULL))",
+        "postponed_ms": f"max(IF({_WAS_CHANGED} AND put_off > 0, changed_date, NULL))",
+    }
+    joined = cohort.join(calendar.per_loan(occasions, aggregates), "loanid", "left")
     return derive(
-        cohort.join(reschedule_summary(installments, calendar), KEY, "left"),
+        calendar.pick(joined, aggregates),
         rescheduledinsts="coalesce(rescheduledinsts, 0)",
         postponedinsts="coalesce(postponedinsts, 0)",
         rescheduledtimes="coalesce(rescheduledtimes, 0)",
@@ -182,13 +153,32 @@ def amounts_to_collect(installments: DataFrame, month: date, clock: LocalTime) -
     )
 
 
-def _seen_from_label_months(installments: DataFrame, calendar: LabelCalendar) -> DataFrame:
-    return derive(
-        calendar.spread(installments),
-        is_past="due_date < start_ms",
-        is_due="due_date >= start_ms AND due_date < end_ms",
-        was_paid="coalesce(paid_date < start_ms, false)",
-    )
+def _dues_per_loan(installments: DataFrame, calendar: LabelCalendar) -> DataFrame:
+    return calendar.per_loan(installments.where(calendar.covers("due_date")), _DUE_AGGREGATES)
+
+
+def _schedule_per_loan(installments: DataFrame, calendar: LabelCalendar) -> DataFrame:
+    timed = installments.withColumn("days_early", days_early(calendar.clock).cast("double"))
+    return calendar.per_loan(timed, _schedule_aggregates())
+
+
+def _schedule_aggregates() -> dict[str, str]:
+    return {
+        **_DUE_AGGREGATES,
+        "runs_on": "max(due_date) >= {start_ms}",
+        "is_open": "bool_or(paid_date IS NULL) OR max(paid_date) >= {start_ms}",
+        "lastpaymentdate": f"max(IF({_WAS_PAID}, paid_date, NULL))",
+        "has_timing": "min(due_date) < {start_ms}",
+        "ppinsts_month": f"count({_EARLY})",
+        "previous_defaults": f"count_if({_IS_PAST}) - count_if({_EARLY} >= 0)",
+        "previous_paid_intime": f"count_if({_EARLY} >= 0)",
+        "earlyinst_month": f"count_if({_EARLY} > 0)",
+        "avg_early_days_month": _mean(_EARLY),
+        "avg_early_days_3m_month": _mean(_RECENT_EARLY),
+        "last_early_days_month": f"max_by({_EARLY}, {_PLACE_IN_LAST_MONTH})",
+        "std_early_days_month": _deviation(_EARLY),
+        "std_early_days_3m_month": _deviation(_RECENT_EARLY),
+    }
 
 
 # Day counts are whole numbers, so these sums are exact and the statistics come out the same to the

@@ -1,6 +1,6 @@
 """The three risk segments, each of which gets its own model."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecast.functions.expressions import derive
@@ -14,6 +14,7 @@ STATIC = "static_noprovisions"
 # Rows of the commoner class that a segment's model learns from per row of the rarer; None for all.
 MAJORITY_PER_MINORITY = {PROVISIONS: None, VARIABLE: 1, STATIC: 10}
 SEGMENTS = tuple(MAJORITY_PER_MINORITY)
+ROUTING_COLUMNS = ["overdue_tiers", "never_overdue"]
 
 
 def check_segment(segment: str) -> str:
@@ -23,23 +24,30 @@ def check_segment(segment: str) -> str:
     return segment
 
 
-def with_segments(rows: DataFrame) -> DataFrame:
-    """Add each feature row's `segment` and soften the fills that do not suit it.
+def segment_of() -> Column:
+    """A row's `segment`, from its `ROUTING_COLUMNS`.
 
     Loans more than a week late, or of an unknown tier, are provisioned for. The others are static
-    if they were never overdue, and variable if they were. The general fills assume that a missing
-    value means a missed payment. A static loan has missed none, so it falls back on its own record
-    instead, and a variable loan is taken to be one day late.
+    if they were never overdue, and variable if they were.
     """
     is_unprovisioned = F.col("overdue_tiers").isin(*UNPROVISIONED_TIERS)
-    segment = (
+    return (
         F.when(is_unprovisioned & (F.col("never_overdue") == 1), STATIC)
         .when(is_unprovisioned, VARIABLE)
         .otherwise(PROVISIONS)
+        .alias("segment")
     )
+
+
+def with_segments(rows: DataFrame) -> DataFrame:
+    """Add each feature row's `segment` and soften the fills that do not suit it.
+
+    The general fills assume that a missing value means a missed payment. A static loan has missed
+    none, so it falls back on its own record instead, and a variable loan is taken to be a day late.
+    """
     is_static = f"segment = '{STATIC}'"
     return derive(
-        rows.withColumn("segment", segment),
+        rows.withColumn("segment", segment_of()),
         last_early_days_month=f"""
             CASE WHEN last_early_days_isna_month = 1 AND {is_static} THEN avg_early_days_3m_month
                  WHEN last_early_days_isna_month = 1 AND segment = '{VARIABLE}' THEN -1

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from duecast.functions.expressions import derive, literal_rows, named, stack_by_name
 from duecast.functions.local_time import LocalTime
 from duecast.functions.tiers import TIER_EDGES
+from duecast.operators.joins import FEWEST_HOT_ROWS, lookup
+from duecast.operators.labels import with_listed
 from duecast.operators.payments import IS_PAYMENT
 from duecast.sources.book import LoanBook
 from duecast.sources.scratch import materialize
@@ -27,9 +29,9 @@ RULES = {
     "loan_transactions": {
         "transaction_repeat": "n_copies - 1",
         "transaction_orphan": "int(is_orphan)",
-        "payment_without_amount": f"int({IS_PAYMENT} AND transactionamount IS NULL)",
+        "payment_without_amount": "int(lacks_amount)",
     },
-    "loans": {"unknown_product": "int(is_listed IS NULL)"},
+    "loans": {"unknown_product": "int(NOT is_listed)"},
 }
 RULE_NAMES = [name for rules in RULES.values() for name in rules]
 
@@ -37,34 +39,42 @@ RULE_NAMES = [name for rules in RULES.values() for name in rules]
 def violations(book: LoanBook) -> DataFrame:
     """Each offending row as a JSON `record`, once per `rule_name`, with the `n_rows` it stands for.
 
-    Unknown loan ids are found first, among the distinct ids. They are normally few enough for
-    Spark to broadcast, so that no table is shuffled by loan.
+    Transactions are judged by a few narrow columns, and only the offenders are then fetched whole.
+    Neither a pooled account nor a flood of copies is ever sent to one task.
     """
+    lacks_amount = named(lacks_amount=f"{IS_PAYMENT} AND transactionamount IS NULL")
     counted = {
         "loan_snapshots": _with_copies(book.snapshots),
         "loan_installments": book.installments,
-        "loan_transactions": _with_copies(book.transactions),
+        "loan_transactions": _with_copies(
+            book.transactions.select("txn_no", "loanid", *lacks_amount)
+        ),
     }
     ids = stack_by_name([book.table(name).select("loanid") for name in counted])
-    orphans = materialize(ids.distinct().join(book.loans, "loanid", "left_anti"))
-    marked = {
-        name: rows.join(derive(orphans, is_orphan="true"), "loanid", "left")
-        for name, rows in counted.items()
+    # Busy loans are listed even if they are known, so that `lookup` keeps them out of its shuffle.
+    notable = materialize(
+        ids.groupBy("loanid")
+        .agg(*named(n_rows="count(*)"))
+        .join(book.loans.selectExpr("loanid", "false AS is_orphan"), "loanid", "left")
+        .fillna(True, "is_orphan")
+        .where(f"is_orphan OR n_rows > {FEWEST_HOT_ROWS}")
+    )
+    marked = {name: lookup(rows, notable, ["loanid"], "left") for name, rows in counted.items()}
+    marked["loans"] = with_listed(book.loans, book.products)
+    offenders = {
+        table: rows.where(" OR ".join(f"{times} > 0" for times in RULES[table].values()))
+        for table, rows in marked.items()
     }
-    listed = book.products.selectExpr("product_id", "true AS is_listed")
-    marked["loans"] = book.loans.join(listed, "product_id", "left")
+    postings = materialize(derive(offenders["loan_transactions"], n_rows="n_copies").drop("loanid"))
+    whole = lookup(book.transactions, postings, ["txn_no"])
+    offenders["loan_transactions"] = whole.dropDuplicates(["txn_no"])
 
     def broken(table: str) -> DataFrame:
-        rules = RULES[table]
-        pairs = ", ".join(f"'{name}', bigint({times})" for name, times in rules.items())
-        return (
-            marked[table]
-            .where(" OR ".join(f"{times} > 0" for times in rules.values()))
-            .selectExpr(
-                f"'{table}' AS table_name",
-                f"stack({len(rules)}, {pairs}) AS (rule_name, n_rows)",
-                f"to_json(struct({', '.join(book.table(table).columns)})) AS record",
-            )
+        pairs = ", ".join(f"'{name}', bigint({times})" for name, times in RULES[table].items())
+        return offenders[table].selectExpr(
+            f"'{table}' AS table_name",
+            f"stack({len(RULES[table])}, {pairs}) AS (rule_name, n_rows)",
+            f"to_json(struct({', '.join(book.table(table).columns)})) AS record",
         )
 
     return stack_by_name(map(broken, RULES)).where("n_rows > 0")

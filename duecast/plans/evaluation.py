@@ -10,8 +10,10 @@ from duecast.concurrency import side_by_side
 from duecast.functions.expressions import derive, literal_rows, stack_by_name
 from duecast.functions.tiers import CURRENT_TIER
 from duecast.models.boosting import fit
+from duecast.models.datasets import SegmentData
+from duecast.models.release import store_holdout_reports, stored_trials
 from duecast.models.training import Experiment, holdout_scores
-from duecast.operators.features import cycle_features, training_rows
+from duecast.operators.features import cycle_features, training_outline, training_rows
 from duecast.operators.labels import LABEL
 from duecast.operators.metrics import (
     SCORE_COLUMNS,
@@ -22,7 +24,8 @@ from duecast.operators.metrics import (
     score_quality,
     scores_by_threshold,
 )
-from duecast.operators.segments import with_segments
+from duecast.operators.ranking import numbered
+from duecast.operators.segments import ROUTING_COLUMNS, segment_of
 from duecast.plans.features import training_set
 from duecast.settings import DEFAULTS, Settings, TreeSettings
 from duecast.sources.book import Source, open_book
@@ -40,14 +43,14 @@ def baseline_confusion_matrix(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Actual against predicted defaults per segment for the rule "who is overdue will default"."""
-    return confusion_matrix(_baseline(training_set(spark, source, settings)), ["segment"])
+    return confusion_matrix(_baseline(spark, source, settings), ["segment"])
 
 
 def baseline_report(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Precision, recall, F1 and accuracy per segment for the rule "who is overdue will default"."""
-    scores = class_scores(_baseline(training_set(spark, source, settings)), ["segment"])
+    scores = class_scores(_baseline(spark, source, settings), ["segment"])
     return classification_report(scores, ["segment"])
 
 
@@ -67,6 +70,21 @@ def holdout_report(
     return scores.selectExpr("segment", "class_label", *counts, *SCORE_COLUMNS, "accuracy")
 
 
+def holdout_confusion_matrix(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
+    """Actual against predicted defaults for each segment's model on its held-out rows.
+
+    The models are published in `out_dir`, and the counts and the holdout report beside them.
+    """
+    outputs = Outputs(spark, out_dir)
+    experiment = Experiment.from_training_set(training_set(spark, source, settings), settings)
+    bundle = experiment.train(stored_trials(outputs, settings))
+    store_holdout_reports(experiment.predictions(bundle), outputs)
+    bundle.publish(spark, outputs.path("models"))
+    return outputs.table("holdout_confusion_matrix").read()
+
+
 def threshold_curve(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, steps: int = 20
 ) -> DataFrame:
@@ -161,18 +179,16 @@ def feature_importance(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The inputs of each segment's model, ranked by their share of what its splits gain."""
-    bundle = Experiment.from_training_set(training_set(spark, source, settings), settings).train()
+    data = SegmentData.prepare(training_set(spark, source, settings), settings)
+    models = Experiment.from_segments(data, settings).train().models
     shares = [
-        (segment, item.number, item.name, importance)
-        for segment, model in bundle.models.items()
-        for item, importance in zip(model.inputs, model.importances())
+        (name, *share) for name, model in models.items() for share in model.importances().items()
     ]
-    schema = "segment string, feature_no int, feature string, importance double"
-    return derive(
-        literal_rows(spark, shares, schema),
-        importance_rank=(
-            "row_number() OVER (PARTITION BY segment ORDER BY importance DESC, feature_no)"
-        ),
+    used = literal_rows(spark, shares, "segment string, feature_no int, importance double")
+    inputs = data.features.where("is_kept").join(used, ["segment", "feature_no"], "left")
+    ranked = numbered(inputs.fillna(0.0), ["segment"], [F.desc("importance"), "feature_no"])
+    return ranked.selectExpr(
+        "segment", "feature_no", "feature", "importance", "int(place) AS importance_rank"
     )
 
 
@@ -187,6 +203,7 @@ def risk_decile_lift(
     return decile_lift(materialize(scores.select(*OUTCOME_COLUMNS)), ["segment"])
 
 
-def _baseline(training: DataFrame) -> DataFrame:
+def _baseline(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:
+    rows = training_outline(open_book(spark, source), settings.training_calendar, ROUTING_COLUMNS)
     is_overdue = f"IF(overdue_tiers != '{CURRENT_TIER}', 1, 0)"
-    return derive(with_segments(training), prediction=is_overdue)
+    return derive(rows.select("*", segment_of()), prediction=is_overdue)

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duecast.functions.expressions import named
 from duecast.functions.label_calendar import KEY
@@ -10,8 +11,10 @@ from duecast.operators.features import TRAINING_COLUMNS, scoring_rows, training_
 from duecast.operators.imputation import TIMING_FLAGS, fill_timing
 from duecast.operators.labels import IS_TRAINABLE, LABEL, candidates, with_labels
 from duecast.operators.payments import with_last_activity
+from duecast.operators.restatement import training_changes
 from duecast.operators.schedule import TIMING_COLUMNS
 from duecast.operators.trends import CHANGE_COLUMNS, VOLATILITY_COLUMNS, latest_changes, volatility
+from duecast.plans.ingest import snapshot_panel_upsert
 from duecast.settings import DEFAULTS, Settings
 from duecast.sources.book import Source, open_book
 from duecast.sources.outputs import Outputs
@@ -98,3 +101,28 @@ def refresh_training_set(
             )
         )
     )
+
+
+def training_set_restatement(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
+    """Carry late and restated snapshots into the stored training set, and return what changes.
+
+    Training months that are not stored yet are first built from the book as it is. The updates are
+    then merged into the stored panel, the list of changes is stored as `training_set_changes`, and
+    the months that have any are replaced in one commit. A second run finds nothing to change.
+    """
+    book, outputs = open_book(spark, source), Outputs(spark, out_dir)
+    window, table = settings.training_calendar, outputs.table("training_set", "label_month")
+    if missing := set(window.months).difference(table.months()):
+        table.replace_months(training_rows(book, window).where(F.col("label_month").isin(*missing)))
+
+    panel = snapshot_panel_upsert(spark, book, outputs.root)
+    restated = training_rows(book.with_table("loan_snapshots", panel), window)
+    stored = table.read().where(F.col("label_month").isin(*window.months))
+    changes = outputs.table("training_set_changes", "label_month")
+    changes.replace(training_changes(stored, restated))
+    if affected := changes.months():
+        rows = restated.where(F.col("label_month").isin(*affected))
+        table.replace_months(rows, retire=lambda month: month in affected)
+    return changes.read()

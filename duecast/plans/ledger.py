@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from duecast.functions.expressions import named
 from duecast.functions.label_calendar import KEY
+from duecast.operators.allocation import allocate_payments
 from duecast.operators.history import cohort
 from duecast.operators.labels import eligible
 from duecast.operators.payments import (
     ACTIVITY_COLUMNS,
+    AMOUNT_PAID,
     CADENCE_COLUMNS,
     HISTORY_COLUMNS,
     distinct_payments,
@@ -63,7 +65,7 @@ def label_month_payments(
     return (
         distinct_payments(open_book(spark, source).transactions.where(calendar.covers("txn_date")))
         .groupBy(calendar.clock.month_of("txn_date").alias("label_month"), "loanid")
-        .agg(*named(n_payments="count(*)", transactionamount="sum(transactionamount)"))
+        .agg(*named(n_payments="count(*)", transactionamount=AMOUNT_PAID))
     )
 
 
@@ -120,3 +122,16 @@ def last_activity(spark: SparkSession, source: Source, settings: Settings = DEFA
     book, calendar = open_book(spark, source), settings.calendar
     known = cohort(book.snapshots, calendar).join(book.loans, "loanid", "left_semi")
     return with_last_activity(known, book.transactions, calendar).select(*KEY, *ACTIVITY_COLUMNS)
+
+
+def payment_allocation(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Apply each loan's payments to its installments, and check the schedule's paid dates by that.
+
+    An installment `agrees` if the money covered it on the day that the schedule gives, or if
+    neither has it paid.
+    """
+    book, day = open_book(spark, source), settings.clock.day_number
+    allocated = allocate_payments(book.installments, book.transactions)
+    return allocated.withColumn("agrees", day("covered_ms").eqNullSafe(day("paid_date")))

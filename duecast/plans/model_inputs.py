@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecast.functions.expressions import literal_rows, named
+from duecast.functions.expressions import named
 from duecast.functions.label_calendar import KEY
 from duecast.models.datasets import SegmentData, encode_training
-from duecast.operators.correlation import correlations, redundancy
-from duecast.operators.encoding import Encoder, category_counts
-from duecast.operators.features import CATEGORICAL_FEATURES, cycle_features
+from duecast.operators.correlation import PAIR, correlations, redundancy
+from duecast.operators.encoding import Encoder, feature_names, vocabulary_of
+from duecast.operators.features import CATEGORICAL_FEATURES, cycle_features, training_outline
 from duecast.operators.labels import LABEL
-from duecast.operators.ranking import numbered
 from duecast.operators.segments import with_segments
 from duecast.plans.features import scoring_features, training_set
 from duecast.settings import DEFAULTS, Settings
@@ -22,27 +21,18 @@ def category_vocabulary(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every category of each text feature, with its row count and the indicator that marks it."""
-    counts = category_counts(training_set(spark, source, settings), CATEGORICAL_FEATURES)
-    return numbered(counts, ["source_column"], [F.asc_nulls_last("category")]).selectExpr(
-        "source_column",
-        "int(place) AS category_no",
-        "category",
-        """IF(place = 1 AND place_total = 2,
-              NULL,
-              concat(source_column, '_', coalesce(category, 'null'))) AS indicator""",
-        "n_rows",
-    )
+    book, calendar = open_book(spark, source), settings.training_calendar
+    rows = training_outline(book, calendar, CATEGORICAL_FEATURES)
+    return vocabulary_of(rows, CATEGORICAL_FEATURES)
 
 
 def model_input_columns(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The model inputs in their fixed order, which decides the one that pruning keeps of a pair."""
-    encoder = Encoder.fit(training_set(spark, source, settings), settings.drop_columns)
-    inputs = [(item.number, item.name, item.kind, item.source_column) for item in encoder.inputs]
-    return literal_rows(
-        spark, inputs, "feature_no int, feature string, kind string, source_column string"
-    )
+    book, calendar = open_book(spark, source), settings.training_calendar
+    rows = training_outline(book, calendar, CATEGORICAL_FEATURES)
+    return Encoder.fit(rows, settings.drop_columns).inputs.drop("category")
 
 
 def training_matrix(
@@ -118,18 +108,10 @@ def feature_correlations(
 ) -> DataFrame:
     """The absolute correlation of every pair of model inputs within each segment."""
     encoder, rows = encode_training(training_set(spark, source, settings), settings)
-    return (
-        correlations(rows, len(encoder.inputs))
-        .where("feature_no_a < feature_no_b")
-        .select(
-            "segment",
-            "feature_no_a",
-            "feature_no_b",
-            encoder.name_of("feature_no_a").alias("feature_a"),
-            encoder.name_of("feature_no_b").alias("feature_b"),
-            "abs_corr",
-        )
-    )
+    pairs = correlations(rows, encoder)
+    for side in "ab":
+        pairs = _with_name(pairs, encoder, f"feature_no_{side}", f"feature_{side}")
+    return pairs.select(*PAIR, "feature_a", "feature_b", "abs_corr")
 
 
 def correlated_feature_pruning(
@@ -137,12 +119,9 @@ def correlated_feature_pruning(
 ) -> DataFrame:
     """Which inputs each segment drops as near-copies, and the earlier input that they copy."""
     encoder, rows = encode_training(training_set(spark, source, settings), settings)
-    return redundancy(rows, encoder.inputs, settings.correlation_limit).select(
-        "segment",
-        "feature_no",
-        encoder.name_of("feature_no").alias("feature"),
-        encoder.name_of("partner_no").alias("partner"),
-        "is_dropped",
+    verdicts = redundancy(rows, encoder, settings.correlation_limit)
+    return _with_name(verdicts, encoder, "partner_no", "partner").select(
+        "segment", "feature_no", "feature", "partner", "is_dropped"
     )
 
 
@@ -158,9 +137,13 @@ def segment_datasets(
             n_rows="count(*)", n_loans="count(DISTINCT loanid)", n_defaults=f"count_if({LABEL} = 1)"
         )
     )
-    lists = [
-        (segment, [item.name for item in kept], [item.name for item in stored.dropped(segment)])
-        for segment, kept in stored.kept.items()
-    ]
-    schema = "segment string, kept_features array<string>, dropped_features array<string>"
-    return sizes.join(literal_rows(spark, lists, schema), "segment")
+    lists = stored.features.groupBy("segment").agg(
+        feature_names(F.col("is_kept")).alias("kept_features"),
+        feature_names(~F.col("is_kept")).alias("dropped_features"),
+    )
+    return sizes.join(lists, "segment")
+
+
+def _with_name(rows: DataFrame, encoder: Encoder, number: str, name: str) -> DataFrame:
+    names = encoder.inputs.select("feature_no", "feature").toDF(number, name)
+    return rows.join(names, number, "left")

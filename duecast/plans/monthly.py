@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from duecast.functions.expressions import literal_rows, named, stack_by_name
 from duecast.models.bundle import ModelBundle
 from duecast.models.datasets import SegmentData
-from duecast.models.training import Experiment, holdout_scores
+from duecast.models.release import store_holdout_reports, stored_bundle, stored_trials
+from duecast.models.training import Experiment
+from duecast.operators.collections import unscored
 from duecast.operators.features import CycleFeatures, cycle_features
-from duecast.operators.metrics import classification_report
 from duecast.plans.scoring import SCORE_TABLE_COLUMNS
 from duecast.settings import DEFAULTS, Settings
 from duecast.sources.book import LoanBook, Source, open_book
@@ -29,11 +30,12 @@ def monthly_run(
     """Run or resume the cycle for `settings.as_of`, and count what each stage has stored.
 
     Results go to a subfolder of `out_dir` that is named for the scoring month, like `2021-04`.
+    The models take their settings from the trials stored in that subfolder, or else in `out_dir`.
+    Besides the counted stages it stores the holdout reports and the `unscored` loans.
     """
     book = open_book(spark, source)
     book.check_schemas()
-    folder = Outputs(spark, out_dir).path(f"{settings.scoring_month:%Y-%m}")
-    cycle = MonthlyCycle(book, settings, Outputs(spark, folder))
+    cycle = MonthlyCycle(book, settings, Outputs(spark, out_dir))
     cycle.run()
     return cycle.row_counts()
 
@@ -46,15 +48,17 @@ class MonthlyCycle:
     stage is finished.
     """
 
-    def __init__(self, book: LoanBook, settings: Settings, outputs: Outputs):
-        self.book, self.settings, self.outputs = book, settings, outputs
-        self.spark = outputs.spark
+    def __init__(self, book: LoanBook, settings: Settings, all_cycles: Outputs):
+        self.book, self.settings, self.all_cycles = book, settings, all_cycles
+        self.spark = all_cycles.spark
+        self.outputs = Outputs(self.spark, all_cycles.path(f"{settings.scoring_month:%Y-%m}"))
         self.stages: dict[str, Callable[[], None]] = {
             "training_set": self._store_training_set,
             "scoring_features": self._store_scoring_features,
             "segment_datasets": self._store_segments,
             "models": self._train_and_publish,
             "rejected": self._store_rejected,
+            "unscored": self._store_unscored,
             "scores": self._store_scores,
         }
 
@@ -101,6 +105,7 @@ class MonthlyCycle:
         self.outputs.replace("training_set", self._features.training, by_month="label_month")
 
     def _store_scoring_features(self) -> None:
+        self.outputs.replace("left_out", self._features.left_out(), by_month="label_month")
         self.outputs.replace("scoring_features", self._features.scoring, by_month="label_month")
 
     def _store_segments(self) -> None:
@@ -109,15 +114,19 @@ class MonthlyCycle:
 
     def _train_and_publish(self) -> None:
         experiment = Experiment.from_segments(self._segments, self.settings)
-        bundle = experiment.train()
-        scores = holdout_scores(experiment.predictions(bundle))
-        self.outputs.replace("holdout_report", classification_report(scores, ["segment"]))
+        tuned_in = self.outputs if self.outputs.has("trials") else self.all_cycles
+        bundle = experiment.train(stored_trials(tuned_in, self.settings))
+        store_holdout_reports(experiment.predictions(bundle), self.outputs)
         bundle.publish(self.spark, self.outputs.path("models"))
 
     def _store_rejected(self) -> None:
         unseen = self._bundle.encoder.unseen(self._read("scoring_features"))
         self.outputs.replace("rejected", unseen, by_month="label_month")
 
+    def _store_unscored(self) -> None:
+        loans = unscored(self._read("left_out"), self._read("rejected"), self.book, self.settings)
+        self.outputs.replace("unscored", loans, by_month="label_month")
+
     def _store_scores(self) -> None:
         scores = self._bundle.score(self._bundle.encoder.accept(self._read("scoring_features")))
         self.outputs.replace("scores", scores.select(*SCORE_TABLE_COLUMNS), by_month="label_month")
@@ -132,7 +141,7 @@ class MonthlyCycle:
 
     @cached_property
     def _bundle(self) -> ModelBundle:
-        return ModelBundle.load(self.spark, self.outputs.path("models"))
+        return stored_bundle(self.outputs, self.settings)
 
     def _read(self, name: str) -> DataFrame:
         return self.outputs.table(name).read()

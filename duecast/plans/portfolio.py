@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from duecast.functions.expressions import derive, named, stack_by_name
 from duecast.functions.local_time import month_number, shift_month
+from duecast.operators.features import training_outline
 from duecast.operators.history import BORROWER_COLUMNS, Summary
 from duecast.operators.labels import LABEL, labelled_cohort
 from duecast.operators.payments import distinct_payments
@@ -16,7 +17,6 @@ from duecast.operators.transitions import (
     tier_moves,
     transition_chances,
 )
-from duecast.plans.features import training_set
 from duecast.settings import DEFAULTS, Settings
 from duecast.sources.book import Source, open_book
 
@@ -24,8 +24,6 @@ AT_RISK_DAYS = 30
 # 2**14 registers give a standard error of 0.8% in 16 kB per month.
 SKETCH_BITS = 14
 QUANTILES = {"p01": 0.01, "p10": 0.1, "p50": 0.5, "p90": 0.9}
-# An estimated quantile is off by at most one in this many values.
-QUANTILE_ACCURACY = 2_000
 
 
 def tier_default_crosstab(
@@ -33,7 +31,7 @@ def tier_default_crosstab(
 ) -> DataFrame:
     """How many training loans in each overdue tier paid, and how many defaulted."""
     return (
-        training_set(spark, source, settings)
+        training_outline(open_book(spark, source), settings.training_calendar, ["overdue_tiers"])
         .where("overdue_tiers IS NOT NULL")
         .groupBy("label_month", "overdue_tiers")
         .agg(
@@ -208,20 +206,26 @@ def approx_distinct_loans(
 def approx_early_days_quantiles(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """About how many days early each product's installments get paid, from the latest payers up.
+    """How many days early each product's installments get paid, from the latest payers up.
 
-    Each task keeps one small sketch per product. Should a single loan hold much of the schedule,
-    adaptive execution splits its side of the join.
+    Installments are counted per loan and day before they meet their loan, so no loan is a hot key.
+    The quantiles are read off each product's histogram, which the calendar keeps small.
     """
     book = open_book(spark, source)
-    estimates = F.percentile_approx("days_early", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
+    histogram = (
         book.installments.where("paid_date IS NOT NULL")
-        .select("loanid", days_early(settings.clock).alias("days_early"))
+        .groupBy("loanid", days_early(settings.clock).alias("days_early"))
+        .count()
         .join(book.loans, "loanid", "left")
-        .groupBy("product_id")
-        .agg(
-            *named(n_paid="count(*)"),
-            *[estimates[position].alias(name) for position, name in enumerate(QUANTILES)],
-        )
+        .groupBy("product_id", "days_early")
+        .agg(*named(n="sum(count)"))
     )
+    running = derive(
+        histogram,
+        so_far="sum(n) OVER (PARTITION BY product_id ORDER BY days_early)",
+        n_paid="sum(n) OVER (PARTITION BY product_id)",
+    )
+    reached = {
+        n: f"min(IF(so_far >= {q}D * n_paid, days_early, NULL))" for n, q in QUANTILES.items()
+    }
+    return running.groupBy("product_id", "n_paid").agg(*named(**reached))

@@ -7,7 +7,7 @@ from duecast.functions.expressions import derive, literal_rows, named
 from duecast.functions.label_calendar import KEY
 from duecast.functions.tiers import overdue_tier
 from duecast.operators.drift import distribution_drift
-from duecast.operators.features import NUMERIC_FEATURES, cycle_features
+from duecast.operators.features import NUMERIC_FEATURES, cycle_features, training_outline
 from duecast.operators.history import cohort
 from duecast.operators.labels import LABEL
 from duecast.operators.panel_updates import PANEL_KEY
@@ -15,7 +15,6 @@ from duecast.operators.ranking import numbered
 from duecast.operators.schedule import with_dues
 from duecast.operators.transitions import latest_month
 from duecast.operators.validation import RULE_NAMES, ledger_arrears, profile_columns, violations
-from duecast.plans.features import training_set
 from duecast.settings import DEFAULTS, Settings
 from duecast.sources.book import CORE_TABLES, Source, open_book
 from duecast.sources.outputs import Outputs
@@ -138,7 +137,7 @@ def training_value_counts(
 ) -> DataFrame:
     """The frequency of each value in some columns of the training set, commonest first."""
     counts = (
-        training_set(spark, source, settings)
+        training_outline(open_book(spark, source), settings.training_calendar, columns)
         .selectExpr(*[f"string({name}) AS {name}" for name in columns])
         .unpivot([], list(columns), "column_name", "value_text")
         .dropna()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.functions.label_calendar import KEY
+from duecast.operators.features import training_outline
 from duecast.operators.labels import LABEL
 from duecast.operators.sampling import (
     deal,
@@ -12,10 +13,10 @@ from duecast.operators.sampling import (
     with_folds,
     with_holdout,
 )
-from duecast.operators.segments import with_segments
+from duecast.operators.segments import ROUTING_COLUMNS, segment_of
 from duecast.plans.features import training_set
 from duecast.settings import DEFAULTS, Settings
-from duecast.sources.book import Source
+from duecast.sources.book import Source, open_book
 from duecast.sources.outputs import Outputs
 
 DEFAULT_SAMPLE_SIZE = 200_000
@@ -58,7 +59,7 @@ def loan_grouped_split(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Hold out whole loans, so that no loan has months on both sides of the split."""
-    rows = training_set(spark, source, settings).select(*KEY, LABEL)
+    rows = training_outline(open_book(spark, source), settings.training_calendar)
     return split_by_loan(rows, settings.test_percent, settings.split_seed)
 
 
@@ -78,5 +79,5 @@ def cross_validation_folds(
 
 
 def _dealt(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:
-    rows = with_segments(training_set(spark, source, settings)).select(*ROW_COLUMNS)
-    return deal(rows, settings.split_seed)
+    rows = training_outline(open_book(spark, source), settings.training_calendar, ROUTING_COLUMNS)
+    return deal(rows.select(*KEY, segment_of(), LABEL), settings.split_seed)

@@ -1,20 +1,27 @@
 """Next month's scores, and what the collection teams make of them.
 
-These jobs use the model bundle stored in `out_dir`. Where there is none yet, they first train and
-publish one. Loans with a category that the bundle has never seen get no score; they are listed in
-the `rejected` table.
+These jobs use the model bundle stored in `out_dir`, and refuse one that was trained on the scoring
+month or later. Where there is none yet, they first train and publish one, with the best settings of
+any trials stored there. Every loan that has something to pay is either scored or listed by
+`unscored_loans`; the `rejected` table names the categories that the bundle has never seen.
 """
 
+from dataclasses import astuple, replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecast.functions.expressions import named
+from duecast.functions.expressions import literal_rows, named
 from duecast.functions.label_calendar import KEY
 from duecast.models.bundle import ModelBundle
+from duecast.models.reasons import REASON_COLUMNS, with_reasons
+from duecast.models.release import store_search, stored_bundle, stored_trials
+from duecast.models.search import TREES_DDL, best_trial
 from duecast.models.training import Experiment
+from duecast.operators.collections import unscored, with_amounts
+from duecast.operators.encoding import Encoder
 from duecast.operators.features import cycle_features, scoring_rows
 from duecast.operators.ranking import numbered
-from duecast.operators.schedule import amounts_to_collect
 from duecast.settings import DEFAULTS, Settings
 from duecast.sources.book import LoanBook, Source, open_book
 from duecast.sources.outputs import Outputs
@@ -32,6 +39,70 @@ def score_next_month(
     return outputs.replace_month("scores", scores, settings.scoring_month)
 
 
+def tuned_model_release(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
+    """Search, refit with the best settings, publish, and score next month from what was published.
+
+    The search is `settings.search`, or else the short one. Beside each score stand the training
+    months, the number of trials, and the best trial's settings, F1 and trees; these last are null
+    for a segment too small to search.
+    """
+    outputs = Outputs(spark, out_dir)
+    cycle = cycle_features(open_book(spark, source), settings.calendar)
+    experiment = Experiment.from_training_set(cycle.training, settings)
+    store_search(experiment, outputs)
+    refit = replace(experiment, settings=replace(settings, search=None))
+    refit.train(stored_trials(outputs, settings)).publish(spark, outputs.path("models"))
+
+    bundle = stored_bundle(outputs, settings)
+    scores = bundle.score(_accepted(cycle.scoring, bundle, settings, outputs))
+    stored = outputs.replace_month(
+        "scores", scores.select(*SCORE_TABLE_COLUMNS), settings.scoring_month
+    )
+    searched = [
+        (name, len(trials), *astuple(model.trees), best_trial(trials).mean_f1, model.n_trees)
+        for name, model in bundle.models.items()
+        if (trials := bundle.trials.get(name))
+    ]
+    schema = f"segment string, n_trials int, {TREES_DDL}, mean_f1 double, n_trees int"
+    origins = literal_rows(spark, searched, schema)
+    months = {"trained_from": F.lit(min(bundle.months)), "trained_to": F.lit(max(bundle.months))}
+    described = stored.withColumns(months).join(F.broadcast(origins), "segment", "left")
+    columns = [*SCORE_TABLE_COLUMNS, *months, *origins.columns[1:]]
+    return described.select(*columns).fillna({"n_trials": 0})
+
+
+def score_reasons(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
+    """Split each loan's score over its model's inputs, and name the three that raise it most."""
+    book, outputs = open_book(spark, source), Outputs(spark, out_dir)
+    bundle, features = _bundle_and_features(book, settings, outputs)
+    explained = with_reasons(bundle.score_modelled(features), bundle)
+    return explained.select(*KEY, "segment", "probability", *REASON_COLUMNS)
+
+
+def unscored_loans(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
+    """Store and return the loans that have something to pay next month but get no score.
+
+    Each comes with the reason, its officer and the amount to collect. Many have never cleared an
+    installment and deserve a visit most. No model is trained for this: without a stored bundle,
+    the encoder alone is fitted.
+    """
+    book, outputs = open_book(spark, source), Outputs(spark, out_dir)
+    if outputs.has("models"):
+        encoder = stored_bundle(outputs, settings).encoder
+        cycle = cycle_features(book, settings.scoring_calendar)
+    else:
+        cycle = cycle_features(book, settings.calendar)
+        encoder = Encoder.fit(cycle.training, settings.drop_columns)
+    listed = unscored(cycle.left_out(), encoder.unseen(cycle.scoring), book, settings)
+    return outputs.replace_month("unscored", listed, settings.scoring_month)
+
+
 def officer_worklists(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
@@ -44,7 +115,7 @@ def officer_worklists(
     bundle, features = _bundle_and_features(book, settings, outputs)
     columns = ["officer_id", "segment", "amount_to_collect", "days_till_next_inst", "probability"]
     loans = (
-        _with_amounts(bundle.at_natural_rate(bundle.score(features)), book, settings)
+        with_amounts(bundle.at_natural_rate(bundle.score(features)), book, settings)
         .join(book.loans.select("loanid", "officer_id"), "loanid")
         .select(*KEY, *columns)
     )
@@ -65,7 +136,7 @@ def expected_missed_collections(
     bundle, features = _bundle_and_features(book, settings, Outputs(spark, out_dir))
     scores = bundle.at_natural_rate(bundle.score_modelled(features))
     return (
-        _with_amounts(scores, book, settings)
+        with_amounts(scores, book, settings)
         .groupBy("governorate", "segment")
         .agg(
             *named(
@@ -82,18 +153,19 @@ def _bundle_and_features(
     book: LoanBook, settings: Settings, outputs: Outputs
 ) -> tuple[ModelBundle, DataFrame]:
     """The stored bundle, and the scoring month's feature rows that its encoder accepts."""
-    spark, path = outputs.spark, outputs.path("models")
     if outputs.has("models"):
+        bundle = stored_bundle(outputs, settings)
         features = scoring_rows(book, settings.scoring_calendar)
     else:
-        cycle = cycle_features(book, settings.calendar)
-        Experiment.from_training_set(cycle.training, settings).train().publish(spark, path)
-        features = cycle.scoring
-    bundle = ModelBundle.load(spark, path)
-    outputs.replace_month("rejected", bundle.encoder.unseen(features), settings.scoring_month)
-    return bundle, bundle.encoder.accept(features)
+        trials, cycle = stored_trials(outputs, settings), cycle_features(book, settings.calendar)
+        trained = Experiment.from_training_set(cycle.training, settings).train(trials)
+        trained.publish(outputs.spark, outputs.path("models"))
+        bundle, features = stored_bundle(outputs, settings), cycle.scoring
+    return bundle, _accepted(features, bundle, settings, outputs)
 
 
-def _with_amounts(scores: DataFrame, book: LoanBook, settings: Settings) -> DataFrame:
-    amounts = amounts_to_collect(book.installments, settings.scoring_month, settings.clock)
-    return scores.join(amounts, "loanid", "left").fillna(0.0, subset=["amount_to_collect"])
+def _accepted(
+    features: DataFrame, bundle: ModelBundle, settings: Settings, outputs: Outputs
+) -> DataFrame:
+    outputs.replace_month("rejected", bundle.encoder.unseen(features), settings.scoring_month)
+    return bundle.encoder.accept(features)

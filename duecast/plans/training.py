@@ -1,30 +1,26 @@
 """Tuning, training and publishing the segment models."""
 
 from collections.abc import Sequence
-from dataclasses import astuple, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecast.functions.expressions import literal_rows, named
+from duecast.functions.expressions import named, stack_by_name
 from duecast.functions.label_calendar import KEY
 from duecast.models.bundle import ModelBundle
-from duecast.models.search import best_trial, cross_validate
-from duecast.models.training import Experiment, class_balance, holdout_scores
-from duecast.operators.metrics import classification_report
+from duecast.models.release import store_holdout_reports, store_search, stored_trials
+from duecast.models.training import Experiment, class_balance
+from duecast.operators.encoding import feature_names
 from duecast.operators.segments import SEGMENTS
 from duecast.plans.features import training_set
-from duecast.settings import DEFAULTS, QUICK_SEARCH, SHORT_SEARCH, Settings, TreeSettings
+from duecast.settings import DEFAULTS, QUICK_SEARCH, Settings
 from duecast.sources.book import Source
 from duecast.sources.outputs import Outputs
 
 # A stored model may differ from the fitted one by no more than this in any probability.
 RELOAD_TOLERANCE = 1e-9
 
-TRIALS_SCHEMA = """
-    segment string, trial_no int, n_estimators int, min_child_weight int, gamma double,
-    subsample double, colsample_bytree double, max_depth int, mean_f1 double, is_best boolean"""
-
 
 def tune_segment_models(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, out_dir: str | None = None
@@ -32,16 +28,10 @@ def tune_segment_models(
     """Search each segment's tree settings by cross-validated F1, and store and return the trials.
 
     Budget and seed are those of `settings.search`; without one, the short search is run.
-    `train_segment_models` takes the best settings from the same `out_dir`.
+    Every job that later trains models in the same `out_dir` takes the best settings from there.
     """
     experiment = Experiment.from_training_set(training_set(spark, source, settings), settings)
-    results = cross_validate(spark, experiment.fit_sets, settings.search or SHORT_SEARCH, settings)
-    rows = [
-        (segment, trial.number, *astuple(trial.trees), trial.mean_f1, trial is best_trial(trials))
-        for segment, trials in results.items()
-        for trial in trials
-    ]
-    return Outputs(spark, out_dir).replace("trials", literal_rows(spark, rows, TRIALS_SCHEMA))
+    return store_search(experiment, Outputs(spark, out_dir))
 
 
 def train_segment_models(
@@ -57,15 +47,14 @@ def train_segment_models(
     the quick search. The class counts and the holdout report are stored beside the predictions.
     """
     outputs = Outputs(spark, out_dir)
-    tuned = _tuned_settings(outputs)
+    tuned = stored_trials(outputs, settings)
     if settings.search is None and not tuned:
         settings = replace(settings, search=QUICK_SEARCH)
     training = training_set(spark, source, settings)
     experiment = Experiment.from_training_set(training, settings).only(segments)
     predictions = outputs.replace("predictions", experiment.predictions(experiment.train(tuned)))
     outputs.replace("class_balance", class_balance(experiment.rows))
-    report = classification_report(holdout_scores(predictions), ["segment"])
-    outputs.replace("holdout_report", report)
+    store_holdout_reports(predictions, outputs)
     return predictions
 
 
@@ -75,13 +64,13 @@ def model_bundle_publish(
     """Publish the encoder and the models, and check on every row that they load back unchanged."""
     outputs = Outputs(spark, out_dir)
     training = training_set(spark, source, settings)
-    fitted = Experiment.from_training_set(training, settings).train(_tuned_settings(outputs))
+    trials = stored_trials(outputs, settings)
+    fitted = Experiment.from_training_set(training, settings).train(trials)
     fitted.publish(spark, outputs.path("models"))
     loaded = ModelBundle.load(spark, outputs.path("models"))
 
     def applied(bundle: ModelBundle, name: str) -> DataFrame:
-        indicators = bundle.encoder.indicator_array().alias("indicators")
-        result = F.struct("segment", "probability", indicators).alias(name)
+        result = F.struct("segment", "probability", "marks").alias(name)
         return bundle.score(training).select(*KEY, result)
 
     same_score = f"abs(fitted.probability - loaded.probability) <= {RELOAD_TOLERANCE}"
@@ -89,24 +78,16 @@ def model_bundle_publish(
         applied(fitted, "fitted")
         .join(applied(loaded, "loaded"), KEY)
         .selectExpr(
-            f"""stack(2, 'encoder', fitted.indicators = loaded.indicators,
+            f"""stack(2, 'encoder', fitted.marks = loaded.marks,
                          fitted.segment, {same_score}) AS (artifact, is_same)"""
         )
         .groupBy("artifact")
         .agg(*named(n_checked="count(*)", n_changed="count(*) - count_if(is_same)"))
     )
-    inputs = {"encoder": loaded.encoder.indicators}
-    inputs |= {segment: model.inputs for segment, model in loaded.models.items()}
-    artifacts = [(name, [item.name for item in items]) for name, items in inputs.items()]
-    return (
-        literal_rows(spark, artifacts, "artifact string, features array<string>")
-        .join(checks, "artifact", "left")
-        .fillna(0)
+    uses = {"encoder": F.col("kind") == "indicator"}
+    uses |= {name: model.inputs.has(F.col("feature_no")) for name, model in loaded.models.items()}
+    artifacts = stack_by_name(
+        loaded.encoder.inputs.agg(F.lit(name), feature_names(used)).toDF("artifact", "features")
+        for name, used in uses.items()
     )
-
-
-def _tuned_settings(outputs: Outputs) -> dict[str, TreeSettings]:
-    if not outputs.has("trials"):
-        return {}
-    best = outputs.table("trials").read().where("is_best").drop("trial_no", "mean_f1", "is_best")
-    return {segment: TreeSettings(*values) for segment, *values in best.collect()}
+    return artifacts.join(checks, "artifact", "left").fillna(0)

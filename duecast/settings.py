@@ -87,7 +87,8 @@ class Settings:
         excluded_months: Snapshot months left out of every loan's history.
         lookback_months: How far back a loan's history reaches; no limit if None.
         drop_columns: Features to keep away from the models.
-        sample_size: Learn from a random sample of this many rows; from all rows if None.
+        sample_size: Fit each model on at most this many of its balanced training rows. All else,
+            from the vocabulary to the predictions, still covers every row.
         correlation_limit: An input correlated more than this with an earlier one is dropped.
         test_percent: The share of each segment that is held out.
         split_seed: Seeds samples, the holdout, undersampling and folds.
@@ -121,6 +122,8 @@ class Settings:
             value = getattr(self, name)
             if value is not None and value < 1:
                 raise ValueError(f"{name} must be at least 1, not {value}")
+        if not self.correlation_limit > 0:
+            raise ValueError(f"correlation_limit must be above 0, not {self.correlation_limit}")
         if not 0 <= self.test_percent < 100:
             raise ValueError(f"test_percent must be from 0 to 99, not {self.test_percent}")
 

@@ -32,6 +32,10 @@ class LoanBook:
             self._opened[name] = conform(self._load(name), name)
         return self._opened[name]
 
+    def with_table(self, name: str, rows: DataFrame) -> "LoanBook":
+        """The same book with `rows` in place of one table."""
+        return LoanBook(self.spark, lambda table: rows if table == name else self.table(table))
+
     def check_schemas(self) -> None:
         """Open the panel and the ledger now, so that a faulty schema stops a job at its start."""
         side_by_side(self.spark, self.table, CORE_TABLES)

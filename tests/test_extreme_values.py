@@ -20,6 +20,8 @@ PER_LOAN_JOBS = [
     "payment_timing_stats",
     "payment_cadence",
     "last_activity",
+    "payment_history_features",
+    "payment_allocation",
     "snapshot_ledger_reconciliation",
     "stream_monthly_payments",
     "stream_payment_cadence",

@@ -5,14 +5,16 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from duecast.functions.expressions import literal_rows
-from duecast.operators import encoding
+from duecast.models.boosting import with_features
+from duecast.operators import joins
 from duecast.operators.correlation import correlations, redundancy
 from duecast.operators.drift import distribution_drift
-from duecast.operators.encoding import Encoder, ModelInput, UnseenCategoryError
+from duecast.operators.encoding import Encoder, Selection, UnseenCategoryError
 from duecast.operators.metrics import (
     class_scores,
     classification_report,
@@ -23,7 +25,8 @@ from duecast.operators.metrics import (
 from duecast.plans import model_inputs
 from duecast.settings import Settings
 from duecast.sources.outputs import Outputs
-from tests.books import JANUARY
+from tests.books import JANUARY, installment, loan, snapshot, write_book
+from tests.books import product as loan_product
 from tests.support import by_key, defined, session_conf
 
 TEXT_SCHEMA = """label_month date, loanid string, beneficiarytype_s string, businesssector string,
@@ -34,10 +37,12 @@ def text_rows(spark, *rows):
     return literal_rows(spark, [(JANUARY, *row) for row in rows], TEXT_SCHEMA)
 
 
-def encoded_rows(spark, table, segments):
-    rows = spark.createDataFrame(table.assign(segment=segments))
-    values = [F.nanvl(name, F.lit(None)) for name in table]
-    return rows.select("segment", F.array(*values).alias("inputs"))
+def encoded(spark, table, segments):
+    """The encoded rows of a pandas table, and their encoder. NaN stands for null."""
+    numeric, text = list(table.select_dtypes("number")), list(table.select_dtypes("object"))
+    rows = spark.createDataFrame(pa.Table.from_pandas(table.assign(segment=segments)))
+    encoder = Encoder.of(rows, numeric, text)
+    return encoder.encode(rows), encoder
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +57,7 @@ def training(spark):
 
 def test_indicators_follow_code_point_order_and_skip_the_first_of_two(training):
     encoder = Encoder.fit(training)
-    assert [item.name for item in encoder.indicators] == [
+    assert [row.feature for row in sorted(encoder.inputs.collect()) if row.kind != "numeric"] == [
         "beneficiarytype_s_group",
         "businesssector_",
         "businesssector_Trade",
@@ -85,18 +90,16 @@ def test_unseen_values_are_refused_not_encoded_as_zeros(spark, training, tmp_pat
         encoder.accept(scoring, strict=True)
 
 
-def test_a_free_text_column_is_refused_unless_it_is_dropped(training, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_CATEGORIES", 6)
-    with pytest.raises(ValueError, match="drop_columns"):
-        Encoder.fit(training)
-    assert "businesssector" not in Encoder.fit(training, ["businesssector"]).categories
+def test_only_features_can_be_dropped(training):
+    assert "businesssector" not in Encoder.fit(training, ["businesssector"]).sizes
     with pytest.raises(ValueError, match="pay_status"):
         Encoder.fit(training, ["pay_status"])
 
 
 def test_scoring_uses_the_stored_encoder_and_sets_rejects_aside(spark, small_book, tmp_path):
     outputs = Outputs(spark, tmp_path)
-    Encoder(["principal"], {"gender": ["F"]}).publish(spark, outputs.path("encoder"))
+    women = literal_rows(spark, [("F",)], "gender string")
+    Encoder.of(women, ["principal"], ["gender"]).publish(spark, outputs.path("encoder"))
     matrix = model_inputs.scoring_matrix(spark, small_book, out_dir=tmp_path)
 
     features = defined(small_book, "scoring_features").to_pylist()
@@ -111,8 +114,8 @@ def test_dropped_columns_stay_out_of_the_matrix_and_the_encoder(spark, small_boo
     matrix = model_inputs.training_matrix(spark, small_book, settings, tmp_path)
     encoder = Encoder.load(spark, tmp_path / "encoder")
     assert "age_at_issue" not in matrix.columns
-    assert not {"gender", "age_at_issue"} & {item.source_column for item in encoder.inputs}
-    assert len(matrix.first().indicators) == len(encoder.indicators)
+    assert not {"gender", "age_at_issue"} & {row.source_column for row in encoder.inputs.collect()}
+    assert len(matrix.first().indicators) == encoder.width - len(encoder.numeric)
 
 
 def test_correlations_match_pandas_across_tasks_and_batches(spark):
@@ -126,17 +129,22 @@ def test_correlations_match_pandas_across_tasks_and_batches(spark):
             "with_gaps": np.where(gaps, np.nan, rng.normal(size=600) - base),
             "constant_outside_gaps": np.where(gaps, base, 7.7),
             "empty": np.nan,
+            "sign": np.where(base > 0, "up", "down"),
+            "kind": np.where(gaps, None, rng.choice(["x", "y", "z"], size=600)),
+            "only": "one",
         }
     )
     segments = rng.choice(["one", "two"], size=600)
-    rows = encoded_rows(spark, table, segments).repartition(5)
+    table.loc[np.flatnonzero(segments == "one")[:3], "kind"] = "rare"
+    rows, encoder = encoded(spark, table, segments)
     with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
-        result = correlations(rows, width=6).collect()
+        result = correlations(rows.repartition(5), encoder).collect()
 
-    assert len(result) == 2 * 21
-    table["far_from_zero"] -= 1e9
+    dummies = pd.get_dummies(table.fillna({"kind": "~null"}), dtype=float).drop(columns="sign_down")
+    assert len(result) == 2 * 13 * 12 // 2
+    dummies["far_from_zero"] -= 1e9
     for segment, a, b, strength in result:
-        pair = table[segments == segment].iloc[:, [a - 1, b - 1]].dropna()
+        pair = dummies[segments == segment].iloc[:, [a - 1, b - 1]].dropna()
         if pair.nunique().min() < 2:
             assert strength is None
         else:
@@ -148,21 +156,61 @@ def test_pruning_drops_a_chain_but_keeps_constants_and_tiers(spark):
     a = rng.normal(size=2000)
     b = a + 0.28 * rng.normal(size=2000)
     c = b + 0.29 * rng.normal(size=2000)
-    table = pd.DataFrame({"a": a, "b": b, "c": c, "d": 1.0, "tier": -a})
+    tier = np.where(a > 0, "(0, 7]", "(-1, 0]")
+    table = pd.DataFrame({"a": a, "b": b, "c": c, "d": 1.0, "e": np.sign(a), "overdue_tiers": tier})
     assert table.a.corr(table.c) < 0.95
-    inputs = [ModelInput(number, name, name, name) for number, name in enumerate("abcd", start=1)]
-    inputs.append(ModelInput(5, "overdue_tiers_(0, 7]", "overdue_tiers", "tier", "(0, 7]"))
 
-    result = sorted(redundancy(encoded_rows(spark, table, "only"), inputs, 0.95).collect())
+    result = sorted(redundancy(*encoded(spark, table, "only"), 0.95).collect())
     assert [(row.partner_no, row.is_dropped) for row in result] == [
         (None, False),
         (1, True),
         (2, True),
         (None, False),
-        (1, False),
+        (None, False),
+        (5, False),
     ]
 
 
+def test_pruning_finds_indicators_that_copy_or_nearly_complement_each_other(spark):
+    sector = ["a"] * 59 + ["b"] * 40 + ["c"]
+    table = pd.DataFrame({"x": 1.0, "sector": sector, "kind": ["p", "q", "r"] * 33 + ["s"]})
+    rows = by_key(redundancy(*encoded(spark, table, "only"), 0.95), "feature")
+    dropped = {name: row.partner_no for name, row in rows.items() if row.is_dropped}
+    partners = {"sector_b": "sector_a", "kind_s": "sector_c"}
+    assert dropped == {name: rows[partner].feature_no for name, partner in partners.items()}
+
+
+def test_a_book_with_thousands_of_sectors_is_encoded_and_pruned(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 100)
+    sectors = [f"sector {n:04}" for n in range(5200)] + ["trade"] * 2600
+    ids = [str(n) for n in range(len(sectors))]
+    dues = [(1, "2020-12-10", "2020-12-09"), (2, "2021-01-10")]
+    book = write_book(
+        tmp_path,
+        loan_products=[loan_product(1, False)],
+        loans=[loan(loanid) for loanid in ids],
+        loan_snapshots=[snapshot(n, "2020-12", businesssector=s) for n, s in zip(ids, sectors)],
+        loan_installments=[installment(loanid, *due) for loanid in ids for due in dues],
+    )
+    sector_places = F.expr("array_position(slice(indicators, 2, 5201), 1) - 1")
+    found = dict(
+        model_inputs.training_matrix(spark, book).select("loanid", sector_places).collect()
+    )
+    assert found == {loanid: min(int(loanid), 5200) for loanid in ids}
+    verdicts = model_inputs.correlated_feature_pruning(spark, book).collect()
+    assert len(verdicts) == 55 + 3 + 5201 and not any(row.is_dropped for row in verdicts)
+
+
+def test_the_feature_vector_is_sparse_and_skips_the_dropped_inputs(spark):
+    selection = Selection(n_numeric=3, width=9000, dropped=[5, 2, 6])
+    rows = literal_rows(
+        spark, [([7.0, 8.0, None], [4, 6, 9000])], "inputs array<double>, marks array<int>"
+    )
+    vector = with_features(rows, selection).first().features
+    assert (vector.size, vector.values.tolist()) == (8997, [7, -1, 1, 1])
+    assert [selection.number_at(place) for place in vector.indices] == [1, 3, 4, 9000]
+
+
 def test_classification_report(spark):
     pairs = [("mixed", *pair) for pair in zip([0, 0, 0, 1, 1], [0, 0, 0, 0, 1])] + [("calm", 0, 0)]
     predicted = literal_rows(spark, pairs, "segment string, pay_status int, prediction int")

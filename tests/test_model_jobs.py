@@ -1,20 +1,23 @@
 """The jobs that train, evaluate and apply models, from raw tables to their results."""
 
+import shutil
 from collections import Counter
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from duecast.catalog import JOBS
 from duecast.concurrency import side_by_side
-from duecast.models.bundle import ModelBundle
+from duecast.models.bundle import LookAheadError, ModelBundle
 from duecast.operators.segments import PROVISIONS, SEGMENTS
 from duecast.plans import scoring, training
 from duecast.settings import Search, Settings, TreeSettings
 from duecast.sources.outputs import Outputs
-from tests.books import APRIL, FEBRUARY, MARCH, awkward_tables, write_mixed_book
+from tests.books import APRIL, FEBRUARY, JANUARY, MARCH, awkward_tables, write_mixed_book
 from tests.support import assert_same_rows, by_key, defined
 
 SMALL = Settings(trees=TreeSettings(n_estimators=8))
@@ -30,7 +33,8 @@ def book(medium_book, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def out_dirs(tmp_path_factory):
-    stored = ("tune_segment_models", "train_segment_models", "holdout_report", "score_next_month")
+    stored = ["tune_segment_models", "train_segment_models", "holdout_report", "score_next_month"]
+    stored += ["tuned_model_release", "holdout_confusion_matrix"]
     return {job: str(tmp_path_factory.mktemp(job)) for job in stored}
 
 
@@ -40,6 +44,8 @@ def results(spark, book, out_dirs):
     options = {
         "tune_segment_models": {"settings": replace(SMALL, search=TINY_SEARCH)},
         "train_segment_models": {"settings": replace(SMALL, search=TINY_SEARCH)},
+        "tuned_model_release": {"settings": replace(SMALL, search=TINY_SEARCH)},
+        "holdout_confusion_matrix": {},
         "walk_forward_backtest": {},
         "single_model_comparison": {},
         "boosting_round_curve": {"trees": TreeSettings(CURVE_LENGTH, min_child_weight=1)},
@@ -218,3 +224,61 @@ def test_forecast_is_near_the_real_defaults(spark, book, results, april_outcomes
     assert forecast.amount_to_collect.sum() == pytest.approx(owed.owed.sum())
     assert (forecast.expected_missed <= forecast.amount_to_collect).all()
     assert 1 / 1.5 <= forecast.expected_defaults.sum() / april_outcomes.pay_status.sum() <= 1.5
+
+
+def test_confusion_matrix_adds_up_to_the_holdout_report(spark, results, out_dirs):
+    counts = results["holdout_confusion_matrix"].set_index(["segment", "actual", "predicted"])
+    assert len(counts) == 4 * len(SEGMENTS)
+    for row in results["holdout_report"].itertuples():
+        own, label = counts.n_rows[row.segment].unstack(), row.class_label
+        assert set(counts.n_test[row.segment]) == {row.n_test}
+        found = own.loc[label].sum(), own[label].sum(), own.loc[label, label]
+        assert found == (row.support, row.n_predicted, row.n_correct)
+    assert Outputs(spark, out_dirs["holdout_confusion_matrix"]).has("models")
+
+
+def test_a_release_reports_the_best_trial_of_the_models_that_scored(spark, book, results, out_dirs):
+    release, trials = results["tuned_model_release"], results["tune_segment_models"]
+    assert sorted(release.loanid) == sorted(results["score_next_month"].loanid)
+    best = trials[trials.is_best].drop(columns=["trial_no", "is_best"])
+    expected = best.assign(n_trials=2, n_trees=2, trained_from=JANUARY, trained_to=MARCH)
+    assert len(release.merge(expected)) == len(release)
+    again = scoring.score_next_month(spark, book, out_dir=out_dirs["tuned_model_release"])
+    assert len(release.merge(again.toPandas())) == len(release)
+
+
+def test_scoring_trains_with_stored_trials_but_never_with_hindsight(
+    spark, book, out_dirs, results, tmp_path
+):
+    shutil.copytree(f"{out_dirs['tune_segment_models']}/trials", tmp_path / "trials")
+    a_month_sooner = Settings(as_of=date(2021, 3, 5))
+    with pytest.raises(LookAheadError, match="tuning up to 2021-03-01"):
+        scoring.score_next_month(spark, book, a_month_sooner, tmp_path)
+    scoring.score_next_month(spark, book, out_dir=tmp_path)
+    assert {m.n_trees for m in ModelBundle.load(spark, tmp_path / "models").models.values()} == {2}
+    with pytest.raises(LookAheadError, match="trained up to 2021-03-01"):
+        scoring.score_next_month(spark, book, a_month_sooner, tmp_path)
+
+
+def test_scored_and_unscored_loans_together_are_the_population(spark, book, results, out_dirs):
+    folder = out_dirs["score_next_month"]
+    unscored = scoring.unscored_loans(spark, book, out_dir=folder).toPandas()
+    population = defined(book, "scoring_population")["loanid"].to_pylist()
+    assert sorted([*results["score_next_month"].loanid, *unscored.loanid]) == sorted(population)
+    rejected = Outputs(spark, folder).table("rejected").read().toPandas()
+    assert set(unscored[unscored.reason == "unseen_category"].loanid) == set(rejected.loanid)
+
+
+def test_reasons_add_up_to_the_stored_models_scores(spark, book, results, out_dirs):
+    reasons = scoring.score_reasons(spark, book, out_dir=out_dirs["score_next_month"]).toPandas()
+    assert len(reasons.merge(results["score_next_month"])) == len(results["score_next_month"])
+    importances = results["feature_importance"].sort_values("feature_no")
+    for segment, own in reasons.groupby("segment"):
+        inputs = importances[importances.segment == segment]
+        credit, (base,) = np.stack(own.contributions), set(own.base_probability)
+        odds = base / (1 - base) * np.exp(credit.sum(axis=1))
+        assert list(odds / (1 + odds)) == pytest.approx(list(own.probability), abs=1e-9)
+        assert list(credit.any(axis=0)) == list(inputs.importance > 0)
+        for row, named in zip(credit, own.top_reasons):
+            raising = sorted(np.flatnonzero(row > 0), key=lambda place: -row[place])
+            assert list(named) == list(inputs.feature.iloc[raising[:3]])

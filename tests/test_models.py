@@ -9,21 +9,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from duecast.functions.expressions import literal_rows
-from duecast.models.boosting import ClassCounts, DefaultModel, estimator, feature_vector, fit
+from duecast.models.boosting import ClassCounts, DefaultModel, FitSet, fit
 from duecast.models.bundle import IncompleteBundleError, ModelBundle
 from duecast.models.datasets import SegmentData
-from duecast.models.search import Trial, best_trial
+from duecast.models.search import Trial, best_trial, cross_validate
 from duecast.models.training import Experiment
-from duecast.operators.encoding import Encoder
+from duecast.operators.encoding import Encoder, Selection
 from duecast.operators.metrics import score_quality
 from duecast.operators.segments import PROVISIONS, SEGMENTS, STATIC, VARIABLE
-from duecast.settings import DEFAULTS, FULL_GRID, FULL_SEARCH, Search, TreeSettings
+from duecast.settings import DEFAULTS, FULL_GRID, FULL_SEARCH, SHORT_SEARCH, Search, TreeSettings
 from duecast.sources.published import Publication
 from duecast.sources.scratch import materialize
-from tests.books import JANUARY
+from tests.books import FEBRUARY, JANUARY, MARCH
 from tests.support import assert_same_rows, by_key, defined, physical_plan
 
 STUMPS = TreeSettings(n_estimators=3, max_depth=1)
+TRIED_STUMPS = [Trial(1, STUMPS, 0.5)]
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +48,7 @@ def bundle(experiment):
 
 
 def constant_model(offered, kept):
-    return DefaultModel([], ClassCounts(*offered), ClassCounts(*kept), STUMPS, classifier=None)
+    return DefaultModel(Selection(0, 0), ClassCounts(*offered), ClassCounts(*kept), STUMPS, None)
 
 
 def test_models_rank_held_out_defaults_above_payers(experiment, bundle):
@@ -70,7 +71,7 @@ def test_a_segment_with_one_class_gets_a_constant(experiment):
     fit_set = replace(experiment.fit_sets[STATIC], kept=ClassCounts(payers=98, defaults=0))
     model = fit(fit_set, STUMPS, DEFAULTS)
     assert model.score(fit_set.rows).select("probability").distinct().collect() == [(0.01,)]
-    assert set(model.importances()) == {0.0}
+    assert model.importances() == {}
 
 
 def test_null_and_infinite_inputs_do_not_stop_a_fit(experiment):
@@ -81,16 +82,44 @@ def test_null_and_infinite_inputs_do_not_stop_a_fit(experiment):
     assert scores.where("probability BETWEEN 0 AND 1").count() == fit_set.kept.total
 
 
-def test_a_fit_that_ends_on_convergence_equals_the_full_fit(experiment):
-    fit_set = experiment.fit_sets[PROVISIONS]
-    trees = TreeSettings(n_estimators=40, gamma=5.0, colsample_bytree=1.0)
-    ended = fit(fit_set, trees, DEFAULTS)
-    rows = fit_set.rows.withColumn("features", feature_vector(fit_set.inputs)).coalesce(1)
-    full = replace(ended, classifier=estimator(trees, fit_set.kept, DEFAULTS).fit(rows))
-
-    assert ended.classifier.getNumTrees < full.classifier.getNumTrees == 40
-    scores = [dict(m.score(fit_set.rows)["place", "probability"].collect()) for m in (ended, full)]
-    assert scores[0] == pytest.approx(scores[1], abs=1e-4)
+def test_a_fit_has_all_of_its_trees_and_a_loss_for_each(experiment):
+    fit_set, trees = experiment.fit_sets[PROVISIONS], SHORT_SEARCH.candidates()[0]
+    model = fit(fit_set, trees, DEFAULTS)
+    losses = model.loss_by_tree(fit_set.rows)
+    assert model.n_trees == len(losses) == trees.n_estimators == 100
+    assert all(later <= earlier + 1e-9 for earlier, later in zip(losses, losses[1:]))
+    assert losses[-1] < losses[0]
+
+
+def test_mean_f1_equals_five_folds_worked_out_by_hand(spark, experiment):
+    fit_set, stump = experiment.fit_sets[PROVISIONS], TreeSettings(n_estimators=1, max_depth=2)
+    search = Search({"n_estimators": (1,), "max_depth": (2,)}, folds=5)
+    (trial,) = cross_validate(spark, {PROVISIONS: fit_set}, search, DEFAULTS)[PROVISIONS]
+
+    scores = []
+    for fold in range(5):
+        others = fit_set.rows.where(f"(class_place - 1) % 5 != {fold}")
+        counts = ClassCounts(*[others.where(f"pay_status = {label}").count() for label in (0, 1)])
+        assert fit_set.split_fold(fold, 5)[0].kept == counts
+        model = fit(FitSet(others, fit_set.inputs, counts, counts), stump, DEFAULTS)
+        held = model.score(fit_set.rows.where(f"(class_place - 1) % 5 = {fold}")).collect()
+        alarms = [row.pay_status for row in held if row.probability > 0.5]
+        scores.append(2 * sum(alarms) / (len(alarms) + sum(row.pay_status for row in held)))
+    assert trial.mean_f1 == pytest.approx(sum(scores) / 5) and trial.mean_f1 > 0.4
+
+
+def test_a_sample_size_bounds_the_fits_and_nothing_else(training, segment_data, experiment):
+    small = Experiment.from_training_set(training, replace(DEFAULTS, sample_size=60, trees=STUMPS))
+    assert_same_rows(small.encoder.vocabulary, experiment.encoder.vocabulary)
+    assert_same_rows(small.rows, experiment.rows)
+    for segment, fit_set in small.fit_sets.items():
+        whole = experiment.fit_sets[segment]
+        assert (fit_set.inputs, fit_set.offered) == (segment_data.kept[segment], whole.offered)
+        labels = [row.pay_status for row in fit_set.rows.collect()]
+        assert ClassCounts(labels.count(0), labels.count(1)) == fit_set.kept and len(labels) == 60
+        assert sum(labels) == pytest.approx(60 * whole.kept.default_rate, abs=1)
+    assert small.predictions(small.train()).dropna().count() == training.count()
+    assert small.train_pooled().models[STATIC].kept.total == 60
 
 
 def test_last_point_of_the_loss_curve_is_the_log_loss_of_the_model(experiment, bundle):
@@ -101,14 +130,14 @@ def test_last_point_of_the_loss_curve_is_the_log_loss_of_the_model(experiment, b
 
 def test_scoring_reads_the_features_once_and_asks_one_model_per_row(training, bundle):
     plan = physical_plan(bundle.score(training).select("loanid", "probability", "prediction"))
-    assert len(re.findall(r"^\(\d+\) Scan", plan, flags=re.MULTILINE)) == 1
-    assert "Exchange" not in plan
+    assert len(re.findall(r"^ReadSchema: .*loanid", plan, flags=re.MULTILINE)) == 1
+    assert " Exchange" not in plan
     assert len(re.findall(r"CASE WHEN \(segment#\d+ = \w+\) THEN", plan)) >= len(SEGMENTS)
     assert "rawPrediction" not in plan and "AS features" not in plan
 
 
 def test_a_segment_without_a_model_is_scored_as_null(training, bundle):
-    partial = ModelBundle(bundle.encoder, {STATIC: bundle.models[STATIC]})
+    partial = replace(bundle, models={STATIC: bundle.models[STATIC]})
     scores = partial.score(training).select("segment", "probability", "prediction").collect()
     assert len(scores) == training.count()
     for segment, probability, prediction in scores:
@@ -116,7 +145,7 @@ def test_a_segment_without_a_model_is_scored_as_null(training, bundle):
 
 
 def test_natural_probability_undoes_the_undersampling(training, bundle):
-    balanced = ModelBundle(bundle.encoder, {VARIABLE: constant_model((900, 100), (100, 100))})
+    balanced = replace(bundle, models={VARIABLE: constant_model((900, 100), (100, 100))})
     scores = balanced.score_modelled(training)
     assert scores.first().probability == 0.5
     assert balanced.at_natural_rate(scores).first().probability == pytest.approx(0.1)
@@ -124,7 +153,7 @@ def test_natural_probability_undoes_the_undersampling(training, bundle):
 
 def test_one_segment_can_be_trained_alone(experiment):
     alone = experiment.only([VARIABLE])
-    scores = alone.predictions(alone.train({VARIABLE: STUMPS})).collect()
+    scores = alone.predictions(alone.train({VARIABLE: TRIED_STUMPS})).collect()
     assert {row.segment for row in scores} == {VARIABLE}
     assert all(0 < row.probability < 1 for row in scores)
 
@@ -138,16 +167,16 @@ def test_a_planted_rule_is_learned_and_credited(spark):
         rows.append((JANUARY, str(number), SEGMENTS[number % 3], label, noise, signal))
     schema = """label_month date, loanid string, segment string, pay_status int,
                 noise double, signal double"""
-    encoder = Encoder(["noise", "signal"], {})
-    kept = dict.fromkeys(SEGMENTS, encoder.inputs)
-    encoded = encoder.encode(literal_rows(spark, rows, schema))
+    features = literal_rows(spark, rows, schema)
+    encoder = Encoder.of(features, ["noise", "signal"], [])
+    kept, encoded = dict.fromkeys(SEGMENTS, encoder.without()), encoder.encode(features)
     planted = Experiment.from_segments(SegmentData(encoder, encoded, kept), DEFAULTS)
 
-    fitted = planted.train(dict.fromkeys(SEGMENTS, STUMPS))
+    fitted = planted.train(dict.fromkeys(SEGMENTS, TRIED_STUMPS))
     held_out = planted.predictions(fitted).where("split = 'test'")
     for row in score_quality(held_out, ["segment"]).collect():
         assert row.auc > 0.9 and row.f1_score > 0.8
-        assert fitted.models[row.segment].importances()[1] > 0.9
+        assert fitted.models[row.segment].importances()[2] > 0.9
 
 
 def test_an_unknown_segment_is_refused(segment_data, experiment):
@@ -158,12 +187,12 @@ def test_an_unknown_segment_is_refused(segment_data, experiment):
 
 
 def test_publishing_again_replaces_the_bundle(spark, training, bundle, tmp_path):
-    ModelBundle(bundle.encoder, {STATIC: constant_model((9, 0), (9, 0))}).publish(spark, tmp_path)
+    replace(bundle, models={STATIC: constant_model((9, 0), (9, 0))}).publish(spark, tmp_path)
     assert list(ModelBundle.load(spark, tmp_path).models) == [STATIC]
 
     bundle.publish(spark, tmp_path)
     loaded = ModelBundle.load(spark, tmp_path)
-    assert loaded.encoder == bundle.encoder
+    assert (loaded.encoder, loaded.months) == (bundle.encoder, [JANUARY, FEBRUARY, MARCH])
     for segment, model in bundle.models.items():
         assert replace(loaded.models[segment], classifier=None) == replace(model, classifier=None)
     assert_same_rows(loaded.score(training), bundle.score(training))
@@ -172,7 +201,7 @@ def test_publishing_again_replaces_the_bundle(spark, training, bundle, tmp_path)
 def test_an_incomplete_bundle_is_refused(spark, bundle, tmp_path):
     with pytest.raises(IncompleteBundleError, match="no bundle"):
         ModelBundle.load(spark, tmp_path)
-    ModelBundle(bundle.encoder, {STATIC: constant_model((9, 0), (9, 0))}).publish(spark, tmp_path)
+    replace(bundle, models={STATIC: constant_model((9, 0), (9, 0))}).publish(spark, tmp_path)
     (version,) = Publication(spark, tmp_path).manifest()["folders"]
     (tmp_path / version / "encoder.json").unlink()
     with pytest.raises(IncompleteBundleError, match="lacks encoder.json"):

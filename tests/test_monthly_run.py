@@ -6,11 +6,14 @@ import pytest
 from duecast import cli
 from duecast.catalog import JOBS
 from duecast.models.bundle import ModelBundle
+from duecast.models.search import Trial, trials_table
+from duecast.operators.segments import PROVISIONS, STATIC
 from duecast.plans.monthly import monthly_run
 from duecast.settings import Settings, TreeSettings
+from duecast.sources.outputs import Outputs
 from duecast.sources.schemas import SchemaError
 from tests.books import FEBRUARY, snapshot, write_book
-from tests.support import defined
+from tests.support import assert_same_rows, defined
 
 QUICK = Settings(trees=TreeSettings(n_estimators=2))
 
@@ -23,6 +26,8 @@ def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, small_book, tmp_pa
     def stop(*_):
         raise ConnectionError("stopped")
 
+    trials = trials_table(spark, {PROVISIONS: [Trial(1, TreeSettings(n_estimators=1), 0.5)]})
+    Outputs(spark, tmp_path).table("trials").replace(trials, last_month="2021-02-01")
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(ModelBundle, "publish", stop)
         monthly_run(spark, small_book, QUICK, tmp_path)
@@ -42,6 +47,11 @@ def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, small_book, tmp_pa
         "rejected": n_scoring - n_accepted,
         "scores": n_accepted,
     }
+    stored = Outputs(spark, tmp_path / "2021-04")
+    assert_same_rows(stored.table("unscored").read(), defined(small_book, "unscored_loans"))
+    assert stored.table("holdout_confusion_matrix").read().count() == 12
+    models = ModelBundle.load(spark, stored.path("models")).models
+    assert (models[PROVISIONS].n_trees, models[STATIC].n_trees) == (1, 2)
     finished = manifests(tmp_path)
     assert [name for name in finished if "training_set" in name or "segment" in name] == [
         "2021-04/segment_datasets/_manifests/0000000001.json",

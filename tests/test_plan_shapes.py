@@ -1,11 +1,13 @@
 """The properties of the physical plans on which running at scale depends."""
 
 import re
+from functools import partial
 
 import pytest
 
 from duecast.catalog import JOBS
 from duecast.operators import features
+from duecast.operators.validation import violations
 from duecast.plans import ingest
 from duecast.settings import DEFAULTS
 from duecast.sources.book import open_book
@@ -23,7 +25,9 @@ def steps(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, flags=re.MULTILINE))
 
 
-def test_feature_plan_does_not_grow_with_the_months(spark, small_book, monkeypatch):
+def first_stored_plan(monkeypatch, job) -> str:
+    """The plan of the first table of features that `job` would store."""
+
     class Planned(Exception):
         pass
 
@@ -31,16 +35,59 @@ def test_feature_plan_does_not_grow_with_the_months(spark, small_book, monkeypat
         raise Planned(physical_plan(rows))
 
     monkeypatch.setattr(features, "materialize", stop_with_plan)
+    with pytest.raises(Planned) as stopped:
+        job()
+    return str(stopped.value)
+
+
+def test_feature_plan_does_not_grow_with_the_months(spark, small_book, monkeypatch):
     for calendar in (DEFAULTS.scoring_calendar, DEFAULTS.calendar):
-        with pytest.raises(Planned) as stopped:
-            features.cycle_features(open_book(spark, small_book), calendar)
-        plan = str(stopped.value)
-        assert steps(plan, "Scan parquet") == 6
-        assert steps(plan, "Exchange") <= 11
+        build = partial(features.cycle_features, open_book(spark, small_book), calendar)
+        plan = first_stored_plan(monkeypatch, build)
+        assert steps(plan, "Scan parquet") == 5
+        assert steps(plan, "Exchange") == 7
         assert steps(plan, "Window") == 1
         assert not re.search("Cartesian|NestedLoop|Python|SinglePartition|Broadcast|note", plan)
 
 
+@pytest.mark.parametrize(
+    "job", ["tier_default_crosstab", "training_value_counts", "train_test_split"]
+)
+def test_narrow_reports_read_only_the_label_months_payments(spark, small_book, monkeypatch, job):
+    plan = first_stored_plan(monkeypatch, partial(JOBS[job], spark, small_book))
+    assert steps(plan, "Exchange") == 4
+    assert "GreaterThanOrEqual(txn_date,1609452000000)" in plan
+    assert not re.search("txn_no|changed_date", plan)
+
+
+@pytest.mark.parametrize("job", ["open_loans", "payment_timing_stats", "due_status"])
+def test_installments_are_combined_before_their_one_shuffle(spark, small_book, job):
+    plan = physical_plan(JOBS[job](spark, small_book))
+    assert steps(plan, "Exchange") == 1
+    assert re.search(r"Exchange \(\d+\)\n\W+HashAggregate", plan)
+
+
+@pytest.mark.parametrize("job", ["violations", "approx_early_days_quantiles"])
+def test_ledger_rows_are_not_shuffled_by_loan_before_they_are_combined(spark, small_book, job):
+    with session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
+        book = open_book(spark, small_book)
+        plan = physical_plan(JOBS[job](spark, book) if job in JOBS else violations(book))
+    shuffles = re.findall(
+        r"\((\d+)\) Exchange\n(.*)\nArguments: hashpartitioning\((.*), \d+\)", plan
+    )
+    assert shuffles
+    for number, columns, key in shuffles:
+        assert "note" not in key
+        if re.fullmatch(r"loanid#\d+", key) and "product_id" not in columns:
+            assert re.search(rf"Exchange \({number}\)\n\W+HashAggregate", plan)
+
+
+def test_the_balance_does_not_rank_the_rows_again(spark, small_book):
+    assert not re.search(
+        "Window|Exchange", physical_plan(JOBS["segment_undersample"](spark, small_book))
+    )
+
+
 @pytest.mark.parametrize("job", ["payment_cadence", "payment_history_features", "last_activity"])
 def test_a_loans_transactions_are_never_gathered(spark, small_book, job):
     assert not re.search("Window|collect_", physical_plan(JOBS[job](spark, small_book)))
