@@ -63,6 +63,8 @@ class TemporaryFolder(Folder):
         self._fs.mkdirs(self._location)
         self._fs.deleteOnExit(self._location)
 
-    def remove(self) -> None:
-        self._fs.delete(self._location, True)
-        self._fs.cancelDeleteOnExit(self._location)
+    def remove(self, part: str | None = None) -> None:
+        """Remove the folder now, or only a `part` of what has been written to it."""
+        location = self._location if part is None else self._entry(part)
+        self._fs.delete(location, True)
+        self._fs.cancelDeleteOnExit(location)

@@ -46,3 +46,10 @@ def release(*stored: DataFrame) -> None:
     """Free the space of tables that `materialize` returned and that nothing will read again."""
     for rows in stored:
         _FOLDERS.pop(rows).remove()
+
+
+def release_partition(stored: DataFrame, column: str, value: str) -> None:
+    """`release` for those rows of a partitioned table that have one plain name in `column`."""
+    if not (column.isidentifier() and value.isidentifier()):
+        raise ValueError(f"{column}={value} does not name a partition")
+    _FOLDERS[stored].remove(f"rows/{column}={value}")
