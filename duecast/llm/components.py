@@ -54,8 +54,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         moved = links
         for end in ("high", "low"):
             moved = lookup(moved, parents.toDF(end, f"above_{end}", "n_rows"), [end])
-        moved = moved.selectExpr("if(low = above_high, high, above_high)", "above_low")
-        contracted = store(moved.toDF("a", "b").mapInArrow(_contract, LINKS_DDL).distinct())
+        moved = moved.selectExpr("if(low = above_high, high, above_high) AS a", "above_low AS b")
+        # Stars depend on which links share a batch, and a task that runs again must give the same.
+        ordered = moved.sortWithinPartitions("b", "a")
+        contracted = store(ordered.mapInArrow(_contract, LINKS_DDL).distinct())
         release(links, parents)
         links = contracted
 
