@@ -55,7 +55,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
         .agg(*named(label="min(label)", highest="max(label)"))
         .where("label = highest")
     )
-    texts = thinned(docs.select("doc_id", "text"), agreed, "doc_id").distinct()
+    likely = thinned(docs.select("doc_id", "text"), agreed, "doc_id")
+    # One shuffle by id serves both to merge repeated rows and to meet the labels.
+    texts = likely.repartition("doc_id").distinct()
     doc_hash = F.xxhash64("doc_id", "text").alias("doc_hash")
     return store(texts.join(agreed, "doc_id").select(doc_hash, text().alias("text"), "label"))
 
