@@ -2,6 +2,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from duecast.llm.__main__ import main
 from duecast.llm.queries import read_table
 from tests.llm.corpora import words_of
 from tests.support import by_key
@@ -60,3 +61,9 @@ def test_each_stage_removes_its_planted_case_and_leaves_the_rest(
     assert all(row[:-1] == inputs[-1][row.doc_id] and row.copy_no in (1, 2) for row in mixed)
     sizes = [sum(len(words_of(row.text)) for row in rows) for rows in (mixed, inputs[-1].values())]
     assert 1.35 < sizes[0] / sizes[1] < 1.65
+
+
+def test_command_line_writes_a_report(spark, small_corpus, tmp_path):
+    main(["benchmark_contamination", small_corpus, f"{tmp_path}/report"])
+    n_documents = read_table(spark, small_corpus, "documents").count()
+    assert spark.read.parquet(f"{tmp_path}/report").count() == n_documents
