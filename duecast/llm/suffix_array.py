@@ -86,9 +86,10 @@ def suffix_array(lines: DataFrame) -> DataFrame:
 def earlier_repeats(lines: DataFrame) -> DataFrame:
     """Runs of `n_lines` at a `PLACE` that also start at an earlier `SOURCE`. `lines` is stored.
 
-    Every maximal run is among them. Around a suffix lie nested intervals of the array that share
-    ever shorter prefixes with it. The innermost one that holds an earlier suffix gives its longest
-    repeat, and is reached at the nearest earlier suffix on one of its two sides.
+    Every maximal run is among them. Around a suffix lie nested longest-common-prefix intervals:
+    ranges of the array that share ever shorter prefixes with it. The innermost one that holds an
+    earlier suffix gives its longest repeat. That interval is reached at the nearest earlier suffix
+    on one of its two sides, and its depth is the common prefix of the two.
 
     Each partition of the array pairs up its own suffixes. The few that see past its ends are then
     paired among themselves.
