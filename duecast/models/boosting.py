@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from dataclasses import astuple, dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -93,12 +94,14 @@ class DefaultModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the `probability` of default to encoded rows."""
+        return self.apply(with_features(rows, self.inputs)).drop("features")
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """`score` for rows that have their `features` already."""
         if self.classifier is None:
             return rows.withColumn("probability", F.lit(self.kept.default_rate))
-        scored = self.classifier.transform(with_features(rows, self.inputs))
-        return scored.withColumn("probability", vector_to_array(F.col("probability"))[1]).drop(
-            "features", "rawPrediction", "prediction"
-        )
+        scored = self.classifier.transform(rows).drop("rawPrediction", "prediction")
+        return scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
 
     @property
     def n_trees(self) -> int:
@@ -129,25 +132,47 @@ class DefaultModel:
         return [deviance / 2 for deviance in self.classifier.evaluateEachIteration(labelled)]
 
 
-def with_features(rows: DataFrame, inputs: Selection) -> DataFrame:
-    """Add `features`: the selected inputs of encoded rows as one sparse vector."""
-
-    def listed(numbers: Sequence[int]) -> str:
-        return f"CAST(array({', '.join(map(str, numbers))}) AS array<int>)"
+def vector_parts(inputs: Selection, size: int) -> list[Column]:
+    """An encoded row's selected numeric inputs as a dense vector, its indicators as a sparse one.
 
-    marks = f"array_except(marks, {listed(inputs.dropped)})"
-    place = f"mark - 1 - size(filter({listed(inputs.dropped)}, no -> no < mark))"
+    Together they have `size` places. Any beyond those of the selection stay 0.
+    """
+    numeric, dropped = (
+        f"CAST(array({', '.join(map(str, numbers))}) AS array<int>)"
+        for numbers in (inputs.numeric, inputs.dropped)
+    )
     value = f"IF(abs(inputs[no - 1]) < double('inf'), inputs[no - 1], {UNKNOWN}D)"
-    fields = named(
+    marks = f"array_except(marks, {dropped})"
+    place = f"mark - {len(inputs.numeric) + 1} - size(filter({dropped}, no -> no < mark))"
+    sparse = named(
         type="0",
-        size=str(len(inputs)),
-        indices=f"{listed(range(len(inputs.numeric)))} || transform({marks}, mark -> {place})",
-        values=f"transform({listed(inputs.numeric)}, no -> {value}) || transform({marks}, m -> 1D)",
+        size=str(size - len(inputs.numeric)),
+        indices=f"transform({marks}, mark -> {place})",
+        values=f"array_repeat(1, size({marks}))",
     )
-    # A struct cannot be cast to a vector. VectorAssembler counts as nondeterministic, and would
-    # make a bundle put every row to all of its models.
-    vector = F.from_json(F.to_json(F.array(F.struct(*fields))), ArrayType(VectorUDT()))[0]
-    return rows.withColumn("features", vector)
+    return [
+        array_to_vector(F.expr(f"transform({numeric}, no -> {value})")),
+        # A struct cannot be cast to a vector, but its JSON can be read as one.
+        F.from_json(F.to_json(F.array(F.struct(*sparse))), ArrayType(VectorUDT()))[0],
+    ]
+
+
+def assembled(rows: DataFrame, parts: Sequence[Column], size: int) -> DataFrame:
+    """Add `features`: the vectors `parts` end to end."""
+
+    def stated(n_places: int) -> dict:
+        return {"ml_attr": {"num_attrs": n_places}}
+
+    # Without a stated size the assembler would run a job to find one. It joins what it is given.
+    names = [f"part_{number}" for number in range(len(parts))]
+    rows = rows.select("*", *[part.alias(n, metadata=stated(1)) for n, part in zip(names, parts)])
+    joined = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
+    return joined.withMetadata("features", stated(size)).drop(*names)
+
+
+def with_features(rows: DataFrame, inputs: Selection) -> DataFrame:
+    """Add `features`: the selected inputs of encoded rows as one vector, sparse where that pays."""
+    return assembled(rows, vector_parts(inputs, len(inputs)), len(inputs))
 
 
 def fit(fit_set: FitSet, trees: TreeSettings, settings: Settings) -> DefaultModel:

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecast.concurrency import side_by_side
-from duecast.models.boosting import ClassCounts, DefaultModel
+from duecast.models.boosting import ClassCounts, DefaultModel, assembled, vector_parts
 from duecast.models.search import Trial
 from duecast.operators.encoding import Encoder
 from duecast.operators.metrics import with_prediction
-from duecast.operators.segments import check_segment, with_segments
+from duecast.operators.segments import check_segment, segment_of, with_segments
 from duecast.settings import TreeSettings
 from duecast.sources.files import Folder
 from duecast.sources.published import Publication
@@ -65,20 +65,26 @@ class ModelBundle:
 
     def score_modelled(self, features: DataFrame) -> DataFrame:
         """`score`, without the rows of segments that have no model."""
-        return self.score(features).where(F.col("segment").isin(*self.models))
+        return self.score(features.where(segment_of().isin(*self.models)))
 
     def score_encoded(self, rows: DataFrame) -> DataFrame:
         """`score` for rows that are routed and encoded already. No model gives a null score.
 
-        The rows are read once. Spark moves each model into its own branch of the final choice, so
-        a row is put to its segment's model only.
+        The rows are read once, and each gets the vector of its own segment's inputs. Spark moves
+        each model into its branch of the final choice, so a row is put to that model only.
         """
+        width = self.encoder.width
+        parts = vector_parts(self.encoder.without(), width)
+        for segment, model in self.models.items():
+            choices = zip(vector_parts(model.inputs, width), parts)
+            parts = [F.when(F.col("segment") == segment, a).otherwise(b) for a, b in choices]
+        rows = assembled(rows, parts, width)
         columns = {segment: f"probability_{segment}" for segment in self.models}
         for segment, model in self.models.items():
-            rows = model.score(rows).withColumnRenamed("probability", columns[segment])
+            rows = model.apply(rows).withColumnRenamed("probability", columns[segment])
         own = _by_segment({segment: F.col(name) for segment, name in columns.items()})
         scores = rows.withColumn("probability", own.cast("double"))
-        return with_prediction(scores.drop(*columns.values()))
+        return with_prediction(scores.drop("features", *columns.values()))
 
     def per_segment(self, value: Callable[[DefaultModel], float]) -> Column:
         """A property of the model that serves each row's `segment`."""

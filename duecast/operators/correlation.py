@@ -79,7 +79,8 @@ def _per_indicator(rows: DataFrame) -> DataFrame:
         .selectExpr("segment", "mark", "posexplode(array_prepend(inputs, 0D)) AS (no, x)")
         .withColumn("x", F.col("x") - origin[F.col("no")])
     )
-    spread = f"IF(min(x) < max(x), var_pop(x) FILTER (WHERE mark = {_ALL}), NULL)"
+    overall = f"(x) FILTER (WHERE mark = {_ALL})"
+    spread = f"IF(min{overall} < max{overall}, var_pop{overall}, NULL)"
     statistics = named(n="double(count(x))", mean="avg(x)", variance=spread)
     return materialize(cells.groupBy("segment", "mark", "no").agg(*statistics))
 

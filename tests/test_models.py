@@ -133,7 +133,8 @@ def test_scoring_reads_the_features_once_and_asks_one_model_per_row(training, bu
     assert len(re.findall(r"^ReadSchema: .*loanid", plan, flags=re.MULTILINE)) == 1
     assert " Exchange" not in plan
     assert len(re.findall(r"CASE WHEN \(segment#\d+ = \w+\) THEN", plan)) >= len(SEGMENTS)
-    assert "rawPrediction" not in plan and "AS features" not in plan
+    assert "rawPrediction" not in plan and "AS probability_" not in plan
+    assert plan.count("AS features") == 1
 
 
 def test_a_segment_without_a_model_is_scored_as_null(training, bundle):
