@@ -13,7 +13,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,9 +36,10 @@ PREFIX_BYTES = range(3, 9)
 SUFFIX_BYTES = 4
 # The G statistic that chance exceeds once in a hundred times.
 _SIGNIFICANT = 6.63
+_LEAST_LIFT = 2.0
 _STEPS = 600
 _LOWEST_BIAS = -14.0
-_BAGS_DDL = "struct<n_sentences: long, sentences: array<long>, features: array<long>>"
+_BAGS_DDL = "struct<n_sentences: long, sentences: array<array<int>>>"
 _SENTENCES_DDL = "array<struct<start: long, sentence: string, score: double>>"
 _RESULT_DDL = f"struct<score: double, n_sentences: long, offending: {_SENTENCES_DDL}>"
 
@@ -133,16 +133,13 @@ def fit_toxicity(
     )
     release(labelled)
 
-    bags = drawn["features"].combine_chunks()
-    owners = pc.list_parent_indices(bags.field("sentences")).to_numpy().astype(np.int64)
-    numbers = owners << 32 | bags.field("sentences").flatten().to_numpy()
-    distinct, sentence = np.unique(numbers, return_inverse=True)
+    n_sentences, sentences = drawn["features"].combine_chunks().flatten()
     likelihood = NoisyOr(
         labels=drawn["label"].to_numpy(),
-        n_sentences=bags.field("n_sentences").to_numpy(),
-        owners=distinct >> 32,
-        sentence=sentence,
-        feature=bags.field("features").flatten().to_numpy(),
+        n_sentences=n_sentences.to_numpy(),
+        owners=sentences.value_parent_indices().to_numpy(),
+        sentence=sentences.flatten().value_parent_indices().to_numpy(),
+        feature=sentences.flatten().flatten().to_numpy(),
     )
     return ToxicityModel(features, *likelihood.fit(len(features), penalty))
 
@@ -205,8 +202,12 @@ def _text_indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _telling(counts: np.ndarray, sizes: np.ndarray, most: int) -> np.ndarray:
-    """The features that a G-test finds most clearly commoner in toxic documents, in order."""
-    leaning = np.flatnonzero(counts[1] * float(sizes[0]) > counts[0] * float(sizes[1]))
+    """The features that a G-test finds most clearly commoner in toxic documents, in order.
+
+    With many labels even the slightest lean of a common word is significant, yet such a word cannot
+    make a sentence toxic. So the share of toxic documents must also be `_LEAST_LIFT` times as high.
+    """
+    leaning = np.flatnonzero(counts[1] * float(sizes[0]) > counts[0] * _LEAST_LIFT * sizes[1])
     statistic, shares = np.zeros(len(leaning)), sizes[:, None] / max(sizes.sum(), 1)
     for observed in (counts[:, leaning], sizes[:, None] - counts[:, leaning]):
         expected = observed.sum(axis=0) * shares
@@ -216,8 +217,10 @@ def _telling(counts: np.ndarray, sizes: np.ndarray, most: int) -> np.ndarray:
 
 
 def _bags(features: np.ndarray, texts: pa.Array) -> pa.Array:
+    """Per text, its number of sentences and the features of those that have any."""
     sentences = _Sentences(texts)
     sentence, feature = sentences.having(features)
-    listed = [lists(sentences.owners[sentence], len(texts), each) for each in (sentence, feature)]
-    names = ["n_sentences", "sentences", "features"]
-    return pa.StructArray.from_arrays([sentences.counts, *listed], names)
+    starts = run_starts(sentence)
+    each = pa.ListArray.from_arrays(np.append(starts, len(feature)), feature.astype(np.int32))
+    listed = lists(sentences.owners[sentence[starts]], len(texts), each)
+    return pa.StructArray.from_arrays([sentences.counts, listed], ["n_sentences", "sentences"])
