@@ -1,14 +1,16 @@
 """What the classifiers share: labelled texts, feature counts over all of them, and a fit sample."""
 
+import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duecast.functions.expressions import named
+from duecast.functions.expressions import derive, named, stack_by_name
 from duecast.llm.documents import text
 from duecast.llm.tables import store, thinned
 from duecast.llm.words import slices, sorted_set
@@ -16,8 +18,10 @@ from duecast.llm.words import slices, sorted_set
 FEATURE_BITS = 21
 N_FEATURES = 1 << FEATURE_BITS
 _COUNT_BLOCKS = 64
+_BLOCK_SIZE = 2 * N_FEATURES // _COUNT_BLOCKS
 
 Indicators = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+Result = TypeVar("Result")
 
 
 @dataclass(frozen=True)
@@ -62,9 +66,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     return store(texts.join(agreed, "doc_id").select(doc_hash, text().alias("text"), "label"))
 
 
-def document_counts(labelled: DataFrame, indicators: Indicators) -> np.ndarray:
-    """Per label and feature, in how many of all the labelled texts it occurs."""
-    width = 2 * N_FEATURES // _COUNT_BLOCKS
+def document_counts(labelled: DataFrame, indicators: Indicators) -> DataFrame:
+    """In how many of all the labelled texts each feature occurs, as rows for `count_matrix`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * N_FEATURES, np.int32)
@@ -73,31 +76,56 @@ def document_counts(labelled: DataFrame, indicators: Indicators) -> np.ndarray:
                 owners, features = indicators(batch["text"][rows])
                 labels = batch["label"][rows].to_numpy()
                 np.add.at(counts, 2 * features + labels[owners], np.int32(1))
-        blocks = [pa.compress(block, "zstd", True) for block in counts.reshape(-1, width)]
+        blocks = [pa.compress(block, "zstd", True) for block in counts.reshape(-1, _BLOCK_SIZE)]
         yield pa.record_batch({"block": range(_COUNT_BLOCKS), "counts": blocks})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for row in (row for batch in batches for row in batch.to_pylist()):
-            total = totals.setdefault(row["block"], np.zeros(width, np.int64))
-            total += np.frombuffer(pa.decompress(row["counts"], 4 * width, "zstd"), np.int32)
+            total = totals.setdefault(row["block"], np.zeros(_BLOCK_SIZE, np.int64))
+            total += np.frombuffer(pa.decompress(row["counts"], 4 * _BLOCK_SIZE, "zstd"), np.int32)
         for block, total in totals.items():
-            yield pa.record_batch({"block": [block], "counts": [total.tobytes()]})
+            yield pa.record_batch({"block": [block], "counts": [pa.compress(total, "zstd", True)]})
 
     schema = "block long, counts binary"
-    summed = labelled.mapInArrow(count, schema).repartition("block").mapInArrow(add, schema)
-    counts = np.zeros((_COUNT_BLOCKS, width), np.int64)
-    for block, total in summed.collect():
-        counts[block] = np.frombuffer(total, np.int64)
+    return labelled.mapInArrow(count, schema).repartition("block").mapInArrow(add, schema)
+
+
+def count_matrix(blocks: pa.Table) -> np.ndarray:
+    """The result of `document_counts`, with a row per label and a column per feature."""
+    counts = np.zeros((_COUNT_BLOCKS, _BLOCK_SIZE), np.int64)
+    for block, total in zip(blocks["block"].to_pylist(), blocks["counts"]):
+        counts[block] = np.frombuffer(pa.decompress(total.as_py(), 8 * _BLOCK_SIZE, "zstd"), "i8")
     return counts.reshape(-1, 2).T
 
 
-def fit_sample(labelled: DataFrame, features: Column, bound: SampleBound) -> pa.Table:
+def fit_sample(labelled: DataFrame, features: Column, bound: SampleBound) -> DataFrame:
     """`label` and `features` of as many texts as the bound allows, taken in the order of a hash."""
     sized = labelled.withColumn("size", F.octet_length("text"))
     fitting = sized.where(F.col("size") <= bound.text_bytes)
-    first = fitting.select("doc_hash", "size").orderBy("doc_hash").limit(bound.documents).toArrow()
-    taken = first["doc_hash"].to_numpy()[np.cumsum(first["size"].to_numpy()) <= bound.text_bytes]
-    chosen = F.col("doc_hash") <= int(taken[-1]) if len(taken) else F.lit(False)
-    sample = fitting.where(chosen).select("doc_hash", "label", features.alias("features"))
-    return sample.toArrow().sort_by("doc_hash")
+    first = fitting.select("doc_hash", "size").orderBy("doc_hash").limit(bound.documents)
+    running = derive(first, so_far="sum(size) OVER (ORDER BY doc_hash)")
+    last = running.where(F.col("so_far") <= bound.text_bytes).agg(F.max("doc_hash")).first()[0]
+    chosen = fitting.where(F.col("doc_hash") <= last)
+    return chosen.select("doc_hash", "label", features.alias("features"))
+
+
+def on_an_executor(work: Callable[..., Result], **tables: DataFrame) -> Result:
+    """Call `work` on tables of a bounded size, as Arrow tables, and return its result.
+
+    The process that submits the jobs is often the smallest of all, and so holds only the model.
+    """
+    names = list(tables)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: dict[str, list[pa.RecordBatch]] = {name: [] for name in names}
+        for batch in batches:
+            for name in names:
+                parts[name].append(pa.RecordBatch.from_struct_array(batch[name].drop_null()))
+        result = work(**{name: pa.Table.from_batches(parts.pop(name)) for name in names})
+        pa.default_memory_pool().release_unused()
+        yield pa.record_batch({"result": [pickle.dumps(result)]})
+
+    tagged = [rows.select(F.struct("*").alias(name)) for name, rows in tables.items()]
+    never_empty = stack_by_name([*tagged, tagged[0].sparkSession.range(0, 1, numPartitions=1)])
+    return pickle.loads(never_empty.repartition(1).mapInArrow(run, "result binary").collect()[0][0])

@@ -10,6 +10,7 @@ kind of junk in words that it has never seen.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,13 @@ from pyspark.sql import functions as F
 from duecast.llm.labelled import (
     N_FEATURES,
     SampleBound,
+    count_matrix,
     distinct_pairs,
     document_counts,
     feature_ids,
     fit_sample,
     labelled_texts,
+    on_an_executor,
     sigmoid,
 )
 from duecast.llm.words import LOWER_CASE, Words, combine, lists, mix, per_text
@@ -86,28 +89,9 @@ def fit_quality(
     labelled = labelled_texts(docs, labels, label)
     counts = document_counts(labelled, ngram_indicators)
     drawn = fit_sample(labelled, per_text(_listed_ngrams, "array<int>", F.col("text")), sample)
+    model = QualityModel(*on_an_executor(partial(_fit, cost), blocks=counts, drawn=drawn))
     release(labelled)
-    texts = [features.values.to_numpy() for features in drawn["features"]]
-    classes = drawn["label"].to_numpy()
-
-    def fit(left_out: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, np.ndarray]:
-        """Ratios, weights and bias without some texts, and the margins of those."""
-        known = counts.astype(np.float32)
-        for row in np.flatnonzero(left_out):
-            known[classes[row], texts[row]] -= 1
-        ratios = log_count_ratios(known)
-        vectors = [_unit_vector(ratios, features) for features in texts]
-        used = [vectors[row] for row in np.flatnonzero(~left_out)]
-        weights, bias = fit_hinge(used, 2 * classes[~left_out] - 1, N_FEATURES, cost)
-        unused = [vectors[row] for row in np.flatnonzero(left_out)]
-        return ratios, weights, bias, [weights[at] @ values + bias for at, values in unused]
-
-    folds, margins = np.arange(len(texts)) % _FOLDS, np.zeros(len(texts))
-    for fold in range(_FOLDS):
-        margins[folds == fold] = fit(folds == fold)[-1]
-    slope, shift = fit_sigmoid(margins, classes)
-    ratios, weights, bias, _ = fit(np.zeros(len(texts), bool))
-    return QualityModel(ratios, slope * weights, slope * bias + shift)
+    return model
 
 
 def ngram_indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -179,6 +163,32 @@ def fit_sigmoid(margins: np.ndarray, classes: np.ndarray) -> tuple[float, float]
     return float(fitted[0]), float(fitted[1])
 
 
+def _fit(cost: float, blocks: pa.Table, drawn: pa.Table) -> tuple[np.ndarray, np.ndarray, float]:
+    """The fields of a `QualityModel`, from the counts and the sample."""
+    counts, order = count_matrix(blocks), np.argsort(drawn["doc_hash"].to_numpy())
+    texts = [drawn["features"][row].values.to_numpy() for row in order]
+    classes = drawn["label"].to_numpy()[order]
+
+    def fit(left_out: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, np.ndarray]:
+        """Ratios, weights and bias without some texts, and the margins of those."""
+        known = counts.astype(np.float32)
+        for row in np.flatnonzero(left_out):
+            known[classes[row], texts[row]] -= 1
+        ratios = log_count_ratios(known)
+        vectors = [_unit_vector(ratios, features) for features in texts]
+        used = [vectors[row] for row in np.flatnonzero(~left_out)]
+        weights, bias = fit_hinge(used, 2 * classes[~left_out] - 1, N_FEATURES, cost)
+        unused = [vectors[row] for row in np.flatnonzero(left_out)]
+        return ratios, weights, bias, [weights[at] @ values + bias for at, values in unused]
+
+    folds, margins = np.arange(len(texts)) % _FOLDS, np.zeros(len(texts))
+    for fold in range(_FOLDS):
+        margins[folds == fold] = fit(folds == fold)[-1]
+    slope, shift = fit_sigmoid(margins, classes)
+    ratios, weights, bias, _ = fit(np.zeros(len(texts), bool))
+    return ratios, slope * weights, slope * bias + shift
+
+
 def _shapes(words: Words, hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     place = np.arange(len(hashes))
     fresh = (hashes != np.roll(hashes, 1)) | (owners != np.roll(owners, 1))

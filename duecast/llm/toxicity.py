@@ -20,11 +20,13 @@ from duecast.llm.documents import with_fields
 from duecast.llm.labelled import (
     N_FEATURES,
     SampleBound,
+    count_matrix,
     distinct_pairs,
     document_counts,
     feature_ids,
     fit_sample,
     labelled_texts,
+    on_an_executor,
     sigmoid,
 )
 from duecast.llm.words import ALPHANUMERIC, SPACE, Words, hash_ranges, lists, per_text, run_starts
@@ -127,21 +129,13 @@ def fit_toxicity(
     """
     labelled = labelled_texts(docs, labels, label)
     sizes = np.array(labelled.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
-    features = _telling(document_counts(labelled, _text_indicators), sizes, max_features)
-    drawn = fit_sample(
-        labelled, per_text(partial(_bags, features), _BAGS_DDL, F.col("text")), sample
-    )
+    counts = document_counts(labelled, _text_indicators)
+    features = on_an_executor(partial(_telling, sizes, max_features), blocks=counts)
+    bags = per_text(partial(_bags, features), _BAGS_DDL, F.col("text"))
+    drawn = fit_sample(labelled, bags, sample)
+    weights, bias = on_an_executor(partial(_fit, len(features), penalty), drawn=drawn)
     release(labelled)
-
-    n_sentences, sentences = drawn["features"].combine_chunks().flatten()
-    likelihood = NoisyOr(
-        labels=drawn["label"].to_numpy(),
-        n_sentences=n_sentences.to_numpy(),
-        owners=sentences.value_parent_indices().to_numpy(),
-        sentence=sentences.flatten().value_parent_indices().to_numpy(),
-        feature=sentences.flatten().flatten().to_numpy(),
-    )
-    return ToxicityModel(features, *likelihood.fit(len(features), penalty))
+    return ToxicityModel(features, weights, bias)
 
 
 @dataclass(frozen=True)
@@ -186,6 +180,19 @@ class NoisyOr:
         return values[:-1], float(values[-1])
 
 
+def _fit(n_features: int, penalty: float, drawn: pa.Table) -> tuple[np.ndarray, float]:
+    drawn = drawn.sort_by("doc_hash")
+    n_sentences, sentences = drawn["features"].combine_chunks().flatten()
+    likelihood = NoisyOr(
+        labels=drawn["label"].to_numpy(),
+        n_sentences=n_sentences.to_numpy(),
+        owners=sentences.value_parent_indices().to_numpy(),
+        sentence=sentences.flatten().value_parent_indices().to_numpy(),
+        feature=sentences.flatten().flatten().to_numpy(),
+    )
+    return likelihood.fit(n_features, penalty)
+
+
 def _word_features(words: Words) -> np.ndarray:
     """A row of feature ids per kind of feature, with a column per word."""
     data, starts, ends = words.data, words.starts, words.ends
@@ -201,12 +208,13 @@ def _text_indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return distinct_pairs(np.tile(words.owners(), len(ids)), ids.ravel())
 
 
-def _telling(counts: np.ndarray, sizes: np.ndarray, most: int) -> np.ndarray:
+def _telling(sizes: np.ndarray, most: int, blocks: pa.Table) -> np.ndarray:
     """The features that a G-test finds most clearly commoner in toxic documents, in order.
 
     With many labels even the slightest lean of a common word is significant, yet such a word cannot
     make a sentence toxic. So the share of toxic documents must also be `_LEAST_LIFT` times as high.
     """
+    counts = count_matrix(blocks)
     leaning = np.flatnonzero(counts[1] * float(sizes[0]) > counts[0] * _LEAST_LIFT * sizes[1])
     statistic, shares = np.zeros(len(leaning)), sizes[:, None] / max(sizes.sum(), 1)
     for observed in (counts[:, leaning], sizes[:, None] - counts[:, leaning]):

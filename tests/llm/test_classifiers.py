@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from duecast.functions.expressions import literal_rows
-from duecast.llm.labelled import SampleBound, document_counts, fit_sample, labelled_texts
+from duecast.llm.labelled import (
+    SampleBound,
+    count_matrix,
+    document_counts,
+    fit_sample,
+    labelled_texts,
+)
 from duecast.llm.quality import fit_hinge, fit_quality, log_count_ratios, ngram_indicators
 from duecast.llm.queries import quality_scores, read_table, toxicity_scores, training_labels
 from duecast.llm.toxicity import NoisyOr, fit_toxicity
@@ -56,9 +62,11 @@ def test_unusable_labels_are_ignored_and_only_the_fit_is_bounded(spark):
     ]
     labelled = labelled_texts(docs, literal_rows(spark, given, "doc_id long, good int"), "good")
     assert sorted(row[1:] for row in labelled.collect()) == [("", 1), ("a b", 0), *[("a b", 1)] * 2]
-    assert document_counts(labelled, ngram_indicators).max(axis=1).tolist() == [1, 2]
-    assert len(fit_sample(labelled, F.col("text"), SampleBound(2, 100))) == 2
-    assert "".join(fit_sample(labelled, F.col("text"), SampleBound(9, 4))[2].to_pylist()) == "a b"
+    counts = count_matrix(document_counts(labelled, ngram_indicators).toArrow())
+    assert counts.max(axis=1).tolist() == [1, 2]
+    assert fit_sample(labelled, F.col("text"), SampleBound(2, 100)).count() == 2
+    within_four_bytes = fit_sample(labelled, F.col("text"), SampleBound(9, 4)).collect()
+    assert "".join(row.features for row in within_four_bytes) == "a b"
 
 
 def test_count_ratios_lean_to_the_class_where_a_feature_is_commoner():
