@@ -12,14 +12,11 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecast.llm.messages import Inbox, deliver, keep, send
+from duecast.llm.messages import Inbox, Post, deliver, keep, receive, send
 from duecast.llm.seating import draw_tables
-from duecast.llm.tables import store
 from duecast.llm.words import combine, mix
-from duecast.sources.scratch import release
 
 _SHARDS_PER_TALLY = 3
 _DISH = -1
@@ -55,41 +52,36 @@ class Sampler:
         return len(self.discounts)
 
 
-def predict_ngrams(chunks: DataFrame, sampler: Sampler) -> tuple[DataFrame, int, int]:
-    """Answer the stored `ngrams` messages of `chunks`, and release that table.
+def predict_ngrams(chunks: Post, sampler: Sampler) -> tuple[Post, int, int]:
+    """Answer the `ngrams` messages of `chunks`, which are discarded once they have been read.
 
     A message lists training counts, 0 for an n-gram that is only asked about, and tokens. Returns
-    stored `predictions` with each n-gram's probability and its last token's training count, and
-    the numbers of training tokens and of distinct ones.
+    `predictions` with each n-gram's probability and its last token's training count, and the
+    numbers of training tokens and of distinct ones.
     """
-    ngrams = _only(chunks, "ngrams")
-    n_tallies = (ngrams.agg(F.max("receiver")).first()[0] or 0) // _SHARDS_PER_TALLY + 1
-    shards = store(deliver(partial(_open_shard, sampler, n_tallies), ngrams), "kind")
-    release(chunks)
-    tallies = store(deliver(_open_tally, _only(shards, "keys")), "kind")
-    sizes = _only(tallies, "size").groupBy("receiver").applyInArrow(_read_size, "n long, v long")
+    n_tallies = (chunks["ngrams"].agg(F.max("receiver")).first()[0] or 0) // _SHARDS_PER_TALLY + 1
+    shards = Post(deliver(partial(_open_shard, sampler, n_tallies), chunks["ngrams"]))
+    chunks.discard("ngrams")
+    tallies = Post(deliver(_open_tally, shards["keys"]))
+    shards.discard("keys")
+    sizes = receive(_read_size, "n long, v long", tallies["size"])
     n_tokens, n_types = (n or 0 for n in sizes.agg(F.sum("n"), F.sum("v")).first())
 
-    state = shards
-    for sweep in range(sampler.burn_in + sampler.samples + 1):
-        reports = _only(tallies, "index"), _only(state, "counts")
-        totals = deliver(partial(_add_counts, sampler, sweep), *reports)
-        kept = _only(shards, "cells"), _only(tallies, "dishes"), _only(state, "seating"), totals
-        if sweep < sampler.burn_in + sampler.samples:
-            moved = deliver(partial(_reseat, sampler, n_types, sweep), *kept)
+    state, last = shards, sampler.burn_in + sampler.samples
+    for sweep in range(last + 1):
+        totals = deliver(partial(_add_counts, sampler, sweep), tallies["index"], state["counts"])
+        known = shards["cells"], tallies["dishes"], state["seating"], totals
+        if sweep < last:
+            moved = deliver(partial(_reseat, sampler, n_types, sweep), *known)
         else:
-            moved = deliver(partial(_answer, sampler, n_types), *kept, _only(shards, "requests"))
-        before, state = state, store(moved, "kind")
-        if before is not shards:
-            release(before)
-    release(shards, tallies)
+            moved = deliver(partial(_answer, sampler, n_types), *known, shards["requests"])
+        before, state = state, Post(moved)
+        before.discard("seating", "counts")
+    shards.discard("cells", "requests")
+    tallies.discard("index", "dishes", "size")
     return state, n_tokens, n_types
 
 
-def _only(messages: DataFrame, kind: str) -> DataFrame:
-    return messages.where(F.col("kind") == kind)
-
-
 class _Cells:
     """The fixed structure of a shard. A slot is a restaurant or a dish that it needs totals of.
 
@@ -213,8 +205,8 @@ def _open_tally(inbox: Inbox) -> Iterator[pa.RecordBatch]:
     yield send("dishes", inbox.block, shards, seen[index], owned)
 
 
-def _read_size(messages: pa.Table) -> pa.Table:
-    return pa.table(Inbox(messages).read("size"), ["n", "v"])
+def _read_size(inbox: Inbox) -> pa.Table:
+    return pa.table(inbox.read("size"), ["n", "v"])
 
 
 def _add_counts(sampler: Sampler, sweep: int, inbox: Inbox) -> Iterator[pa.RecordBatch]:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from duecast.llm.documents import DOC, DOC_DDL, attach, identity
 from duecast.llm.franchise import Sampler, predict_ngrams
-from duecast.llm.messages import MESSAGES_DDL, Inbox, keep, send
+from duecast.llm.messages import MESSAGES_DDL, Inbox, Post, keep, receive, send
 from duecast.llm.tables import store
 from duecast.llm.words import LOWER_CASE, Words, combine, mix, ranges, run_starts, slices
 from duecast.sources.scratch import release
@@ -38,6 +38,8 @@ from duecast.sources.scratch import release
 SHARD_TOKENS = 1_500_000
 UNIGRAM_SMOOTHING = 0.1
 _CHUNK_BYTES = 6 << 20
+# Room in the numbering. It is a prime, so that chunks spread evenly over any number of tasks.
+_CHUNKS_PER_TASK = 2**31 - 1
 _PROBE_EVERY = 16
 _FREQUENT_TOKENS = 1 << 20
 _PARTS_PER_SHARD = 16
@@ -64,16 +66,13 @@ def score_documents(
     learn = F.lit(True) if learn_from is None else F.coalesce(learn_from, F.lit(False))
     texts = docs.select(*identity(), learn.alias("learn"), "text")
     cut = partial(_cut_chunks, _plan_layout(texts, shard_tokens), sampler.order)
-    chunks = store(texts.mapInArrow(cut, MESSAGES_DDL), "kind")
-    occurrences = store(chunks.where("kind = 'occurrences'"))
-    predicted, n_tokens, n_types = predict_ngrams(chunks, sampler)
-
-    def add_up(messages: pa.Table) -> pa.Table:
-        return _add_up(Inbox(messages), n_tokens, n_types)
-
-    sums = occurrences.unionByName(predicted).groupBy("receiver").applyInArrow(add_up, _SCORES_DDL)
+    chunks = Post(texts.mapInArrow(cut, MESSAGES_DDL))
+    answers, n_tokens, n_types = predict_ngrams(chunks, sampler)
+    add_up = partial(_add_up, n_tokens, n_types)
+    sums = receive(add_up, _SCORES_DDL, chunks["occurrences"], answers["predictions"])
     scores = store(sums.dropDuplicates(DOC))
-    release(occurrences, predicted)
+    chunks.discard("occurrences")
+    answers.discard("predictions")
     derived = {
         "train_tokens": F.lit(n_tokens).cast("long"),
         "perplexity": F.pow(10.0, -F.col("score") / F.col("n_tokens")),
@@ -135,7 +134,7 @@ def _cut_chunks(
     layout: _Layout, order: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     chunks = (batch[rows] for batch in batches for rows in slices(batch["text"], _CHUNK_BYTES))
-    for number, chunk in enumerate(chunks, TaskContext.get().partitionId() << 32):
+    for number, chunk in enumerate(chunks, TaskContext.get().partitionId() * _CHUNKS_PER_TASK):
         yield from _list_ngrams(layout, order, number, chunk)
 
 
@@ -168,7 +167,7 @@ def _list_ngrams(
     ]
 
 
-def _add_up(inbox: Inbox, n_tokens: int, n_types: int) -> pa.Table:
+def _add_up(n_tokens: int, n_types: int, inbox: Inbox) -> pa.Table:
     *doc, occurrences, owners = inbox.read("occurrences")
     probabilities, seen = inbox.read("predictions")
     unigram = (seen + UNIGRAM_SMOOTHING) / (n_tokens + UNIGRAM_SMOOTHING * (n_types + 1))

@@ -11,9 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from duecast.functions.expressions import stack_by_name
+from duecast.functions.expressions import derive, stack_by_name
+from duecast.llm.tables import store
 from duecast.llm.words import run_starts
+from duecast.sources.scratch import release_partition
 
 MESSAGES_DDL = "kind string, sender long, receiver long, payload binary"
 _SCHEMA = pa.schema({"kind": "string", "sender": "int64", "receiver": "int64", "payload": "binary"})
@@ -51,13 +54,38 @@ class Inbox:
         return [senders, *map(np.concatenate, zip(*parts))]
 
 
+class Post:
+    """Stored messages. Each kind can be read, and discarded, by itself."""
+
+    def __init__(self, messages: DataFrame):
+        self._messages = store(messages, "kind")
+
+    def __getitem__(self, kind: str) -> DataFrame:
+        return self._messages.where(F.col("kind") == kind)
+
+    def discard(self, *kinds: str) -> None:
+        for kind in kinds:
+            release_partition(self._messages, "kind", kind)
+
+
+def receive(handle: Callable[[Inbox], pa.Table], returns: str, *messages: DataFrame) -> DataFrame:
+    """Give each receiver its messages, and return the rows that it makes of them.
+
+    Blocks are few and of equal size, so they are dealt to tasks in turn rather than by a hash.
+    """
+    n_tasks = int(messages[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = derive(stack_by_name(messages), task=f"int(receiver % {n_tasks})")
+    groups = dealt.repartitionById(n_tasks, "task").groupBy("task", "receiver")
+    return groups.applyInArrow(lambda received: handle(Inbox(received)), returns)
+
+
 def deliver(handle: Callable[[Inbox], Iterable[pa.RecordBatch]], *messages: DataFrame) -> DataFrame:
-    """Give each receiver its messages, and return those that it sends in turn."""
+    """`receive` for receivers that send messages in turn."""
 
-    def handle_group(received: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(handle(Inbox(received)), _SCHEMA)
+    def sent(inbox: Inbox) -> pa.Table:
+        return pa.Table.from_batches(handle(inbox), _SCHEMA)
 
-    return stack_by_name(messages).groupBy("receiver").applyInArrow(handle_group, MESSAGES_DDL)
+    return receive(sent, MESSAGES_DDL, *messages)
 
 
 def _pack(arrays: Iterable[np.ndarray]) -> bytes:
