@@ -14,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from duecast.llm.messages import Inbox, Post, deliver, keep, receive, send
+from duecast.llm.messages import Inbox, Post, Route, deliver, keep, receive, relayed
 from duecast.llm.seating import draw_tables
 from duecast.llm.words import combine, mix
 
@@ -59,23 +59,25 @@ def predict_ngrams(chunks: Post, sampler: Sampler) -> tuple[Post, int, int]:
     `predictions` with each n-gram's probability and its last token's training count, and the
     numbers of training tokens and of distinct ones.
     """
-    n_tallies = (chunks["ngrams"].agg(F.max("receiver")).first()[0] or 0) // _SHARDS_PER_TALLY + 1
-    shards = Post(deliver(partial(_open_shard, sampler, n_tallies), chunks["ngrams"]))
+    route = chunks.route
+    shards = Post(deliver(partial(_open_shard, sampler, route), chunks.sent("ngrams")), route)
     chunks.discard("ngrams")
-    tallies = Post(deliver(_open_tally, shards["keys"]))
+    tallies = Post(deliver(partial(_open_tally, route), shards.sent("keys")), route)
     shards.discard("keys")
-    sizes = receive(_read_size, "n long, v long", tallies["size"])
+    sizes = receive(_read_size, "n long, v long", tallies.kept("size"))
     n_tokens, n_types = (n or 0 for n in sizes.agg(F.sum("n"), F.sum("v")).first())
 
     state, last = shards, sampler.burn_in + sampler.samples
     for sweep in range(last + 1):
-        totals = deliver(partial(_add_counts, sampler, sweep), tallies["index"], state["counts"])
-        known = shards["cells"], tallies["dishes"], state["seating"], totals
+        add = partial(_add_counts, sampler, route, sweep)
+        totals = relayed(route, "totals", deliver(add, tallies.kept("index"), state.sent("counts")))
+        known = shards.kept("cells"), state.kept("seating"), tallies.sent("dishes"), totals
         if sweep < last:
-            moved = deliver(partial(_reseat, sampler, n_types, sweep), *known)
+            moved = deliver(partial(_reseat, sampler, route, n_types, sweep), *known)
         else:
-            moved = deliver(partial(_answer, sampler, n_types), *known, shards["requests"])
-        before, state = state, Post(moved)
+            answer = partial(_answer, sampler, route, n_types)
+            moved = deliver(answer, *known, shards.kept("requests"))
+        before, state = state, Post(moved, route)
         before.discard("seating", "counts")
     shards.discard("cells", "requests")
     tallies.discard("index", "dishes", "size")
@@ -102,11 +104,11 @@ class _Cells:
             return self.observed
         return _sums(self.parents[level + 1], tables[level + 1], len(self.parents[level]))
 
-    def report(self, shard: int, tables: list[np.ndarray]) -> pa.RecordBatch:
+    def report(self, route: Route, shard: int, tables: list[np.ndarray]) -> pa.RecordBatch:
         customers = [self.customers(level, tables) for level in range(len(tables))]
         slots = np.concatenate([self.dishes, *self.restaurants])
         counts = [np.concatenate([each[0], *each]) for each in (customers, tables)]
-        return send("counts", shard, self.tallies, *[_sums(slots, each) for each in counts])
+        return route.send("counts", shard, self.tallies, *[_sums(slots, each) for each in counts])
 
 
 class _Shard:
@@ -158,7 +160,7 @@ def _sums(places: np.ndarray, values: np.ndarray, size: int = 0) -> np.ndarray:
     return np.bincount(places, values, size).astype(np.int64)
 
 
-def _open_shard(sampler: Sampler, n_tallies: int, inbox: Inbox) -> Iterator[pa.RecordBatch]:
+def _open_shard(sampler: Sampler, route: Route, inbox: Inbox) -> Iterator[pa.RecordBatch]:
     """Merge the chunks' n-grams into cells, and start each with the tables of a power law."""
     chunks, learned, last, *earlier = inbox.read_with_senders("ngrams")
     cell, dishes = pd.factorize(last, sort=True)
@@ -175,6 +177,7 @@ def _open_shard(sampler: Sampler, n_tallies: int, inbox: Inbox) -> Iterator[pa.R
     levels = np.empty(len(keys), np.int8)
     for level, own in enumerate(slots, _DISH):
         levels[own] = level
+    n_tallies = route.n_blocks // _SHARDS_PER_TALLY + 1
     tallies = ((keys >> 32) * n_tallies >> 32).astype(np.int32)
     structure = [tallies, slots[0], _sums(cell, learned)]
     structure += [each for level in zip(slots[1:], parents) for each in level]
@@ -190,11 +193,11 @@ def _open_shard(sampler: Sampler, n_tallies: int, inbox: Inbox) -> Iterator[pa.R
     yield keep("cells", shard, *structure)
     yield keep("requests", shard, chunks, np.diff(cell, prepend=0).astype(np.int32))
     yield keep("seating", shard, np.zeros(1, np.float32), *tables)
-    yield send("keys", shard, tallies, keys, levels, seen)
-    yield cells.report(shard, tables)
+    yield route.send("keys", shard, tallies, keys, levels, seen)
+    yield cells.report(route, shard, tables)
 
 
-def _open_tally(inbox: Inbox) -> Iterator[pa.RecordBatch]:
+def _open_tally(route: Route, inbox: Inbox) -> Iterator[pa.RecordBatch]:
     """Match up the shards' slots once. The first shard with a dish seats it at the top level."""
     shards, keys, levels, seen = inbox.read_with_senders("keys")
     _, first, index = np.unique(keys, return_index=True, return_inverse=True)
@@ -202,14 +205,16 @@ def _open_tally(inbox: Inbox) -> Iterator[pa.RecordBatch]:
     owned = (levels == _DISH) & (first[index] == np.arange(len(index)))
     yield keep("index", inbox.block, np.diff(index, prepend=0).astype(np.int32), levels[first])
     yield keep("size", inbox.block, np.array([seen.sum()]), np.array([np.count_nonzero(seen)]))
-    yield send("dishes", inbox.block, shards, seen[index], owned)
+    yield route.send("dishes", inbox.block, shards, seen[index], owned)
 
 
 def _read_size(inbox: Inbox) -> pa.Table:
     return pa.table(inbox.read("size"), ["n", "v"])
 
 
-def _add_counts(sampler: Sampler, sweep: int, inbox: Inbox) -> Iterator[pa.RecordBatch]:
+def _add_counts(
+    sampler: Sampler, route: Route, sweep: int, inbox: Inbox
+) -> Iterator[pa.RecordBatch]:
     steps, levels = inbox.read("index")
     index = np.cumsum(steps)
     shards, *counts = inbox.read_with_senders("counts")
@@ -219,24 +224,26 @@ def _add_counts(sampler: Sampler, sweep: int, inbox: Inbox) -> Iterator[pa.Recor
     rates = random.gamma(strength / discount + tables, discount).astype(np.float32)
     # A single customer always has one table, so no rate need be sent for it.
     needed = (counts[0] > 1) & (levels[index] != _DISH) | (levels[index] == 0)
-    yield send(
+    yield route.send(
         "totals", inbox.block, shards, customers[index], tables[index], rates[index] * needed
     )
 
 
-def _reseat(sampler: Sampler, n_types: int, sweep: int, inbox: Inbox) -> Iterator[pa.RecordBatch]:
+def _reseat(
+    sampler: Sampler, route: Route, n_types: int, sweep: int, inbox: Inbox
+) -> Iterator[pa.RecordBatch]:
     shard = _Shard(sampler, n_types, inbox)
     summed = shard.summed + shard.predictive() if sweep > sampler.burn_in else shard.summed
     shard.sweep(np.random.default_rng([sampler.seed, sweep, inbox.block, 2]))
     yield keep("seating", inbox.block, summed, *shard.tables)
-    yield shard.cells.report(inbox.block, shard.tables)
+    yield shard.cells.report(route, inbox.block, shard.tables)
 
 
-def _answer(sampler: Sampler, n_types: int, inbox: Inbox) -> Iterator[pa.RecordBatch]:
+def _answer(sampler: Sampler, route: Route, n_types: int, inbox: Inbox) -> Iterator[pa.RecordBatch]:
     shard = _Shard(sampler, n_types, inbox)
     averaged, seen = (shard.summed + shard.predictive()) / sampler.samples, shard.seen
     for parents in shard.cells.parents[1:]:
         seen = seen[parents]
     chunks, steps = inbox.read("requests")
     asked = np.cumsum(steps)
-    yield send("predictions", inbox.block, chunks, averaged[asked], seen[asked])
+    yield route.send("predictions", inbox.block, chunks, averaged[asked], seen[asked])

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from duecast.llm.documents import DOC, DOC_DDL, attach, identity
 from duecast.llm.franchise import Sampler, predict_ngrams
-from duecast.llm.messages import MESSAGES_DDL, Inbox, Post, keep, receive, send
+from duecast.llm.messages import FAN_OUT, MESSAGES_DDL, Inbox, Post, Route, keep, receive
 from duecast.llm.tables import store
 from duecast.llm.words import LOWER_CASE, Words, combine, mix, ranges, run_starts, slices
 from duecast.sources.scratch import release
@@ -52,6 +52,7 @@ def score_documents(
     learn_from: Column | None = None,
     sampler: Sampler = Sampler(),
     shard_tokens: int = SHARD_TOKENS,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Learn from the rows where `learn_from` is true (by default all), and score every row.
 
@@ -62,14 +63,17 @@ def score_documents(
 
     Adds `n_tokens`, `n_known` (tokens seen in training), `train_tokens`, `score` (the text's log10
     probability), `perplexity`, and `base_score`, that of an add-0.1 unigram model for comparison.
+    `shard_tokens` sets the memory of a task, and `fan_out` is that of the messages' `Route`.
     """
     learn = F.lit(True) if learn_from is None else F.coalesce(learn_from, F.lit(False))
     texts = docs.select(*identity(), learn.alias("learn"), "text")
-    cut = partial(_cut_chunks, _plan_layout(texts, shard_tokens), sampler.order)
-    chunks = Post(texts.mapInArrow(cut, MESSAGES_DDL))
+    layout = _plan_layout(texts, shard_tokens)
+    route = Route(layout.n_shards, fan_out)
+    cut = partial(_cut_chunks, layout, route, sampler.order)
+    chunks = Post(texts.mapInArrow(cut, MESSAGES_DDL), route)
     answers, n_tokens, n_types = predict_ngrams(chunks, sampler)
     add_up = partial(_add_up, n_tokens, n_types)
-    sums = receive(add_up, _SCORES_DDL, chunks["occurrences"], answers["predictions"])
+    sums = receive(add_up, _SCORES_DDL, chunks.kept("occurrences"), answers.sent("predictions"))
     scores = store(sums.dropDuplicates(DOC))
     chunks.discard("occurrences")
     answers.discard("predictions")
@@ -131,15 +135,15 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _cut_chunks(
-    layout: _Layout, order: int, batches: Iterator[pa.RecordBatch]
+    layout: _Layout, route: Route, order: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     chunks = (batch[rows] for batch in batches for rows in slices(batch["text"], _CHUNK_BYTES))
     for number, chunk in enumerate(chunks, TaskContext.get().partitionId() * _CHUNKS_PER_TASK):
-        yield from _list_ngrams(layout, order, number, chunk)
+        yield from _list_ngrams(layout, route, order, number, chunk)
 
 
 def _list_ngrams(
-    layout: _Layout, order: int, number: int, chunk: pa.RecordBatch
+    layout: _Layout, route: Route, order: int, number: int, chunk: pa.RecordBatch
 ) -> list[pa.RecordBatch]:
     """Send the distinct n-grams, last token first, and keep in which texts each occurs."""
     tokens, counts = _tokens(chunk["text"])
@@ -161,8 +165,9 @@ def _list_ngrams(
     learned = np.add.reduceat(learn[owners], starts, dtype=np.int32)
     occurrences = np.diff(starts, append=len(key)).astype(np.int32)
     once = by_key[starts]
+    ngrams = [codes[column[once]] for column in history]
     return [
-        send("ngrams", number, shards[once], learned, *[codes[column[once]] for column in history]),
+        route.send("ngrams", number, shards[once], learned, *ngrams),
         keep("occurrences", number, *[chunk[c].to_numpy() for c in DOC], occurrences, owners),
     ]
 

@@ -5,7 +5,10 @@ corpus itself. So all that one block has for another travels as a single compres
 """
 
 import pickle
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import count, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +21,11 @@ from duecast.llm.tables import store
 from duecast.llm.words import run_starts
 from duecast.sources.scratch import release_partition
 
+FAN_OUT = 128
 MESSAGES_DDL = "kind string, sender long, receiver long, payload binary"
 _SCHEMA = pa.schema({"kind": "string", "sender": "int64", "receiver": "int64", "payload": "binary"})
+# The sender of a merged message, whose first column names the sender of each row.
+_VARIOUS = -1
 
 
 def keep(kind: str, block: int, *arrays: np.ndarray) -> pa.RecordBatch:
@@ -27,13 +33,45 @@ def keep(kind: str, block: int, *arrays: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([[kind], [block], [block], [_pack(arrays)]], _SCHEMA)
 
 
-def send(kind: str, sender: int, receivers: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """A message to each receiver with its rows of `columns`. The receivers must be in order."""
-    starts = run_starts(receivers)
-    bounds = zip(starts, [*starts[1:], None])
-    payloads = [_pack(column[start:end] for column in columns) for start, end in bounds]
-    n = len(starts)
-    return pa.record_batch([[kind] * n, [sender] * n, receivers[starts], payloads], _SCHEMA)
+@dataclass(frozen=True)
+class Route:
+    """How messages find their way among about `n_blocks` receivers.
+
+    If each of very many blocks wrote to every other, messages would shrink to single values. So no
+    block writes to much more than `fan_out` others. Beyond that, rows first go to some block in the
+    right span of receivers, which merges what it gets and passes it on to narrower spans.
+    """
+
+    n_blocks: int
+    fan_out: int = FAN_OUT
+
+    def __post_init__(self):
+        if self.fan_out < 2:
+            raise ValueError("fan_out must be at least 2")
+
+    @property
+    def spans(self) -> list[int]:
+        """The span at each stop on the way; none if every receiver is reached directly."""
+        powers = (self.fan_out**n for n in count(1))
+        return list(takewhile(lambda span: span < self.n_blocks, powers))[::-1]
+
+    def send(
+        self, kind: str, sender: int, receivers: np.ndarray, *columns: np.ndarray
+    ) -> pa.RecordBatch:
+        """Messages that take each row of `columns` to its receiver. Those must be in order."""
+        if not self.spans:
+            return _split(kind, sender, receivers, columns)
+        return self.forward(0, kind, sender, [receivers, np.full(len(receivers), sender), *columns])
+
+    def forward(self, hop: int, kind: str, block: int, columns: list[np.ndarray]) -> pa.RecordBatch:
+        """Pass on rows that begin with their receiver and their first sender."""
+        if hop < len(self.spans):
+            span = self.spans[hop]
+            stops, sender = columns[0] % self.n_blocks // span * span + block % span, block
+        else:
+            (stops, *columns), sender = columns, _VARIOUS
+        order = np.argsort(stops, kind="stable")
+        return _split(kind, sender, stops[order], [column[order] for column in columns])
 
 
 class Inbox:
@@ -50,19 +88,25 @@ class Inbox:
         """The sender of each row, and the columns."""
         wanted = self._messages.filter(pc.field("kind") == kind).sort_by("sender")
         parts = [_unpack(payload.as_py()) for payload in wanted["payload"]]
-        senders = np.repeat(wanted["sender"].to_numpy(), [len(part[0]) for part in parts])
-        return [senders, *map(np.concatenate, zip(*parts))]
+        columns = [np.concatenate(pieces) for pieces in zip(*parts)]
+        if wanted["sender"][0].as_py() == _VARIOUS:
+            order = np.argsort(columns[0], kind="stable")
+            return [column[order] for column in columns]
+        return [np.repeat(wanted["sender"].to_numpy(), [len(part[0]) for part in parts]), *columns]
 
 
 class Post:
     """Stored messages. Each kind can be read, and discarded, by itself."""
 
-    def __init__(self, messages: DataFrame):
-        self._messages = store(messages, "kind")
+    def __init__(self, messages: DataFrame, route: Route):
+        self._messages, self.route = store(messages, "kind"), route
 
-    def __getitem__(self, kind: str) -> DataFrame:
+    def kept(self, kind: str) -> DataFrame:
         return self._messages.where(F.col("kind") == kind)
 
+    def sent(self, kind: str) -> DataFrame:
+        return relayed(self.route, kind, self.kept(kind))
+
     def discard(self, *kinds: str) -> None:
         for kind in kinds:
             release_partition(self._messages, "kind", kind)
@@ -88,6 +132,27 @@ def deliver(handle: Callable[[Inbox], Iterable[pa.RecordBatch]], *messages: Data
     return receive(sent, MESSAGES_DDL, *messages)
 
 
+def relayed(route: Route, kind: str, messages: DataFrame) -> DataFrame:
+    """What `Route.send` made, taken through all the stops on its way."""
+
+    def forward(hop: int, inbox: Inbox) -> list[pa.RecordBatch]:
+        return [route.forward(hop, kind, inbox.block, inbox.read(kind))]
+
+    for hop in range(1, len(route.spans) + 1):
+        messages = deliver(partial(forward, hop), messages)
+    return messages
+
+
+def _split(
+    kind: str, sender: int, receivers: np.ndarray, columns: Sequence[np.ndarray]
+) -> pa.RecordBatch:
+    starts = run_starts(receivers)
+    bounds = zip(starts, [*starts[1:], None])
+    payloads = [_pack(column[start:end] for column in columns) for start, end in bounds]
+    n = len(starts)
+    return pa.record_batch([[kind] * n, [sender] * n, receivers[starts], payloads], _SCHEMA)
+
+
 def _pack(arrays: Iterable[np.ndarray]) -> bytes:
     """Each byte position is compressed by itself, so small numbers in wide types cost little."""
     codec, packed = pa.Codec("zstd"), []

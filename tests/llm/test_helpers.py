@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from duecast.functions.expressions import literal_rows
 from duecast.llm.components import LINKS_DDL, connected_components
-from duecast.llm.messages import Inbox, send
+from duecast.llm.messages import Inbox, Route
 from duecast.llm.spans import merged
 from duecast.llm.words import AS_WRITTEN, Passages, Words, slices
 from tests.llm.corpora import ODD_TEXTS, words_of
@@ -48,14 +48,32 @@ def test_spans_merge_where_they_touch_or_overlap():
 
 def test_messages_arrive_unchanged_in_the_order_of_their_senders():
     wide, real = np.array([2**64 - 1, 0, 7], np.uint64), np.array([0.5, -1, 0], np.float32)
-    late = send("m", 9, np.array([4, 4]), wide[1:], real[1:])
-    early = send("m", 2, np.array([4]), wide[:1], real[:1])
+    late = Route(10).send("m", 9, np.array([4, 4]), wide[1:], real[1:])
+    early = Route(10).send("m", 2, np.array([4]), wide[:1], real[:1])
     senders, *columns = Inbox(pa.Table.from_batches([late, early])).read_with_senders("m")
     assert senders.tolist() == [2, 9, 9]
     np.testing.assert_array_equal(columns[0], wide, strict=True)
     np.testing.assert_array_equal(columns[1], real, strict=True)
 
 
+def test_relays_bound_the_messages_per_block_and_change_nothing_that_arrives():
+    route, receivers = Route(n_blocks=50, fan_out=4), np.repeat(np.arange(50), 2)
+
+    def inboxes(batches):
+        assert max(map(len, batches)) <= 4
+        messages = pa.Table.from_batches(batches)
+        blocks = messages["receiver"].to_numpy()
+        return [Inbox(messages.filter(blocks == block)) for block in np.unique(blocks)]
+
+    sent = [route.send("m", block, receivers, block * 100 + np.arange(100)) for block in range(60)]
+    for hop in (1, 2):
+        sent = [route.forward(hop, "m", inbox.block, inbox.read("m")) for inbox in inboxes(sent)]
+    assert [inbox.block for inbox in inboxes(sent)] == list(range(50))
+    for inbox in inboxes(sent):
+        expected = [(s, s * 100 + 2 * inbox.block + n) for s in range(60) for n in (0, 1)]
+        assert list(zip(*inbox.read_with_senders("m"))) == expected
+
+
 def test_components_of_a_long_path_a_star_and_a_pair(spark, spread_out):
     path = random.Random(1).sample(range(-300, 300), 200)
     links = [*zip(path, path[1:]), *[(2000, leaf) for leaf in range(1000, 1200)], (5001, 5000)]

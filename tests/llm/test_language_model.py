@@ -121,7 +121,8 @@ def test_many_shards_with_a_split_hot_word_agree_with_one(spark, spread_out):
     assert np.log([*sharded.values()]) == pytest.approx(np.log([*one_shard.values()]), rel=0.04)
 
 
-def test_scores_do_not_depend_on_the_partitioning(spark):
-    docs = documents(spark, [prose(random.Random(n), 40, 20) for n in range(60)])
+def test_scores_depend_neither_on_the_partitioning_nor_on_the_route(spark):
+    docs = documents(spark, [prose(random.Random(n), 40, 20) for n in range(200)])
     sampler = Sampler(burn_in=0, samples=1)
-    assert_same_rows(*[score_documents(docs.repartition(n), None, sampler, 500) for n in (1, 4)])
+    direct = score_documents(docs.coalesce(1), None, sampler, shard_tokens=1000)
+    assert_same_rows(score_documents(docs.repartition(4), None, sampler, 1000, fan_out=4), direct)
