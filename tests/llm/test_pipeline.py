@@ -15,14 +15,19 @@ def test_each_stage_removes_its_planted_case_and_leaves_the_rest(
         name: pq.read_table(f"{medium_corpus}/{name}.parquet")
         for name in ("documents", "labels", "benchmark")
     }
-    good = {row["doc_id"] for row in tables["labels"].to_pylist() if row["quality"]}
-    prose = [row["text"] for row in tables["documents"].to_pylist() if row["doc_id"] in good]
-    # Made-up documents: good prose read backwards, so that none of them is in the corpus already.
-    fresh = [" ".join(text.split()[::-1]) for text in sorted(set(prose), key=len, reverse=True)]
+    texts = {row["doc_id"]: row["text"] for row in tables["documents"].to_pylist()}
+    labels = {row["doc_id"]: row["quality"] for row in tables["labels"].to_pylist()}
+    good = {doc_id for doc_id in labels if labels[doc_id]}
+
+    # Made-up documents: labelled texts read backwards, so that none is in the corpus already.
+    def backwards(ids):
+        return sorted({" ".join(texts[n].split()[::-1]) for n in ids}, key=lambda t: (-len(t), t))
+
+    fresh, junk = backwards(good), backwards(labels.keys() - good)
     item = max(tables["benchmark"]["text"].to_pylist(), key=len).replace("\n", " ")
     planted = {
         "clean": fresh[0],
-        "junk": fresh[1].replace(" ", " | "),
+        "junk": junk[0],
         "copy": fresh[0],
         "quoting": f"{fresh[2]}\n{fresh[0]}",
         "near copy": f"{fresh[0]} coda",
