@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecast.functions.expressions import named
+from duecast.llm.housekeeping import tidy_up
 from duecast.sources.scratch import materialize
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -15,6 +16,7 @@ def store(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
     An operator with many steps then needs the disk of its largest step, not that of all together.
     """
+    tidy_up(rows.sparkSession)
     conf = rows.sparkSession.conf
     before = conf.get(SHUFFLE_CLEANUP)
     conf.set(SHUFFLE_CLEANUP, "true")
