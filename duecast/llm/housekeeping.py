@@ -1,13 +1,16 @@
-"""Keeping the submitting JVM small over the hundreds of jobs of an iterative operator.
+"""Keeping long-lived processes small over the hundreds of jobs of an iterative operator.
 
 Spark frees a finished job's broadcasts only after a garbage collection has found them unused, and
 the C allocator keeps the memory in which plans were once compiled. Left alone, the two add several
 hundred megabytes, enough for a small container to be killed.
 """
 
+import ctypes
+import sys
 import time
 from contextlib import suppress
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -17,7 +20,7 @@ _next_due = 0.0
 
 
 def tidy_up(spark: SparkSession) -> None:
-    """Collect garbage and hand free native memory back, unless that was done a moment ago."""
+    """Have the submitting JVM collect garbage and hand free memory back, unless it just did."""
     global _next_due
     began = time.monotonic()
     if began >= _next_due:
@@ -28,6 +31,13 @@ def tidy_up(spark: SparkSession) -> None:
         _next_due = began + PAUSE_FACTOR * (time.monotonic() - began)
 
 
+def release_worker_memory() -> None:
+    """Hand back what a Python worker has freed. Spark reuses it, so it would keep its peak size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _diagnostic_command(spark: SparkSession, command: str) -> str:
     java = spark._jvm.java
     bean = spark._jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")

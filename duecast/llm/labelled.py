@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from duecast.functions.expressions import derive, named, stack_by_name
 from duecast.llm.documents import text
+from duecast.llm.housekeeping import release_worker_memory
 from duecast.llm.tables import store, thinned
 from duecast.llm.words import slices, sorted_set
 
@@ -123,7 +124,7 @@ def on_an_executor(work: Callable[..., Result], **tables: DataFrame) -> Result:
             for name in names:
                 parts[name].append(pa.RecordBatch.from_struct_array(batch[name].drop_null()))
         result = work(**{name: pa.Table.from_batches(parts.pop(name)) for name in names})
-        pa.default_memory_pool().release_unused()
+        release_worker_memory()
         yield pa.record_batch({"result": [pickle.dumps(result)]})
 
     tagged = [rows.select(F.struct("*").alias(name)) for name, rows in tables.items()]

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from duecast.llm.housekeeping import release_worker_memory
+
 SLICE_BYTES = 1 << 20
 SPACE = ord(" ")
 _ODD = 0x9E3779B97F4A7C15
@@ -160,6 +162,8 @@ def per_text(work: Callable[..., pa.Array | list], returns: str, *columns: Colum
     @F.arrow_udf(spark_type)
     def over_slices(*arrays: pa.Array) -> pa.Array:
         parts = [work(*[array[rows] for array in arrays]) for rows in slices(arrays[0])]
-        return pa.concat_arrays([pa.array(part, arrow_type) for part in parts])
+        parts = [pa.array(part, arrow_type) for part in parts]
+        release_worker_memory()
+        return pa.concat_arrays(parts)
 
     return over_slices(*columns)
