@@ -29,10 +29,11 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Delete from `text` every run of lines that also starts at an earlier place in the corpus.
 
-    A run counts if it has `min_lines` lines and `min_chars` characters, without the white space
-    around each line. So a blank line or a lone brace goes only as part of a longer repeat. Earlier
-    means in a document with a smaller `doc_id` (null last) or higher up in the same one. Runs are
-    judged on the input, and the first occurrence of any line always stays.
+    A run of at least `min_lines` lines counts if it holds a letter or digit, however short it is.
+    One that holds neither needs `min_chars` characters, without the white space around each line.
+    So a blank line or a lone brace goes only as part of a longer repeat. Earlier means in a
+    document with a smaller `doc_id` (null last) or higher up in the same one. Runs are judged on
+    the input, and the first occurrence of any line always stays.
 
     Adds the original `n_lines`, `n_removed`, and the maximal `runs` deleted, each with the place of
     an earlier copy; lines count from 0. A null or empty text has no lines and stays as it is. Texts
@@ -63,7 +64,7 @@ def _delete_runs(min_lines: int, min_chars: int, texts: pa.Array, found: pa.Arra
         kept, deleted, reached = [], [], 0
         for run in sorted((tuple(run.values()) for run in runs or []), key=_longest_first):
             first, end = run[0], run[0] + run[1]
-            if end > reached and run[1] >= min_lines and _chars(lines[first:end]) >= min_chars:
+            if end > reached and run[1] >= min_lines and _has_content(lines[first:end], min_chars):
                 kept += lines[reached:first]
                 deleted.append(run)
                 reached = end
@@ -77,5 +78,6 @@ def _longest_first(run: tuple) -> tuple:
     return run[0], -run[1], run
 
 
-def _chars(lines: list[bytes]) -> int:
-    return sum(len(line.strip().decode(errors="replace")) for line in lines)
+def _has_content(lines: list[bytes], min_chars: int) -> bool:
+    chars = "".join(line.strip().decode(errors="replace") for line in lines)
+    return len(chars) >= min_chars or any(map(str.isalnum, chars))

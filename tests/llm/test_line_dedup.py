@@ -1,7 +1,9 @@
 import random
+import re
 
 import pytest
 
+from corpus_pipeline import delete_repeated_lines
 from duecast.functions.expressions import literal_rows
 from duecast.llm.line_dedup import MIN_CHARS, MIN_LINES, remove_repeated_lines
 from duecast.llm.queries import read_table, repeated_lines
@@ -19,7 +21,8 @@ def brute_force(texts, min_lines, min_chars):
             for other in earlier.setdefault(line, []):
                 same = [a == b for a, b in zip(lines[at:], other)]
                 run = lines[at : at + [*same, False].index(False)]
-                if len(run) >= min_lines and sum(len(one.strip()) for one in run) >= min_chars:
+                long = sum(len(one.strip()) for one in run) >= min_chars
+                if len(run) >= min_lines and (long or re.search(r"[^\W_]", "".join(run))):
                     gone.update(range(at, at + len(run)))
             earlier[line].append(lines[at:])
         yield text and "\n".join(line for at, line in enumerate(lines) if at not in gone), len(gone)
@@ -68,3 +71,17 @@ def test_the_first_copy_stays_even_if_its_row_is_repeated(spark):
     cleaned = remove_repeated_lines(docs, min_lines=2, min_chars=0).orderBy("doc_id").collect()
     assert [row.text for row in cleaned] == ["", "a\nb\nc", "a\nb\nc", "x\ny"]
     assert cleaned[-1][2:] == (5, 3, [(1, 3, 2, 0)])
+
+
+def test_short_repeats_go_unless_they_have_no_letter_or_digit(spark):
+    # The pages and their footers are made up.
+    going, staying = ["Read more", "7", "漢", "-" * 20], ["", " ", "}", "_", "— …"]
+    footers = [*going, *staying] * 3
+    texts = [f"Page {n}\n{footer}" for n, footer in enumerate(footers)]
+    expected = [
+        f"Page {n}" if footer in going and footer in footers[:n] else texts[n]
+        for n, footer in enumerate(footers)
+    ]
+    docs = documents(spark, texts)
+    for cleaned in (remove_repeated_lines(docs), delete_repeated_lines(spark, docs, "")):
+        assert [row.text for row in sorted(cleaned.collect())] == expected
