@@ -67,6 +67,13 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     return store(texts.join(agreed, "doc_id").select(doc_hash, text().alias("text"), "label"))
 
 
+def distinct_texts(labelled: DataFrame) -> DataFrame:
+    """One stored row of `labelled_texts` for each text and label, whatever ids its copies have."""
+    copies = labelled.groupBy(F.sha2("text", 256), "label")
+    firsts = copies.agg(F.min("doc_hash").alias("doc_hash")).select("doc_hash")
+    return store(labelled.join(firsts, "doc_hash", "left_semi"))
+
+
 def document_counts(labelled: DataFrame, indicators: Indicators) -> DataFrame:
     """In how many of all the labelled texts each feature occurs, as rows for `count_matrix`."""
 

@@ -22,6 +22,7 @@ from duecast.llm.labelled import (
     SampleBound,
     count_matrix,
     distinct_pairs,
+    distinct_texts,
     document_counts,
     feature_ids,
     fit_sample,
@@ -33,7 +34,6 @@ from duecast.llm.words import ALPHANUMERIC, SPACE, Words, hash_ranges, lists, pe
 from duecast.sources.scratch import release
 
 FIT_SAMPLE = SampleBound(documents=50_000, text_bytes=128 << 20)
-MAX_FEATURES = 20_000
 PREFIX_BYTES = range(3, 9)
 SUFFIX_BYTES = 4
 # The G statistic that chance exceeds once in a hundred times.
@@ -118,19 +118,21 @@ def fit_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     penalty: float = 0.03,
-    max_features: int = MAX_FEATURES,
     sample: SampleBound = FIT_SAMPLE,
 ) -> ToxicityModel:
     """Learn from the documents that `labels` marks 0 or 1 by `doc_id`; see `labelled_texts`.
 
-    Counts over all of them choose up to `max_features` that lean to toxic documents. The weights
+    Equal texts with the same label count once, since a copy is no new evidence about its words.
+    Counts over all texts choose every feature that leans significantly to toxic ones. The weights
     are fitted on a `sample` with an L2 `penalty`, and are never negative, so polite words cannot
     hide an insult. Without toxic examples every text scores about 0.
     """
-    labelled = labelled_texts(docs, labels, label)
+    with_copies = labelled_texts(docs, labels, label)
+    labelled = distinct_texts(with_copies)
+    release(with_copies)
     sizes = np.array(labelled.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
     counts = document_counts(labelled, _text_indicators)
-    features = on_an_executor(partial(_telling, sizes, max_features), blocks=counts)
+    features = on_an_executor(partial(_telling, sizes), blocks=counts)
     bags = per_text(partial(_bags, features), _BAGS_DDL, F.col("text"))
     drawn = fit_sample(labelled, bags, sample)
     weights, bias = on_an_executor(partial(_fit, len(features), penalty), drawn=drawn)
@@ -208,8 +210,8 @@ def _text_indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return distinct_pairs(np.tile(words.owners(), len(ids)), ids.ravel())
 
 
-def _telling(sizes: np.ndarray, most: int, blocks: pa.Table) -> np.ndarray:
-    """The features that a G-test finds most clearly commoner in toxic documents, in order.
+def _telling(sizes: np.ndarray, blocks: pa.Table) -> np.ndarray:
+    """All features that a G-test finds clearly commoner in toxic documents, in order.
 
     With many labels even the slightest lean of a common word is significant, yet such a word cannot
     make a sentence toxic. So the share of toxic documents must also be `_LEAST_LIFT` times as high.
@@ -220,8 +222,7 @@ def _telling(sizes: np.ndarray, most: int, blocks: pa.Table) -> np.ndarray:
     for observed in (counts[:, leaning], sizes[:, None] - counts[:, leaning]):
         expected = observed.sum(axis=0) * shares
         statistic += 2 * (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
-    best = np.argsort(-statistic, kind="stable")[:most]
-    return np.sort(leaning[best[statistic[best] > _SIGNIFICANT]])
+    return leaning[statistic > _SIGNIFICANT]
 
 
 def _bags(features: np.ndarray, texts: pa.Array) -> pa.Array:

@@ -143,3 +143,32 @@ def test_document_labels_are_enough_to_locate_the_offending_sentence(spark):
     )
     assert rows[1].score < 0.2 and rows[1].offending == []
     assert rows[2][2:] == rows[3][2:] == (0.0, 0, [])
+
+
+def fit_with_more_toxic_texts(spark, more):
+    """A model of 400 short texts, 20 of them with a made-up insult, and of `more` toxic ones."""
+    chance = random.Random(8)
+    marks = [int(n % 20 == 0) for n in range(400)]
+    texts = [f"{prose(chance, 12, 50)}. w1{' grobnik' * mark}" for mark in marks]
+    labels = labels_of(spark, marks + [1] * len(more), "toxic")
+    return fit_toxicity(documents(spark, texts + more), labels)
+
+
+def long_text(n_words):
+    chance = random.Random(9)
+    return " ".join("".join(chance.choices("acdefhjlmpqstuvxyz", k=10)) for _ in range(n_words))
+
+
+def test_hundreds_of_copies_of_a_long_toxic_text_count_as_one(spark):
+    once, copied = (fit_with_more_toxic_texts(spark, [long_text(4000)] * n) for n in (1, 200))
+    rows = by_key(copied.score(documents(spark, ["w2 grobnik", "w2 w3"])), "doc_id")
+    assert rows[0].score > 0.8 and rows[1].score < 0.2
+    assert np.array_equal(copied.features, once.features)
+    assert copied.weights == pytest.approx(once.weights, abs=1e-3)
+
+
+def test_every_significant_feature_is_kept_however_many_outrank_it(spark):
+    model = fit_with_more_toxic_texts(spark, [f"{long_text(4000)} {n}" for n in range(25)])
+    rows = by_key(model.score(documents(spark, ["w2 grobnik", "w2 w3"])), "doc_id")
+    assert rows[0].score > 0.8 and rows[1].score < 0.2
+    assert len(model.features) > 25_000
