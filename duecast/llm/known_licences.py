@@ -1,6 +1,7 @@
-"""The built-in licence catalogue, by SPDX identifier. Longer texts are best read from files."""
+"""The built-in licence catalogue, by SPDX identifier. Long texts lie in `licence_texts`."""
 
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 _ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose
@@ -97,10 +98,14 @@ _SUBJECTS = ["", "This work is", "This project is", "This software is", "This fi
 _VERBS = ["licensed", "released", "distributed"]
 _ARTICLES = ["", "a", "the", "the terms of the"]
 
+# What follows this line only says how to apply a licence, and many copies leave it out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 
 def known_texts() -> Iterator[tuple[str, str]]:
     """(licence, text) for each standard text, with and without a title, and for each notice."""
     yield "LicenseRef-All-Rights-Reserved", "All rights reserved."
+    yield from _long_texts()
     for licence, other_names in NAMES.items():
         names = [licence, f"{licence} License", *other_names]
         yield licence, f"SPDX-License-Identifier: {licence}"
@@ -109,3 +114,14 @@ def known_texts() -> Iterator[tuple[str, str]]:
         if licence in TEXTS:
             for title in ["", *names, *[f"The {name}" for name in names]]:
                 yield licence, f"{title}\n{TEXTS[licence]}"
+
+
+def _long_texts() -> Iterator[tuple[str, str]]:
+    """Each long licence under its own title, with and without its appendix."""
+    for file in (files("duecast.llm") / "licence_texts").iterdir():
+        if file.name.endswith(".txt"):
+            licence, whole = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+            yield licence, whole
+            terms, end, _ = whole.partition(_END_OF_TERMS)
+            if end:
+                yield licence, terms + end

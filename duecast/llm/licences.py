@@ -60,7 +60,7 @@ _NOT_WORD = r"[^\p{L}\p{N}&\n]"
 
 
 def builtin_catalogue(spark: SparkSession) -> DataFrame:
-    """`licence` and `text` of some short licences and of the usual notices for longer ones."""
+    """`licence` and `text` of common licences, and of their usual headers and notices."""
     return literal_rows(spark, known_texts(), "licence string, text string")
 
 

@@ -1,4 +1,5 @@
 import textwrap
+from importlib.resources import files
 
 import pytest
 
@@ -48,6 +49,20 @@ def test_entire_texts_match_in_any_dress_but_not_with_another_word(spark):
     assert {row.text: row.licence for row in scanned.collect()} == expected
 
 
+def test_entire_long_licences_match_without_an_own_catalogue(spark):
+    folder, end = files("duecast.llm") / "licence_texts", "END OF TERMS AND CONDITIONS"
+    names = ["Apache-2.0", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"]
+    expected = {}
+    for name in names:
+        whole = (folder / f"{name}.txt").read_text(encoding="utf-8")
+        without_appendix = "".join(whole.partition(end)[:2])
+        expected |= dict.fromkeys([whole, whole.replace("\n", "\r\n"), without_appendix], name)
+        # The added condition is made up.
+        expected[f"{whole}Not for resale."] = None
+    scanned = sorted(scan_licences(documents(spark, expected)).collect())
+    assert [row.licence for row in scanned] == list(expected.values())
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1000])
 def test_an_own_catalogue_with_ties_and_gaps(spark, spread_out, broadcast_bytes):
     entries = [
