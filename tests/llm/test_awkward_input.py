@@ -59,7 +59,9 @@ def results(request, spark, small_corpus):
         return result.dtypes, result.collect()
 
     steps = [
-        i.callspec.params["step"] for i in request.session.items if "results" in i.fixturenames
+        i.callspec.params["step"]
+        for i in request.session.items
+        if i.module is request.module and "results" in i.fixturenames
     ]
     with ThreadPoolExecutor(4) as pool:
         yield {s: [pool.submit(run, s, rows) for rows in (ROWS, [])] for s in dict.fromkeys(steps)}
