@@ -222,3 +222,23 @@ def test_full_search_draws_distinct_settings_from_the_grid():
 def test_the_earliest_of_equal_trials_wins():
     trials = [Trial(1, STUMPS, 0.2), Trial(2, STUMPS, 0.6), Trial(3, STUMPS, 0.6)]
     assert best_trial(trials).number == 2
+
+
+def test_a_search_passes_over_constant_inputs_and_fits_the_same_models(
+    spark, experiment, monkeypatch
+):
+    fit_set, fitted = experiment.fit_sets[PROVISIONS], []
+
+    def noting_fit(others, trees, settings):
+        model = fit(others, trees, settings)
+        fitted.append((others, model))
+        return model
+
+    monkeypatch.setattr("duecast.models.search.fit", noting_fit)
+    search = Search({"n_estimators": (2,), "colsample_bytree": (0.6, 1.0)}, folds=2)
+    cross_validate(spark, {PROVISIONS: fit_set}, search, DEFAULTS)
+    assert len(fitted) == 4
+    for others, model in fitted:
+        assert (len(model.inputs) < len(fit_set.inputs)) == (model.trees.colsample_bytree == 1)
+        on_all = fit(replace(others, inputs=fit_set.inputs), model.trees, DEFAULTS)
+        assert_same_rows(model.score(fit_set.rows), on_all.score(fit_set.rows))
