@@ -9,6 +9,7 @@ from duecast.catalog import JOBS
 from duecast.operators import features
 from duecast.operators.validation import violations
 from duecast.plans import ingest
+from duecast.session import METHOD_LIMIT
 from duecast.settings import DEFAULTS
 from duecast.sources.book import open_book
 from tests.support import physical_plan, session_conf
@@ -116,3 +117,13 @@ def test_a_stored_panel_is_pruned_by_month(spark, small_book, tmp_path):
     ingest.snapshot_panel_upsert(spark, small_book, tmp_path)
     plan = physical_plan(JOBS["three_month_volatility"](spark, str(tmp_path)))
     assert re.search(r"PartitionFilters: .*snapshot_month#\d+ >= 2020-10-01", plan)
+
+
+def test_a_callers_session_splits_wide_stages_unless_told_otherwise(spark, small_book, monkeypatch):
+    build = partial(JOBS["training_set"], spark, small_book)
+    with session_conf(spark, {METHOD_LIMIT: "20000"}):
+        first_stored_plan(monkeypatch, build)
+        assert spark.conf.get(METHOD_LIMIT) == "20000"
+        spark.conf.unset(METHOD_LIMIT)
+        first_stored_plan(monkeypatch, build)
+        assert spark.conf.get(METHOD_LIMIT) == "8000"
