@@ -9,15 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from duecast.functions.expressions import literal_rows
-from duecast.models.boosting import ClassCounts, DefaultModel, FitSet, fit
+from duecast.models.boosting import ClassCounts, DefaultModel, FitSet, fit, with_features
 from duecast.models.bundle import IncompleteBundleError, ModelBundle
 from duecast.models.datasets import SegmentData
+from duecast.models.release import store_holdout_reports
 from duecast.models.search import Trial, best_trial, cross_validate
 from duecast.models.training import Experiment
 from duecast.operators.encoding import Encoder, Selection
 from duecast.operators.metrics import score_quality
 from duecast.operators.segments import PROVISIONS, SEGMENTS, STATIC, VARIABLE
 from duecast.settings import DEFAULTS, FULL_GRID, FULL_SEARCH, SHORT_SEARCH, Search, TreeSettings
+from duecast.sources.outputs import Outputs
 from duecast.sources.published import Publication
 from duecast.sources.scratch import materialize
 from tests.books import FEBRUARY, JANUARY, MARCH
@@ -242,3 +244,25 @@ def test_a_search_passes_over_constant_inputs_and_fits_the_same_models(
         assert (len(model.inputs) < len(fit_set.inputs)) == (model.trees.colsample_bytree == 1)
         on_all = fit(replace(others, inputs=fit_set.inputs), model.trees, DEFAULTS)
         assert_same_rows(model.score(fit_set.rows), on_all.score(fit_set.rows))
+
+
+def test_few_inputs_give_the_same_vectors_and_scores_without_json(experiment, bundle, monkeypatch):
+    fit_set = experiment.fit_sets[PROVISIONS]
+    dense, scores = with_features(fit_set.rows, fit_set.inputs), experiment.predictions(bundle)
+    assert "json" not in physical_plan(dense).lower()
+
+    monkeypatch.setattr("duecast.models.boosting.MOST_DENSE_PLACES", 0)
+    sparse = with_features(fit_set.rows, fit_set.inputs)
+    assert by_key(dense, "place") == by_key(sparse, "place")
+    assert_same_rows(scores, experiment.predictions(bundle))
+
+
+def test_both_holdout_reports_come_from_one_scoring_of_the_test_rows(spark, tmp_path):
+    calls = spark.sparkContext.accumulator(0)
+    predict = F.udf(lambda label: calls.add(1) or label, "int")
+    rows = spark.range(30).selectExpr(
+        "'any' AS segment", "int(id % 2) AS pay_status", "IF(id < 10, 'test', 'train') AS split"
+    )
+    scores = rows.withColumn("prediction", predict("pay_status"))
+    store_holdout_reports(scores, Outputs(spark, tmp_path))
+    assert calls.value == 10
