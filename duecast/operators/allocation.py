@@ -1,11 +1,18 @@
 """Applying each loan's payments to its installments, oldest first."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from duecast.functions.expressions import derive, named, stack_by_name
 from duecast.functions.money import in_cents
-from duecast.operators.payments import distinct_payments
-from duecast.operators.ranking import running_totals
+from duecast.operators.payments import payment_rows
+from duecast.operators.ranking import running_totals, small_group_totals, tasks_for
+from duecast.sources.scratch import materialize
+
+# A loan with more payments and installments than this is cut into slices.
+MOST_ROWS_PER_LOAN = 25_000
 
 
 def allocate_payments(installments: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -14,10 +21,38 @@ def allocate_payments(installments: DataFrame, transactions: DataFrame) -> DataF
     Amounts are rounded to cents and add exactly. A reversal can uncover an installment again, so
     `covered_ms` dates the last payment before which the loan had paid less than it owed up to
     there. Sorting payments by what was paid before them, and installments among them by what is
-    owed, makes that a running maximum. No loan's rows are ever paired up or sent to one task.
+    owed, makes that a running maximum. No loan's rows are ever paired up.
+
+    Ordinary loans are shuffled whole, to as many tasks as their rows call for. The rows of a pooled
+    account are never sent to one task.
     """
-    payments = derive(distinct_payments(transactions), amount=in_cents("transactionamount"))
-    paid = running_totals(
+    tables = [
+        installments.select(
+            "loanid", "inst_no", "due_date", "paid_date", "principal_due", "interest_due"
+        ),
+        payment_rows(transactions),
+    ]
+    ids = stack_by_name(rows.select("loanid") for rows in tables)
+    sizes = ids.groupBy("loanid").count()
+    pooled = materialize(sizes.where(F.col("count") > MOST_ROWS_PER_LOAN).toDF("pool", "n_rows"))
+    is_pooled, tasks = F.expr("loanid <=> pool"), tasks_for(ids.sparkSession, ids.count())
+    by_loan = [tasks, "loanid"] if tasks else ["loanid"]
+
+    dues, payments = (
+        rows.join(F.broadcast(pooled), is_pooled, "anti").repartition(*by_loan) for rows in tables
+    )
+    ordinary = _allocated(dues, payments.distinct(), small_group_totals)
+    if pooled.isEmpty():
+        return ordinary
+    dues, payments = (rows.join(F.broadcast(pooled), is_pooled, "semi") for rows in tables)
+    return ordinary.unionByName(_allocated(dues, payments.distinct(), running_totals))
+
+
+def _allocated(
+    installments: DataFrame, payments: DataFrame, totals: Callable[..., DataFrame]
+) -> DataFrame:
+    payments = derive(payments, amount=in_cents("transactionamount"))
+    paid = totals(
         payments, ["loanid"], ["txn_date", "txn_no"], {"paid": "amount", "payment_no": "1"}
     ).select(
         "loanid",
@@ -28,10 +63,10 @@ def allocate_payments(installments: DataFrame, transactions: DataFrame) -> DataF
     )
     amount_due = f"greatest({in_cents('principal_due')} + {in_cents('interest_due')}, 0)"
     dues = installments.select("loanid", "inst_no", "due_date", "paid_date", *named(due=amount_due))
-    owed = running_totals(dues, ["loanid"], ["due_date", "inst_no"], {"level": "due"}).selectExpr(
+    owed = totals(dues, ["loanid"], ["due_date", "inst_no"], {"level": "due"}).selectExpr(
         "loanid", "inst_no", "paid_date", "due", "level", "false AS is_payment"
     )
-    merged = running_totals(
+    merged = totals(
         stack_by_name([paid, owed]),
         ["loanid"],
         ["level", "is_payment", "txn_no", "inst_no"],

@@ -1,5 +1,6 @@
 """Restated snapshots reach the training set, and payments are held against the schedule."""
 
+import re
 from datetime import date
 
 from duecast.operators.restatement import training_changes
@@ -19,7 +20,7 @@ from tests.books import (
     update,
     write_book,
 )
-from tests.support import by_key, session_conf
+from tests.support import assert_same_rows, by_key, defined, physical_plan, session_conf
 
 A, B, C, D = (letter * 24 for letter in "abcd")
 
@@ -126,3 +127,21 @@ def test_a_pooled_account_is_allocated_across_many_tasks(spark, tmp_path):
         rows = sorted(payment_allocation(spark, book).collect())
     assert [row.covered_ms for row in rows] == [*range(2, 301, 2), *[None] * 50]
     assert [row.amount_covered for row in rows] == [110] * 150 + [55] + [0] * 49
+
+
+def test_allocation_takes_as_many_tasks_as_its_rows_call_for(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("duecast.operators.ranking.ROWS_PER_TASK", 10)
+    monkeypatch.setattr("duecast.operators.allocation.MOST_ROWS_PER_LOAN", 50)
+    sizes = {A: 100, B: 20, C: 5}
+    steps = [(name, number) for name, size in sizes.items() for number in range(1, size + 1)]
+    paid = [payment(name, at, 150.0 if at % 4 else -160.0) for name, at in steps]
+    book = write_book(
+        tmp_path,
+        loan_installments=[installment(name, number, number) for name, number in steps],
+        loan_transactions=paid + paid[-40:],
+    )
+    rows, tasks = payment_allocation(spark, book), max(29, spark.sparkContext.defaultParallelism)
+    plan = physical_plan(rows)
+    assert re.search(rf"hashpartitioning\(loanid#\d+, {tasks}\)", plan)
+    assert re.search(r"hashpartitioning\(slice_group.*REPARTITION_BY_NUM", plan)
+    assert_same_rows(rows, defined(book, "payment_allocation"))
