@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duecast.operators.history import loan_histories
 from duecast.sources.exports import parse_month
 from duecast.sources.schemas import SNAPSHOT_VALUES
 
@@ -33,12 +34,27 @@ def merge_updates(panel: DataFrame, valid: DataFrame) -> DataFrame:
     The panel remembers which delivery each row came from, so updates may be applied twice, out of
     order or in several batches. Original rows have no number and lose against any update.
     """
-    newest = F.max_by(F.struct(*SNAPSHOT_VALUES, "delivery_no"), "delivery_no")
-    delivered = (
-        valid.unionByName(panel.where("delivery_no IS NOT NULL"))
-        .groupBy(*PANEL_KEY)
-        .agg(newest.alias("newest"))
-        .select(*PANEL_KEY, "newest.*")
-    )
+    delivered = _newest(valid.unionByName(panel.where("delivery_no IS NOT NULL")))
     originals = panel.where("delivery_no IS NULL").join(delivered, PANEL_KEY, "left_anti")
     return originals.unionByName(delivered)
+
+
+def start_panel(snapshots: DataFrame, valid: DataFrame) -> DataFrame:
+    """`merge_updates` for snapshots that may have repeats and have never been updated.
+
+    One shuffle, of a row per loan, serves both to drop the repeats and to meet the updates.
+    """
+    sent = valid.groupBy("loanid").agg(F.collect_set("snapshot_month").alias("sent"))
+    originals = (
+        loan_histories(snapshots, SNAPSHOT_VALUES)
+        .join(sent, "loanid", "left")
+        .select("loanid", "sent", F.inline("history"))
+        .where("array_contains(sent, snapshot_month) IS NOT TRUE")
+        .drop("sent")
+    )
+    return originals.unionByName(_newest(valid), allowMissingColumns=True)
+
+
+def _newest(deliveries: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct(*SNAPSHOT_VALUES, "delivery_no"), "delivery_no")
+    return deliveries.groupBy(*PANEL_KEY).agg(newest.alias("newest")).select(*PANEL_KEY, "newest.*")

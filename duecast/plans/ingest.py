@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duecast.concurrency import side_by_side
 from duecast.functions.expressions import derive, named, stack_by_name
 from duecast.functions.local_time import shift_month
-from duecast.operators.panel_updates import check_updates, merge_updates
+from duecast.operators.panel_updates import check_updates, merge_updates, start_panel
 from duecast.operators.schedule import AMOUNT_DUE
 from duecast.settings import DEFAULTS, Settings
 from duecast.sources.book import Source, open_book
@@ -38,16 +38,17 @@ def load_snapshot_export(
 
 
 def snapshot_panel_upsert(
-    spark: SparkSession, source: Source, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None, keep_original: bool = True
 ) -> DataFrame:
     """Merge new, late and restated snapshots into the stored panel, and return the panel.
 
     On first use the panel starts from the book's snapshots. Only months with a valid update are
     rewritten; invalid updates go to the `snapshot_quarantine` table, each once, with a reason.
+    Without `keep_original`, the snapshots are not first stored as a version of their own.
     """
     book, outputs = open_book(spark, source), Outputs(spark, out_dir)
     panel = outputs.table(PANEL, by_month="snapshot_month")
-    if not panel.exists():
+    if keep_original and not panel.exists():
         panel.replace(_as_panel(book.snapshots))
 
     valid, invalid = check_updates(book.snapshot_updates)
@@ -56,6 +57,10 @@ def snapshot_panel_upsert(
         invalid = invalid.join(quarantine.read(), "delivery_no", "left_anti")
     quarantine.append(invalid)
 
+    if not panel.exists():
+        panel.replace(start_panel(book.snapshots, valid))
+        return panel.read()
+
     # One value per calendar month. As literals they prune the panel to the folders concerned, and
     # as text they get there whatever the year, which a Python date before 1000 would not.
     sent = valid.selectExpr("string(snapshot_month)").distinct().collect()

@@ -145,3 +145,20 @@ def test_allocation_takes_as_many_tasks_as_its_rows_call_for(spark, tmp_path, mo
     assert re.search(rf"hashpartitioning\(loanid#\d+, {tasks}\)", plan)
     assert re.search(r"hashpartitioning\(slice_group.*REPARTITION_BY_NUM", plan)
     assert_same_rows(rows, defined(book, "payment_allocation"))
+
+
+def test_a_first_restatement_writes_the_merged_panel_once(spark, tmp_path):
+    book = write_book(
+        tmp_path / "book",
+        loan_snapshots=[snapshot(n, month) for n in (A, B) for month in ("2020-11", "2020-12")] * 2,
+        snapshot_updates=[
+            update(2, A, "2020-12-01", wallet=2.0),
+            update(1, A, "2020-12-01", wallet=1.0),
+            update(3, C, "2021-01-01"),
+            update(4, B, "2020-12-1", wallet=4.0),
+        ],
+    )
+    training_set_restatement(spark, book, out_dir=tmp_path / "out")
+    panel = Outputs(spark, tmp_path / "out").table("loan_snapshots")
+    assert_same_rows(panel.read(), defined(book, "snapshot_panel_upsert"))
+    assert len(list(tmp_path.glob("out/loan_snapshots/version=*"))) == 1
