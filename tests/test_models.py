@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duecast.functions.expressions import literal_rows
-from duecast.models.boosting import ClassCounts, DefaultModel, FitSet, fit, with_features
+from duecast.models.boosting import ClassCounts, DefaultModel, FitSet, _laid_out, fit, with_features
 from duecast.models.bundle import IncompleteBundleError, ModelBundle
 from duecast.models.datasets import SegmentData
 from duecast.models.release import store_holdout_reports
@@ -266,3 +266,9 @@ def test_both_holdout_reports_come_from_one_scoring_of_the_test_rows(spark, tmp_
     scores = rows.withColumn("prediction", predict("pay_status"))
     store_holdout_reports(scores, Outputs(spark, tmp_path))
     assert calls.value == 10
+
+
+def test_a_larger_fit_gets_more_tasks_rather_than_larger_ones(experiment):
+    for n_rows, tasks in ((1_000_000, 10), (3_000_000, 30)):
+        fit_set = replace(experiment.fit_sets[STATIC], kept=ClassCounts(n_rows - 1, 1))
+        assert _laid_out(fit_set).rdd.getNumPartitions() == tasks
