@@ -90,11 +90,13 @@ def _explainer(
         numeric = inputs.flatten().to_numpy(zero_copy_only=False).reshape(len(inputs), -1)
         numeric = np.where(np.isfinite(numeric), numeric, UNKNOWN)
         marked = marks.value_parent_indices().to_numpy() << 32 | marks.flatten().to_numpy()
+        marked.sort()
 
         def seen(row: np.ndarray, number: np.ndarray) -> np.ndarray:
-            values = np.isin(row << 32 | number, marked).astype(float)
-            is_numeric = number <= numeric.shape[1]
+            values, is_numeric = np.empty(len(row)), number <= numeric.shape[1]
             values[is_numeric] = numeric[row[is_numeric], number[is_numeric] - 1]
+            sought = row[~is_numeric] << 32 | number[~is_numeric]
+            values[~is_numeric] = marked.searchsorted(sought, "right") > marked.searchsorted(sought)
             return values
 
         credit = np.zeros((len(inputs), width))
@@ -107,9 +109,12 @@ def _explainer(
                 credit[row, place[node]] += value[child] - value[node]
                 node = child
         largest = np.argsort(-credit, axis=1, kind="stable")[:, :TOP_REASONS]
-        reasons = [[names[at] for at in best if own[at] > 0] for own, best in zip(credit, largest)]
+        raises = np.take_along_axis(credit, largest, axis=1) > 0
+        labels = pa.array([names.get(at) for at in range(width)], pa.string())
+        ends = np.append(0, raises.sum(axis=1).cumsum())
+        reasons = pa.ListArray.from_arrays(ends, labels.take(largest[raises]))
         contributions = pa.ListArray.from_arrays(np.arange(len(inputs) + 1) * width, credit.ravel())
-        columns = [contributions, pa.array(reasons, pa.list_(pa.string()))]
+        columns = [contributions, reasons]
         return pa.StructArray.from_arrays(columns, ["contributions", "top_reasons"])
 
     return explain
