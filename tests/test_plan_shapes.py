@@ -10,7 +10,7 @@ from duecast.operators import features
 from duecast.operators.validation import violations
 from duecast.plans import ingest
 from duecast.session import METHOD_LIMIT
-from duecast.settings import DEFAULTS
+from duecast.settings import DEFAULTS, Settings, TreeSettings
 from duecast.sources.book import open_book
 from tests.support import physical_plan, session_conf
 
@@ -127,3 +127,10 @@ def test_a_callers_session_splits_wide_stages_unless_told_otherwise(spark, small
         spark.conf.unset(METHOD_LIMIT)
         first_stored_plan(monkeypatch, build)
         assert spark.conf.get(METHOD_LIMIT) == "8000"
+
+
+def test_a_published_bundle_is_checked_in_one_pass_over_the_features(spark, small_book):
+    settings = Settings(trees=TreeSettings(n_estimators=1))
+    plan = physical_plan(JOBS["model_bundle_publish"](spark, small_book, settings))
+    assert len(re.findall(r"^ReadSchema: .*principal", plan, flags=re.MULTILINE)) == 1
+    assert "hashpartitioning(label_month" not in plan
