@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from duecast.functions.expressions import literal_rows
 from duecast.models.boosting import with_features
-from duecast.operators import joins
+from duecast.operators import correlation, encoding, joins
 from duecast.operators.correlation import correlations, redundancy
 from duecast.operators.drift import distribution_drift
 from duecast.operators.encoding import Encoder, Selection, UnseenCategoryError
@@ -27,7 +27,7 @@ from duecast.settings import Settings
 from duecast.sources.outputs import Outputs
 from tests.books import JANUARY, installment, loan, snapshot, write_book
 from tests.books import product as loan_product
-from tests.support import by_key, defined, session_conf
+from tests.support import by_key, defined, physical_plan, session_conf
 
 TEXT_SCHEMA = """label_month date, loanid string, beneficiarytype_s string, businesssector string,
                  gender string, overdue_tiers string"""
@@ -90,6 +90,25 @@ def test_unseen_values_are_refused_not_encoded_as_zeros(spark, training, tmp_pat
         encoder.accept(scoring, strict=True)
 
 
+def test_few_categories_get_the_same_marks_without_a_join(spark, monkeypatch):
+    # Made up for the test: a long text and its digest, and two texts that are not valid UTF-8.
+    texts = """NULL, '', '=', 'a', '=a', repeat('a', 63), repeat('a', 64),
+               sha2(repeat('a', 64), 256), string(X'FE'), string(X'FF'), 'unseen'"""
+    rows = spark.range(11).selectExpr("id", f"array({texts})[int(id)] AS sector")
+
+    def marked():
+        return Encoder.of(rows.where("id < 10"), [], ["sector"]).encode(rows).select("id", "marks")
+
+    listed = marked()
+    assert "Join" not in physical_plan(listed)
+    marks = dict(listed.collect())
+    assert sorted(marks.values()) == [[], *[[no] for no in range(1, 11)]] and marks[10] == []
+
+    monkeypatch.setattr(encoding, "CATEGORIES_IN_PLAN", 9)
+    joined = marked()
+    assert "Join" in physical_plan(joined) and dict(joined.collect()) == marks
+
+
 def test_only_features_can_be_dropped(training):
     assert "businesssector" not in Encoder.fit(training, ["businesssector"]).sizes
     with pytest.raises(ValueError, match="pay_status"):
@@ -151,6 +170,22 @@ def test_correlations_match_pandas_across_tasks_and_batches(spark):
             assert strength == pytest.approx(abs(pair.corr().iloc[0, 1]), abs=1e-7)
 
 
+def test_statistics_per_indicator_need_no_row_per_value(spark, monkeypatch):
+    values = [0.0, 1.0, np.nan, *(1e9 + np.arange(9))]
+    table = pd.DataFrame({"x": values, "kind": list("abc") * 4})
+    rows, _ = encoded(spark, table, ["near"] * 3 + ["far"] * 9)
+    monkeypatch.setattr(correlation, "materialize", lambda statistics: statistics)
+    statistics = correlation._per_indicator(rows.coalesce(1)).where("no = 1")
+    assert "Generate" not in physical_plan(statistics)
+
+    with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        found = {key: row[3:] for key, row in by_key(statistics, "segment", "mark").items()}
+    assert found["near", 0] == (2, 0.5, 0.25)
+    assert found["near", 4] == (0, None, None)
+    assert found["far", 0] == (9, 1e9 + 4, pytest.approx(np.var(np.arange(9))))
+    assert found["far", 2] == (3, 1e9 + 3, None)
+
+
 def test_pruning_drops_a_chain_but_keeps_constants_and_tiers(spark):
     rng = np.random.default_rng(4)
     a = rng.normal(size=2000)
@@ -211,6 +246,17 @@ def test_the_feature_vector_is_sparse_and_skips_the_dropped_inputs(spark):
     assert [selection.number_at(place) for place in vector.indices] == [1, 3, 4, 9000]
 
 
+def test_inputs_are_copied_in_runs_and_only_those_not_finite_become_unknown(spark):
+    odd = [2.0, None, np.nan, np.inf, -np.inf]
+    made = [(n, [1.0, value, 3.0, 4.0, 5.0], [7]) for n, value in enumerate(odd)]
+    rows = literal_rows(spark, made, "n int, inputs array<double>, marks array<int>")
+    vectors = with_features(rows.repartition(2), Selection(n_numeric=5, width=7, dropped=[3]))
+    assert "slice(inputs" in physical_plan(vectors)
+    assert [row.features.values.tolist() for row in sorted(vectors.collect())] == [
+        [1, second, 4, 5, 0, 1] for second in (2, -1, -1, -1, -1)
+    ]
+
+
 def test_classification_report(spark):
     pairs = [("mixed", *pair) for pair in zip([0, 0, 0, 1, 1], [0, 0, 0, 0, 1])] + [("calm", 0, 0)]
     predicted = literal_rows(spark, pairs, "segment string, pay_status int, prediction int")
